@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.marts import with_location
+from forecourt.operators.ordering import BY_LINK, LINK_KEY, with_link_hash
 from forecourt.schemas import Table
 
 PRICE_HISTORY = Table(
@@ -17,15 +18,16 @@ PRICE_HISTORY = Table(
     "previous_price bigint, is_last boolean",
 )
 
-_BY_RUN = "OVER (PARTITION BY link ORDER BY run_id, fact_id)"
+_BY_RUN = f"OVER ({BY_LINK} ORDER BY run_id, fact_id)"
 
 
 def price_history(fact: DataFrame) -> DataFrame:
     """One row per link and stretch of snapshots at the same price."""
     return (
-        fact.selectExpr("link", "run_id", "fact_id", "price_vnd", f"lag(price_vnd) {_BY_RUN} AS before")
+        with_link_hash(fact)
+        .selectExpr(*LINK_KEY, "run_id", "fact_id", "price_vnd", f"lag(price_vnd) {_BY_RUN} AS before")
         .selectExpr("*", f"count_if(NOT price_vnd <=> before) {_BY_RUN} AS stretch")
-        .groupBy("link", "stretch", "price_vnd")
+        .groupBy(*LINK_KEY, "stretch", "price_vnd")
         .agg(F.expr("min(run_id) AS first_run"), F.expr("max(run_id) AS last_run"), F.expr("count(*) AS snapshots"))
         .selectExpr(
             "link",
@@ -33,8 +35,8 @@ def price_history(fact: DataFrame) -> DataFrame:
             "last_run",
             "snapshots",
             "price_vnd",
-            "lag(price_vnd) OVER (PARTITION BY link ORDER BY stretch) AS previous_price",
-            "lead(stretch) OVER (PARTITION BY link ORDER BY stretch) IS NULL AS is_last",
+            f"lag(price_vnd) OVER ({BY_LINK} ORDER BY stretch) AS previous_price",
+            f"lead(stretch) OVER ({BY_LINK} ORDER BY stretch) IS NULL AS is_last",
         )
     )
 
@@ -43,7 +45,8 @@ def view_growth(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Views gained per run and location. A counter that fell was reset, and gains nothing."""
     counts = ("listings", "compared", "resets", "views_gained")
     per_member = (
-        fact.selectExpr("run_id", "location_sk", f"CAST(views AS bigint) - lag(views) IGNORE NULLS {_BY_RUN} AS rise")
+        with_link_hash(fact)
+        .selectExpr("run_id", "location_sk", f"CAST(views AS bigint) - lag(views) IGNORE NULLS {_BY_RUN} AS rise")
         .groupBy("run_id", "location_sk")
         .agg(
             F.expr("count(*) AS listings"),
@@ -63,7 +66,8 @@ def view_growth(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
 def matched_price_index(fact: DataFrame) -> DataFrame:
     """A chained index of asking prices, from the ads that are priced in two successive runs."""
     moves = (
-        fact.where("price_vnd > 0")
+        with_link_hash(fact)
+        .where("price_vnd > 0")
         .selectExpr("run_id", "price_vnd", f"lag(run_id) {_BY_RUN} AS since", f"lag(price_vnd) {_BY_RUN} AS before")
         .groupBy("run_id", "since")
         .agg(

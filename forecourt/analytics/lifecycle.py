@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import price_band
-from forecourt.operators.ordering import fold_earlier
+from forecourt.operators.ordering import BY_LINK, LINK_KEY, fold_earlier, with_link_hash
 
 # An ad that goes unseen for longer than this has left the market.
 MAX_GAP_DAYS = 7
@@ -29,11 +29,12 @@ def listing_spells(sightings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Da
             F.expr("max_by(price, seq) FILTER (WHERE price IS NOT NULL) AS closing"),
         )
     )
-    by_day = "OVER (PARTITION BY link ORDER BY batch_date)"
+    by_day = f"OVER ({BY_LINK} ORDER BY batch_date)"
     return (
-        days.selectExpr("*", f"datediff(batch_date, lag(batch_date) {by_day}) AS gap")
+        with_link_hash(days)
+        .selectExpr("*", f"datediff(batch_date, lag(batch_date) {by_day}) AS gap")
         .selectExpr("*", f"count_if(gap > {max_gap_days}) {by_day} AS spell")
-        .groupBy("link", "spell")
+        .groupBy(*LINK_KEY, "spell")
         .agg(
             F.expr("min(batch_date) AS first_seen"),
             F.expr("max(batch_date) AS last_seen"),
@@ -43,7 +44,7 @@ def listing_spells(sightings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Da
             F.expr("min_by(opening, batch_date) FILTER (WHERE opening IS NOT NULL) AS first_price"),
             F.expr("max_by(closing, batch_date) FILTER (WHERE closing IS NOT NULL) AS last_price"),
         )
-        .drop("spell")
+        .drop("link_hash", "spell")
     )
 
 
@@ -54,7 +55,8 @@ def listing_survival(sightings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) ->
     number depends on the calendar and not on the ads.
     """
     cohorts = (
-        sightings.groupBy("link")
+        with_link_hash(sightings)
+        .groupBy(*LINK_KEY)
         .agg(F.expr("min(struct(batch_date, seq, price_vnd)) AS first"), F.expr("max(batch_date) AS last_seen"))
         .groupBy(
             price_band("nullif(first.price_vnd, 0)").alias("bucket_label"),
@@ -83,9 +85,9 @@ def odometer_rollbacks(sightings: DataFrame) -> DataFrame:
     readings = sightings.where("km > 0").select("link", *_POSITION, "seller", "km").distinct()
     worst = "min(struct(km - earlier_km, batch_date, seq, seller, km, earlier_km)) AS worst"
     return (
-        fold_earlier(readings, ["link"], _POSITION, F.max, F.col("km"), "earlier_km")
+        fold_earlier(with_link_hash(readings), LINK_KEY, _POSITION, F.max, F.col("km"), "earlier_km")
         .where("km < earlier_km")
-        .groupBy("link")
+        .groupBy(*LINK_KEY)
         .agg(F.expr(worst), F.expr("count(*) AS low_sightings"))
         .selectExpr("link", *(f"worst.{name}" for name in (*_POSITION, "seller", "km", "earlier_km")), "low_sightings")
     )
@@ -94,7 +96,7 @@ def odometer_rollbacks(sightings: DataFrame) -> DataFrame:
 def price_changes(prices: DataFrame) -> DataFrame:
     """The cuts and rises in distinct rows of ``link``, ``batch_date``, ``seq`` and ``price_vnd``."""
     return (
-        fold_earlier(prices, ["link"], _POSITION, F.max, F.struct(*_POSITION, "price_vnd"), "previous")
+        fold_earlier(with_link_hash(prices), LINK_KEY, _POSITION, F.max, F.struct(*_POSITION, "price_vnd"), "previous")
         .where("price_vnd != previous.price_vnd")
         .selectExpr(
             *_POSITION,

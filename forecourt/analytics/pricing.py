@@ -77,7 +77,7 @@ def comparable_listings(staging: DataFrame, size: int = 5) -> DataFrame:
         .groupBy(*level)
         .agg(F.expr("collect_list(struct(km, id, price_vnd)) AS lowest"))
     )
-    by_gap = "array_sort(transform(flatten(nearby), ad -> struct(abs(ad.km - km) AS km_gap, ad.id, ad.price_vnd)))"
+    by_gap = "sort_array(transform(flatten(nearby), ad -> struct(abs(ad.km - km) AS km_gap, ad.id, ad.price_vnd)))"
     answers = _with_nearby(levels, "lowest", size).selectExpr(*level, f"slice({by_gap}, 1, {size + 1}) AS closest")
     others = f"slice(filter(closest, ad -> ad.id != id), 1, {size})"
     return (
@@ -98,7 +98,7 @@ def _with_nearby(levels: DataFrame, column: str, reach: int) -> DataFrame:
 
     Long peer groups are cut into blocks, and the mileages near a cut are lent to the other side.
     """
-    width = max(max_group_rows(levels.sparkSession), reach)
+    width = max(max_group_rows(levels.sparkSession) // (2 * reach + 1), reach)
     numbered = fold_earlier(levels, PEERS, ["km"], F.sum, F.lit(1), "place").fillna(0, ["place"])
     blocks = f"explode(sequence(greatest(place - {reach}, 0) div {width}, (place + {reach}) div {width})) AS block"
     frame = f"PARTITION BY {', '.join(PEERS)}, block ORDER BY km ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"

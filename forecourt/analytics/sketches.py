@@ -53,7 +53,9 @@ def distinct_by_day_and_week(sketches: DataFrame) -> DataFrame:
     )
 
 
-def price_quantiles(fact: DataFrame, dim_body_style: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
+def price_quantiles(
+    fact: DataFrame, dim_body_style: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)
+) -> DataFrame:
     """Estimate price quantiles per run and body style. A KLL sketch keeps bigints exact, so each is a real price."""
     prices = fact.where("price_vnd IS NOT NULL").select("run_id", "body_style_sk", "price_vnd")
     quantiles = (f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) AS p{percent}" for percent in percents)

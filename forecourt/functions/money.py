@@ -43,9 +43,20 @@ def band_bounds(label: str) -> dict[str, Column]:
     return {"bucket_min": bound("lowest"), "bucket_max": bound("highest")}
 
 
+def wide_sum_sql(amount: str) -> str:
+    """The rule of :func:`wide_sum` as SQL."""
+    thirds = {2**42: f"({amount}) >> 42", 2**21: f"(({amount}) >> 21) & {2**21 - 1}", 1: f"({amount}) & {2**21 - 1}"}
+    total = " + ".join(f"CAST(sum({bits}) AS decimal(19,0)) * {weight}" for weight, bits in thirds.items())
+    return f"CAST(coalesce({total}, 0) AS decimal(38,0))"
+
+
 def wide_sum(amount: str) -> Column:
-    """Aggregate: a sum that cannot overflow as a bigint would, and is 0 if there is nothing to add."""
-    return F.expr(f"coalesce(sum(CAST({amount} AS decimal(38,0))), 0)")
+    """Aggregate: the exact sum of a bigint column as a decimal, or 0 if there is nothing to add.
+
+    A few billion prices overflow a bigint, and adding decimals is slow. So each third of the 64 bits
+    is summed on its own, which is safe for four trillion rows per group.
+    """
+    return F.expr(wide_sum_sql(amount))
 
 
 def exact_mean(total: str, count: str, precision: int = 18) -> Column:

@@ -1,7 +1,8 @@
 """Expressions that read numbers and dates from text, and never raise on bad input.
 
-Arguments are column names. Parsed numbers cannot be negative, so :data:`OVERFLOW` marks a value
-that is too large for its type: validation must tell that apart from a value that is absent.
+Arguments are column names. Digits are first read as a double, which no text can overflow and which is
+exact far beyond the range that staging holds. A value that is too large thus stays apart from one
+that is absent.
 """
 
 from __future__ import annotations
@@ -11,47 +12,47 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OVERFLOW = -1
+MAX_INT = 2**31 - 1
+MILLION = 10**6
+MAX_MILLIONS = (2**63 - 1) // MILLION
 
 # Price units: "tỷ" (also typed "ty") is a billion, and "triệu" (shortened to "tr") a million.
-BILLION_UNIT, BILLION = "[tT][yYỷỶ]", 10**9
-MILLION_UNIT, MILLION = "[tT][rR]", 10**6
+BILLION_UNIT = "[tT][yYỷỶ]"
+MILLION_UNIT = "[tT][rR]"
 
 
 def _digits(text: str) -> str:
     return f"regexp_replace({text}, '[^0-9]+', '')"
 
 
-def _times(digits: str, factor: int) -> str:
-    """No digits count as 0, and overflow gives null."""
-    return f"try_multiply(try_cast('0' || {digits} AS bigint), {factor}L)"
+def _number_before(unit: str, text: str) -> str:
+    return f"try_cast('0' || regexp_extract({text}, '(?<![0-9])([0-9]++) *+{unit}', 1) AS double)"
 
 
-def _amount(text: str, unit: str, factor: int) -> str:
-    return _times(f"regexp_extract(coalesce({text}, ''), '(?<![0-9])([0-9]++) *+{unit}', 1)", factor)
+def price_in_millions(text: str) -> Column:
+    """Read Vietnamese price text as millions of VND.
 
-
-def price_vnd(text: str) -> Column:
-    """Read Vietnamese price text as whole VND, or :data:`OVERFLOW`.
-
-    ``1 Tỷ 250 Triệu`` is 1,250,000,000. Only the digits next to a unit count, so ``1.5 Tỷ`` is
-    5 billion. If the units yield nothing, text without digits is 0 (price on request), text that
-    mentions millions is all its digits in millions, and anything else is null.
+    ``1 Tỷ 250 Triệu`` is 1250. Only the digits next to a unit count, so ``1.5 Tỷ`` is 5 billion.
+    If the units yield nothing, text without digits is 0 (price on request), text that mentions
+    millions is all of its digits, and anything else is null.
     """
-    stated = f"try_add({_amount(text, BILLION_UNIT, BILLION)}, {_amount(text, MILLION_UNIT, MILLION)})"
-    return F.expr(f"""
+    return F.expr(rf"""
         coalesce(
-            nullif(coalesce({stated}, {OVERFLOW}), 0),
-            CASE WHEN trim({text}) = '' THEN NULL
-                 WHEN {text} NOT RLIKE '[0-9]' THEN 0
-                 WHEN {text} RLIKE '{MILLION_UNIT}' THEN coalesce({_times(_digits(text), MILLION)}, {OVERFLOW})
-            END)
+            nullif({_number_before(BILLION_UNIT, text)} * 1000 + {_number_before(MILLION_UNIT, text)}, 0),
+            if(trim({text}) != '' AND {text} RLIKE r'{MILLION_UNIT}|\A[^0-9]*+\z',
+               try_cast('0' || {_digits(text)} AS double),
+               NULL))
     """)
 
 
+def whole_vnd(millions: str) -> Column:
+    """A price in millions as a bigint of VND, or null if it exceeds :data:`MAX_MILLIONS`."""
+    return F.expr(f"if({millions} <= {MAX_MILLIONS}, CAST({millions} AS bigint) * {MILLION}, NULL)")
+
+
 def joined_digits(text: str) -> Column:
-    """All digits of a text as one int, or :data:`OVERFLOW`: ``50,000 Km`` is 50000. Null without digits."""
-    return F.expr(f"if({text} RLIKE '[0-9]', coalesce(try_cast({_digits(text)} AS int), {OVERFLOW}), NULL)")
+    """All digits of a text as one number: ``50,000 Km`` is 50000. Null without digits."""
+    return F.expr(f"try_cast(nullif({_digits(text)}, '') AS double)")
 
 
 def positive_count(text: str) -> Column:
@@ -61,14 +62,13 @@ def positive_count(text: str) -> Column:
 
 def plain_year(text: str) -> Column:
     """A year written as digits alone. Anything else, such as ``< 1990``, is null."""
-    return F.expr(rf"if({text} RLIKE r'\A *[0-9]+ *\z', try_cast({text} AS int), NULL)")
+    return F.expr(rf"if({text} RLIKE r'\A *+[0-9]++ *+\z', try_cast({text} AS int), NULL)")
 
 
 def day_month_year(text: str) -> Column:
     """A date written like ``5/3/2024``. Other text and impossible dates are null."""
-    pattern = r"\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z"
-    iso = f"concat_ws('-', reverse(split(trim({text}), '/')))"
-    return F.expr(f"if({text} RLIKE r'{pattern}', try_cast({iso} AS date), NULL)")
+    date_or_anything = r"(?s)\A(?: *+([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) *+|.*+)\z"
+    return F.expr(f"try_cast(regexp_replace({text}, r'{date_or_anything}', '$3-$2-$1') AS date)")
 
 
 def magnitude_or_null(number: str) -> Column:

@@ -27,7 +27,9 @@ def assign_segments(staging: DataFrame, count: int = 8, seed: int = 1) -> DataFr
     if not any(spread for _, spread in moments):
         return ads.withColumn("segment", F.lit(1))
 
-    standard = (f"({axis} - {mean!r}D) / {spread!r}D" if spread else "0D" for axis, (mean, spread) in zip(_AXES, moments))
+    standard = (
+        f"({axis} - {mean!r}D) / {spread!r}D" if spread else "0D" for axis, (mean, spread) in zip(_AXES, moments)
+    )
     points = ads.withColumn("features", array_to_vector(F.array(*map(F.expr, standard))))
     model = KMeans(k=count, seed=seed, maxIter=40, tol=0.02).fit(points)
     prices = [centre[0] for centre in model.clusterCenters()]

@@ -8,13 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.session import fits_broadcast, max_group_rows
-from forecourt.sources.scratch import checkpoint
-
-# The sample is sized so that a key at the group limit shows up about this often.
-_SAMPLE_HITS = 100
-# Bounds the broadcast of hot keys. A key beyond these holds under 0.01% of the rows and joins unsalted.
-_MAX_HOT_KEYS = 10_000
+from forecourt.operators.skew import HotKeys, find_hot_keys
+from forecourt.session import fits_broadcast
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -35,39 +30,19 @@ def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]
     """Apply :func:`lookup` for several tables. Every sample is drawn from ``rows`` before any join."""
     joined = rows
     for table, keys in tables:
-        keys = list(keys)
         if fits_broadcast(table):
-            joined = joined.join(F.broadcast(table), keys, how)
-        elif (hot := _hot_keys(rows, keys)).isEmpty():
-            joined = joined.join(table, keys, how)
+            joined = joined.join(F.broadcast(table), list(keys), how)
+        elif hot := find_hot_keys(rows, keys):
+            joined = _salted_join(joined, table, hot, how)
         else:
-            # The partition number is a salt that a retried task reproduces, whatever its row order.
-            spread = _salted(joined, hot, keys, "spark_partition_id() % coalesce(_ways, 1)")
-            copies = _salted(table, hot, keys, "explode(sequence(0, coalesce(_ways, 1) - 1))")
-            joined = spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+            joined = joined.join(table, list(keys), how)
     return joined
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys, null included, that are too frequent for one task, with the number of ways to split each."""
-    spark = rows.sparkSession
-    hits = min(_SAMPLE_HITS, max_group_rows(spark))
-    most_ways = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return checkpoint(
-        rows.select(*keys)
-        .sample(hits / max_group_rows(spark), seed=1)
-        .groupBy(*keys)
-        .count()
-        .where(f"count > {hits}")
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-        .selectExpr(
-            *(f"{key} AS _hot_{key}" for key in keys),
-            f"CAST(least(ceil(count / {hits}), {most_ways}) AS int) AS _ways",
-        )
-    )
-
-
-def _salted(side: DataFrame, hot: DataFrame, keys: list[str], salt: str) -> DataFrame:
-    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
-    return side.join(F.broadcast(hot), is_hot, "left").selectExpr(*side.columns, f"{salt} AS _salt")
+def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+    """Spread each hot key's rows over several tasks, and give each of those a copy of the key's table row."""
+    ways = "coalesce(_ways, 1)"
+    # The partition number is a salt that a retried task reproduces, whatever its row order.
+    spread = hot.match(rows, "left").selectExpr(*rows.columns, f"spark_partition_id() % {ways} AS _salt")
+    copies = hot.match(table, "left").selectExpr(*table.columns, f"explode(sequence(0, {ways} - 1)) AS _salt")
+    return spread.join(copies, [*hot.keys, "_salt"], how).drop("_salt")

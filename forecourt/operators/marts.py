@@ -6,10 +6,10 @@ reduced before any join, and the totals of a new run can be added to those of th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.money import UNKNOWN, band_bounds, exact_mean, price_band
+from forecourt.functions.money import UNKNOWN, band_bounds, exact_mean, price_band, wide_sum_sql
 from forecourt.functions.text import fold, fold_sql
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordering import number_rows
@@ -21,7 +21,7 @@ TOP_LISTINGS_SIZE = 100
 _TOTALS = {
     "listings": ("count(*)", "sum"),
     "priced": ("count(price_vnd)", "sum"),
-    "price_sum": ("sum(CAST(price_vnd AS decimal(38,0)))", "sum"),
+    "price_sum": (wide_sum_sql("price_vnd"), "sum"),
     "lowest_price": ("min(price_vnd)", "min"),
     "highest_price": ("max(price_vnd)", "max"),
     "views_sum": ("sum(coalesce(views, 0))", "sum"),
@@ -33,13 +33,17 @@ MART_TOTALS = Table(
     "listings bigint, priced bigint, price_sum decimal(38,0), lowest_price bigint, highest_price bigint, "
     "views_sum bigint",
 )
+MOST_VIEWED = Table(
+    "mart_most_viewed",
+    "fact_id bigint, model_sk bigint, location_sk bigint, price_vnd bigint, posted_date date, views int, link string",
+)
 
 
-def _measures() -> list:
+def _measures() -> list[Column]:
     return [F.expr(f"{total} AS {name}") for name, (total, _) in _TOTALS.items()]
 
 
-def _combined() -> list:
+def _combined() -> list[Column]:
     return [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _TOTALS.items()]
 
 
@@ -145,7 +149,8 @@ def price_histogram(totals: DataFrame) -> DataFrame:
 
 def most_viewed(fact: DataFrame, size: int = TOP_LISTINGS_SIZE) -> DataFrame:
     """The most viewed fact rows. Null views count as 0, and the lower fact id wins a tie."""
-    return fact.withColumn("views", F.expr("coalesce(views, 0)")).orderBy(F.desc("views"), "fact_id").limit(size)
+    candidates = fact.select(MOST_VIEWED.columns).fillna(0, ["views"])
+    return candidates.orderBy(F.desc("views"), "fact_id").limit(size)
 
 
 def with_stored_name(few_rows: DataFrame, dimension: DataFrame, sk: str, name: str) -> DataFrame:

@@ -7,18 +7,28 @@ ranges, work on the ranges in parallel, and hand each range a summary of those b
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.session import estimated_bytes, fits_broadcast, max_group_rows
+from forecourt.operators.skew import find_hot_keys, fits_one_task
 from forecourt.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
-# A low guess at the stored size of a row, for judging from file sizes alone that an input is small.
-_ROW_BYTES = 16
+# The most keys that one load may use up, which leaves room in a bigint for half a million loads.
+MAX_SLOTS = 2**44
+
+# The columns to group, join or partition by after with_link_hash.
+LINK_KEY = ("link_hash", "link")
+BY_LINK = f"PARTITION BY {', '.join(LINK_KEY)}"
+
+
+def with_link_hash(rows: DataFrame) -> DataFrame:
+    """Add ``link_hash``. Spark sorts fastest on a key's first eight bytes, and all links begin alike."""
+    return rows.withColumn("link_hash", F.expr("xxhash64(link)"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -32,6 +42,25 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return ranges.withColumn(name, F.expr(f"{offset} + {name} % {1 << _ROW_BITS} + 1"))
 
 
+def with_slots(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
+    """Add ``slot``, a positive number that rises with ``order``, and return an upper bound of it too.
+
+    ``order`` lists integer expressions that together tell the rows apart. They are read as the digits
+    of one number, so slots have gaps, but need no sort and do not depend on partitions or retries. A
+    new key is the highest stored one plus a slot. Only rows that lie absurdly far apart are sorted.
+    """
+    count, *extents = rows.selectExpr("count(*)", *(f"array(min({part}), max({part}))" for part in order)).first()
+    if not count:
+        return rows.withColumn("slot", F.expr("0L")), 0
+    offset, slots = "0L", 1
+    for part, (lowest, highest) in zip(order, extents):
+        base = highest - lowest + 1
+        offset, slots = f"({offset}) * {base} + ({part} - ({lowest}L))", slots * base
+    if slots > MAX_SLOTS:
+        return number_rows(rows, [F.expr(part) for part in order], "slot"), count
+    return rows.withColumn("slot", F.expr(f"{offset} + 1")), slots
+
+
 def fold_earlier(
     rows: DataFrame,
     keys: Sequence[str],
@@ -46,50 +75,48 @@ def fold_earlier(
     ``fold`` is ``F.sum``, ``F.min`` or ``F.max``; the maximum of a struct that starts with the
     order columns is the previous row. ``total``, if given, names the fold over the whole group.
     """
-    rows = rows.withColumn(name, value)
-    limit = max_group_rows(rows.sparkSession)
-    if estimated_bytes(rows) <= limit * _ROW_BYTES:
-        return _fold_in_window(rows, keys, order, fold, name, total)
-
-    rows = materialize(rows)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = materialize(sizes.where(f"_rows > {limit}").selectExpr(*(f"{key} AS _large_{key}" for key in keys)))
-    if large.isEmpty():
-        return _fold_in_window(rows, keys, order, fold, name, total)
-    if not fits_broadcast(large):
-        return _fold_in_ranges(rows, keys, order, fold, name, total)
-    is_large = F.expr(" AND ".join(f"{key} <=> _large_{key}" for key in keys))
-    small_groups, large_groups = (rows.join(F.broadcast(large), is_large, how) for how in ("anti", "semi"))
-    return _fold_in_window(small_groups, keys, order, fold, name, total).unionByName(
-        _fold_in_ranges(large_groups, keys, order, fold, name, total)
-    )
-
-
-def _fold_in_window(rows, keys, order, fold, name, total) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    columns = {name: fold(name).over(group.rowsBetween(Window.unboundedPreceding, -1))}
-    if total:
-        columns[total] = fold(name).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return rows.withColumns(columns)
-
-
-def _fold_in_ranges(rows, keys, order, fold, name, total) -> DataFrame:
-    """Frame each range with two stand-in rows, for all rows before it and all rows after it."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = materialize(
-        rows.repartitionByRange(partitions, *keys, *order).selectExpr("*", "spark_partition_id() AS _range")
-    )
-    group = Window.partitionBy(*keys).orderBy("_range")
-    stand_ins = (
-        ranges.groupBy(*keys, "_range")
-        .agg(fold(name).alias(name))
-        .withColumn("_before", fold(name).over(group.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_after", fold(name).over(group.rowsBetween(1, Window.unboundedFollowing)))
-        .selectExpr(*keys, "_range", f"stack(2, -1, _before, 1, _after) AS (_side, {name})")
-    )
-    framed = ranges.withColumn("_side", F.lit(0)).unionByName(stand_ins, allowMissingColumns=True)
-    folded = _fold_in_window(framed, [*keys, "_range"], ["_side", *order], fold, name, total)
-    return folded.where("_side = 0").drop("_range", "_side")
+    rows, running = rows.withColumn(name, value), _RunningFold(fold, name, total)
+    if not fits_one_task(rows):
+        rows = materialize(rows)
+        if hot := find_hot_keys(rows, keys):
+            small_groups = running.in_window(hot.match(rows, "anti"), keys, order)
+            return small_groups.unionByName(running.in_ranges(hot.match(rows, "semi"), keys, order))
+    return running.in_window(rows, keys, order)
+
+
+@dataclass(frozen=True)
+class _RunningFold:
+    """Replaces the column ``name`` by its ``fold`` over earlier rows, and may add the group's ``total``."""
+
+    fold: Callable[[str], Column]
+    name: str
+    total: str | None
+
+    def in_window(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+        group, folded = Window.partitionBy(*keys).orderBy(*order), self.fold(self.name)
+        columns = {self.name: folded.over(group.rowsBetween(Window.unboundedPreceding, -1))}
+        if self.total:
+            columns[self.total] = folded.over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return rows.withColumns(columns)
+
+    def in_ranges(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+        """Frame each range with two stand-in rows, for all rows before it and all rows after it."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = materialize(
+            rows.repartitionByRange(partitions, *keys, *order).selectExpr("*", "spark_partition_id() AS _range")
+        )
+        group, folded = Window.partitionBy(*keys).orderBy("_range"), self.fold(self.name)
+        stand_ins = (
+            ranges.groupBy(*keys, "_range")
+            .agg(folded.alias(self.name))
+            .withColumn("_before", folded.over(group.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_after", folded.over(group.rowsBetween(1, Window.unboundedFollowing)))
+            .selectExpr(*keys, "_range", f"stack(2, -1, _before, 1, _after) AS (_side, {self.name})")
+        )
+        framed = ranges.withColumn("_side", F.lit(0)).unionByName(stand_ins, allowMissingColumns=True)
+        # Sorted ranges compress so well that Spark, going by their bytes, would merge them into one task again.
+        framed = framed.repartition(partitions, *keys, "_range")
+        return self.in_window(framed, [*keys, "_range"], ["_side", *order]).where("_side = 0").drop("_range", "_side")
 
 
 def exact_quantiles(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.parsing import timestamp
 from forecourt.functions.text import blank
-from forecourt.operators.ordering import number_rows
+from forecourt.operators.ordering import BY_LINK, LINK_KEY, with_link_hash, with_slots
 from forecourt.operators.validation import IS_ACCEPTED, IS_REJECTED, as_listings
 from forecourt.schemas import DATA_COLUMNS, FEED_ORDER, REJECTS, STAGING
 
@@ -24,7 +24,7 @@ def condense(validated: DataFrame, order: Sequence[str] = FEED_ORDER, per_day: b
     position = f"struct(batch_date, {', '.join(order)})"
     keys = [blank("link"), F.expr(f"if({IS_REJECTED}, {position}, NULL)"), *(["batch_date"] if per_day else [])]
     return (
-        validated.groupBy(*keys)
+        validated.groupBy(F.xxhash64(*keys), *keys)
         .agg(
             F.expr(f"max_by(struct({', '.join(validated.columns)}), {position}) AS last"),
             F.expr(f"min({position}) AS first_seen"),
@@ -50,8 +50,10 @@ def latest_listings(condensed: DataFrame, order: Sequence[str] = FEED_ORDER) ->
     return as_listings(condensed.where(IS_ACCEPTED), *keep)
 
 
-_REPLACES = """
-    new.batch_date > old.batch_date OR new.batch_date = old.batch_date AND (new.wins_day OR new.seq > old.seq)
+_IS_WRITTEN = """
+    old.id IS NULL
+    OR new.batch_date > old.batch_date
+    OR new.batch_date = old.batch_date AND (new.wins_day OR new.seq > old.seq)
 """
 
 
@@ -61,16 +63,20 @@ def upsert(stored: DataFrame, latest: DataFrame, run_time: datetime) -> DataFram
     A newer row replaces the whole stored row, even with blanks. Ids never change, and new links are
     numbered above them in the order in which they were first seen.
     """
-    latest = latest.withColumn("updated_at", timestamp(run_time))
-    replaced = [name for name in STAGING.columns if name not in ("id", "link")]
-    updated = (
-        stored.alias("old")
-        .join(latest.alias("new"), "link", "left")
-        .selectExpr("id", "link", *(f"if({_REPLACES}, new.{name}, old.{name}) AS {name}" for name in replaced))
-    )
+    day, *within_day = (f"first_seen.{name}" for name in latest.schema["first_seen"].dataType.names)
+    latest, _ = with_slots(latest.withColumn("updated_at", timestamp(run_time)), f"unix_date({day})", *within_day)
     highest_id = stored.selectExpr("greatest(max(id), 0)").scalar()
-    inserted = number_rows(latest.join(stored, "link", "anti"), ["first_seen", "link"], "id")
-    return STAGING.conform(updated).union(STAGING.conform(inserted.withColumn("id", highest_id + F.col("id"))))
+    replaced = (name for name in STAGING.columns if name not in ("id", "link"))
+    return STAGING.conform(
+        with_link_hash(stored)
+        .alias("old")
+        .join(with_link_hash(latest).alias("new"), list(LINK_KEY), "full")
+        .select(
+            F.coalesce("id", highest_id + F.col("slot")).alias("id"),
+            "link",
+            *(F.expr(f"if({_IS_WRITTEN}, new.{name}, old.{name}) AS {name}") for name in replaced),
+        )
+    )
 
 
 def upsert_actions(stored: DataFrame, latest: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def upsert_actions(stored: DataFrame, latest: DataFrame) -> DataFrame:
     return (
         latest.alias("new")
         .join(stored.alias("old"), "link", "left")
-        .where(f"old.id IS NULL OR {_REPLACES}")
+        .where(_IS_WRITTEN)
         .selectExpr("new.*", "if(old.id IS NULL, 'insert', 'update') AS action")
     )
 
@@ -89,11 +95,14 @@ def change_feed(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     Sightings are reduced to one per link and day first, so a link's window is no longer than the calendar.
     """
     data = f"struct({', '.join(DATA_COLUMNS)})"
-    daily = accepted.groupBy("link", "batch_date").agg(
-        F.expr("max(seq) AS seq"), F.expr(f"max_by({data}, seq) AS data"), F.expr("false AS is_stored")
+    daily = (
+        with_link_hash(accepted)
+        .groupBy(*LINK_KEY, "batch_date")
+        .agg(F.expr("max(seq) AS seq"), F.expr(f"max_by({data}, seq) AS data"), F.expr("false AS is_stored"))
     )
-    versions = daily.unionByName(stored.selectExpr("link", "batch_date", "seq", f"{data} AS data", "true AS is_stored"))
-    history = "PARTITION BY link ORDER BY batch_date, seq, is_stored"
+    current = stored.selectExpr("link", "batch_date", "seq", f"{data} AS data", "true AS is_stored")
+    versions = daily.unionByName(with_link_hash(current))
+    history = f"{BY_LINK} ORDER BY batch_date, seq, is_stored"
     changed = ", ".join(f"if(data.{name} <=> before.{name}, NULL, '{name}')" for name in sorted(DATA_COLUMNS))
     return (
         versions.selectExpr(

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.parsing import magnitude_or_null, plain_year, positive_count, timestamp
 from forecourt.functions.text import business_key, key_text
 from forecourt.operators.joins import lookup_all
-from forecourt.operators.ordering import number_rows
 from forecourt.schemas import DIMENSIONS, FACT, SELLER_MAX_CHARS, Dimension
 
 Dimensions = Mapping[Dimension, DataFrame]
 
-# Staging ids are renumbered if they lie further apart than this on average, to spare the key range.
-_MAX_ID_SPACING = 1000
-
 
 def cleanse(staging: DataFrame) -> DataFrame:
     """Clean the numbers, cut the contact to its dimension's width, and add the six business keys."""
@@ -36,19 +32,6 @@ def cleanse(staging: DataFrame) -> DataFrame:
     return cleaned.withColumns({dimension.key: business_key(*dimension.identity) for dimension in DIMENSIONS})
 
 
-def with_slots(staging: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``slot``, a distinct positive number that rises with ``id``, and return the highest slot too.
-
-    A new fact id or surrogate key is the highest stored one plus a slot. Handing out keys thus
-    needs no sort, and gives the same keys however the rows are partitioned or the tasks retried.
-    """
-    lowest, highest, rows = staging.selectExpr("min(id)", "max(id)", "count(*)").first()
-    span = highest - lowest + 1 if rows else 0
-    if span > rows * _MAX_ID_SPACING:
-        return number_rows(staging, ["id"], "slot"), rows
-    return staging.withColumn("slot", F.expr(f"id - ({lowest or 0}L) + 1")), span
-
-
 def staged_members(clean: DataFrame, dimension: Dimension, recency: str = "id") -> DataFrame:
     """One row per business key: ``first_slot``, ``last_id``, and the attributes of its most recent row."""
     groups = clean.groupBy(key_text(*dimension.identity).alias("text"))

@@ -2,68 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.parsing import OVERFLOW, day_month_year, joined_digits, price_vnd
+from forecourt.functions.parsing import (
+    MAX_INT,
+    MAX_MILLIONS,
+    day_month_year,
+    joined_digits,
+    price_in_millions,
+    whole_vnd,
+)
 from forecourt.functions.text import blank_sql
 from forecourt.schemas import LISTING, MAX_CHARS, SELLER_MAX_BYTES
 
 IS_ACCEPTED = "reasons = ''"
 IS_REJECTED = "reasons != ''"
 
-_PARSERS = {
-    "price_vnd": ("price_raw", price_vnd),
-    "km": ("km_raw", joined_digits),
-    "views": ("views_raw", joined_digits),
-    "posted_date": ("posted_raw", day_month_year),
-}
-# Counting bytes is free and counting characters is not, so bytes are tested first.
-_TOO_LONG = " OR ".join(
-    [f"octet_length(seller) > {SELLER_MAX_BYTES}"]
-    + [f"(octet_length({name}) > {limit} AND length({name}) > {limit})" for name, limit in MAX_CHARS.items()]
-)
+_NUMBER_SOURCES = ("price_raw", "km_raw", "views_raw")
+_LIMITS = (f"octet_length(seller) > {SELLER_MAX_BYTES}", *(f"length({name}) > {n}" for name, n in MAX_CHARS.items()))
 _RULES = {
-    "too_long": "_parsed.too_long",
-    "price_overflow": f"_parsed.price_vnd = {OVERFLOW}",
-    "km_overflow": f"_parsed.km = {OVERFLOW}",
-    "views_overflow": f"_parsed.views = {OVERFLOW}",
-    "bad_date": "_parsed.posted_date IS NULL AND trim(_posted_raw) != ''",
+    "too_long": f"CASE {' '.join(f'WHEN {exceeded} THEN true' for exceeded in _LIMITS)} END",
+    "price_overflow": f"_millions > {MAX_MILLIONS}",
+    "km_overflow": f"_km > {MAX_INT}",
+    "views_overflow": f"_views > {MAX_INT}",
+    "bad_date": f"posted_date IS NULL AND trim({blank_sql('posted_raw')}) != ''",
 }
 
 
 def with_prices(raw: DataFrame, column: str = "price_raw") -> DataFrame:
     """Add ``price_vnd`` as read from ``column``, and ``overflow`` where it does not fit a bigint."""
-    return raw.withColumn("_price", price_vnd(column)).selectExpr(
-        *raw.columns, f"nullif(_price, {OVERFLOW}) AS price_vnd", f"_price <=> {OVERFLOW} AS overflow"
-    )
+    overflow = F.expr(f"coalesce({_RULES['price_overflow']}, false)")
+    priced = raw.withColumn("_millions", price_in_millions(column))
+    return priced.withColumns({"price_vnd": whole_vnd("_millions"), "overflow": overflow}).drop("_millions")
+
+
+def with_types(raw: DataFrame) -> DataFrame:
+    """Add ``price_vnd``, ``km``, ``views`` and ``posted_date``, each null where its text cannot be read."""
+    return _parsed(raw).select(*raw.columns, *_typed_values())
 
 
 def validate(raw: DataFrame) -> DataFrame:
-    """Add the parsed price, mileage, views and date, and the ``reasons`` to reject a row, joined by commas.
+    """Add the values of :func:`with_types`, and the ``reasons`` to reject a row, joined by commas.
 
     The text columns stay as delivered. Works on streams too.
     """
-    values = [parse(f"_{source}").alias(name) for name, (source, parse) in _PARSERS.items()]
-    # Exploding a one-element array keeps Spark from copying the parsers into every later filter.
-    parsed_once = F.explode(F.array(F.struct(*values, F.expr(f"{_TOO_LONG} AS too_long"))))
     reasons = ", ".join(f"if({rule}, '{reason}', NULL)" for reason, rule in _RULES.items())
-    return (
-        raw.selectExpr("*", *(f"{blank_sql(source)} AS _{source}" for source, _ in _PARSERS.values()))
-        .withColumn("_parsed", parsed_once)
-        .selectExpr(
-            *raw.columns,
-            *(f"nullif(_parsed.{name}, {OVERFLOW}) AS {name}" for name in ("price_vnd", "km", "views")),
-            "_parsed.posted_date",
-            f"concat_ws(',', {reasons}) AS reasons",
-        )
-    )
+    return _computed_once(_parsed(raw), raw.columns, *_typed_values(), F.expr(f"concat_ws(',', {reasons}) AS reasons"))
 
 
-def as_listings(validated: DataFrame, *keep: str) -> DataFrame:
+def as_listings(typed: DataFrame, *keep: str) -> DataFrame:
     """Select ``keep`` and the typed listing columns, with missing text as ``''``."""
     columns = (f"{blank_sql(name)} AS {name}" if kind == "string" else name for name, kind in LISTING.types.items())
-    return validated.selectExpr(*keep, *columns)
+    return typed.selectExpr(*keep, *columns)
 
 
 def accepted_sightings(raw: DataFrame) -> DataFrame:
@@ -74,3 +65,28 @@ def accepted_sightings(raw: DataFrame) -> DataFrame:
 def linked_sightings(raw: DataFrame) -> DataFrame:
     """The accepted sightings that can be tied to an ad."""
     return accepted_sightings(raw).where("link != ''")
+
+
+def _parsed(raw: DataFrame) -> DataFrame:
+    return _computed_once(
+        raw.selectExpr("*", *(f"{blank_sql(name)} AS _{name}" for name in _NUMBER_SOURCES)),
+        raw.columns,
+        price_in_millions("_price_raw").alias("_millions"),
+        joined_digits("_km_raw").alias("_km"),
+        joined_digits("_views_raw").alias("_views"),
+        day_month_year("posted_raw").alias("posted_date"),
+    )
+
+
+def _typed_values() -> list[Column]:
+    counts = (F.expr(f"if(_{name} <= {MAX_INT}, CAST(_{name} AS int), NULL) AS {name}") for name in ("km", "views"))
+    return [whole_vnd("_millions").alias("price_vnd"), *counts, F.col("posted_date")]
+
+
+def _computed_once(rows: DataFrame, keep: list[str], *values: Column) -> DataFrame:
+    """A select in the form of a one-row generator.
+
+    Spark then does not copy the expressions into each later filter, and compiles them as a method
+    of their own. All in one method they would be too long for the JVM to optimise.
+    """
+    return rows.select(F.inline(F.array(F.struct(*keep, *values))))

@@ -1,67 +1,83 @@
 """The daily run: its steps in order, recorded in the control log and safe to start again.
 
-A step publishes all of its tables or none, and can be repeated without doubling anything. Starting
-a run again under the same run id therefore resumes it at the first step not logged as successful.
+A step publishes all of its tables or none, and can be repeated without doubling anything in the
+warehouse. Starting a run again under the same run id therefore resumes it at the first step that is
+not logged as successful.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
-from forecourt.plans.extract import extract_to_raw_store
+from forecourt.plans.extract import extract_to_raw_store, raw_store_of
 from forecourt.plans.marts import refresh_marts
 from forecourt.plans.staging import load_files, load_sightings
-from forecourt.plans.warehouse import StoredRun, load_warehouse, stored_runs
+from forecourt.plans.warehouse import NO_RUN, load_warehouse, next_run_id, stored_runs
 from forecourt.schemas import PAGE_ORDER
 from forecourt.sources.control_log import ControlLog
 from forecourt.sources.markup import SiteLayout
 from forecourt.sources.raw_csv import read_raw_csv
+from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
 
-def run_from_pages(
-    store: TableStore, pages: DataFrame, run_id: int, run_time: datetime, layout: SiteLayout = SiteLayout()
-) -> dict[str, int]:
-    """Go from stored pages to the marts. Returns the record count of each step that had to run."""
-    raw_store, days_note = f"{store.root}/raw", f"days_extracted_by_run_{run_id}"
+def unused_run_id(store: TableStore) -> int:
+    """A run id above those of the fact table and of the control log, so that no step counts as done."""
+    return max(next_run_id(store), ControlLog(store.spark, store.root).highest_run_id() + 1)
 
-    def extract() -> int:
-        extraction = extract_to_raw_store(pages, raw_store, layout)
-        store.set_note(days_note, [day.isoformat() for day in extraction.days])
-        return extraction.rows
 
-    def load_staging() -> int:
-        raw = read_raw_csv(store.spark, raw_store, PAGE_ORDER, store.note(days_note))
-        return load_sightings(store, raw, run_time, PAGE_ORDER).loaded
+@dataclass(frozen=True)
+class DailyRun:
+    """One run on a store. Both ways in return the record count of each step that had to run."""
 
-    return _run(store, run_id, run_time, {"extract": extract, "load_staging": load_staging})
+    store: TableStore
+    run_id: int
+    run_time: datetime
+    log_file: str = ""
 
+    def from_pages(self, pages: DataFrame, layout: SiteLayout = SiteLayout()) -> dict[str, int]:
+        """Go from stored pages to the marts."""
+        store = self.store
+        raw_store, days_note = raw_store_of(store.root), f"days_extracted_by_run_{self.run_id}"
 
-def run_from_files(store: TableStore, files: DataFrame, run_id: int, run_time: datetime) -> dict[str, int]:
-    """Go from delivered CSV files to the marts. Returns the record count of each step that had to run."""
-    return _run(store, run_id, run_time, {"load_staging": lambda: load_files(store, files, run_time).loaded})
+        def extract() -> int:
+            extraction = extract_to_raw_store(pages, raw_store, layout)
+            store.set_note(days_note, [day.isoformat() for day in extraction.days])
+            return extraction.rows
 
+        def load_staging() -> int:
+            raw = read_raw_csv(store.spark, raw_store, PAGE_ORDER, store.note(days_note))
+            return load_sightings(store, raw, self.run_time, PAGE_ORDER).loaded
 
-def _run(store: TableStore, run_id: int, run_time: datetime, intake: dict[str, Callable[[], int]]) -> dict[str, int]:
-    def take_snapshot() -> int:
-        load_warehouse(store, run_id, run_time)
-        return stored_runs(store).get(run_id, StoredRun(0, 0)).rows
+        return self._run({"extract": extract, "load_staging": load_staging})
 
-    steps = {
-        **intake,
-        "load_warehouse": take_snapshot,
-        "refresh_marts": lambda: sum(refresh_marts(store, run_time).values()),
-    }
-    control = ControlLog(store.spark, store.root)
-    finished = control.finished_steps(run_id)
-    if finished:
-        log.info("run %d has already finished %s", run_id, sorted(finished))
-    remaining = dropwhile(lambda name: name in finished, steps)
-    return {name: control.record(run_id, name, steps[name]) for name in remaining}
+    def from_files(self, files: DataFrame) -> dict[str, int]:
+        """Go from delivered CSV files to the marts."""
+        return self._run({"load_staging": lambda: load_files(self.store, files, self.run_time).loaded})
+
+    def _load_warehouse(self) -> int:
+        load_warehouse(self.store, self.run_id, self.run_time)
+        return stored_runs(self.store).get(self.run_id, NO_RUN).rows
+
+    def _refresh_marts(self) -> int:
+        return sum(refresh_marts(self.store, self.run_time).values())
+
+    def _run(self, intake: dict[str, Callable[[], int]]) -> dict[str, int]:
+        steps = {**intake, "load_warehouse": self._load_warehouse, "refresh_marts": self._refresh_marts}
+        control = ControlLog(self.store.spark, self.store.root, log_file=self.log_file)
+        finished = control.finished_steps(self.run_id)
+        if finished:
+            log.info("run %d has already finished %s", self.run_id, sorted(finished))
+        records = {}
+        for name in dropwhile(finished.__contains__, steps):
+            with scratch_scope(self.store.spark):
+                records[name] = control.record(self.run_id, name, steps[name])
+        return records

@@ -6,14 +6,15 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.extraction import linked_cards, raw_sightings, with_days_last_detail
-from forecourt.schemas import PAGE_ORDER
+from forecourt.operators.ordering import with_slots
+from forecourt.schemas import PAGE_ORDER, RAW_LISTINGS
 from forecourt.session import side_by_side
 from forecourt.sources.markup import SiteLayout
 from forecourt.sources.pages import parse_pages
-from forecourt.sources.raw_csv import write_raw_csv
+from forecourt.sources.raw_csv import read_raw_csv, write_raw_csv
 from forecourt.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,11 @@ class Extraction(NamedTuple):
     days: list[date]
 
 
+def raw_store_of(root: str) -> str:
+    """Where the daily run keeps the sightings of the store at ``root``."""
+    return f"{root}/raw"
+
+
 def extract_to_raw_store(pages: DataFrame, path: str, layout: SiteLayout = SiteLayout()) -> Extraction:
     """Append one sighting per linked card to the raw store at ``path``, ordered by page and card."""
     parsed = materialize(parse_pages(pages, layout))
@@ -37,3 +43,9 @@ def extract_to_raw_store(pages: DataFrame, path: str, layout: SiteLayout = SiteL
     )
     log.info("extraction wrote %d rows to %s", rows, path)
     return Extraction(rows, sorted(day for (day,) in days))
+
+
+def extracted_history(spark: SparkSession, path: str) -> DataFrame:
+    """All that was extracted to ``path``, in the layout of the feed: page and card become one ``seq``."""
+    sightings, _ = with_slots(read_raw_csv(spark, path, PAGE_ORDER), *PAGE_ORDER)
+    return RAW_LISTINGS.conform(sightings.withColumnRenamed("slot", "seq"))

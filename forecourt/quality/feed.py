@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import blank
 from forecourt.operators.joins import lookup
+from forecourt.operators.ordering import LINK_KEY, with_link_hash
 from forecourt.operators.validation import IS_ACCEPTED, linked_sightings, validate
 from forecourt.schemas import RAW_COLUMNS, SPEC_COLUMNS
 from forecourt.sources.delivered import inspect_files
@@ -75,8 +76,8 @@ def blanked_details(raw: DataFrame) -> DataFrame:
     has_details = " OR ".join([f"{name} IS NOT NULL" for name in parsed] + [f"{name} != ''" for name in SPEC_COLUMNS])
     details = f"struct(batch_date AS good_date, seq AS good_seq, {', '.join(parsed + SPEC_COLUMNS)})"
     return (
-        linked_sightings(raw)
-        .groupBy("link")
+        with_link_hash(linked_sightings(raw))
+        .groupBy(*LINK_KEY)
         .agg(F.expr("max(struct(batch_date, seq)) AS last"), F.expr(f"max(if({has_details}, {details}, NULL)) AS good"))
         .where("good.good_date != last.batch_date OR good.good_seq != last.seq")
         .selectExpr("link", "last.batch_date AS blanked_date", "good.*")

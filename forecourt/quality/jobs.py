@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from forecourt.functions.parsing import seconds_between
 from forecourt.operators.ordering import exact_quantiles, fold_earlier
 from forecourt.schemas import STEPS
+from forecourt.sources.scratch import materialize
 
 
 def step_health(executions: DataFrame) -> DataFrame:
     """Per job and step: failures, open executions, typical and slow durations, and the worst streak."""
     step = ["job_name", "step_name"]
+    timed = materialize(
+        executions.select(*step, "log_id", "status", seconds_between("start_time", "end_time").alias("seconds"))
+    )
     # Consecutive failures have the same number of other executions before them.
     interruption = F.expr("if(status = 'FAILED', 0L, 1L)")
     outcomes = (
-        fold_earlier(executions.select(*step, "log_id", "status"), step, ["log_id"], F.sum, interruption, "streak")
+        fold_earlier(timed.drop("seconds"), step, ["log_id"], F.sum, interruption, "streak")
         .groupBy(*step, F.expr("if(status = 'FAILED', coalesce(streak, 0), NULL)"))
         .agg(
             F.expr("count(*) AS executions"),
@@ -29,12 +33,7 @@ def step_health(executions: DataFrame) -> DataFrame:
             F.expr("max(failed) AS longest_failure_streak"),
         )
     )
-    durations = (
-        executions.withColumn("seconds", seconds_between("start_time", "end_time"))
-        .where("status = 'SUCCESS' AND seconds IS NOT NULL")
-        .groupBy(*step, "seconds")
-        .count()
-    )
+    durations = timed.where("status = 'SUCCESS' AND seconds IS NOT NULL").groupBy(*step, "seconds").count()
     speed = exact_quantiles(durations, step, "seconds", {"median_seconds": 50, "p95_seconds": 95})
     return outcomes.join(speed, step, "left").selectExpr(
         *step, "executions", "failed", "running", "median_seconds", "p95_seconds", "longest_failure_streak"

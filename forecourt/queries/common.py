@@ -5,18 +5,35 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.operators.ordering import MAX_SLOTS
 from forecourt.operators.star import Dimensions
-from forecourt.schemas import DIMENSIONS, Dimension
+from forecourt.plans.extract import extracted_history, raw_store_of
+from forecourt.schemas import DIMENSIONS, RAW_LISTINGS, RUN_EVENTS, Dimension, Table
+from forecourt.sources.control_log import ControlLog
 from forecourt.sources.scratch import scratch_path
-from forecourt.sources.tables import TableStore, read_table
+from forecourt.sources.tables import TableStore, is_store, read_table
 
 # Stamped on written rows unless a query is given another time. A fixed default keeps results repeatable.
 RUN_TIME = datetime(2024, 4, 8)
 RUN_TIME_SQL = f"TIMESTAMP '{RUN_TIME}'"
 
 
+def read_input(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A table of ``folder``, which holds either ``<name>.parquet`` inputs or the store of the daily run."""
+    if not is_store(spark, folder):
+        return read_table(spark, folder, table)
+    if table == RAW_LISTINGS:
+        return extracted_history(spark, raw_store_of(folder))
+    if table == RUN_EVENTS:
+        return table.conform(ControlLog(spark, folder).events())
+    store = TableStore(spark, folder)
+    if not store.holds(table):
+        raise FileNotFoundError(f"the store {folder} has no table {table.name}")
+    return store.read(table)
+
+
 def output_store(spark: SparkSession, target: str | None = None) -> TableStore:
     """The store at ``target``, or a new one in the shared folder."""
     return TableStore(spark, target or scratch_path(spark, "store"))
@@ -24,13 +41,15 @@ def output_store(spark: SparkSession, target: str | None = None) -> TableStore:
 
 def warehouse_store(spark: SparkSession, folder: str, target: str | None = None) -> TableStore:
     """An output store in which absent warehouse tables start as those of ``folder``."""
+    if is_store(spark, folder):
+        raise ValueError(f"{folder} is a store; load it with the jobs in forecourt.plans or their commands")
     store = output_store(spark, target)
     store.adopt(folder)
     return store
 
 
 def dimensions_in(spark: SparkSession, folder: str, dimensions: Iterable[Dimension] = DIMENSIONS) -> Dimensions:
-    return {dimension: read_table(spark, folder, dimension.table) for dimension in dimensions}
+    return {dimension: read_input(spark, folder, dimension.table) for dimension in dimensions}
 
 
 def folded_sql(text: str) -> str:
@@ -50,4 +69,15 @@ def quantile_sql(value: str, percent: int) -> str:
     return f"(list({value} ORDER BY {value}) FILTER ({value} IS NOT NULL))[({percent} * count({value}) + 99) // 100]"
 
 
+def slot_sql(*order: str) -> str:
+    """SQL for the distance of a new key from the highest stored one: its row's place in the grid of ``order``."""
+    offset, slots = "0", "1"
+    for part in order:
+        lowest = f"CAST(min({part}) OVER () AS HUGEINT)"
+        base = f"(max({part}) OVER () - {lowest} + 1)"
+        offset, slots = f"({offset}) * {base} + ({part}) - {lowest}", f"{slots} * {base}"
+    rank = f"row_number() OVER (ORDER BY {', '.join(order)})"
+    return f"CAST(CASE WHEN {slots} > {MAX_SLOTS} THEN {rank} ELSE {offset} + 1 END AS BIGINT)"
+
+
 LATEST_SNAPSHOT_SQL = "SELECT * FROM fact_listing WHERE run_id = (SELECT max(run_id) FROM fact_listing)"

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.run_log import fold_events
 from forecourt.quality import jobs
-from forecourt.queries.common import output_store, quantile_sql
+from forecourt.queries.common import output_store, quantile_sql, read_input
 from forecourt.schemas import RUN_EVENTS, RUN_LOG
-from forecourt.sources.tables import read_table
 
 EXECUTIONS_SQL = """
 WITH starts AS (SELECT DISTINCT * FROM run_events WHERE status = 'RUNNING'),
@@ -26,7 +25,7 @@ FROM starts s LEFT JOIN ends e ON s.log_id = e.log_id
 def fold_run_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write and return the control table: one row per execution of a step, with its outcome."""
     store = output_store(spark, target)
-    store.replace(RUN_LOG, fold_events(read_table(spark, folder, RUN_EVENTS)))
+    store.replace(RUN_LOG, fold_events(read_input(spark, folder, RUN_EVENTS)))
     return store.read(RUN_LOG)
 
 
@@ -48,7 +47,7 @@ GROUP BY job_name, step_name
 
 def step_health(spark: SparkSession, folder: str) -> DataFrame:
     """Failures, durations and the longest failure streak of each step of each job."""
-    return jobs.step_health(fold_events(read_table(spark, folder, RUN_EVENTS)))
+    return jobs.step_health(fold_events(read_input(spark, folder, RUN_EVENTS)))
 
 
 RUN_OUTCOMES_SQL = f"""
@@ -70,4 +69,4 @@ FROM (SELECT *, list_min([step FOR step IN [1, 2, 3, 4] IF NOT list_contains(don
 
 def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The logged steps grouped into runs, each with its outcome and the step to restart from."""
-    return jobs.run_outcomes(fold_events(read_table(spark, folder, RUN_EVENTS)))
+    return jobs.run_outcomes(fold_events(read_input(spark, folder, RUN_EVENTS)))

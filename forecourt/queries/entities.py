@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.analytics import entities, titles
 from forecourt.analytics.fraud import suspect_ads
 from forecourt.operators.star import latest_snapshot
+from forecourt.queries.common import read_input
 from forecourt.schemas import FACT, MODEL, RAW_LISTINGS, SELLER, STAGING
-from forecourt.sources.tables import read_table
 
 SELLER_NETWORKS_SQL = """
 WITH RECURSIVE stretches AS (
@@ -29,7 +29,7 @@ FROM reach r GROUP BY seller_sk
 
 def seller_networks(spark: SparkSession, folder: str) -> DataFrame:
     """The contacts grouped into businesses by the phone numbers that they share."""
-    return entities.seller_networks(read_table(spark, folder, SELLER.table))
+    return entities.seller_networks(read_input(spark, folder, SELLER.table))
 
 
 RELISTED_CARS_SQL = """
@@ -51,20 +51,20 @@ SELECT id, link, min(other) AS car_id, count(*) AS ads FROM stg_listing JOIN rea
 
 def relisted_cars(spark: SparkSession, folder: str) -> DataFrame:
     """Each physical car traced through its reposts, so that it can be counted once."""
-    return entities.relisted_cars(read_table(spark, folder, STAGING))
+    return entities.relisted_cars(read_input(spark, folder, STAGING))
 
 
 def canonical_models(spark: SparkSession, folder: str) -> DataFrame:
     """One make, model and trim for each ad title, free of spelling variants and sales talk."""
-    return titles.canonical_models(read_table(spark, folder, MODEL.table))
+    return titles.canonical_models(read_input(spark, folder, MODEL.table))
 
 
 def price_by_canonical_model(spark: SparkSession, folder: str) -> DataFrame:
     """Current listings and prices per make, model, trim and year, however the titles were written."""
-    current = latest_snapshot(read_table(spark, folder, FACT))
+    current = latest_snapshot(read_input(spark, folder, FACT))
     return titles.price_by_canonical_model(current, canonical_models(spark, folder))
 
 
 def flag_suspect_ads(spark: SparkSession, folder: str) -> DataFrame:
     """All ads ordered by their evidence of fraud in price, mileage, reposting and seller behaviour."""
-    return suspect_ads(read_table(spark, folder, RAW_LISTINGS), read_table(spark, folder, STAGING))
+    return suspect_ads(read_input(spark, folder, RAW_LISTINGS), read_input(spark, folder, STAGING))

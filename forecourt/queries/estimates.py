@@ -6,51 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import sketches
 from forecourt.models import body_style, price, price_cut, segments
-from forecourt.queries.common import output_store
+from forecourt.queries.common import output_store, read_input
 from forecourt.schemas import BODY_STYLE, FACT, MODEL, RAW_LISTINGS, STAGING
-from forecourt.sources.tables import read_table
 
 
 def approx_distinct_listings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a small summary per day, and estimate from it the distinct ads and sellers per day and week."""
     store = output_store(spark, target)
-    store.replace(sketches.DAILY_SKETCHES, sketches.daily_sketches(read_table(spark, folder, RAW_LISTINGS)))
+    store.replace(sketches.DAILY_SKETCHES, sketches.daily_sketches(read_input(spark, folder, RAW_LISTINGS)))
     return sketches.distinct_by_day_and_week(store.read(sketches.DAILY_SKETCHES))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated price distribution per run and body style."""
-    return sketches.price_quantiles(read_table(spark, folder, FACT), read_table(spark, folder, BODY_STYLE.table))
+    return sketches.price_quantiles(read_input(spark, folder, FACT), read_input(spark, folder, BODY_STYLE.table))
 
 
 def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """The links, sellers and titles that flood the feed, such as pinned ads and big dealers."""
-    return sketches.heavy_hitters(read_table(spark, folder, RAW_LISTINGS))
+    return sketches.heavy_hitters(read_input(spark, folder, RAW_LISTINGS))
 
 
 def predict_price(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Learn and save a model of fair asking prices, and price every ad, also those that state none."""
     store = output_store(spark, target)
-    price.price_ads(store, read_table(spark, folder, STAGING))
+    price.price_ads(store, read_input(spark, folder, STAGING))
     return store.read(price.PREDICTED_PRICES).drop("price_vnd")
 
 
 def impute_body_style(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Learn body styles from titles and details, and name one for every ad, also those that lack it."""
     store = output_store(spark, target)
-    body_style.impute_styles(store, read_table(spark, folder, STAGING))
+    body_style.impute_styles(store, read_input(spark, folder, STAGING))
     return store.read(body_style.PREDICTED_STYLES).drop("label")
 
 
 def predict_price_cut(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Learn from each ad's first snapshot how likely its price is to be cut later."""
     store = output_store(spark, target)
-    price_cut.predict_cuts(store, read_table(spark, folder, FACT), read_table(spark, folder, MODEL.table))
+    price_cut.predict_cuts(store, read_input(spark, folder, FACT), read_input(spark, folder, MODEL.table))
     return store.read(price_cut.CUT_PROBABILITIES)
 
 
 def market_segments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Cluster the current ads into eight segments by price, year and mileage, and store their centres."""
     store = output_store(spark, target)
-    segments.segment_market(store, read_table(spark, folder, STAGING))
+    segments.segment_market(store, read_input(spark, folder, STAGING))
     return store.read(segments.SEGMENTS)

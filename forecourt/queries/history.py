@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import history, lifecycle
 from forecourt.operators.validation import linked_sightings
-from forecourt.queries.common import folded_sql, output_store
+from forecourt.queries.common import folded_sql, output_store, read_input
 from forecourt.queries.marts import band_sql
 from forecourt.queries.staging import ACCEPTED_SQL
 from forecourt.schemas import FACT, LOCATION, RAW_LISTINGS
-from forecourt.sources.tables import read_table
 
 PRICE_HISTORY_SQL = """
 WITH stretches AS (
@@ -27,7 +26,7 @@ FROM stretches
 def price_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write and return one row per ad and price period, in place of one per ad and run."""
     store = output_store(spark, target)
-    store.replace(history.PRICE_HISTORY, history.price_history(read_table(spark, folder, FACT)))
+    store.replace(history.PRICE_HISTORY, history.price_history(read_input(spark, folder, FACT)))
     return store.read(history.PRICE_HISTORY)
 
 
@@ -47,7 +46,7 @@ GROUP BY run_id, location
 
 def view_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The views gained per run and location, from the cumulative counters."""
-    return history.view_growth(read_table(spark, folder, FACT), read_table(spark, folder, LOCATION.table))
+    return history.view_growth(read_input(spark, folder, FACT), read_input(spark, folder, LOCATION.table))
 
 
 MATCHED_PRICE_INDEX_SQL = """
@@ -66,7 +65,7 @@ FROM (SELECT run_id, count(later) AS matched, count(*) FILTER (later < earlier)
 
 def matched_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Asking prices from run to run on the same ads, unaffected by changes in the mix of cars."""
-    return history.matched_price_index(read_table(spark, folder, FACT))
+    return history.matched_price_index(read_input(spark, folder, FACT))
 
 
 LINKED_SIGHTINGS_SQL = f"SELECT * FROM ({ACCEPTED_SQL}) WHERE link != ''"
@@ -86,7 +85,7 @@ GROUP BY link, spell
 
 def listing_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each ad's spells on the market, with their length and their opening and closing price."""
-    return lifecycle.listing_spells(linked_sightings(read_table(spark, folder, RAW_LISTINGS)))
+    return lifecycle.listing_spells(linked_sightings(read_input(spark, folder, RAW_LISTINGS)))
 
 
 LISTING_SURVIVAL_SQL = f"""
@@ -107,7 +106,7 @@ SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY bucket_label ORDER BY
 
 def listing_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Per price band, the share of ads still listed after each number of days, allowing for live ads."""
-    return lifecycle.listing_survival(linked_sightings(read_table(spark, folder, RAW_LISTINGS)))
+    return lifecycle.listing_survival(linked_sightings(read_input(spark, folder, RAW_LISTINGS)))
 
 
 ODOMETER_ROLLBACKS_SQL = f"""
@@ -121,4 +120,4 @@ QUALIFY row_number() OVER (PARTITION BY link ORDER BY earlier_km - km DESC, batc
 
 def odometer_rollbacks(spark: SparkSession, folder: str) -> DataFrame:
     """The ads whose stated mileage went down between sightings."""
-    return lifecycle.odometer_rollbacks(linked_sightings(read_table(spark, folder, RAW_LISTINGS)))
+    return lifecycle.odometer_rollbacks(linked_sightings(read_input(spark, folder, RAW_LISTINGS)))

@@ -8,16 +8,15 @@ from forecourt.operators.extraction import list_cards, spec_pairs
 from forecourt.plans.extract import extract_to_raw_store
 from forecourt.plans.staging import read_delivered
 from forecourt.quality import crawl, feed
-from forecourt.queries.common import output_store
+from forecourt.queries.common import output_store, read_input
 from forecourt.schemas import CRAWL_PAGES, PAGE_ORDER, RAW_COLUMNS, RAW_FILES, RAW_LISTINGS
 from forecourt.sources import raw_csv
 from forecourt.sources.pages import parse_pages
 from forecourt.sources.scratch import scratch_path
-from forecourt.sources.tables import read_table
 
 
 def _parsed(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    return parse_pages(read_table(spark, folder, CRAWL_PAGES).where(f"page_kind = '{kind}'"))
+    return parse_pages(read_input(spark, folder, CRAWL_PAGES).where(f"page_kind = '{kind}'"))
 
 
 def extract_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,34 +37,34 @@ def extract_specs(spark: SparkSession, folder: str) -> DataFrame:
 def extract_listings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Turn stored pages into daily CSV folders of raw ads, and return what those days now hold."""
     path = target or scratch_path(spark, "raw")
-    extraction = extract_to_raw_store(read_table(spark, folder, CRAWL_PAGES), path)
+    extraction = extract_to_raw_store(read_input(spark, folder, CRAWL_PAGES), path)
     written = raw_csv.read_raw_csv(spark, path, PAGE_ORDER, extraction.days)
     return written.selectExpr("page_id", "CAST(card_pos AS int) AS card_pos", "batch_date", *RAW_COLUMNS)
 
 
 def crawl_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Cards found, written and enriched per list page, which exposes blocked fetches and layout changes."""
-    return crawl.crawl_yield(read_table(spark, folder, CRAWL_PAGES))
+    return crawl.crawl_yield(read_input(spark, folder, CRAWL_PAGES))
 
 
 def missing_detail_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ads whose detail page has to be fetched again, with the reason."""
-    return crawl.missing_detail_pages(read_table(spark, folder, CRAWL_PAGES))
+    return crawl.missing_detail_pages(read_input(spark, folder, CRAWL_PAGES))
 
 
 def spec_label_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The detail labels of each day, marking those that no raw column takes."""
-    return crawl.spec_label_drift(read_table(spark, folder, CRAWL_PAGES))
+    return crawl.spec_label_drift(read_input(spark, folder, CRAWL_PAGES))
 
 
 def read_raw_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The records of delivered CSV files in the fixed raw layout. Broken files go to a quarantine."""
-    return read_delivered(output_store(spark, target), read_table(spark, folder, RAW_FILES))
+    return read_delivered(output_store(spark, target), read_input(spark, folder, RAW_FILES))
 
 
 def audit_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Damage, header drift and resending per delivered file, to check before a load."""
-    return feed.audit_files(read_table(spark, folder, RAW_FILES))
+    return feed.audit_files(read_input(spark, folder, RAW_FILES))
 
 
 CSV_READ_BACK_SQL = f"""
@@ -77,5 +76,5 @@ FROM raw_listings
 def write_raw_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Append the raw sightings to daily CSV folders, and return what reading those back gives."""
     path = target or scratch_path(spark, "raw")
-    raw_csv.write_raw_csv(read_table(spark, folder, RAW_LISTINGS), path)
+    raw_csv.write_raw_csv(read_input(spark, folder, RAW_LISTINGS), path)
     return raw_csv.read_raw_csv(spark, path)

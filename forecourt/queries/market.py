@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.analytics import market, pricing
 from forecourt.analytics.location_effects import location_effects
 from forecourt.operators.star import latest_snapshot
-from forecourt.queries.common import LATEST_SNAPSHOT_SQL, dimensions_in, folded_sql, mean_sql, quantile_sql
+from forecourt.queries.common import LATEST_SNAPSHOT_SQL, dimensions_in, folded_sql, mean_sql, quantile_sql, read_input
 from forecourt.queries.warehouse import CLEANSED_STAGING_SQL
 from forecourt.schemas import BODY_STYLE, CONDITION, FACT, LOCATION, MODEL, ORIGIN, SELLER, STAGING
-from forecourt.sources.tables import read_table
 
 
 def _current_ads(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_snapshot(read_table(spark, folder, FACT))
+    return latest_snapshot(read_input(spark, folder, FACT))
 
 
 PRICE_GUIDE_SQL = f"""
@@ -28,7 +27,7 @@ GROUP BY {folded_sql("title")}, model_year
 
 def current_price_guide(spark: SparkSession, folder: str) -> DataFrame:
     """Exact price quartiles per model and year, from the latest snapshot so that each ad counts once."""
-    return market.price_guide(_current_ads(spark, folder), read_table(spark, folder, MODEL.table))
+    return market.price_guide(_current_ads(spark, folder), read_input(spark, folder, MODEL.table))
 
 
 _CUBE = (LOCATION, BODY_STYLE, ORIGIN, CONDITION)
@@ -58,7 +57,7 @@ WHERE seller_sk IS NOT NULL GROUP BY seller_sk, seller
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers ranked by current stock, with its value, reach and variety."""
-    return market.seller_scorecard(_current_ads(spark, folder), read_table(spark, folder, SELLER.table))
+    return market.seller_scorecard(_current_ads(spark, folder), read_input(spark, folder, SELLER.table))
 
 
 TOP_BY_LOCATION_SQL = f"""
@@ -73,7 +72,7 @@ QUALIFY rank_no <= 10
 
 def top_listings_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most viewed current ads in each location."""
-    locations, models = read_table(spark, folder, LOCATION.table), read_table(spark, folder, MODEL.table)
+    locations, models = read_input(spark, folder, LOCATION.table), read_input(spark, folder, MODEL.table)
     return market.top_by_location(_current_ads(spark, folder), locations, models)
 
 
@@ -90,13 +89,14 @@ GROUP BY make HAVING count(DISTINCT age) > 1
 
 def depreciation_by_make(spark: SparkSession, folder: str) -> DataFrame:
     """How much of its price a car of each make keeps per year of age."""
-    return pricing.depreciation_by_make(read_table(spark, folder, STAGING))
+    return pricing.depreciation_by_make(read_input(spark, folder, STAGING))
 
 
 _PEERS_SQL = "SELECT * FROM stg_listing WHERE price_vnd > 0 AND model_name != '' AND year_raw != ''"
 PRICE_OUTLIERS_SQL = f"""
 WITH quartiles AS (
-    SELECT model_name, year_raw, {quantile_sql("price_vnd", 25)} AS q1_price, {quantile_sql("price_vnd", 75)} AS q3_price
+    SELECT model_name, year_raw,
+           {quantile_sql("price_vnd", 25)} AS q1_price, {quantile_sql("price_vnd", 75)} AS q3_price
     FROM ({_PEERS_SQL}) GROUP BY model_name, year_raw HAVING count(*) >= 5)
 SELECT id, link, price_vnd, q1_price, q3_price, CASE WHEN price_vnd < q1_price THEN 'low' ELSE 'high' END AS side
 FROM ({_PEERS_SQL}) JOIN quartiles USING (model_name, year_raw)
@@ -107,7 +107,7 @@ WHERE CAST(greatest(q1_price - price_vnd, price_vnd - q3_price) AS HUGEINT) * 2
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The ads priced far from others of the same model and year, such as typos and bait."""
-    return pricing.price_outliers(read_table(spark, folder, STAGING))
+    return pricing.price_outliers(read_input(spark, folder, STAGING))
 
 
 COMPARABLE_LISTINGS_SQL = f"""
@@ -120,10 +120,10 @@ QUALIFY rank_no <= 5
 
 
 def comparable_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """For each ad, the five of the same model and year with the closest mileage, to judge its price by."""
-    return pricing.comparable_listings(read_table(spark, folder, STAGING))
+    """For each ad, the five of the same model and year with the closest mileage, to compare its price with."""
+    return pricing.comparable_listings(read_input(spark, folder, STAGING))
 
 
 def location_price_effects(spark: SparkSession, folder: str) -> DataFrame:
     """How much dearer each location is for the same car, which its mean price cannot show."""
-    return location_effects(_current_ads(spark, folder), read_table(spark, folder, LOCATION.table))
+    return location_effects(_current_ads(spark, folder), read_input(spark, folder, LOCATION.table))

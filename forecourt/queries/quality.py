@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.quality import feed, integrity
-from forecourt.queries.common import LATEST_SNAPSHOT_SQL, dimensions_in, folded_sql
+from forecourt.queries.common import LATEST_SNAPSHOT_SQL, dimensions_in, folded_sql, read_input
 from forecourt.queries.staging import ACCEPTED_SQL, VALIDATED_SQL
 from forecourt.queries.warehouse import CLEANSED_STAGING_SQL
 from forecourt.schemas import DIMENSIONS, FACT, RAW_COLUMNS, RAW_LISTINGS, SPEC_COLUMNS, STAGING
-from forecourt.sources.tables import read_table
 
 ORPHANS_SQL = " UNION ALL ".join(
     f"SELECT '{d.name}' AS dimension, fact_id, {d.sk} AS sk FROM fact_listing"
@@ -20,7 +19,7 @@ ORPHANS_SQL = " UNION ALL ".join(
 
 def find_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows whose dimension keys point to no member. A sound warehouse has none."""
-    return integrity.find_orphans(read_table(spark, folder, FACT), dimensions_in(spark, folder))
+    return integrity.find_orphans(read_input(spark, folder, FACT), dimensions_in(spark, folder))
 
 
 _KEYED_TABLES = {RAW_LISTINGS: "link", STAGING: "link", **{d.table: "business_key" for d in DIMENSIONS}}
@@ -33,7 +32,7 @@ DUPLICATE_KEYS_SQL = " UNION ALL ".join(
 
 def find_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated links and business keys, in the raw feed and in the tables that must hold each once."""
-    tables = {table.name: (read_table(spark, folder, table), key) for table, key in _KEYED_TABLES.items()}
+    tables = {table.name: (read_input(spark, folder, table), key) for table, key in _KEYED_TABLES.items()}
     return integrity.find_duplicate_keys(tables)
 
 
@@ -46,7 +45,7 @@ QUALIFY group_size > 1
 
 def link_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """The staged ads that a 700-character database key, blind to case and accents, would merge."""
-    return integrity.link_key_collisions(read_table(spark, folder, STAGING))
+    return integrity.link_key_collisions(read_input(spark, folder, STAGING))
 
 
 TABLE_COUNTS_SQL = " UNION ALL ".join(
@@ -61,7 +60,7 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each warehouse table, and the members of each dimension that no fact row uses."""
-    staging, fact = read_table(spark, folder, STAGING), read_table(spark, folder, FACT)
+    staging, fact = read_input(spark, folder, STAGING), read_input(spark, folder, FACT)
     return integrity.table_counts(staging, fact, dimensions_in(spark, folder))
 
 
@@ -77,7 +76,7 @@ GROUP BY batch_date
 
 def load_stats(spark: SparkSession, folder: str) -> DataFrame:
     """An account of every raw row per day: repeated, rejected or accepted, and the ads seen first."""
-    return feed.load_stats(read_table(spark, folder, RAW_LISTINGS), read_table(spark, folder, STAGING))
+    return feed.load_stats(read_input(spark, folder, RAW_LISTINGS), read_input(spark, folder, STAGING))
 
 
 _DIFFERING = ", ".join(
@@ -96,7 +95,7 @@ WHERE state != 'changed' OR changed_columns != ''
 
 def reconcile_staging_fact(spark: SparkSession, folder: str) -> DataFrame:
     """How far the latest snapshot lags behind staging, link by link."""
-    return integrity.reconcile(read_table(spark, folder, STAGING), read_table(spark, folder, FACT))
+    return integrity.reconcile(read_input(spark, folder, STAGING), read_input(spark, folder, FACT))
 
 
 FIELD_PROFILE_SQL = " UNION ALL ".join(
@@ -112,7 +111,7 @@ FIELD_PROFILE_SQL = " UNION ALL ".join(
 
 def profile_raw_fields(spark: SparkSession, folder: str) -> DataFrame:
     """A daily profile of every raw column, which shows when the source stops filling one."""
-    return feed.profile_fields(read_table(spark, folder, RAW_LISTINGS))
+    return feed.profile_fields(read_input(spark, folder, RAW_LISTINGS))
 
 
 BLANKED_DETAILS_SQL = f"""
@@ -129,4 +128,4 @@ QUALIFY row_number() OVER (PARTITION BY l.link ORDER BY g.batch_date DESC, g.seq
 
 def recover_blanked_details(spark: SparkSession, folder: str) -> DataFrame:
     """The ads whose details a failed fetch wiped, with the last good values to restore."""
-    return feed.blanked_details(read_table(spark, folder, RAW_LISTINGS))
+    return feed.blanked_details(read_input(spark, folder, RAW_LISTINGS))

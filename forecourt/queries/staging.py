@@ -7,12 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.text import MISSING_TOKENS, blank
-from forecourt.operators.validation import as_listings, validate, with_prices
+from forecourt.operators.validation import as_listings, with_prices, with_types
 from forecourt.plans import staging as plan
-from forecourt.queries.common import RUN_TIME, RUN_TIME_SQL, output_store, warehouse_store
+from forecourt.queries.common import RUN_TIME, RUN_TIME_SQL, output_store, read_input, slot_sql, warehouse_store
 from forecourt.schemas import DATA_COLUMNS, LISTING, MAX_CHARS, RAW_COLUMNS, RAW_FILES, RAW_LISTINGS, REJECTS, STAGING
 from forecourt.sources.raw_csv import write_raw_csv
-from forecourt.sources.tables import read_table
 
 _LISTING = ", ".join(LISTING.columns)
 
@@ -45,7 +44,7 @@ FROM (SELECT *, {_WIDE_PRICE} AS wide FROM raw_listings)
 
 def parse_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each sighting's Vietnamese price text as whole VND."""
-    return with_prices(read_table(spark, folder, RAW_LISTINGS).select("seq", "batch_date", "price_raw"))
+    return with_prices(read_input(spark, folder, RAW_LISTINGS).select("seq", "batch_date", "price_raw"))
 
 
 _BLANKED = ", ".join(f"CASE WHEN {c} NOT IN {MISSING_TOKENS} THEN {c} ELSE '' END AS {c}" for c in RAW_COLUMNS)
@@ -73,7 +72,7 @@ TYPED_LISTINGS_SQL = f"SELECT seq, batch_date, {_LISTING} FROM ({VALIDATED_SQL})
 
 def transform_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every sighting as a typed row. A value that cannot be read becomes null, and no row is dropped."""
-    return as_listings(validate(read_table(spark, folder, RAW_LISTINGS)), "seq", "batch_date")
+    return as_listings(with_types(read_input(spark, folder, RAW_LISTINGS)), "seq", "batch_date")
 
 
 ACCEPTED_SQL = f"SELECT DISTINCT seq, batch_date, {_LISTING} FROM ({VALIDATED_SQL}) WHERE reasons = ''"
@@ -83,15 +82,16 @@ REJECTED_SQL = f"SELECT DISTINCT batch_date, seq, link, reasons FROM ({VALIDATED
 def quarantine_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write rejected and accepted sightings apart, and return the rejected ones with their reasons."""
     store = output_store(spark, target)
-    plan.sort_out(store, read_table(spark, folder, RAW_LISTINGS))
+    plan.sort_out(store, read_input(spark, folder, RAW_LISTINGS))
     return store.read(REJECTS).select("batch_date", "seq", blank("link").alias("link"), "reasons")
 
 
 MERGED_STAGING_SQL = f"""
 WITH accepted AS ({ACCEPTED_SQL}),
+first_rows AS (FROM accepted QUALIFY row_number() OVER (PARTITION BY link ORDER BY batch_date, seq) = 1),
 new_ids AS (
-    SELECT link, (SELECT greatest(max(id), 0) FROM stg_listing) + row_number() OVER (ORDER BY first_seen) AS id
-    FROM (SELECT link, min((batch_date, seq)) AS first_seen FROM accepted GROUP BY link)
+    SELECT link, (SELECT greatest(max(id), 0) FROM stg_listing) + slot AS id
+    FROM (SELECT link, {slot_sql("batch_date - DATE '1970-01-01'", "seq")} AS slot FROM first_rows)
     WHERE link NOT IN (SELECT link FROM stg_listing)),
 candidates AS (
     SELECT * EXCLUDE (id), true AS is_stored FROM stg_listing
@@ -103,17 +103,21 @@ QUALIFY row_number() OVER (PARTITION BY link ORDER BY batch_date DESC, seq DESC,
 """
 
 
-def upsert_staging(spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def upsert_staging(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Merge all raw sightings, late and repeated ones included, into staging, and return staging."""
     store = warehouse_store(spark, folder, target)
-    plan.load_sightings(store, read_table(spark, folder, RAW_LISTINGS), run_time)
+    plan.load_sightings(store, read_input(spark, folder, RAW_LISTINGS), run_time)
     return store.read(STAGING)
 
 
-def load_staging(spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def load_staging(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Load the delivered CSV files into staging, and return staging."""
     store = warehouse_store(spark, folder, target)
-    plan.load_files(store, read_table(spark, folder, RAW_FILES), run_time)
+    plan.load_files(store, read_input(spark, folder, RAW_FILES), run_time)
     return store.read(STAGING).selectExpr("id", *LISTING.columns, "batch_date", "updated_at")
 
 
@@ -132,12 +136,12 @@ def load_staging_day(
     spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME, day: date | None = None
 ) -> DataFrame:
     """File the sightings by day and load one day, by default the latest. Returns the rows that it wrote."""
-    store, raw = warehouse_store(spark, folder, target), read_table(spark, folder, RAW_LISTINGS)
+    store, raw = warehouse_store(spark, folder, target), read_input(spark, folder, RAW_LISTINGS)
     raw_store = f"{store.root}/feed"
     write_raw_csv(raw, raw_store)
     day = day or raw.selectExpr("max(batch_date)").first()[0] or run_time.date()
-    written = plan.load_day(store, raw_store, day, run_time).written
-    return written.select("link", "action", "batch_date", "seq", "model_name", "price_vnd", "posted_date", "views", "km")
+    shown = ["link", "action", "batch_date", "seq", "model_name", "price_vnd", "posted_date", "views", "km"]
+    return plan.load_day(store, raw_store, day, run_time).written.select(shown)
 
 
 _CHANGED = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in sorted(DATA_COLUMNS))
@@ -161,5 +165,5 @@ FROM compared WHERE NOT is_stored AND (is_first OR changed != '')
 def staging_change_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish and return the inserts and updates that each day's sightings make to staging."""
     store = warehouse_store(spark, folder, target)
-    plan.publish_change_feed(store, read_table(spark, folder, RAW_LISTINGS))
+    plan.publish_change_feed(store, read_input(spark, folder, RAW_LISTINGS))
     return store.read(plan.CHANGE_FEED)

@@ -11,8 +11,8 @@ from forecourt.operators.joins import union_all
 from forecourt.operators.star import cleanse, with_business_keys
 from forecourt.plans import warehouse as plan
 from forecourt.plans.backfill import backfill
-from forecourt.plans.daily import run_from_pages
-from forecourt.queries.common import RUN_TIME, RUN_TIME_SQL, output_store, warehouse_store
+from forecourt.plans.daily import DailyRun, unused_run_id
+from forecourt.queries.common import RUN_TIME, RUN_TIME_SQL, output_store, read_input, slot_sql, warehouse_store
 from forecourt.queries.staging import ACCEPTED_SQL
 from forecourt.schemas import (
     BODY_STYLE,
@@ -29,19 +29,18 @@ from forecourt.schemas import (
     STAGING,
     Dimension,
 )
-from forecourt.sources.tables import read_table
 
 _KEYS = [dimension.key for dimension in DIMENSIONS]
 _SMALL_DIMENSIONS = (LOCATION, ORIGIN, CONDITION, BODY_STYLE)
 
 _CLEANSED_COLUMNS = [*"id link price_vnd km views posted_date model_year seats doors seller".split(), *_KEYS]
-CLEAN_ROWS_SQL = """
+CLEAN_ROWS_SQL = f"""
 SELECT * REPLACE (
            nullif(TRY_CAST(abs(CAST(price_vnd AS HUGEINT)) AS BIGINT), 0) AS price_vnd,
            nullif(abs(CAST(km AS BIGINT)), 0) AS km,
            nullif(TRY_CAST(abs(CAST(views AS BIGINT)) AS INT), 0) AS views,
            left(seller, 255) AS seller),
-       id - min(id) OVER () + 1 AS slot,
+       {slot_sql("id")} AS slot,
        CASE WHEN regexp_full_match(year_raw, ' *[0-9]+ *') THEN TRY_CAST(year_raw AS INT) END AS model_year,
        nullif(TRY_CAST(regexp_replace(seats_raw, '[^0-9]', '', 'g') AS INT), 0) AS seats,
        nullif(TRY_CAST(regexp_replace(doors_raw, '[^0-9]', '', 'g') AS INT), 0) AS doors,
@@ -58,7 +57,7 @@ CLEANSED_STAGING_SQL = f"SELECT {', '.join(_CLEANSED_COLUMNS)} FROM ({CLEAN_ROWS
 
 def cleanse_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Staging as the warehouse takes it: clean numbers, a narrowed contact and six business keys."""
-    return cleanse(read_table(spark, folder, STAGING)).selectExpr(*_CLEANSED_COLUMNS)
+    return cleanse(read_input(spark, folder, STAGING)).selectExpr(*_CLEANSED_COLUMNS)
 
 
 def _merged_dimension_sql(dimension: Dimension) -> str:
@@ -81,7 +80,9 @@ def _merged_dimension_sql(dimension: Dimension) -> str:
 MERGED_MODELS_SQL = _merged_dimension_sql(MODEL)
 
 
-def merge_dim_model(spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def merge_dim_model(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Merge staging into the model dimension, overwriting attributes under stable keys, and return it."""
     store = warehouse_store(spark, folder, target)
     plan.merge_dimensions(store, [MODEL], run_time)
@@ -91,7 +92,9 @@ def merge_dim_model(spark: SparkSession, folder: str, target: str | None = None,
 MERGED_SELLERS_SQL = _merged_dimension_sql(SELLER)
 
 
-def merge_dim_seller(spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def merge_dim_seller(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Add staging's new contacts to the seller dimension under stable keys, and return it."""
     store = warehouse_store(spark, folder, target)
     plan.merge_dimensions(store, [SELLER], run_time)
@@ -105,7 +108,9 @@ MERGED_SMALL_DIMENSIONS_SQL = " UNION ALL ".join(
 )
 
 
-def merge_small_dims(spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def merge_small_dims(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Merge staging into the location, origin, condition and body style dimensions, and return all four."""
     store = warehouse_store(spark, folder, target)
     plan.merge_dimensions(store, _SMALL_DIMENSIONS, run_time)
@@ -125,7 +130,9 @@ FROM ({CLEAN_ROWS_SQL})
 """
 
 
-def load_warehouse(spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Load staging into the star schema as the next run. Returns its fact rows with their members' business keys."""
     store = warehouse_store(spark, folder, target)
     run_id = plan.next_run_id(store)
@@ -145,13 +152,14 @@ def run_daily_etl(
     Calling it again with the same ``target`` and ``run_id`` resumes a run that stopped.
     """
     store = warehouse_store(spark, folder, target)
-    run_id = plan.next_run_id(store) if run_id is None else run_id
-    run_from_pages(store, read_table(spark, folder, CRAWL_PAGES), run_id, run_time)
+    run = DailyRun(store, unused_run_id(store) if run_id is None else run_id, run_time)
+    run.from_pages(read_input(spark, folder, CRAWL_PAGES))
     return store.read(PRICE_BY_MODEL).drop("updated_at")
 
 
 BACKFILLED_RUNS_SQL = f"""
-WITH runs AS (SELECT batch_date, row_number() OVER (ORDER BY batch_date) AS run_id FROM raw_listings GROUP BY batch_date),
+WITH runs AS (
+    SELECT batch_date, row_number() OVER (ORDER BY batch_date) AS run_id FROM raw_listings GROUP BY batch_date),
 snapshots AS (
     SELECT run_id, link, nullif(price_vnd, 0) AS price, views,
            model_name || '_' || year_raw AS model, left(seller, 255) AS seller, location
@@ -167,9 +175,11 @@ FROM totals t LEFT JOIN snapshots s ON s.run_id <= t.run_id GROUP BY ALL
 """
 
 
-def backfill_warehouse(spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def backfill_warehouse(
+    spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Rebuild the warehouse from the raw history, as if each day had been loaded on time. Returns a row per run."""
-    return backfill(output_store(spark, target), read_table(spark, folder, RAW_LISTINGS), run_time)
+    return backfill(output_store(spark, target), read_input(spark, folder, RAW_LISTINGS), run_time)
 
 
 FLAT_STAR_SQL = f"""

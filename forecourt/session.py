@@ -1,10 +1,11 @@
-"""The Spark session, the settings that size the work, and side-by-side submission of jobs."""
+"""The Spark session, the checks that size the work, and side-by-side submission of jobs."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,9 @@ T = TypeVar("T")
 MAX_GROUP_ROWS = "spark.forecourt.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# Pages and ad text compress about tenfold, so this many stored bytes are already worth a task.
+_BYTES_PER_PARSING_TASK = 128 * 1024
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to spark-submit applies."""
@@ -24,6 +28,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # One run compiles several hundred classes, and a streaming job needs them again for each delivery.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
@@ -42,13 +48,26 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a DataFrame lies within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    return estimated_bytes(rows) <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return estimated_bytes(rows) <= _setting_in_bytes(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small for Spark to split over the cores. Others are never shuffled."""
+    if rows.isStreaming:
+        return rows
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
+    splits = max(len(rows.inputFiles()), size // _setting_in_bytes(spark, "spark.sql.files.openCostInBytes"), 1)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small writes do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _setting_in_bytes(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -33,6 +33,10 @@ class ControlLog:
             return _EVENTS.empty(self._spark)
         return self._spark.read.schema(_EVENTS.ddl).json(self._folder.path)
 
+    def highest_run_id(self) -> int:
+        """The highest id of any run that was started, or 0."""
+        return self.events().selectExpr("coalesce(max(run_id), 0)").first()[0] if self._folder.exists() else 0
+
     def finished_steps(self, run_id: int) -> set[str]:
         """The steps of a run that were recorded as successful."""
         of_run = self.events().where((F.col("run_id") == run_id) & (F.col("job_name") == self._job_name))

@@ -14,6 +14,7 @@ from forecourt.functions.text import blank_sql
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordering import number_rows
 from forecourt.schemas import HEADERS, RAW_COLUMNS, RAW_FILES
+from forecourt.session import spread_for_parsing
 
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
@@ -66,7 +67,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     positions = ", ".join(f"CAST(array_position(header, '{name}') AS int)" for name in HEADERS.values())
     text = rf"if(startswith(content, '\uFEFF'), substring(content, 2), content) || '\n{_END_MARK}'"
     return (
-        files.selectExpr("*", f"{text} AS _text")
+        spread_for_parsing(files)
+        .selectExpr("*", f"{text} AS _text")
         .selectExpr("*", f"{header} AS header")
         .selectExpr(*files.columns, "header", f"{pieces} AS _pieces")
         .selectExpr(

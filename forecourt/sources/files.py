@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -34,6 +36,16 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"cannot create {self.path}/{new_name}; is another job writing there?")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder under a new random name, give its path, and remove it when the block ends."""
+        name = f"scratch-{uuid4().hex}"
+        self._fs.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._at(name), True)
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._at(name))
         try:

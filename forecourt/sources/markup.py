@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
+from functools import cache, lru_cache
 from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
@@ -25,6 +27,7 @@ class SiteLayout(NamedTuple):
     price: str = ".cb3 b"
     location: str = ".cb4 b"
     seller: str = ".cb7"
+    anchor: str = "a"
     notes: str = "div.notes"
     spec: str = "div#mail_parent.row"
     spec_label: str = "label"
@@ -34,117 +37,149 @@ class SiteLayout(NamedTuple):
 # The HTML elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""(<(?:
         !--.*?(?:-->|\Z)
-      | (?i:script)(?=[\s>]){_TAG_REST}(?<!/)>.*?(?:</(?i:script)\s*>|\Z)
-      | (?i:style)(?=[\s>]){_TAG_REST}(?<!/)>.*?(?:</(?i:style)\s*>|\Z)
-      | [a-zA-Z]{_TAG_REST}>?
       | [/!?][^>]*+>?
+      | [sS](?i:cript)(?=[\s>]){_TAG_REST}(?<!/)>.*?(?:</(?i:script)\s*>|\Z)
+      | [sS](?i:tyle)(?=[\s>]){_TAG_REST}(?<!/)>.*?(?:</(?i:style)\s*>|\Z)
+      | [a-zA-Z]{_TAG_REST}>?
     ))""",
     re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _START, _END, _EMPTY, _OTHER = range(4)
+# The span of an element that is not there. It holds no text and no other element.
+_MISSING = slice(-1, -1)
 
 
-def _read_tag(source: str) -> tuple[int, str, frozenset[str], str]:
-    """A tag's kind, name, the simple selectors that it satisfies, and its href."""
-    head = _TAG_NAME.match(source)
-    if not head or not source.endswith(">"):
-        return _OTHER, "", frozenset(), ""
-    name, rest = head[2].lower(), source[head.end() :]
-    if head[1] or name in ("script", "style"):
-        return _END if head[1] else _EMPTY, name, frozenset(), ""
-    values = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
-    marks = {name, "#" + values.get("id", ""), *("." + word for word in values.get("class", "").split())}
-    is_empty = name in VOID_ELEMENTS or _ATTRIBUTE.sub("a", rest).endswith("/>")
-    return _EMPTY if is_empty else _START, name, frozenset(marks), values.get("href", "")
+class _Tag(NamedTuple):
+    kind: int
+    name: str = ""
+    marks: frozenset[str] = frozenset()
 
 
-class _Page:
-    """A page as a flat list of tags. An element is the position of its start tag."""
+def _attributes(source: str) -> dict[str, str]:
+    return {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(source)}
 
-    def __init__(self, html: str, known_tags: dict):
-        pieces = _MARKUP.split(html)
-        self.text_after = pieces[2::2]
-        self.tags = [known_tags.get(tag) or known_tags.setdefault(tag, _read_tag(tag)) for tag in pieces[1::2]]
-        self.ends = ends = [len(self.tags)] * len(self.tags)
-        self._matches: dict[str, list[int]] = {}
-        opened, names = [], []
-        for at, (kind, name, _, _) in enumerate(self.tags):
+
+def _marks(selector: str) -> frozenset[str]:
+    """The tag names, ``.classes`` and ``#ids`` that a selector mentions."""
+    return frozenset(selector.replace(".", " .").replace("#", " #").split())
+
+
+def _text(nodes: list[str], separator: str = "") -> str:
+    return separator.join([text for node in nodes if (text := unescape(node).strip())])
+
+
+class _Outline:
+    """How the tags of a page nest. An element is the span from its start tag to the tag that ends it."""
+
+    def __init__(self, tags: tuple[_Tag, ...]):
+        self._tags = tags
+        self._ends = [at if tag.kind == _EMPTY else len(tags) for at, tag in enumerate(tags)]
+        self._starts = cache(self._find_starts)
+        opened, open_names = [], Counter()
+        for at, (kind, name, _) in enumerate(tags):
             if kind == _START:
-                opened.append(at)
-                names.append(name)
-            elif kind == _EMPTY:
-                ends[at] = at
-            elif kind == _END and names and (names[-1] == name or name in names):
+                opened.append((at, name))
+                open_names[name] += 1
+            elif kind == _END and (depth := open_names[name]):
                 # An end tag also closes whatever was left open inside its element.
-                ends[opened.pop()] = at
-                while names.pop() != name:
-                    ends[opened.pop()] = at
-
-    def select(self, selector: str) -> list[int]:
-        if selector not in self._matches:
-            ancestors, _, last = selector.rpartition(" ")
-            wanted = frozenset(last.replace(".", " .").replace("#", " #").split())
-            found = [at for at, tag in enumerate(self.tags) if wanted <= tag[2]]
-            if ancestors:
-                starts = self.select(ancestors)
-                reach = [0, *accumulate((self.ends[at] for at in starts), max)]
-                found = [at for at in found if reach[bisect_left(starts, at)] > at]
-            self._matches[selector] = found
-        return self._matches[selector]
-
-    def first(self, selector: str, inside: int | None) -> int | None:
-        if inside is None:
-            return None
-        found = self.select(selector)
-        index = bisect_right(found, inside)
-        return found[index] if index < len(found) and found[index] < self.ends[inside] else None
-
-    def text(self, element: int | None, separator: str = "") -> str:
-        nodes = self.text_after[element : self.ends[element]] if element is not None else ()
-        return separator.join([text for node in nodes if (text := unescape(node).strip())])
-
-    def leading_text(self, element: int | None) -> str | None:
-        """The text that an element starts with, or None if it starts with a tag."""
-        for at in range(element, self.ends[element]) if element is not None else ():
-            if at > element and self.tags[at][0] in (_START, _EMPTY):
-                return None
-            if self.text_after[at]:
-                return unescape(self.text_after[at]).strip()
-        return ""
+                while open_names[name] == depth:
+                    start, closed = opened.pop()
+                    self._ends[start] = at
+                    open_names[closed] -= 1
+
+    def all(self, selector: str) -> list[slice]:
+        return [slice(at, self._ends[at]) for at in self._starts(selector)]
+
+    def first(self, selector: str, inside: slice) -> slice:
+        starts = self._starts(selector)
+        index = bisect_right(starts, inside.start)
+        if index == len(starts) or starts[index] >= inside.stop:
+            return _MISSING
+        return slice(starts[index], self._ends[starts[index]])
+
+    def lead(self, element: slice) -> slice:
+        """The part of an element that comes before the first element inside it."""
+        children = (at for at in range(element.start + 1, element.stop) if self._tags[at].kind in (_START, _EMPTY))
+        return slice(element.start, next(children, element.stop))
+
+    def _find_starts(self, selector: str) -> list[int]:
+        ancestors, _, last = selector.rpartition(" ")
+        wanted = _marks(last)
+        found = [at for at, tag in enumerate(self._tags) if wanted <= tag.marks]
+        if not ancestors:
+            return found
+        starts = self._starts(ancestors)
+        reach = [0, *accumulate((self._ends[at] for at in starts), max)]
+        return [at for at in found if reach[bisect_left(starts, at)] > at]
 
 
 class PageReader:
-    """Reads pages of one site. Most tags repeat from page to page, so each is parsed only once."""
+    """Reads pages of one site. They share templates, so each tag and each sequence of tags is studied once."""
 
     def __init__(self, layout: SiteLayout):
-        self.layout = layout
-        self._known_tags: dict = {}
+        self._layout = layout
+        self._wanted = _marks(" ".join(layout._replace(base_url="")))
+        self._tag = lru_cache(2048)(self._read_tag)
+        self._card_spans = lru_cache(512)(self._locate_cards)
+        self._detail_spans = lru_cache(512)(self._locate_details)
 
     def cards(self, html: str) -> list[tuple]:
-        """Position, type, year, title, price, location, seller and href of each readable card."""
-        layout, page, cards = self.layout, _Page(html, self._known_tags), []
-        for position, card in enumerate(page.select(layout.card), 1):
-            heading, anchor = page.first(layout.type_year, card), page.first("a", card)
-            car_type = page.leading_text(heading)
-            if car_type is not None:
-                year = page.text(page.first(layout.year, heading))
-                fields = [page.text(page.first(s, card)) for s in (layout.model_name, layout.price, layout.location)]
-                seller = page.text(page.first(layout.seller, card), " ")
-                href = page.tags[anchor][3].strip() if anchor is not None else ""
-                cards.append((position, car_type, year, *fields, seller, href))
+        """Position, type, year, title, price, location, seller and href of each card.
+
+        A card is left out if its heading starts with a tag instead of the type.
+        """
+        sources, tags, nodes = self._split(html)
+        cards = []
+        for position, (heading, lead, *fields, seller, anchor) in enumerate(self._card_spans(tags), 1):
+            opening = [node for node in nodes[lead] if node]
+            if opening or lead == heading:
+                href = "" if anchor == _MISSING else _attributes(sources[anchor.start]).get("href", "").strip()
+                texts = (_text(nodes[field]) for field in fields)
+                cards.append((position, _text(opening[:1]), *texts, _text(nodes[seller], " "), href))
         return cards
 
     def details(self, html: str) -> tuple[str, list[tuple[str, str]]]:
         """The notes text and the label/value pairs of a detail page. A repeated label keeps its last value."""
-        layout, page, specs = self.layout, _Page(html, self._known_tags), {}
-        for row in page.select(layout.spec):
-            label, value = page.first(layout.spec_label, row), page.first(layout.spec_value, row)
-            if label is not None and value is not None:
-                specs[page.text(label)] = page.text(value)
-        return page.text(next(iter(page.select(layout.notes)), None)), list(specs.items())
+        _, tags, nodes = self._split(html)
+        notes, pairs = self._detail_spans(tags)
+        specs = {_text(nodes[label]): _text(nodes[value]) for label, value in pairs}
+        return _text(nodes[notes]), list(specs.items())
+
+    def _split(self, html: str) -> tuple[list[str], tuple[_Tag, ...], list[str]]:
+        """The tags as written, the tags as understood, and the text that follows each."""
+        pieces = _MARKUP.split(html)
+        sources = pieces[1::2]
+        return sources, tuple(map(self._tag, sources)), pieces[2::2]
+
+    def _read_tag(self, source: str) -> _Tag:
+        head = _TAG_NAME.match(source)
+        if not head or not source.endswith(">"):
+            return _Tag(_OTHER)
+        name = head[2].lower()
+        if head[1] or name in ("script", "style"):
+            return _Tag(_END if head[1] else _EMPTY, name)
+        values = _attributes(source)
+        marks = {name, "#" + values.get("id", ""), *("." + word for word in values.get("class", "").split())}
+        is_empty = name in VOID_ELEMENTS or _ATTRIBUTE.sub("a", source).endswith("/>")
+        return _Tag(_EMPTY if is_empty else _START, name, self._wanted & marks)
+
+    def _locate_cards(self, tags: tuple[_Tag, ...]) -> list[list[slice]]:
+        layout, outline, cards = self._layout, _Outline(tags), []
+        parts = (layout.model_name, layout.price, layout.location, layout.seller, layout.anchor)
+        for card in outline.all(layout.card):
+            heading = outline.first(layout.type_year, card)
+            year = outline.first(layout.year, heading)
+            cards.append([heading, outline.lead(heading), year, *(outline.first(part, card) for part in parts)])
+        return cards
+
+    def _locate_details(self, tags: tuple[_Tag, ...]) -> tuple[slice, list[list[slice]]]:
+        layout, outline = self._layout, _Outline(tags)
+        parts = (layout.spec_label, layout.spec_value)
+        pairs = [[outline.first(part, row) for part in parts] for row in outline.all(layout.spec)]
+        return next(iter(outline.all(layout.notes)), _MISSING), [pair for pair in pairs if _MISSING not in pair]

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.schemas import Table
+from forecourt.session import spread_for_parsing
 from forecourt.sources import markup
 from forecourt.sources.markup import PageReader, SiteLayout
 
@@ -45,8 +46,9 @@ def parse_pages(
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PageReader(layout)
         for batch in batches:
-            reader, found = PageReader(layout), {"cards": [], "notes": [], "specs": []}
+            found = {"cards": [], "notes": [], "specs": []}
             for kind, page in zip(batch["page_kind"].to_pylist(), batch["html"]):
                 html = page.as_py() or ""
                 notes, specs = reader.details(html) if kind == "detail" else ("", [])
@@ -58,7 +60,8 @@ def parse_pages(
 
     fetch = ["page_id", "url", "page_kind", "fetched_at"]
     return (
-        pages.selectExpr(*fetch, "coalesce(html != '', false) AS has_html", "html")
+        spread_for_parsing(pages)
+        .selectExpr(*fetch, "coalesce(html != '', false) AS has_html", "html")
         .withColumn("html", F.when(F.col("page_kind").isin(*kinds), F.col("html")))
         .mapInArrow(parse, schema)
         .selectExpr(

@@ -5,13 +5,20 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.files import Folder
+
 # Small row groups let many tasks share the output of one oversized task.
 _ROW_GROUP_BYTES = 16 * 1024 * 1024
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -32,9 +39,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, what :func:`materialize` wrote in it. Publish all results inside."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as path:
+        token = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as a Parquet table whose size is known and whose columns can be read apart."""
-    path = scratch_path(rows.sparkSession, "rows")
+    path = f"{_scope.get() or shared_folder(rows.sparkSession)}/rows-{uuid4().hex}"
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -16,12 +16,19 @@ from forecourt.schemas import WAREHOUSE_TABLES, Table
 from forecourt.session import side_by_side
 from forecourt.sources.files import Folder
 
+_MANIFESTS = "manifests"
+
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` under its declared types."""
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
 
 
+def is_store(spark: SparkSession, folder: str) -> bool:
+    """Whether a :class:`TableStore` has published anything in ``folder``."""
+    return Folder(spark, folder).exists(_MANIFESTS)
+
+
 def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
     """Write rows with ``save`` and return their number, without a second pass over them."""
     written = Observation()
@@ -42,7 +49,7 @@ class TableStore:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
-        self._manifests = Folder(spark, f"{self.root}/manifests")
+        self._manifests = Folder(spark, f"{self.root}/{_MANIFESTS}")
         self._pending = False
         published = self._manifests.glob("*.json")
         empty = {"number": 0, "adopted": {}, "folders": {}, "notes": {}}
@@ -65,17 +72,24 @@ class TableStore:
         finally:
             self._pending = False
 
-    def adopt(self, folder: str, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
-        """Start absent tables from ``<folder>/<name>.parquet``, which is neither copied nor changed."""
+    def adopt(self, folder: str, tables: Iterable[Table] = WAREHOUSE_TABLES) -> list[str]:
+        """Start absent tables from ``<folder>/<name>.parquet``, which is neither copied nor changed.
+
+        Returns the names of the tables that were adopted.
+        """
         source = Folder(self.spark, folder)
+        names = [table.name for table in tables if not self.holds(table) and source.exists(f"{table.name}.parquet")]
         with self.atomic():
-            for table in tables:
-                if not self.holds(table) and source.exists(f"{table.name}.parquet"):
-                    self._state["adopted"][table.name] = source.path
+            self._state["adopted"].update(dict.fromkeys(names, source.path))
+        return names
 
     def holds(self, table: Table) -> bool:
         return table.name in self._state["folders"] or table.name in self._state["adopted"]
 
+    def folder_count(self, table: Table) -> int:
+        """The number of folders that the table is spread over. Appends raise it, and :meth:`replace` resets it."""
+        return len(self._state["folders"].get(table.name, []))
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. An absent table reads as empty."""
         folders = self._state["folders"].get(table.name, [])

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.extraction import linked_cards, raw_sightings, with_next_detail
-from forecourt.operators.star import cleanse, snapshot, staged_members, with_slots
+from forecourt.operators.ordering import with_slots
+from forecourt.operators.star import cleanse, snapshot, staged_members
 from forecourt.plans.staging import load_sightings
 from forecourt.plans.warehouse import (
+    NO_RUN,
     StoredRun,
     highest_fact_id,
     read_dimensions,
@@ -19,7 +21,7 @@ from forecourt.plans.warehouse import (
     stored_runs,
     write_members,
 )
-from forecourt.schemas import DIMENSIONS, FACT, RAW_COLUMNS, Dimension, Table, text_columns
+from forecourt.schemas import DIMENSIONS, FACT, PAGE_ORDER, RAW_COLUMNS, Dimension, Table, text_columns
 from forecourt.session import side_by_side
 from forecourt.sources.markup import SiteLayout
 from forecourt.sources.pages import PARSED_PAGES, parse_pages
@@ -64,13 +66,15 @@ def extract_listings(
         cards = linked_cards(fetched.where(F.col("fetch_date").isin(days)), layout)
         details = fetched.where(F.col("fetch_date").isin(days + [day + timedelta(days=1) for day in days]))
         paired = with_next_detail(cards, details, patience)
-        store.replace_partitions(EXTRACTED, raw_sightings(paired, "page_id", "card_pos", "detail_page_id", "batch_date"))
+        store.replace_partitions(EXTRACTED, raw_sightings(paired, *PAGE_ORDER, "detail_page_id", "batch_date"))
 
     parsed = parse_pages(pages, layout).selectExpr("*", "CAST(fetched_at AS date) AS fetch_date")
     return start_job(store, "extract_listings", parsed, apply, interval)
 
 
-def ingest_staging(store: TableStore, raw: DataFrame, run_time: datetime, interval: str | None = None) -> StreamingQuery:
+def ingest_staging(
+    store: TableStore, raw: DataFrame, run_time: datetime, interval: str | None = None
+) -> StreamingQuery:
     """Merge sightings into staging. Staging keeps each row's position, so arrival order cannot matter."""
     return start_job(store, "ingest_staging", raw, lambda rows: load_sightings(store, rows, run_time), interval)
 
@@ -85,7 +89,7 @@ def load_warehouse(
     """
 
     def apply(delivery: DataFrame) -> None:
-        rows, slots = with_slots(materialize(delivery))
+        rows, slots = with_slots(materialize(delivery), "id")
         clean, runs = cleanse(rows), stored_runs(store)
         earlier = store.read(MEMBER_SOURCES).where(F.col("run_id") == run_id)
 
@@ -105,7 +109,7 @@ def load_warehouse(
         )
         after_id = highest_fact_id(runs)
         added = store.append(FACT, snapshot(clean, read_dimensions(store), run_id, run_time, after_id))
-        runs[run_id] = StoredRun(runs.get(run_id, StoredRun(0, 0)).rows + added, after_id + slots)
+        runs[run_id] = StoredRun(runs.get(run_id, NO_RUN).rows + added, after_id + slots)
         record_runs(store, runs)
 
     return start_job(store, f"load_warehouse_run_{run_id}", staged, apply, interval)

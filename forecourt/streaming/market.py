@@ -8,26 +8,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.analytics.lifecycle import price_changes
 from forecourt.functions.money import UNKNOWN, exact_mean, price_band, wide_sum
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, union_all
+from forecourt.operators.ordering import LINK_KEY, with_link_hash
 from forecourt.operators.validation import accepted_sightings, linked_sightings
 from forecourt.schemas import Table
 from forecourt.session import side_by_side
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import TableStore
+from forecourt.streaming.link_state import LinkState
 from forecourt.streaming.runner import start_job
 
 _PRICE = "link string, batch_date date, seq bigint, price_vnd bigint"
-LATEST_PRICES = Table("latest_prices", _PRICE)
-LIVE_PRICE_BANDS = Table("live_price_bands", "bucket_label string, listings_count bigint, avg_price decimal(18,2)")
+LATEST_PRICES = LinkState(Table("latest_prices", _PRICE), F.max)
+LIVE_PRICE_BANDS = Table(
+    "live_price_bands", "bucket_label string, listings_count bigint, avg_price decimal(18,2), price_sum decimal(38,0)"
+)
 
 PRICED_SIGHTINGS = Table("priced_sightings", _PRICE)
 PRICE_CHANGES = Table(
     "price_changes", "batch_date date, seq bigint, link string, old_price bigint, new_price bigint, direction string"
 )
 
-_VISIT = "batch_date date, seq bigint, location string, week_start date, link string"
+_VISIT = "link string, batch_date date, seq bigint, location string, week_start date"
+_CELL = ["week_start", "location"]
 WEEKLY_SIGHTINGS = Table("weekly_sightings", _VISIT, partition="week_start")
-FIRST_SIGHTINGS = Table("first_sightings", _VISIT)
+FIRST_SIGHTINGS = LinkState(Table("first_sightings", _VISIT), F.min)
 WEEKLY_ACTIVITY = Table(
     "weekly_activity", "week_start date, location string, sightings bigint, active_ads bigint, new_ads bigint"
 )
@@ -36,19 +41,25 @@ WEEKLY_ACTIVITY = Table(
 def track_price_bands(store: TableStore, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the count and mean price of each price band, with every link at its latest price.
 
-    The state is one narrow row per link, however often the link is seen.
+    A newer sighting adds its link to one band and takes it out of the band of the sighting before.
     """
 
-    def apply(delivery: DataFrame) -> None:
-        prices = store.read(LATEST_PRICES).unionByName(delivery)
-        latest = prices.groupBy("link").agg(F.expr("max(struct(batch_date, seq, price_vnd)) AS last"))
-        store.replace(LATEST_PRICES, latest.select("link", "last.*"))
+    def publish(moves: DataFrame) -> None:
+        changes = moves.groupBy(price_band("price_vnd").alias("bucket_label")).agg(
+            F.expr("sum(weight) AS listings_count"), wide_sum("weight * price_vnd").alias("price_sum")
+        )
         bands = (
-            store.read(LATEST_PRICES)
-            .groupBy(price_band("price_vnd").alias("bucket_label"))
-            .agg(F.expr("count(*) AS listings_count"), F.expr("count(price_vnd) AS priced"), wide_sum("price_vnd").alias("total"))
+            changes.unionByName(store.read(LIVE_PRICE_BANDS).drop("avg_price"))
+            .groupBy("bucket_label")
+            .agg(F.expr("sum(listings_count) AS listings_count"), F.expr("sum(price_sum) AS price_sum"))
+            .where("listings_count > 0")
+            .withColumn("avg_price", exact_mean("price_sum", f"if(bucket_label = '{UNKNOWN}', 0, listings_count)"))
         )
-        store.replace(LIVE_PRICE_BANDS, bands.withColumn("avg_price", exact_mean("total", "priced")))
+        store.replace(LIVE_PRICE_BANDS, bands)
+
+    def apply(delivery: DataFrame) -> None:
+        moves = LATEST_PRICES.moves(store, materialize(delivery))
+        side_by_side(store.spark, [lambda: LATEST_PRICES.record(store, moves), lambda: publish(moves)])
 
     prices = accepted_sightings(raw).selectExpr("link", "batch_date", "seq", "nullif(price_vnd, 0) AS price_vnd")
     return start_job(store, "price_bands", prices, apply, interval)
@@ -62,19 +73,20 @@ def track_price_changes(store: TableStore, raw: DataFrame, interval: str | None
     """
 
     def apply(delivery: DataFrame) -> None:
-        delivery = materialize(delivery.distinct())
+        delivery = materialize(delivery)
         position = "struct(batch_date, seq)"
-        touched = delivery.groupBy("link").agg(F.expr(f"min({position}) AS since"))
+        touched = with_link_hash(delivery).groupBy(*LINK_KEY).agg(F.expr(f"min({position}) AS since")).drop("link_hash")
+        history = lookup(store.read(PRICED_SIGHTINGS).unionByName(delivery), touched, ["link"], "inner")
         recent = (
-            lookup(store.read(PRICED_SIGHTINGS).unionByName(delivery), touched, ["link"], "inner")
-            .groupBy("link", F.expr(f"if({position} >= since, {position}, NULL)"))
+            with_link_hash(history)
+            .groupBy(*LINK_KEY, F.expr(f"if({position} >= since, {position}, NULL)"))
             .agg(F.expr("max(struct(batch_date, seq, price_vnd)) AS last"))
             .select("link", "last.*")
         )
         settled = lookup(store.read(PRICE_CHANGES), touched, ["link"]).where(f"since IS NULL OR {position} < since")
 
         def correct() -> None:
-            store.replace(PRICE_CHANGES, settled.drop("since").unionByName(price_changes(materialize(recent))))
+            store.replace(PRICE_CHANGES, settled.drop("since").unionByName(price_changes(recent)))
 
         side_by_side(store.spark, [correct, lambda: store.append(PRICED_SIGHTINGS, delivery)])
 
@@ -85,45 +97,42 @@ def track_price_changes(store: TableStore, raw: DataFrame, interval: str | None
 def track_weekly_activity(store: TableStore, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the sightings, active ads and new ads of each week and location.
 
-    A delivery recounts only its own weeks. New ads come from each link's first sighting, which a
-    late row can move to an earlier week.
+    A delivery recounts only its own weeks. An ad is new where it was first sighted, and moves if a
+    late row shows an earlier sighting.
     """
-    cell = ["week_start", "location"]
 
-    def apply(delivery: DataFrame) -> None:
-        delivery = materialize(delivery.distinct())
-        firsts = (
-            store.read(FIRST_SIGHTINGS)
-            .unionByName(delivery)
-            .groupBy("link")
-            .agg(F.expr("min(struct(batch_date, seq, location, week_start)) AS first"))
-            .select("link", "first.*")
+    def publish(weeks: list, moves: DataFrame) -> None:
+        is_touched = F.col("week_start").isin(weeks)
+        kept = {name: F.when(is_touched, 0).otherwise(F.col(name)) for name in ("sightings", "active_ads")}
+        recounted = (
+            store.read(WEEKLY_SIGHTINGS)
+            .where(is_touched)
+            .distinct()
+            .groupBy(*_CELL)
+            .agg(F.expr("count(*) AS sightings"), F.expr("count(DISTINCT link) AS active_ads"), F.expr("0 AS new_ads"))
         )
-        *_, weeks = side_by_side(
+        moved = moves.selectExpr(*_CELL, "0 AS sightings", "0 AS active_ads", "weight AS new_ads")
+        parts = union_all([store.read(WEEKLY_ACTIVITY).withColumns(kept), recounted, moved])
+        totals = (F.expr(f"sum({name}) AS {name}") for name in ("sightings", "active_ads", "new_ads"))
+        store.replace(WEEKLY_ACTIVITY, parts.groupBy(*_CELL).agg(*totals))
+
+    def apply(delivery: DataFrame) -> None:
+        delivery = materialize(delivery)
+        weeks, moves, _ = side_by_side(
             store.spark,
             [
+                lambda: [week for (week,) in delivery.select("week_start").distinct().collect()],
+                lambda: FIRST_SIGHTINGS.moves(store, delivery),
                 lambda: store.append(WEEKLY_SIGHTINGS, delivery),
-                lambda: store.replace(FIRST_SIGHTINGS, firsts),
-                delivery.select("week_start").distinct().collect,
             ],
         )
-        is_touched = F.col("week_start").isin([week for (week,) in weeks])
-        recounted = (
-            store.read(WEEKLY_SIGHTINGS)
-            .where(is_touched)
-            .distinct()
-            .groupBy(*cell)
-            .agg(F.expr("count(*) AS sightings"), F.expr("count(DISTINCT link) AS active_ads"))
-        )
-        activity = store.read(WEEKLY_ACTIVITY).where(~is_touched).drop("new_ads").unionByName(recounted)
-        new_ads = store.read(FIRST_SIGHTINGS).groupBy(*cell).agg(F.expr("count(*) AS new_ads"))
-        store.replace(WEEKLY_ACTIVITY, activity.join(new_ads, cell, "left").fillna(0, ["new_ads"]))
+        side_by_side(store.spark, [lambda: FIRST_SIGHTINGS.record(store, moves), lambda: publish(weeks, moves)])
 
     visits = raw.where("link != ''").selectExpr(
+        "link",
         "batch_date",
         "seq",
         f"coalesce(location, '{UNKNOWN}') AS location",
         "date_sub(batch_date, weekday(batch_date)) AS week_start",
-        "link",
     )
     return start_job(store, "weekly_activity", visits, apply, interval)

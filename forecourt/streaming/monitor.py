@@ -48,9 +48,8 @@ def watch_overdue_steps(
             .withColumn("elapsed_seconds", seconds_between("start_time", "coalesce(end_time, clock)"))
         )
         is_overdue = f"elapsed_seconds >= {seconds}"
-        store.replace_all(
-            {WATCHED_STEPS: watched.where(f"end_time IS NULL OR {is_overdue}"), OVERDUE_STEPS: watched.where(is_overdue)}
-        )
+        open_or_overdue = watched.where(f"end_time IS NULL OR {is_overdue}")
+        store.replace_all({WATCHED_STEPS: open_or_overdue, OVERDUE_STEPS: watched.where(is_overdue)})
         store.set_note(_CLOCK_NOTE, clock.isoformat())
 
     # Messages play no part here and would only swell the state.

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import TableStore
 
 
@@ -26,11 +27,14 @@ def start_job(
     progress = f"{name}_last_delivery"
 
     def on_delivery(rows: DataFrame, number: int) -> None:
-        if number <= store.note(progress, -1):
+        applied = store.note(progress, -1)
+        if number < applied:
+            raise RuntimeError(f"{store.root} holds delivery {applied} of {name}, but its checkpoint is at {number}")
+        if number == applied:
             # Spark saves the state of an aggregation only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
             return
-        with store.atomic():
+        with scratch_scope(store.spark), store.atomic():
             apply(rows)
             store.set_note(progress, number)
 
