@@ -16,7 +16,7 @@ from forecourt.analytics.pricing import PEERS, peer_quartiles
 from forecourt.functions.parsing import plain_year
 from forecourt.functions.text import phone_numbers
 from forecourt.operators.joins import lookup, lookup_all
-from forecourt.operators.ordering import number_rows
+from forecourt.operators.ordering import LINK_KEY, number_rows, with_link_hash
 from forecourt.operators.validation import linked_sightings
 from forecourt.sources.scratch import materialize
 
@@ -37,8 +37,9 @@ SIGNALS = {
 }
 # An ad counts against its seller from this score on.
 _SUSPECT_SCORE = 0.35
-# The weight of the share of a seller's other ads that are suspect, and the clean ads that every seller is granted.
-_SELLER_WEIGHT, _SELLER_CREDIT = 0.6, 4
+# A seller's record is the share of its other ads that are suspect, after a credit of some clean ads.
+# It counts, with this weight, from a share that lies well above that of the market.
+_SELLER_WEIGHT, _SELLER_CREDIT, _SELLER_MIN_SHARE = 0.6, 4, 0.15
 
 
 def suspect_ads(raw: DataFrame, staging: DataFrame) -> DataFrame:
@@ -62,21 +63,23 @@ def suspect_ads(raw: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def _current_ads(raw: DataFrame, staging: DataFrame) -> DataFrame:
-    """Each link's latest state and its highest price and mileage, numbered by ``id``.
+    """Each link's latest state and its highest price and mileage, with an ``id`` that holds once it is written.
 
     The state is that of the last sighting with details, if any, as a failed fetch says nothing about the car.
     """
     state = ["model_name", "year_raw", "exterior_color", "interior_color", "seller", "location", "price_vnd", "km"]
     columns = ["link", "batch_date", "seq", *state]
     sightings = linked_sightings(raw).select(columns).union(staging.where("link != ''").select(columns))
-    ads = sightings.groupBy("link").agg(
+    by_link = with_link_hash(sightings).groupBy(*LINK_KEY)
+    ads = by_link.agg(
         F.expr(f"max(struct(km IS NOT NULL, batch_date, seq, {', '.join(state)})) AS last"),
         F.expr("max(price_vnd) AS highest_price"),
         F.expr("max(km) AS highest_km"),
     )
     described = ads.selectExpr("link", "highest_price", "highest_km", "last.batch_date", *(f"last.{c}" for c in state))
-    return number_rows(described, ["link"], "id").withColumns(
+    return described.withColumns(
         {
+            "id": F.monotonically_increasing_id(),
             "age": F.year("batch_date") - plain_year("year_raw").cast("bigint"),
             "phones": F.size(phone_numbers("seller")),
         }
@@ -92,10 +95,10 @@ def _with_seller_record(scored: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS stock"), F.expr(f"count_if({is_suspect}) AS suspects"))
         .where("suspects > 0")
     )
-    share = f"coalesce((suspects - CAST({is_suspect} AS int)) / (stock - 1 + {_SELLER_CREDIT}), 0)"
-    return lookup(scored, records, ["seller"]).withColumns(
-        {
-            "score": F.expr(f"round(1 - (1 - score) * (1 - {_SELLER_WEIGHT}D * {share}), 6)"),
-            "reasons": F.expr(f"concat_ws(',', nullif(reasons, ''), if({share} > 0, 'seller_record', NULL))"),
-        }
+    share = f"(suspects - CAST({is_suspect} AS int)) / (stock - 1 + {_SELLER_CREDIT})"
+    return (
+        lookup(scored, records, ["seller"])
+        .withColumn("record", F.expr(f"if({share} >= {_SELLER_MIN_SHARE}D, {share}, 0)"))
+        .withColumn("score", F.expr(f"round(1 - (1 - score) * (1 - {_SELLER_WEIGHT}D * record), 6)"))
+        .withColumn("reasons", F.expr("concat_ws(',', nullif(reasons, ''), if(record > 0, 'seller_record', NULL))"))
     )

@@ -66,7 +66,8 @@ def _tokenise(titles: DataFrame) -> DataFrame:
     return (
         titles.selectExpr("*", f"{spaced} AS spaced")
         .where("spaced != ''")
-        .withColumn("folded", fold("spaced"))
+        # Sellers who leave out the accents also type "d" for "đ".
+        .withColumn("folded", F.translate(fold("spaced"), "đ", "d"))
         .selectExpr(
             *titles.columns,
             f"slice(split(spaced, ' '), {lead_in} + 1, length(spaced)) AS words",

@@ -42,7 +42,8 @@ def _plain_letters() -> tuple[str, str]:
 def fold_sql(text: str) -> str:
     """The rule of :func:`fold` as SQL, for use in select lists and lambdas."""
     marked, bare = _plain_letters()
-    return rf"rtrim(regexp_replace(translate({text}, '{marked}', '{bare}'), r'\p{{Mn}}+', ''))"
+    stripped = rf"regexp_replace(translate({text}, '{marked}', '{bare}'), r'\p{{Mn}}+', '')"
+    return rf"rtrim(if({text} RLIKE r'\A[\p{{ASCII}}&&[^A-Z]]*+\z', {text}, {stripped}))"
 
 
 def fold(text: str) -> Column:

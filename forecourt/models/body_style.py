@@ -14,6 +14,7 @@ from forecourt.models.features import describe
 from forecourt.models.holdout import report_scores, role
 from forecourt.operators.joins import lookup
 from forecourt.schemas import Table
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import TableStore
 
 STYLE_RULES = Table("body_style_rules", "clue string, value string, style string, confidence double")
@@ -26,22 +27,25 @@ _CLUES = {
     "make_and_cabin": "make || ' ' || seats || '/' || doors",
     "cabin_and_price": "seats || '/' || doors || ' ' || round(2 * ln(price_vnd) + age / 5)",
     # Holds for every ad, so there is always an answer: the commonest style.
-    "any": "''",
+    "always": "''",
 }
 # Imaginary dissenting ads, which keep a clue seen once from outvoting a well-founded one.
 _DOUBT = 0.5
 
 
-def _clues(ads: DataFrame, *keep: str) -> DataFrame:
-    pairs = ", ".join(f"'{clue}', {value}" for clue, value in _CLUES.items())
-    clues = describe(ads).selectExpr(*keep, f"stack({len(_CLUES)}, {pairs}) AS (clue, value)")
-    return clues.where("value IS NOT NULL")
+def with_clues(ads: DataFrame, *keep: str) -> DataFrame:
+    """Select ``keep`` and a column per clue from rows in the layout of staging."""
+    return describe(ads).selectExpr(*keep, *(f"{value} AS {clue}" for clue, value in _CLUES.items()))
+
+
+def _one_row_per_clue(ads: DataFrame, *keep: str) -> DataFrame:
+    return ads.unpivot(list(keep), list(_CLUES), "clue", "value").where("value IS NOT NULL")
 
 
 def learn_rules(ads: DataFrame) -> DataFrame:
-    """From ads with a ``label``: the style that each clue points to, and how reliably."""
+    """From ads :func:`with_clues` and a ``label``: the style that each clue points to, and how reliably."""
     return (
-        _clues(ads, "label")
+        _one_row_per_clue(ads, "label")
         .groupBy("clue", "value", "label")
         .count()
         .groupBy("clue", "value")
@@ -53,8 +57,8 @@ def learn_rules(ads: DataFrame) -> DataFrame:
 
 
 def predict(rules: DataFrame, ads: DataFrame, *keep: str) -> DataFrame:
-    """The ``predicted_style`` of each ``id``, with the columns in ``keep``. It is null without rules."""
-    votes = lookup(_clues(ads, "id", *keep), rules, ["clue", "value"])
+    """For ads :func:`with_clues`: the ``id``, ``keep`` and ``predicted_style``, which is null without rules."""
+    votes = lookup(_one_row_per_clue(ads, "id", *keep), rules, ["clue", "value"])
     return votes.groupBy("id", *keep).agg(F.expr("max(struct(confidence, style)).style AS predicted_style"))
 
 
@@ -64,7 +68,7 @@ def impute_styles(store: TableStore, staging: DataFrame) -> dict:
     Returns the share of test ads that they get wrong, beside that of always naming the commonest style.
     """
     labelled = staging.withColumn("label", F.expr("lower(trim(body_style))"))
-    ads = labelled.withColumn("role", role("label != ''", "missing"))
+    ads = materialize(with_clues(labelled.withColumn("role", role("label != ''", "missing")), "id", "role", "label"))
     with store.atomic():
         store.replace(STYLE_RULES, learn_rules(ads.where("role = 'train'")))
         rules = store.read(STYLE_RULES)
@@ -72,7 +76,7 @@ def impute_styles(store: TableStore, staging: DataFrame) -> dict:
         scores = (
             store.read(PREDICTED_STYLES)
             .where("role = 'test'")
-            .withColumn("commonest", rules.where("clue = 'any'").select("style").scalar())
+            .withColumn("commonest", rules.where("clue = 'always'").select("style").scalar())
             .selectExpr(
                 "count(*) AS ads",
                 "avg(CAST(predicted_style != label AS int)) AS error",

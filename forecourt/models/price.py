@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.models.features import describe
 from forecourt.models.holdout import report_scores, role
 from forecourt.schemas import Table
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import TableStore
 
 PREDICTED_PRICES = Table("predicted_prices", "id bigint, role string, price_vnd bigint, predicted_price double")
@@ -38,32 +39,13 @@ _FEATURES = {
 }
 # The ridge penalty, as the number of ads of evidence that a feature needs to earn half its weight.
 _PRIOR_ADS = 2.0
-_MAX_FEATURE_BITS = 20
-
-
-def _with_features(ads: DataFrame) -> DataFrame:
-    return describe(ads).selectExpr(*ads.columns, *(f"{value} AS f_{name}" for name, value in _FEATURES.items()))
-
-
-def train(ads: DataFrame) -> PipelineModel | None:
-    """Fit the model to priced ads. None if there are no ads."""
-    count = ads.count()
-    if not count:
-        return None
-    bits = min(_MAX_FEATURE_BITS, max(13, math.ceil(math.log2(count)) + 1))
-    hasher = FeatureHasher(inputCols=[f"f_{name}" for name in _FEATURES], outputCol="features", numFeatures=2**bits)
-    regression = LinearRegression(
-        solver="l-bfgs", regParam=_PRIOR_ADS / count, standardization=False, maxIter=30, tol=1e-4
-    )
-    return Pipeline(stages=[hasher, regression]).fit(_with_features(ads).withColumn("label", F.log("price_vnd")))
+_MAX_FEATURE_BITS = 18
+_INPUTS = [f"f_{name}" for name in _FEATURES]
 
 
 def predict(model: PipelineModel | None, ads: DataFrame) -> DataFrame:
     """Add ``predicted_price`` in VND to rows in the layout of staging. It is null without a model."""
-    if model is None:
-        return ads.selectExpr("*", "CAST(NULL AS double) AS predicted_price")
-    price = "exp(least(greatest(prediction, 0), ln(9.2E18))) AS predicted_price"
-    return model.transform(_with_features(ads)).selectExpr(*ads.columns, price)
+    return _priced(model, _features(ads, *ads.columns)).drop(*_INPUTS)
 
 
 def load_model(store: TableStore) -> PipelineModel | None:
@@ -77,14 +59,15 @@ def price_ads(store: TableStore, staging: DataFrame) -> dict:
 
     Returns its median absolute log error on the test ads, beside that of the median training price.
     """
-    ads = staging.withColumn("role", role("price_vnd > 0", "unpriced"))
-    model = train(ads.where("role = 'train'"))
+    split = staging.withColumn("role", role("price_vnd > 0", "unpriced"))
+    ads = materialize(_features(split, "id", "role", "price_vnd"))
+    model = _train(ads.where("role = 'train'"))
     with store.atomic():
         if model is not None:
             folder = f"{_MODEL_NOTE}/{uuid4().hex}"
             model.save(f"{store.root}/{folder}")
             store.set_note(_MODEL_NOTE, folder)
-        store.replace(PREDICTED_PRICES, predict(model, ads))
+        store.replace(PREDICTED_PRICES, _priced(model, ads))
         priced = store.read(PREDICTED_PRICES)
         baseline = priced.where("role = 'train'").selectExpr("approx_percentile(price_vnd, 0.5)").scalar()
         scores = (
@@ -97,3 +80,26 @@ def price_ads(store: TableStore, staging: DataFrame) -> dict:
             )
         )
         return report_scores(store, "price", scores)
+
+
+def _features(ads: DataFrame, *keep: str) -> DataFrame:
+    return describe(ads).selectExpr(*keep, *(f"{value} AS {name}" for name, value in zip(_INPUTS, _FEATURES.values())))
+
+
+def _train(features: DataFrame) -> PipelineModel | None:
+    count = features.count()
+    if not count:
+        return None
+    bits = min(_MAX_FEATURE_BITS, max(13, math.ceil(math.log2(count)) + 1))
+    hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=2**bits)
+    regression = LinearRegression(
+        solver="l-bfgs", regParam=_PRIOR_ADS / count, standardization=False, maxIter=30, tol=1e-4
+    )
+    return Pipeline(stages=[hasher, regression]).fit(features.withColumn("label", F.log("price_vnd")))
+
+
+def _priced(model: PipelineModel | None, features: DataFrame) -> DataFrame:
+    if model is None:
+        return features.selectExpr("*", "CAST(NULL AS double) AS predicted_price")
+    price = "exp(least(greatest(prediction, 0), ln(9.2E18))) AS predicted_price"
+    return model.transform(features).selectExpr(*features.columns, price)

@@ -83,7 +83,7 @@ def predict_cuts(store: TableStore, fact: DataFrame, dim_model: DataFrame) -> di
     links = materialize(first_snapshots(fact, dim_model))
     cuts, known = links.where("role = 'train'").selectExpr("count_if(was_cut)", "count(*)").first()
     if 0 < cuts < known:
-        featured = _with_features(links)
+        featured = materialize(_with_features(links))
         scored = featured.withColumn("cut_probability", _fit(featured.where("role = 'train'"), known))
     else:
         scored = links.withColumn("cut_probability", F.lit((cuts + 1) / (known + 2)))

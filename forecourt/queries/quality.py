@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.quality import feed, integrity
+from forecourt.quality import distortions, feed, integrity
 from forecourt.queries.common import LATEST_SNAPSHOT_SQL, dimensions_in, folded_sql, read_input
 from forecourt.queries.staging import ACCEPTED_SQL, VALIDATED_SQL
-from forecourt.queries.warehouse import CLEANSED_STAGING_SQL
+from forecourt.queries.warehouse import CLEAN_ROWS_SQL, CLEANSED_STAGING_SQL
 from forecourt.schemas import DIMENSIONS, FACT, RAW_COLUMNS, RAW_LISTINGS, SPEC_COLUMNS, STAGING
 
 ORPHANS_SQL = " UNION ALL ".join(
@@ -129,3 +129,29 @@ QUALIFY row_number() OVER (PARTITION BY l.link ORDER BY g.batch_date DESC, g.seq
 def recover_blanked_details(spark: SparkSession, folder: str) -> DataFrame:
     """The ads whose details a failed fetch wiped, with the last good values to restore."""
     return feed.blanked_details(read_input(spark, folder, RAW_LISTINGS))
+
+
+def misread_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The price texts that the loader gets wrong, such as ``1.5 Tỷ``, with what they mean and how often they occur."""
+    return distortions.misread_prices(read_input(spark, folder, RAW_LISTINGS))
+
+
+_STATED_SQL = " UNION ALL ".join(
+    f"SELECT id, model_key, '{name}' AS attribute, nullif(CAST({name} AS VARCHAR), '') AS value FROM clean"
+    for name in distortions.CAR_ATTRIBUTES
+)
+MODEL_CONFLICTS_SQL = f"""
+WITH clean AS ({CLEAN_ROWS_SQL})
+SELECT model_key, attribute, member_value,
+       first(value ORDER BY votes DESC, value) FILTER (value IS NOT NULL) AS commonest_value, count(*) AS ads,
+       count(value) FILTER (value IS DISTINCT FROM member_value) AS misdescribed_ads
+FROM (SELECT *, first_value(value) OVER (PARTITION BY model_key, attribute ORDER BY id DESC) AS member_value,
+             count(*) OVER (PARTITION BY model_key, attribute, value) AS votes
+      FROM ({_STATED_SQL}))
+GROUP BY model_key, attribute, member_value HAVING misdescribed_ads > 0
+"""
+
+
+def model_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The colours, engines and other attributes on which the ads of one model member disagree."""
+    return distortions.model_conflicts(read_input(spark, folder, STAGING))

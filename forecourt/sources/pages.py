@@ -36,7 +36,7 @@ VIEWS_PATTERN = r"(?U)Xem\s+(\d+)\s+lượt"
 def parse_pages(
     pages: DataFrame, layout: SiteLayout = SiteLayout(), kinds: Sequence[str] = ("list", "detail")
 ) -> DataFrame:
-    """Parse each page where it is read, so that no HTML is ever shuffled. Works on streams too.
+    """Parse each page ahead of any join, so that only its fields travel on. Works on streams too.
 
     The result has one row per page: list pages fill ``cards``, and detail pages fill
     ``posted_raw``, ``views_raw`` and ``specs``. They stay empty for a failed fetch and for pages

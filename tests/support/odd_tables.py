@@ -88,7 +88,7 @@ CARD_PIECES = (
     *(f'<div class="cb{number}">' for number in (1, 2, 3, 4, 7)),
     *("</div>", "</DIV>", "<b>", "</b>", "<b/>", "<br>", "</br>", '<img alt="a > b">', "<!-- <b>no</b> -->"),
     *("<script>'<li class=car-item>'</script>", "<style>b > i {}</style>"),
-    *("Xe cũ ", "2020", " - ", "\n", "&nbsp;A &amp; B ", "1 < 2"),
+    *("Xe cũ ", "2020", " - ", "\n", "&nbsp;A &amp; B\u00a0", "1 < 2"),
 )
 DETAIL_PIECES = (
     *('<div class="notes">', '<p class="notes">', '<div id="mail_parent" class="x row">', '<div class="row">'),
@@ -202,7 +202,8 @@ def _raw_files(random: Random) -> list[dict]:
         writer.writerow([random.choice(["{}", "{}", " {} ", "{}?"]).format(HEADERS[name]) for name in columns])
         for row in (_sighting(random) for _ in range(random.randrange(20))):
             writer.writerow([row[name] for name in columns[: random.choice([3, 99, 99, 99])]])
-        contents.append(random.choice(["", "\ufeff"]) + text.getvalue() + random.choice(["", "", "", "", '"', "," * 30]))
+        damage = random.choice(["", "", "", "", '"', "," * 30])
+        contents.append(random.choice(["", "\ufeff"]) + text.getvalue() + damage)
     return [
         {"file_id": 3 * number, "batch_date": day(random.choice([2, 19, 30])), "file_name": "ads.csv", "content": text}
         for number, text in enumerate(contents + random.choices(contents, k=5))
