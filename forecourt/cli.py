@@ -6,18 +6,29 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.functions.time import now
 from forecourt.operators.run_log import fold_events
-from forecourt.plans import daily, marts, staging, warehouse
+from forecourt.plans import daily, marts, runs, staging, warehouse
 from forecourt.plans.backfill import backfill
 from forecourt.plans.extract import extract_to_raw_store, raw_store_of
 from forecourt.queries.catalog import all_queries
 from forecourt.queries.common import read_input
-from forecourt.schemas import CRAWL_PAGES, PAGE_ORDER, RAW_LISTINGS, RUN_EVENTS, STAGING
+from forecourt.schemas import (
+    BROKEN_FILES,
+    CRAWL_PAGES,
+    MARTS,
+    PAGE_ORDER,
+    RAW_LISTINGS,
+    REJECTS,
+    RUN_EVENTS,
+    STAGING,
+    WAREHOUSE_TABLES,
+)
 from forecourt.session import build_session
 from forecourt.sources.control_log import ControlLog
 from forecourt.sources.database import Database
@@ -40,7 +51,7 @@ _OPTIONS = {
     "--base-url": {"default": SiteLayout().base_url, "help": "the site that relative links belong to"},
     "--day": {"type": date.fromisoformat, "help": "a day that was extracted into the store"},
     "--run-id": {"type": int, "help": "the number of the run; by default the next one"},
-    "--only-run": {"type": int, "help": "add just this run, instead of reading the whole fact table"},
+    "--rebuild": {"action": "store_true", "help": "read the whole fact table, not just the runs that the marts lack"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time to stamp rows with; by default now, in UTC"},
     "--tables": {"help": "a folder of <table>.parquet inputs, or a store"},
     "--url": {"help": "the JDBC URL of a database"},
@@ -54,8 +65,8 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Counts are printed as JSON, and a failure ends the process with a traceback."""
     options = _parser().parse_args(arguments)
-    if "run_time" in options and options.run_time is None:
-        options.run_time = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    if "run_time" in options and options.command is not _stream:
+        options.run_time = options.run_time or now()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", filename=options.log_file)
     logging.getLogger("forecourt").setLevel(logging.INFO)
 
@@ -99,16 +110,14 @@ def _load_staging(spark: SparkSession, options: argparse.Namespace) -> dict:
 def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Merge the dimensions and take a snapshot of staging."""
     store = TableStore(spark, options.store)
-    run_id = warehouse.next_run_id(store) if options.run_id is None else options.run_id
+    run_id = runs.next_run_id(store) if options.run_id is None else options.run_id
     return {"run_id": run_id, **warehouse.load_warehouse(store, run_id, options.run_time)}
 
 
 def _refresh_marts(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Bring the five marts up to date."""
-    store = TableStore(spark, options.store)
-    if options.only_run is None:
-        return marts.refresh_marts(store, options.run_time)
-    return {"added": marts.add_run_to_marts(store, options.only_run, options.run_time)}
+    refresh = marts.refresh_marts if options.rebuild else marts.update_marts
+    return refresh(TableStore(spark, options.store), options.run_time)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -161,6 +170,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return all_queries()[options.name](spark, options.tables)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement on staging, the star schema, the marts and the quarantine."""
+    store = TableStore(spark, options.store)
+    for table in (*WAREHOUSE_TABLES, *MARTS, REJECTS, BROKEN_FILES):
+        store.read(table).createOrReplaceTempView(table.name)
+    return spark.sql(options.statement)
+
+
 def _pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return CRAWL_PAGES.conform(spark.read.parquet(options.pages))
 
@@ -190,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     add("extract", _extract, "--store", "--base-url", one_of=["--pages"])
     add("load-staging", _load_staging, "--store", "--run-time", one_of=["--files", "--day"])
     add("load-warehouse", _load_warehouse, "--store", "--run-id", "--run-time")
-    add("refresh-marts", _refresh_marts, "--store", "--only-run", "--run-time")
+    add("refresh-marts", _refresh_marts, "--store", "--rebuild", "--run-time")
     add("publish", _publish, "--store", "--connection", one_of=["--url"])
     add("adopt", _adopt, "--store", "--connection", one_of=["--tables", "--url"])
     add("backfill", _backfill, "--store", "--run-time", "--output", one_of=["--tables"])
@@ -199,4 +216,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["extract", "staging", "warehouse", *_FEED_JOBS, "overdue-steps"])
     query = add("query", _query, "--output", one_of=["--tables"])
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    add("sql", _sql, "--store", "--output").add_argument("statement")
     return parser

@@ -7,8 +7,6 @@ that is absent.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,13 +72,3 @@ def day_month_year(text: str) -> Column:
 def magnitude_or_null(number: str) -> Column:
     """Drop a minus sign, and read 0 as unknown."""
     return F.expr(f"CASE WHEN {number} > 0 THEN {number} WHEN {number} < 0 THEN try_subtract(0, {number}) END")
-
-
-def timestamp(moment: datetime) -> Column:
-    """A wall-clock time as a literal that no session time zone can shift."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat()}'")
-
-
-def seconds_between(start: str, end: str) -> Column:
-    """Whole seconds from one time to a later one. Null if ``end`` comes first."""
-    return F.expr(f"if({end} >= {start}, CAST({end} - {start} AS bigint), NULL)")

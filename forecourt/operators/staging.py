@@ -8,11 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.parsing import timestamp
 from forecourt.functions.text import blank
+from forecourt.functions.time import timestamp
 from forecourt.operators.ordering import BY_LINK, LINK_KEY, with_link_hash, with_slots
+from forecourt.operators.skew import fits_one_task
 from forecourt.operators.validation import IS_ACCEPTED, IS_REJECTED, as_listings
 from forecourt.schemas import DATA_COLUMNS, FEED_ORDER, REJECTS, STAGING
+from forecourt.session import fits_broadcast
+
+_IS_WRITTEN = """
+    old.id IS NULL
+    OR new.batch_date > old.batch_date
+    OR new.batch_date = old.batch_date AND (new.wins_day OR new.seq > old.seq)
+"""
 
 
 def condense(validated: DataFrame, order: Sequence[str] = FEED_ORDER, per_day: bool = False) -> DataFrame:
@@ -50,13 +58,6 @@ def latest_listings(condensed: DataFrame, order: Sequence[str] = FEED_ORDER) ->
     return as_listings(condensed.where(IS_ACCEPTED), *keep)
 
 
-_IS_WRITTEN = """
-    old.id IS NULL
-    OR new.batch_date > old.batch_date
-    OR new.batch_date = old.batch_date AND (new.wins_day OR new.seq > old.seq)
-"""
-
-
 def upsert(stored: DataFrame, latest: DataFrame, run_time: datetime) -> DataFrame:
     """Staging after merging :func:`latest_listings` into it.
 
@@ -64,19 +65,23 @@ def upsert(stored: DataFrame, latest: DataFrame, run_time: datetime) -> DataFram
     numbered above them in the order in which they were first seen.
     """
     day, *within_day = (f"first_seen.{name}" for name in latest.schema["first_seen"].dataType.names)
-    latest, _ = with_slots(latest.withColumn("updated_at", timestamp(run_time)), f"unix_date({day})", *within_day)
+    slotted, _ = with_slots(latest, f"unix_date({day})", *within_day)
     highest_id = stored.selectExpr("greatest(max(id), 0)").scalar()
+    incoming = slotted.withColumns({"id": highest_id + F.col("slot"), "updated_at": timestamp(run_time)})
+
+    links = latest.select("link")
+    if fits_one_task(stored) or not fits_broadcast(links):
+        return _merge(stored, incoming)
+    # A small delivery into a large table: the rows that it does not mention need no shuffle.
+    untouched, mentioned = (stored.join(F.broadcast(links), "link", how) for how in ("anti", "semi"))
+    return _merge(mentioned, incoming).unionByName(untouched)
+
+
+def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     replaced = (name for name in STAGING.columns if name not in ("id", "link"))
-    return STAGING.conform(
-        with_link_hash(stored)
-        .alias("old")
-        .join(with_link_hash(latest).alias("new"), list(LINK_KEY), "full")
-        .select(
-            F.coalesce("id", highest_id + F.col("slot")).alias("id"),
-            "link",
-            *(F.expr(f"if({_IS_WRITTEN}, new.{name}, old.{name}) AS {name}") for name in replaced),
-        )
-    )
+    winners = (f"if({_IS_WRITTEN}, new.{name}, old.{name}) AS {name}" for name in replaced)
+    paired = with_link_hash(stored).alias("old").join(with_link_hash(incoming).alias("new"), list(LINK_KEY), "full")
+    return STAGING.conform(paired.selectExpr("coalesce(old.id, new.id) AS id", "link", *winners))
 
 
 def upsert_actions(stored: DataFrame, latest: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.parsing import magnitude_or_null, plain_year, positive_count, timestamp
+from forecourt.functions.parsing import magnitude_or_null, plain_year, positive_count
 from forecourt.functions.text import business_key, key_text
+from forecourt.functions.time import timestamp
 from forecourt.operators.joins import lookup_all
 from forecourt.schemas import DIMENSIONS, FACT, SELLER_MAX_CHARS, Dimension
 

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import wide_sum
-from forecourt.functions.parsing import timestamp
+from forecourt.functions.time import timestamp
 from forecourt.operators.joins import union_all
 from forecourt.operators.ordering import number_rows
 from forecourt.operators.staging import condense, latest_listings, rejected_rows
 from forecourt.operators.star import cleanse, resolve_keys, staged_members
 from forecourt.operators.validation import validate
-from forecourt.plans.warehouse import forget_runs, read_dimensions
+from forecourt.plans.runs import forget_runs
+from forecourt.plans.warehouse import read_dimensions
 from forecourt.schemas import DIMENSIONS, FACT, LOCATION, MODEL, REJECTS, SELLER, STAGING, Dimension
 from forecourt.session import side_by_side
 from forecourt.sources.scratch import materialize
@@ -36,12 +37,8 @@ def backfill(store: TableStore, raw: DataFrame, run_time: datetime) -> DataFrame
     Returns a row per run with its day, its fact totals and the sizes of three dimensions after it.
     """
     daily = materialize(condense(validate(raw), per_day=True))
-    days = sorted(day for (day,) in daily.select("batch_date").distinct().collect())
-    # At most one row per calendar day, which is what makes it safe to collect and to broadcast.
-    calendar = store.spark.range(1).select(F.posexplode(F.lit(days).cast("array<date>")))
-    runs = calendar.selectExpr("CAST(pos + 1 AS bigint) AS run_id", "col AS batch_date")
-
-    versions, links = _versions(latest_listings(daily).join(F.broadcast(runs), "batch_date"), len(days))
+    runs, last_run = _one_run_per_day(daily)
+    versions, links = _versions(latest_listings(daily).join(F.broadcast(runs), "batch_date"), last_run)
     # Each run owns a block of keys as wide as the final staging table.
     slot = F.expr(f"(run_id - 1) * {links} + id")
     stamped = versions.withColumns({"slot": slot, "updated_at": timestamp(run_time), "loaded_at": timestamp(run_time)})
@@ -57,7 +54,7 @@ def backfill(store: TableStore, raw: DataFrame, run_time: datetime) -> DataFrame
             store.spark,
             [
                 lambda: store.replace(REJECTS, rejected_rows(daily)),
-                lambda: store.replace(STAGING, stamped.where(f"last_run = {len(days)}")),
+                lambda: store.replace(STAGING, stamped.where(f"last_run = {last_run}")),
                 *(partial(write_dimension, dimension) for dimension in DIMENSIONS),
             ],
         )
@@ -65,10 +62,17 @@ def backfill(store: TableStore, raw: DataFrame, run_time: datetime) -> DataFrame
         snapshots = keyed.withColumn("run_id", F.expr("explode(sequence(run_id, last_run))"))
         fact_rows = store.replace(FACT, snapshots.withColumn("fact_id", slot))
         forget_runs(store)
-    log.info("backfill wrote %d runs with %d fact rows for %d links", len(days), fact_rows, links)
+    log.info("backfill wrote %d runs with %d fact rows for %d links", last_run, fact_rows, links)
     return _run_report(store, runs, links)
 
 
+def _one_run_per_day(daily: DataFrame) -> tuple[DataFrame, int]:
+    """Each day with its ``run_id``, and their number. The calendar bounds it, so the days can be broadcast."""
+    days = sorted(day for (day,) in daily.select(F.unix_date("batch_date")).distinct().collect())
+    calendar = daily.sparkSession.range(1).select(F.posexplode(F.lit(days).cast("array<int>")))
+    return calendar.selectExpr("CAST(pos + 1 AS bigint) AS run_id", "date_from_unix_date(col) AS batch_date"), len(days)
+
+
 def _versions(daily: DataFrame, runs: int) -> tuple[DataFrame, int]:
     """Give each daily version its link's staging ``id`` and its ``last_run``. Also returns the number of links."""
     ids = number_rows(daily.groupBy("link").agg(F.min("first_seen").alias("first_seen")), ["first_seen", "link"], "id")

@@ -16,9 +16,10 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame
 
 from forecourt.plans.extract import extract_to_raw_store, raw_store_of
-from forecourt.plans.marts import refresh_marts
+from forecourt.plans.marts import update_marts
+from forecourt.plans.runs import next_run_id, rows_of_run
 from forecourt.plans.staging import load_files, load_sightings
-from forecourt.plans.warehouse import NO_RUN, load_warehouse, next_run_id, stored_runs
+from forecourt.plans.warehouse import load_warehouse
 from forecourt.schemas import PAGE_ORDER
 from forecourt.sources.control_log import ControlLog
 from forecourt.sources.markup import SiteLayout
@@ -65,10 +66,10 @@ class DailyRun:
 
     def _load_warehouse(self) -> int:
         load_warehouse(self.store, self.run_id, self.run_time)
-        return stored_runs(self.store).get(self.run_id, NO_RUN).rows
+        return rows_of_run(self.store, self.run_id)
 
     def _refresh_marts(self) -> int:
-        return sum(refresh_marts(self.store, self.run_time).values())
+        return sum(update_marts(self.store, self.run_time).values())
 
     def _run(self, intake: dict[str, Callable[[], int]]) -> dict[str, int]:
         steps = {**intake, "load_warehouse": self._load_warehouse, "refresh_marts": self._refresh_marts}

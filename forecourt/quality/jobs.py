@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.parsing import seconds_between
+from forecourt.functions.time import seconds_between
 from forecourt.operators.ordering import exact_quantiles, fold_earlier
 from forecourt.schemas import STEPS
 from forecourt.sources.scratch import materialize

@@ -12,6 +12,7 @@ from forecourt.operators.star import cleanse, with_business_keys
 from forecourt.plans import warehouse as plan
 from forecourt.plans.backfill import backfill
 from forecourt.plans.daily import DailyRun, unused_run_id
+from forecourt.plans.runs import next_run_id
 from forecourt.queries.common import RUN_TIME, RUN_TIME_SQL, output_store, read_input, slot_sql, warehouse_store
 from forecourt.queries.staging import ACCEPTED_SQL
 from forecourt.schemas import (
@@ -135,7 +136,7 @@ def load_warehouse(
 ) -> DataFrame:
     """Load staging into the star schema as the next run. Returns its fact rows with their members' business keys."""
     store = warehouse_store(spark, folder, target)
-    run_id = plan.next_run_id(store)
+    run_id = next_run_id(store)
     plan.load_warehouse(store, run_id, run_time)
     return with_business_keys(store.read(FACT).where(F.col("run_id") == run_id), plan.read_dimensions(store))
 

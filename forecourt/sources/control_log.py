@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 import traceback
 from collections.abc import Callable
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.time import now
 from forecourt.schemas import RUN_EVENTS, STEPS, Table
 from forecourt.sources.files import Folder
 
@@ -62,7 +62,6 @@ class ControlLog:
         return records
 
     def _add(self, execution: dict, status: str, **outcome) -> None:
-        now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds")
-        event = {**execution, "status": status, "event_time": now, **outcome}
+        event = {**execution, "status": status, "event_time": now().isoformat(timespec="milliseconds"), **outcome}
         self._folder.create_json(f"{execution['log_id']:010d}-{status}.json", event)
         log.info("run %s, %s: %s", execution["run_id"], execution["step_name"], status)

@@ -52,7 +52,7 @@ class TableStore:
         self._manifests = Folder(spark, f"{self.root}/{_MANIFESTS}")
         self._pending = False
         published = self._manifests.glob("*.json")
-        empty = {"number": 0, "adopted": {}, "folders": {}, "notes": {}}
+        empty = {"number": 0, "adopted": {}, "superseded": {}, "folders": {}, "notes": {}}
         self._state = self._manifests.read_json(published[-1]) if published else empty
 
     @contextmanager
@@ -102,10 +102,8 @@ class TableStore:
         if not adopted:
             return rows
         earlier = read_table(self.spark, adopted, table)
-        if table.partition:
-            rewritten = sorted({_partition_value(folder) for folder in folders})
-            kind = table.types[table.partition]
-            values = ", ".join(f"CAST('{value}' AS {kind})" for value in rewritten)
+        if superseded := self._state["superseded"].get(table.name):
+            values = ", ".join(f"CAST('{value}' AS {table.types[table.partition]})" for value in superseded)
             earlier = earlier.where(f"{table.partition} NOT IN ({values})")
         return earlier.unionByName(rows)
 
@@ -130,6 +128,9 @@ class TableStore:
             earlier = self._state["folders"].get(table.name, [])
             kept = [folder for folder in earlier if _partition_value(folder) not in replaced]
             self._state["folders"][table.name] = kept + folders
+            if table.name in self._state["adopted"]:
+                superseded = self._state["superseded"]
+                superseded[table.name] = sorted(replaced.union(superseded.get(table.name, [])))
         return count
 
     def append(self, table: Table, rows: DataFrame) -> int:

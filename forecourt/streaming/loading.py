@@ -1,4 +1,7 @@
-"""The loading steps as streaming jobs: extraction, staging and the warehouse."""
+"""The loading steps as streaming jobs: extraction, staging and the warehouse.
+
+Without a ``run_time``, rows are stamped with the time at which their delivery is processed.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.functions.time import now, on_days
 from forecourt.operators.extraction import linked_cards, raw_sightings, with_next_detail
 from forecourt.operators.ordering import with_slots
 from forecourt.operators.star import cleanse, snapshot, staged_members
+from forecourt.plans.runs import StoredRun, highest_fact_id, record_run, rows_of_run
 from forecourt.plans.staging import load_sightings
-from forecourt.plans.warehouse import (
-    NO_RUN,
-    StoredRun,
-    highest_fact_id,
-    read_dimensions,
-    record_runs,
-    stored_runs,
-    write_members,
-)
+from forecourt.plans.warehouse import read_dimensions, write_members
 from forecourt.schemas import DIMENSIONS, FACT, PAGE_ORDER, RAW_COLUMNS, Dimension, Table, text_columns
 from forecourt.session import side_by_side
 from forecourt.sources.markup import SiteLayout
@@ -54,17 +51,18 @@ def extract_listings(
     """
     if not timedelta(0) <= patience <= timedelta(days=1):
         raise ValueError("patience must lie between zero and one day")
-    wait = f"INTERVAL {patience.total_seconds():f} SECONDS"
-    card_days = f"array(fetch_date, CAST(fetched_at - {wait} AS date))"
+    earliest_card = f"CAST(fetched_at - INTERVAL {patience.total_seconds():f} SECONDS AS date)"
 
     def apply(delivery: DataFrame) -> None:
         delivery = materialize(delivery)
-        affected = delivery.selectExpr(f"explode({card_days})").distinct()
-        _, days = side_by_side(store.spark, [lambda: store.append(FETCHED_PAGES, delivery), affected.collect])
-        days = [day for (day,) in days]
+        affected = delivery.selectExpr(f"explode(array(unix_date({earliest_card}), unix_date(fetch_date)))").distinct()
+        _, days = side_by_side(
+            store.spark,
+            [lambda: store.append(FETCHED_PAGES, delivery), lambda: {day for (day,) in affected.collect()}],
+        )
         fetched = store.read(FETCHED_PAGES)
-        cards = linked_cards(fetched.where(F.col("fetch_date").isin(days)), layout)
-        details = fetched.where(F.col("fetch_date").isin(days + [day + timedelta(days=1) for day in days]))
+        cards = linked_cards(fetched.where(on_days("fetch_date", days)), layout)
+        details = fetched.where(on_days("fetch_date", days | {day + 1 for day in days}))
         paired = with_next_detail(cards, details, patience)
         store.replace_partitions(EXTRACTED, raw_sightings(paired, *PAGE_ORDER, "detail_page_id", "batch_date"))
 
@@ -73,14 +71,18 @@ def extract_listings(
 
 
 def ingest_staging(
-    store: TableStore, raw: DataFrame, run_time: datetime, interval: str | None = None
+    store: TableStore, raw: DataFrame, run_time: datetime | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Merge sightings into staging. Staging keeps each row's position, so arrival order cannot matter."""
-    return start_job(store, "ingest_staging", raw, lambda rows: load_sightings(store, rows, run_time), interval)
+
+    def apply(delivery: DataFrame) -> None:
+        load_sightings(store, delivery, run_time or now())
+
+    return start_job(store, "ingest_staging", raw, apply, interval)
 
 
 def load_warehouse(
-    store: TableStore, staged: DataFrame, run_id: int, run_time: datetime, interval: str | None = None
+    store: TableStore, staged: DataFrame, run_id: int, run_time: datetime | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Build one run of the warehouse from staging rows that each arrive once, in any order.
 
@@ -90,7 +92,7 @@ def load_warehouse(
 
     def apply(delivery: DataFrame) -> None:
         rows, slots = with_slots(materialize(delivery), "id")
-        clean, runs = cleanse(rows), stored_runs(store)
+        clean, after_id, stamp = cleanse(rows), highest_fact_id(store), run_time or now()
         earlier = store.read(MEMBER_SOURCES).where(F.col("run_id") == run_id)
 
         def members(dimension: Dimension) -> DataFrame:
@@ -105,11 +107,9 @@ def load_warehouse(
         )
         side_by_side(
             store.spark,
-            [lambda: write_members(store, members, run_time), lambda: store.append(MEMBER_SOURCES, sources)],
+            [lambda: write_members(store, members, stamp), lambda: store.append(MEMBER_SOURCES, sources)],
         )
-        after_id = highest_fact_id(runs)
-        added = store.append(FACT, snapshot(clean, read_dimensions(store), run_id, run_time, after_id))
-        runs[run_id] = StoredRun(runs.get(run_id, NO_RUN).rows + added, after_id + slots)
-        record_runs(store, runs)
+        added = store.append(FACT, snapshot(clean, read_dimensions(store), run_id, stamp, after_id))
+        record_run(store, run_id, StoredRun(rows_of_run(store, run_id) + added, after_id + slots))
 
     return start_job(store, f"load_warehouse_run_{run_id}", staged, apply, interval)

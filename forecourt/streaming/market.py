@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.analytics.lifecycle import price_changes
 from forecourt.functions.money import UNKNOWN, exact_mean, price_band, wide_sum
+from forecourt.functions.time import on_days
 from forecourt.operators.joins import lookup, union_all
 from forecourt.operators.ordering import LINK_KEY, with_link_hash
 from forecourt.operators.validation import accepted_sightings, linked_sightings
@@ -101,8 +102,8 @@ def track_weekly_activity(store: TableStore, raw: DataFrame, interval: str | Non
     late row shows an earlier sighting.
     """
 
-    def publish(weeks: list, moves: DataFrame) -> None:
-        is_touched = F.col("week_start").isin(weeks)
+    def publish(weeks: list[int], moves: DataFrame) -> None:
+        is_touched = on_days("week_start", weeks)
         kept = {name: F.when(is_touched, 0).otherwise(F.col(name)) for name in ("sightings", "active_ads")}
         recounted = (
             store.read(WEEKLY_SIGHTINGS)
@@ -121,7 +122,7 @@ def track_weekly_activity(store: TableStore, raw: DataFrame, interval: str | Non
         weeks, moves, _ = side_by_side(
             store.spark,
             [
-                lambda: [week for (week,) in delivery.select("week_start").distinct().collect()],
+                lambda: [week for (week,) in delivery.select(F.unix_date("week_start")).distinct().collect()],
                 lambda: FIRST_SIGHTINGS.moves(store, delivery),
                 lambda: store.append(WEEKLY_SIGHTINGS, delivery),
             ],

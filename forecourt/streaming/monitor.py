@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.parsing import seconds_between, timestamp
+from forecourt.functions.time import seconds_between, timestamp
 from forecourt.operators.run_log import executions, pair_events
 from forecourt.schemas import Table
 from forecourt.sources.scratch import materialize

@@ -23,16 +23,7 @@ settings.load_profile("repeatable")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.log.level": "ERROR",
-            "spark.driver.memory": "4g",
-            # No test runs long enough for the JVM's optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        },
-    )
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.log.level": "ERROR"})
     yield session
     session.stop()
 

@@ -138,7 +138,8 @@ def _raw_listings(random: Random) -> list[dict]:
     positions = random.sample([(on, seq) for on in (-2, 1, 2, 3, 10, 18, 19, 27) for seq in range(-5, 70)], 450)
     rows = [{**_sighting(random), "batch_date": day(on), "seq": seq} for on, seq in positions]
     only_rejects = [{**_sighting(random), **_UNLOADABLE[0], "batch_date": day(on), "seq": 1} for on in (-9, 5)]
-    return _with_copies(random, rows + only_rejects)
+    ancient = {"batch_date": date.min, "seq": 1, "link": _LINKS[2]}
+    return [*_with_copies(random, rows + only_rejects), ancient]
 
 
 def _staging(random: Random) -> list[dict]:

@@ -46,6 +46,8 @@ def test_from_csv_files_to_a_database_and_reports(spark, forecourt, report, tmp_
     assert values(Database(spark, url).read(PRICE_HISTOGRAM), "bucket_label") == [("200-500M",), ("<200M",), (">1T",)]
 
     assert values(report("matched_price_index"), "run_id", "cuts") == [(1, 0), (2, 1)]
+    forecourt("sql", "SELECT link FROM fact_listing WHERE price_vnd > 1e9", "--output", tmp_path / "dear")
+    assert values(spark.read.parquet(str(tmp_path / "dear")), "link") == [("b",)]
     forecourt("status", "--output", tmp_path / "status")
     assert values(spark.read.parquet(str(tmp_path / "status")), "status") == [("SUCCESS",)] * 6
     assert values(report("step_health"), "executions", "failed") == [(2, 0)] * 3
@@ -56,8 +58,8 @@ def test_single_steps_on_an_adopted_warehouse(forecourt, report, odd):
     extraction = forecourt("extract", "--pages", f"{odd}/crawl_pages.parquet")
     load = forecourt("load-staging", "--day", extraction["days"][-1])
     assert forecourt("load-warehouse")["run_id"] == 9
-    assert forecourt("refresh-marts")["top_listings"] == 100
-    assert forecourt("refresh-marts", "--only-run", 9) == {"added": False}
+    assert forecourt("refresh-marts", "--rebuild")["top_listings"] == 100
+    assert forecourt("refresh-marts") == {}
 
     delivered = [count for _, count in values(report("load_stats"), "batch_date", "delivered")]
     assert (sum(delivered), delivered[-1]) == (extraction["rows"], load["read"])

@@ -1,18 +1,22 @@
 """What the loading steps promise beyond their results: repeats, limits and keys."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from forecourt.operators.star import with_business_keys
 from forecourt.operators.validation import validate
-from forecourt.plans import marts, staging, warehouse
+from forecourt.plans import marts, runs, staging, warehouse
 from forecourt.plans.backfill import backfill
-from forecourt.queries.staging import ACCEPTED_SQL
+from forecourt.queries.common import RUN_TIME
+from forecourt.queries.staging import ACCEPTED_SQL, MERGED_STAGING_SQL
 from forecourt.schemas import (
     ACCEPTED,
     DIMENSIONS,
     FACT,
     MARTS,
     MAX_CHARS,
+    PRICE_HISTOGRAM,
     RAW_FILES,
     RAW_LISTINGS,
     REJECTS,
@@ -64,6 +68,13 @@ def test_merging_the_same_sightings_again_changes_nothing(spark, odd, store):
     assert second.written.isEmpty()
 
 
+def test_a_small_delivery_into_a_huge_table_is_merged_like_any_other(spark, odd, store, as_if_huge):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    store.adopt(odd)
+    staging.load_sightings(store, read_table(spark, odd, RAW_LISTINGS), RUN_TIME)
+    assert_same_rows(store.read(STAGING), sql_records(duckdb_over(odd), MERGED_STAGING_SQL))
+
+
 def test_loading_the_same_files_again_moves_only_the_stamps(spark, odd, store):
     files = read_table(spark, odd, RAW_FILES)
     staging.load_files(store, files, night(1))
@@ -112,17 +123,29 @@ def test_a_backfill_equals_loading_each_day_on_time(spark, odd, store, tmp_path)
     facts = (with_business_keys(each.read(FACT), warehouse.read_dimensions(each)) for each in (store, daily))
     assert_same_rows(*(ranked(fact, "fact_id") for fact in facts))
     assert_same_rows(store.read(REJECTS), daily.read(REJECTS))
-    assert warehouse.next_run_id(store) == len(days) + 1
+    assert runs.next_run_id(store) == len(days) + 1
 
 
-def test_adding_a_run_to_the_marts_equals_a_rebuild_and_needs_no_earlier_fact_row(spark, odd, store):
+def test_updating_the_marts_equals_a_rebuild_and_reads_no_earlier_run(odd, store):
     store.adopt(odd)
+    store.replace(FACT, store.read(FACT))
     marts.refresh_marts(store, night(2))
     rebuilt = contents(store, MARTS)
-    marts.refresh_marts(store, night(1), before_run=8)
-    store.replace(FACT, store.read(FACT).where("run_id = 8"))
-
-    assert marts.add_run_to_marts(store, 8, night(2))
-    assert not marts.add_run_to_marts(store, 8, night(3))
+    marts.refresh_marts(store, night(1), before_run=7)
+    # Made-up damage, which would fail any job that read these runs.
+    earlier_files = list(Path(store.root).glob("fact_listing/run_id=[23]/*/*.parquet"))
+    for file in earlier_files:
+        file.write_text("damaged")
+
+    assert earlier_files and marts.update_marts(store, night(2))
+    assert marts.update_marts(store, night(3)) == {}
     assert_unchanged(store, rebuilt)
     assert values(store.read(marts.MART_RUNS), "run_id") == [(2,), (3,), (7,), (8,)]
+
+
+def test_the_marts_notice_that_a_run_was_loaded_again(spark, store):
+    for seq, price in enumerate(["100 Tr", "2 Tỷ"]):
+        staging.load_sightings(store, frame(spark, RAW_LISTINGS, [sighting(1, seq, "a", price_raw=price)]), night(1))
+        warehouse.load_warehouse(store, 1, night(1))
+        marts.update_marts(store, night(1))
+    assert values(store.read(PRICE_HISTOGRAM), "bucket_label", "listings_count") == [(">1T", 1)]

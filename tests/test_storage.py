@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from forecourt.plans.warehouse import import_from_database, next_run_id
+from forecourt.plans.runs import next_run_id
+from forecourt.plans.warehouse import import_from_database
 from forecourt.schemas import COUNT_BY_LOCATION, WAREHOUSE_TABLES, Table
 from forecourt.session import side_by_side
 from forecourt.sources.database import Database, embedded_database_url
@@ -50,7 +51,8 @@ def test_partitions_are_replaced_one_by_one_also_in_an_adopted_table(spark, stor
     assert store.adopt(str(tmp_path), [PLAIN, SPLIT]) == ["split"]
     store.replace_partitions(SPLIT, in_tens(spark, 19, 22))
     store.replace_partitions(SPLIT, in_tens(spark, 25, 26))
-    assert ids(store, SPLIT) == [8, 9, 19, 25]
+    store.append(SPLIT, in_tens(spark, 0, 1))
+    assert ids(store, SPLIT) == [0, 8, 9, 19, 25]
     assert read_table(spark, str(tmp_path), SPLIT).count() == 4
 
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt.operators.star import with_business_keys
-from forecourt.plans.warehouse import next_run_id, read_dimensions
+from forecourt.plans.runs import next_run_id
+from forecourt.plans.warehouse import read_dimensions
 from forecourt.queries import staging, warehouse
 from forecourt.queries.common import RUN_TIME, mean_sql
 from forecourt.queries.control import EXECUTIONS_SQL
