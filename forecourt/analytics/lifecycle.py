@@ -82,11 +82,15 @@ def listing_survival(sightings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) ->
 
 def odometer_rollbacks(sightings: DataFrame) -> DataFrame:
     """The links whose mileage fell below an earlier reading, each with its largest drop."""
-    readings = sightings.where("km > 0").select("link", *_POSITION, "seller", "km").distinct()
+    # Copies do not affect a running maximum, so only the few that show a drop are removed. Until then
+    # their input partition orders them, which lets a flood of copies be cut into ranges too.
+    readings = sightings.where("km > 0").selectExpr("link", *_POSITION, "seller", "km", "spark_partition_id() AS part")
     worst = "min(struct(km - earlier_km, batch_date, seq, seller, km, earlier_km)) AS worst"
     return (
-        fold_earlier(with_link_hash(readings), LINK_KEY, _POSITION, F.max, F.col("km"), "earlier_km")
+        fold_earlier(with_link_hash(readings), LINK_KEY, [*_POSITION, "part"], F.max, F.col("km"), "earlier_km")
         .where("km < earlier_km")
+        .drop("part")
+        .distinct()
         .groupBy(*LINK_KEY)
         .agg(F.expr(worst), F.expr("count(*) AS low_sightings"))
         .selectExpr("link", *(f"worst.{name}" for name in (*_POSITION, "seller", "km", "earlier_km")), "low_sightings")

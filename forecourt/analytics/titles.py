@@ -105,9 +105,9 @@ def _split_titles(titles: DataFrame) -> DataFrame:
 def _learned_ends(titles: DataFrame) -> DataFrame:
     """For the titles that end in learned sales talk, the number of words before it.
 
-    A candidate is what follows the last word with a digit, or with a trim's first word in it, and
-    any one more word, which may name the trim. It needs two words, an accent in some spelling (trims
-    such as ``Black Edition`` have none), and several makes.
+    A title's specification ends at its last word that holds a digit or names a gearbox. Sales talk can
+    start there or one word later, as that word may name the trim. A candidate counts if it has two
+    words, an accent in some spelling (trims such as ``Black Edition`` have none), and several makes.
     """
     is_spec = f"transform(keys, key -> key RLIKE '[0-9]' OR key RLIKE r'{TRIM_START}')"
     last_spec = f"size(keys) + 1 - CAST(nullif(array_position(reverse({is_spec}), true), 0) AS int)"
@@ -125,7 +125,7 @@ def _learned_ends(titles: DataFrame) -> DataFrame:
         )
     )
     complete = titles.selectExpr("array_join(keys, ' ') AS head", "true AS is_title").distinct()
-    tails = materialize(tails.join(complete, "head", "left"))
+    tails = materialize(lookup(tails, complete, ["head"]))
     phrases = (
         tails.groupBy("phrase")
         .agg(F.expr("count(DISTINCT make) AS makes"), F.expr("any(has_accent) AND any(is_title) AS is_talk"))

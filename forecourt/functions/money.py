@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ UNKNOWN = "Unknown"
 
 
 class PriceBand(NamedTuple):
+    """A range of prices. Only the last of an ascending list of bands has no upper bound."""
+
     label: str
     lowest: int
     highest: int | None
@@ -25,18 +28,18 @@ PRICE_BANDS = (
 )
 
 
-def price_band(price: str) -> Column:
+def price_band(price: str, bands: Sequence[PriceBand] = PRICE_BANDS) -> Column:
     """The label of the first band that fits a price, or ``Unknown`` without a price."""
-    *closed, top = PRICE_BANDS
+    *closed, top = bands
     cases = " ".join(f"WHEN {price} <= {band.highest} THEN '{band.label}'" for band in closed)
     return F.expr(f"CASE WHEN {price} IS NULL THEN '{UNKNOWN}' {cases} ELSE '{top.label}' END")
 
 
-def band_bounds(label: str) -> dict[str, Column]:
+def band_bounds(label: str, bands: Sequence[PriceBand] = PRICE_BANDS) -> dict[str, Column]:
     """The columns ``bucket_min`` and ``bucket_max`` that go with a band label."""
 
     def bound(field: str) -> Column:
-        values = {band.label: getattr(band, field) for band in PRICE_BANDS}
+        values = {band.label: getattr(band, field) for band in bands}
         cases = " ".join(f"WHEN '{name}' THEN {value}L" for name, value in values.items() if value is not None)
         return F.expr(f"CASE {label} {cases} END")
 

@@ -42,22 +42,25 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return ranges.withColumn(name, F.expr(f"{offset} + {name} % {1 << _ROW_BITS} + 1"))
 
 
-def with_slots(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
+def with_slots(rows: DataFrame, *order: str, tiebreak: str | None = None) -> tuple[DataFrame, int]:
     """Add ``slot``, a positive number that rises with ``order``, and return an upper bound of it too.
 
-    ``order`` lists integer expressions that together tell the rows apart. They are read as the digits
-    of one number, so slots have gaps, but need no sort and do not depend on partitions or retries. A
-    new key is the highest stored one plus a slot. Only rows that lie absurdly far apart are sorted.
+    A new key is the highest stored one plus a slot. ``order`` lists integer expressions, which are read
+    as the digits of one number. Slots thus have gaps, but need no sort and do not depend on partitions
+    or retries. Rows are sorted only if they lie absurdly far apart, or if they tie in ``order`` and
+    ``tiebreak`` names a column that tells them apart.
     """
-    count, *extents = rows.selectExpr("count(*)", *(f"array(min({part}), max({part}))" for part in order)).first()
+    positions = f"count(DISTINCT {', '.join(order)})" if tiebreak else "count(*)"
+    bounds = (f"array(min({part}), max({part}))" for part in order)
+    count, distinct, *extents = rows.selectExpr("count(*)", positions, *bounds).first()
     if not count:
         return rows.withColumn("slot", F.expr("0L")), 0
     offset, slots = "0L", 1
     for part, (lowest, highest) in zip(order, extents):
         base = highest - lowest + 1
         offset, slots = f"({offset}) * {base} + ({part} - ({lowest}L))", slots * base
-    if slots > MAX_SLOTS:
-        return number_rows(rows, [F.expr(part) for part in order], "slot"), count
+    if slots > MAX_SLOTS or distinct < count:
+        return number_rows(rows, [F.expr(part) for part in (*order, tiebreak) if part], "slot"), count
     return rows.withColumn("slot", F.expr(f"{offset} + 1")), slots
 
 

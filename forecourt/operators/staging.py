@@ -58,29 +58,35 @@ def latest_listings(condensed: DataFrame, order: Sequence[str] = FEED_ORDER) ->
     return as_listings(condensed.where(IS_ACCEPTED), *keep)
 
 
+def with_first_seen_slots(listings: DataFrame) -> tuple[DataFrame, int]:
+    """Give :func:`latest_listings` a ``slot`` that rises with ``first_seen``, and return an upper bound of it."""
+    day, *within_day = (f"first_seen.{name}" for name in listings.schema["first_seen"].dataType.names)
+    return with_slots(listings, f"unix_date({day})", *within_day, tiebreak="link")
+
+
 def upsert(stored: DataFrame, latest: DataFrame, run_time: datetime) -> DataFrame:
     """Staging after merging :func:`latest_listings` into it.
 
     A newer row replaces the whole stored row, even with blanks. Ids never change, and new links are
     numbered above them in the order in which they were first seen.
     """
-    day, *within_day = (f"first_seen.{name}" for name in latest.schema["first_seen"].dataType.names)
-    slotted, _ = with_slots(latest, f"unix_date({day})", *within_day)
-    highest_id = stored.selectExpr("greatest(max(id), 0)").scalar()
-    incoming = slotted.withColumns({"id": highest_id + F.col("slot"), "updated_at": timestamp(run_time)})
-
-    links = latest.select("link")
-    if fits_one_task(stored) or not fits_broadcast(links):
-        return _merge(stored, incoming)
+    slotted, _ = with_first_seen_slots(latest)
+    new_id = stored.selectExpr("greatest(max(id), 0)").scalar() + F.col("slot")
+    old = with_link_hash(stored)
+    new = with_link_hash(slotted).withColumns({"id": new_id, "updated_at": timestamp(run_time)})
+
+    hashes = with_link_hash(latest).select("link_hash")
+    if fits_one_task(stored) or not fits_broadcast(hashes):
+        return _merge(old, new)
     # A small delivery into a large table: the rows that it does not mention need no shuffle.
-    untouched, mentioned = (stored.join(F.broadcast(links), "link", how) for how in ("anti", "semi"))
-    return _merge(mentioned, incoming).unionByName(untouched)
+    untouched, mentioned = (old.join(F.broadcast(hashes), "link_hash", how) for how in ("anti", "semi"))
+    return _merge(mentioned, new).union(STAGING.conform(untouched))
 
 
-def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _merge(old: DataFrame, new: DataFrame) -> DataFrame:
     replaced = (name for name in STAGING.columns if name not in ("id", "link"))
     winners = (f"if({_IS_WRITTEN}, new.{name}, old.{name}) AS {name}" for name in replaced)
-    paired = with_link_hash(stored).alias("old").join(with_link_hash(incoming).alias("new"), list(LINK_KEY), "full")
+    paired = old.alias("old").join(new.alias("new"), list(LINK_KEY), "full")
     return STAGING.conform(paired.selectExpr("coalesce(old.id, new.id) AS id", "link", *winners))
 
 

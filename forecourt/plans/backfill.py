@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.money import wide_sum
 from forecourt.functions.time import timestamp
 from forecourt.operators.joins import union_all
-from forecourt.operators.ordering import number_rows
-from forecourt.operators.staging import condense, latest_listings, rejected_rows
+from forecourt.operators.ordering import BY_LINK, with_link_hash
+from forecourt.operators.staging import condense, latest_listings, rejected_rows, with_first_seen_slots
 from forecourt.operators.star import cleanse, resolve_keys, staged_members
 from forecourt.operators.validation import validate
 from forecourt.plans.runs import forget_runs
@@ -38,14 +38,15 @@ def backfill(store: TableStore, raw: DataFrame, run_time: datetime) -> DataFrame
     """
     daily = materialize(condense(validate(raw), per_day=True))
     runs, last_run = _one_run_per_day(daily)
-    versions, links = _versions(latest_listings(daily).join(F.broadcast(runs), "batch_date"), last_run)
-    # Each run owns a block of keys as wide as the final staging table.
-    slot = F.expr(f"(run_id - 1) * {links} + id")
+    listings, block = with_first_seen_slots(latest_listings(daily))
+    versions = _versions(listings.join(F.broadcast(runs), "batch_date"), last_run)
+    # Each run owns a block of keys as wide as the range of staging ids.
+    slot = F.expr(f"(run_id - 1) * {block} + id")
     stamped = versions.withColumns({"slot": slot, "updated_at": timestamp(run_time), "loaded_at": timestamp(run_time)})
     clean = cleanse(stamped)
 
     def write_dimension(dimension: Dimension) -> int:
-        members = staged_members(clean, dimension, recency=f"last_run * {links} + id")
+        members = staged_members(clean, dimension, recency=f"last_run * {block} + id")
         keys = {dimension.sk: F.col("first_slot"), "updated_at": timestamp(run_time)}
         return store.replace(dimension.table, members.withColumns(keys))
 
@@ -62,8 +63,8 @@ def backfill(store: TableStore, raw: DataFrame, run_time: datetime) -> DataFrame
         snapshots = keyed.withColumn("run_id", F.expr("explode(sequence(run_id, last_run))"))
         fact_rows = store.replace(FACT, snapshots.withColumn("fact_id", slot))
         forget_runs(store)
-    log.info("backfill wrote %d runs with %d fact rows for %d links", last_run, fact_rows, links)
-    return _run_report(store, runs, links)
+    log.info("backfill wrote %d runs with %d fact rows", last_run, fact_rows)
+    return _run_report(store, runs, block)
 
 
 def _one_run_per_day(daily: DataFrame) -> tuple[DataFrame, int]:
@@ -73,14 +74,15 @@ def _one_run_per_day(daily: DataFrame) -> tuple[DataFrame, int]:
     return calendar.selectExpr("CAST(pos + 1 AS bigint) AS run_id", "date_from_unix_date(col) AS batch_date"), len(days)
 
 
-def _versions(daily: DataFrame, runs: int) -> tuple[DataFrame, int]:
-    """Give each daily version its link's staging ``id`` and its ``last_run``. Also returns the number of links."""
-    ids = number_rows(daily.groupBy("link").agg(F.min("first_seen").alias("first_seen")), ["first_seen", "link"], "id")
-    last_run = f"lead(run_id, 1, {runs + 1}L) OVER (PARTITION BY link ORDER BY run_id) - 1 AS last_run"
-    return materialize(daily.selectExpr("*", last_run).join(ids.select("link", "id"), "link")), ids.count()
+def _versions(daily: DataFrame, runs: int) -> DataFrame:
+    """Give each daily version its link's staging ``id``, and the ``last_run`` for which it is current."""
+    by_run = f"OVER ({BY_LINK} ORDER BY run_id)"
+    last_run = f"lead(run_id, 1, {runs + 1}L) {by_run} - 1 AS last_run"
+    return materialize(with_link_hash(daily).selectExpr("*", f"min(slot) {by_run} AS id", last_run))
 
 
 def _run_report(store: TableStore, runs: DataFrame, block: int) -> DataFrame:
+    """Total the written tables per run. The block that a member's key lies in tells which run added it."""
     sizes = {"models": MODEL, "sellers": SELLER, "locations": LOCATION}
     totals = store.read(FACT).groupBy("run_id").agg(
         F.expr("count(*) AS fact_rows"),

@@ -49,6 +49,7 @@ def warehouse_store(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def dimensions_in(spark: SparkSession, folder: str, dimensions: Iterable[Dimension] = DIMENSIONS) -> Dimensions:
+    """The rows of some dimensions of ``folder``, by default all six."""
     return {dimension: read_input(spark, folder, dimension.table) for dimension in dimensions}
 
 

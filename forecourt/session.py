@@ -57,8 +57,9 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
         return rows
     spark, size = rows.sparkSession, estimated_bytes(rows)
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
-    splits = max(len(rows.inputFiles()), size // _setting_in_bytes(spark, "spark.sql.files.openCostInBytes"), 1)
-    return rows.repartition(tasks) if tasks > 2 * splits else rows
+    splits = max(size // _setting_in_bytes(spark, "spark.sql.files.openCostInBytes"), 1)
+    gains_cores = tasks > 2 * splits and tasks > 2 * len(rows.inputFiles())
+    return rows.repartition(tasks) if gains_cores else rows
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

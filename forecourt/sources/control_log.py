@@ -44,9 +44,9 @@ class ControlLog:
 
     def record(self, run_id: int, step: str, action: Callable[[], int]) -> int:
         """Run a step, logging its start and its end. ``action`` returns its record count; errors propagate."""
-        earlier = self._folder.glob("*-RUNNING.json")
+        previous = self._folder.last("*-RUNNING.json")
         execution = {
-            "log_id": int(earlier[-1].split("-")[0]) + 1 if earlier else 1,
+            "log_id": int(previous.split("-")[0]) + 1 if previous else 1,
             "run_id": run_id,
             "job_name": self._job_name,
             "step_name": step,

@@ -16,8 +16,12 @@ from forecourt.operators.ordering import number_rows
 from forecourt.schemas import HEADERS, RAW_COLUMNS, RAW_FILES
 from forecourt.session import spread_for_parsing
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"({_IN_QUOTES})"'
+# Text up to the next comma or line end. Quotes and a lone carriage return are ordinary characters in it.
+_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+# A cell that opens with a quote has to close it, or the pattern fails.
+_CELL = f'(?:"{_IN_QUOTES}"|(?!")){_PLAIN}'
 _LINE_END = r"\r?\n"
 # Put on a line after the last record. It is all that remains once a sound file has been consumed.
 _END_MARK = "."

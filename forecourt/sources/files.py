@@ -19,10 +19,12 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def full_path(self) -> str:
+        """The path with its scheme, which means the same from any working directory."""
+        return self._fs.makeQualified(self._at("")).toString()
 
     def exists(self, name: str = "") -> bool:
+        """Whether a name exists, or by default the folder itself."""
         return self._fs.exists(self._at(name))
 
     def glob(self, pattern: str) -> list[str]:
@@ -31,6 +33,11 @@ class Folder:
         paths = (status.getPath().toString() for status in self._fs.globStatus(self._at(pattern)) or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def last(self, pattern: str) -> str | None:
+        """The highest name in this folder that matches a pattern, without fetching the others from the JVM."""
+        in_order = self._fs.globStatus(self._at(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or folder. Raises rather than replace an existing one."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
@@ -47,6 +54,7 @@ class Folder:
             self._fs.delete(self._at(name), True)
 
     def read_json(self, name: str) -> Any:
+        """The value in a JSON file."""
         stream = self._fs.open(self._at(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -62,3 +70,6 @@ class Folder:
         finally:
             stream.close()
         self.rename(draft, name)
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

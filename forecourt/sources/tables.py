@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import copy
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -24,11 +25,6 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
 
 
-def is_store(spark: SparkSession, folder: str) -> bool:
-    """Whether a :class:`TableStore` has published anything in ``folder``."""
-    return Folder(spark, folder).exists(_MANIFESTS)
-
-
 def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
     """Write rows with ``save`` and return their number, without a second pass over them."""
     written = Observation()
@@ -36,6 +32,26 @@ def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> i
     return written.get["written"]
 
 
+def is_store(spark: SparkSession, folder: str) -> bool:
+    """Whether a :class:`TableStore` has published anything in ``folder``."""
+    return Folder(spark, folder).exists(_MANIFESTS)
+
+
+@dataclass
+class _Manifest:
+    """What a store holds at one time.
+
+    By table name: its current ``folders``, the outside folder that it was ``adopted`` from, and the
+    partitions of that one which have since been ``superseded``.
+    """
+
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    adopted: dict[str, str] = field(default_factory=dict)
+    superseded: dict[str, list[str]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
 class TableStore:
     """A folder of Parquet tables that a failed job cannot leave half written.
 
@@ -50,10 +66,9 @@ class TableStore:
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         self._manifests = Folder(spark, f"{self.root}/{_MANIFESTS}")
+        latest = self._manifests.last("*.json")
+        self._current = _Manifest(**self._manifests.read_json(latest)) if latest else _Manifest()
         self._pending = False
-        published = self._manifests.glob("*.json")
-        empty = {"number": 0, "adopted": {}, "superseded": {}, "folders": {}, "notes": {}}
-        self._state = self._manifests.read_json(published[-1]) if published else empty
 
     @contextmanager
     def atomic(self) -> Iterator[None]:
@@ -61,13 +76,13 @@ class TableStore:
         if self._pending:
             yield
             return
-        before, self._pending = copy.deepcopy(self._state), True
+        before, self._pending = deepcopy(self._current), True
         try:
             yield
-            self._state["number"] += 1
-            self._manifests.create_json(f"{self._state['number']:010d}.json", self._state)
+            self._current.number += 1
+            self._manifests.create_json(f"{self._current.number:010d}.json", asdict(self._current))
         except BaseException:
-            self._state = before
+            self._current = before
             raise
         finally:
             self._pending = False
@@ -80,41 +95,32 @@ class TableStore:
         source = Folder(self.spark, folder)
         names = [table.name for table in tables if not self.holds(table) and source.exists(f"{table.name}.parquet")]
         with self.atomic():
-            self._state["adopted"].update(dict.fromkeys(names, source.path))
+            self._current.adopted.update(dict.fromkeys(names, source.full_path()))
         return names
 
     def holds(self, table: Table) -> bool:
-        return table.name in self._state["folders"] or table.name in self._state["adopted"]
+        """Whether the table was ever written or adopted."""
+        return table.name in self._current.folders or table.name in self._current.adopted
 
     def folder_count(self, table: Table) -> int:
         """The number of folders that the table is spread over. Appends raise it, and :meth:`replace` resets it."""
-        return len(self._state["folders"].get(table.name, []))
+        return len(self._folders(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. An absent table reads as empty."""
-        folders = self._state["folders"].get(table.name, [])
-        adopted = self._state["adopted"].get(table.name)
-        if not folders:
-            return read_table(self.spark, adopted, table) if adopted else table.empty(self.spark)
-        home = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(table.ddl).option("basePath", home)
-        rows = reader.parquet(*(f"{home}/{folder}" for folder in folders)).selectExpr(*table.columns)
-        if not adopted:
-            return rows
-        earlier = read_table(self.spark, adopted, table)
-        if superseded := self._state["superseded"].get(table.name):
-            values = ", ".join(f"CAST('{value}' AS {table.types[table.partition]})" for value in superseded)
-            earlier = earlier.where(f"{table.partition} NOT IN ({values})")
-        return earlier.unionByName(rows)
+        adopted, written = self._read_adopted(table), self._read_written(table, self._folders(table))
+        if adopted is None:
+            return table.empty(self.spark) if written is None else written
+        return adopted if written is None else adopted.unionByName(written)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole table. Like the other writes, returns the number of rows written."""
         with self.atomic():
-            self._state["folders"][table.name], count = self._write(table, rows)
-            self._state["adopted"].pop(table.name, None)
+            self._current.folders[table.name], count = self._write(table, rows)
+            self._current.adopted.pop(table.name, None)
         return count
 
-    def replace_all(self, contents: dict[Table, DataFrame]) -> dict[str, int]:
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[str, int]:
         """Replace several tables side by side and publish them together."""
         with self.atomic():
             counts = side_by_side(self.spark, (partial(self.replace, *item) for item in contents.items()))
@@ -125,11 +131,10 @@ class TableStore:
         with self.atomic():
             folders, count = self._write(table, rows)
             replaced = {_partition_value(folder) for folder in folders}
-            earlier = self._state["folders"].get(table.name, [])
-            kept = [folder for folder in earlier if _partition_value(folder) not in replaced]
-            self._state["folders"][table.name] = kept + folders
-            if table.name in self._state["adopted"]:
-                superseded = self._state["superseded"]
+            kept = [folder for folder in self._folders(table) if _partition_value(folder) not in replaced]
+            self._current.folders[table.name] = kept + folders
+            if table.name in self._current.adopted:
+                superseded = self._current.superseded
                 superseded[table.name] = sorted(replaced.union(superseded.get(table.name, [])))
         return count
 
@@ -137,23 +142,50 @@ class TableStore:
         """Add ``rows`` to those written before."""
         with self.atomic():
             folders, count = self._write(table, rows)
-            self._state["folders"].setdefault(table.name, []).extend(folders if count else [])
+            self._current.folders[table.name] = self._folders(table) + (folders if count else [])
         return count
 
+    def append_and_read(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Append ``rows`` and return just those, from their files, so that they are not computed again."""
+        earlier = self.folder_count(table)
+        self.append(table, rows)
+        added = self._read_written(table, self._folders(table)[earlier:])
+        return table.empty(self.spark) if added is None else added
+
     def note(self, key: str, default: Any = None) -> Any:
         """A small JSON value that was published with the tables, such as a job's progress."""
-        return self._state["notes"].get(key, default)
+        return self._current.notes.get(key, default)
 
     def set_note(self, key: str, value: Any) -> None:
+        """Publish a :meth:`note`, together with the other writes of the current block."""
         with self.atomic():
-            self._state["notes"][key] = value
+            self._current.notes[key] = value
 
     def outdated_folders(self) -> list[str]:
-        """The folders that the current tables no longer use, for a retention policy to expire."""
-        current = {f"{name}/{folder}" for name, folders in self._state["folders"].items() for folder in folders}
+        """The folders that the current tables do not use, for a retention policy to expire between jobs."""
+        current = {f"{name}/{folder}" for name, folders in self._current.folders.items() for folder in folders}
         written = self._folder.glob("*/version=*") + self._folder.glob("*/*/version=*")
         return [f"{self.root}/{name}" for name in written if name not in current]
 
+    def _folders(self, table: Table) -> list[str]:
+        return self._current.folders.get(table.name, [])
+
+    def _read_adopted(self, table: Table) -> DataFrame | None:
+        if table.name not in self._current.adopted:
+            return None
+        rows = read_table(self.spark, self._current.adopted[table.name], table)
+        if superseded := self._current.superseded.get(table.name):
+            values = ", ".join(f"CAST('{value}' AS {table.types[table.partition]})" for value in superseded)
+            return rows.where(f"{table.partition} NOT IN ({values})")
+        return rows
+
+    def _read_written(self, table: Table, folders: list[str]) -> DataFrame | None:
+        if not folders:
+            return None
+        home = f"{self.root}/{table.name}"
+        reader = self.spark.read.schema(table.ddl).option("basePath", home)
+        return reader.parquet(*(f"{home}/{folder}" for folder in folders)).selectExpr(*table.columns)
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
         home, version, rows = f"{self.root}/{table.name}", f"v{uuid4().hex}", table.conform(rows)
         if not table.partition:

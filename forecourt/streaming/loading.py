@@ -54,12 +54,9 @@ def extract_listings(
     earliest_card = f"CAST(fetched_at - INTERVAL {patience.total_seconds():f} SECONDS AS date)"
 
     def apply(delivery: DataFrame) -> None:
-        delivery = materialize(delivery)
-        affected = delivery.selectExpr(f"explode(array(unix_date({earliest_card}), unix_date(fetch_date)))").distinct()
-        _, days = side_by_side(
-            store.spark,
-            [lambda: store.append(FETCHED_PAGES, delivery), lambda: {day for (day,) in affected.collect()}],
-        )
+        arrived = store.append_and_read(FETCHED_PAGES, delivery)
+        affected = arrived.selectExpr(f"explode(array(unix_date({earliest_card}), unix_date(fetch_date)))").distinct()
+        days = {day for (day,) in affected.collect()}
         fetched = store.read(FETCHED_PAGES)
         cards = linked_cards(fetched.where(on_days("fetch_date", days)), layout)
         details = fetched.where(on_days("fetch_date", days | {day + 1 for day in days}))

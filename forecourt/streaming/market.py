@@ -74,10 +74,10 @@ def track_price_changes(store: TableStore, raw: DataFrame, interval: str | None
     """
 
     def apply(delivery: DataFrame) -> None:
-        delivery = materialize(delivery)
+        arrived = store.append_and_read(PRICED_SIGHTINGS, delivery)
         position = "struct(batch_date, seq)"
-        touched = with_link_hash(delivery).groupBy(*LINK_KEY).agg(F.expr(f"min({position}) AS since")).drop("link_hash")
-        history = lookup(store.read(PRICED_SIGHTINGS).unionByName(delivery), touched, ["link"], "inner")
+        touched = with_link_hash(arrived).groupBy(*LINK_KEY).agg(F.expr(f"min({position}) AS since")).drop("link_hash")
+        history = lookup(store.read(PRICED_SIGHTINGS), touched, ["link"], "inner")
         recent = (
             with_link_hash(history)
             .groupBy(*LINK_KEY, F.expr(f"if({position} >= since, {position}, NULL)"))
@@ -85,11 +85,7 @@ def track_price_changes(store: TableStore, raw: DataFrame, interval: str | None
             .select("link", "last.*")
         )
         settled = lookup(store.read(PRICE_CHANGES), touched, ["link"]).where(f"since IS NULL OR {position} < since")
-
-        def correct() -> None:
-            store.replace(PRICE_CHANGES, settled.drop("since").unionByName(price_changes(recent)))
-
-        side_by_side(store.spark, [correct, lambda: store.append(PRICED_SIGHTINGS, delivery)])
+        store.replace(PRICE_CHANGES, settled.drop("since").unionByName(price_changes(recent)))
 
     prices = linked_sightings(raw).where("price_vnd > 0").select(PRICED_SIGHTINGS.columns)
     return start_job(store, "price_changes", prices, apply, interval)
@@ -118,14 +114,11 @@ def track_weekly_activity(store: TableStore, raw: DataFrame, interval: str | Non
         store.replace(WEEKLY_ACTIVITY, parts.groupBy(*_CELL).agg(*totals))
 
     def apply(delivery: DataFrame) -> None:
-        delivery = materialize(delivery)
-        weeks, moves, _ = side_by_side(
+        arrived = store.append_and_read(WEEKLY_SIGHTINGS, delivery)
+        touched = arrived.select(F.unix_date("week_start")).distinct()
+        weeks, moves = side_by_side(
             store.spark,
-            [
-                lambda: [week for (week,) in delivery.select(F.unix_date("week_start")).distinct().collect()],
-                lambda: FIRST_SIGHTINGS.moves(store, delivery),
-                lambda: store.append(WEEKLY_SIGHTINGS, delivery),
-            ],
+            [lambda: [week for (week,) in touched.collect()], lambda: FIRST_SIGHTINGS.moves(store, arrived)],
         )
         side_by_side(store.spark, [lambda: FIRST_SIGHTINGS.record(store, moves), lambda: publish(weeks, moves)])
 

@@ -128,6 +128,13 @@ def test_a_price_on_a_shared_bound_is_in_the_lower_band(spark):
     assert evaluate(spark, money.price_band("value"), bands, "bigint") == bands
 
 
+def test_other_price_bands_can_be_given(spark):
+    bands = [money.PriceBand("cheap", 0, 9), money.PriceBand("dear", 10, None)]
+    banded = spark.range(9, 11).withColumn("label", money.price_band("id", bands))
+    bounded = banded.withColumns(money.band_bounds("label", bands))
+    assert bounded.collect() == [(9, "cheap", 0, 9), (10, "dear", 10, None)]
+
+
 def test_means_are_rounded_to_four_decimals_and_then_to_two(spark):
     means = {49_499: "0.00", 49_500: "0.01", -49_500: "-0.01", 10_049_499: "1.00", 0: "0.00"}
     found = evaluate(spark, money.exact_mean("value", "10000000"), means, "bigint")

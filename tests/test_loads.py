@@ -68,6 +68,12 @@ def test_merging_the_same_sightings_again_changes_nothing(spark, odd, store):
     assert second.written.isEmpty()
 
 
+def test_links_get_distinct_ids_even_if_a_feed_reuses_a_position(spark, store):
+    rows = [sighting(1, 1, "c"), sighting(1, 2, "b"), sighting(1, 2, "a")]
+    staging.load_sightings(store, frame(spark, RAW_LISTINGS, rows), night(1))
+    assert values(store.read(STAGING), "id", "link") == [(1, "c"), (2, "a"), (3, "b")]
+
+
 def test_a_small_delivery_into_a_huge_table_is_merged_like_any_other(spark, odd, store, as_if_huge):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
     store.adopt(odd)

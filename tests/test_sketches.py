@@ -2,7 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
 
 import pytest
 
@@ -21,17 +20,17 @@ def test_distinct_counts_are_within_five_percent(spark, folder, tmp_path):
         for column, found in seen[row["batch_date"]].items():
             found.add(row[column])
 
-    def about(column, first, last):
-        exact = set().union(*(found[column] for on, found in seen.items() if first <= on <= last)) - {None, ""}
+    def about(column, last, span):
+        in_range = (found[column] for on, found in seen.items() if 0 <= (last - on).days < span)
+        exact = set().union(*in_range) - {None, ""}
         return pytest.approx(len(exact), rel=0.05, abs=2)
 
     days = estimates.approx_distinct_listings(spark, folder, str(tmp_path)).collect()
     assert sorted(row.batch_date for row in days) == sorted(seen)
     for on, *found in days:
-        week = on - timedelta(days=6)
-        assert found == [about(column, first, on) for first in (on, week) for column in ("link", "seller")]
+        assert found == [about(column, on, span) for span in (1, 7) for column in ("link", "seller")]
     any_range = distinct_between(TableStore(spark, str(tmp_path)).read(DAILY_SKETCHES), day(2), day(19))
-    assert list(any_range.first()) == [about("link", day(2), day(19)), about("seller", day(2), day(19))]
+    assert list(any_range.first()) == [about("link", day(19), 18), about("seller", day(19), 18)]
 
 
 def test_quantiles_are_real_prices_within_half_a_percent_of_their_position(spark, folder):

@@ -13,9 +13,9 @@ from forecourt.operators.star import with_business_keys
 from forecourt.plans.runs import next_run_id
 from forecourt.plans.warehouse import read_dimensions
 from forecourt.queries import staging, warehouse
-from forecourt.queries.common import RUN_TIME, mean_sql
+from forecourt.queries.common import RUN_TIME
 from forecourt.queries.control import EXECUTIONS_SQL
-from forecourt.queries.marts import band_sql
+from forecourt.queries.marts import PRICE_HISTOGRAM_SQL
 from forecourt.schemas import CRAWL_PAGES, FACT, MODEL, RAW_LISTINGS, REJECTS, RUN_EVENTS, SELLER, STAGING, Table
 from forecourt.sources.files import Folder
 from forecourt.sources.raw_csv import stream_feed_files, write_feed_files
@@ -25,7 +25,7 @@ from forecourt.streaming.link_state import LinkState
 from forecourt.streaming.runner import start_job
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, duckdb_over, sql_records, values
-from tests.support.rows import day, frame, night, read_rows, sighting, write_rows
+from tests.support.rows import day, frame, night, read_rows, sighting, write_rows, write_tables
 
 POSITION = itemgetter("batch_date", "seq")
 
@@ -102,16 +102,15 @@ def test_each_card_gets_the_first_fetch_that_follows_it_even_across_midnight(req
     assert_same_rows(store.read(loading.EXTRACTED), expected)
 
 
-def test_price_bands_count_each_link_at_its_latest_price(odd, deliver):
+def test_price_bands_count_each_link_at_its_latest_price(odd, deliver, tmp_path):
     for rows in [*shuffled_thirds(read_rows(odd, RAW_LISTINGS)), []]:
         store = deliver(market.track_price_bands, RAW_LISTINGS, rows)
-    bands = f"""
-        SELECT {band_sql("price")} AS bucket_label, count(*) AS listings_count, {mean_sql("price")} AS avg_price
-        FROM (SELECT nullif(last(price_vnd ORDER BY batch_date, seq), 0) AS price
-              FROM ({staging.ACCEPTED_SQL}) GROUP BY link)
-        GROUP BY bucket_label
-    """
-    assert_same_rows(store.read(market.LIVE_PRICE_BANDS).drop("price_sum"), sql_records(duckdb_over(odd), bands))
+    sql = duckdb_over(odd)
+    latest = {row["link"]: row for row in sorted(sql_records(sql, staging.ACCEPTED_SQL), key=POSITION)}
+    snapshot = write_tables(tmp_path, {FACT: [{"price_vnd": row["price_vnd"] or None} for row in latest.values()]})
+    shown = ("bucket_label", "listings_count", "avg_price")
+    expected = sorted(map(itemgetter(*shown), sql_records(duckdb_over(snapshot), PRICE_HISTOGRAM_SQL)))
+    assert values(store.read(market.LIVE_PRICE_BANDS), *shown) == expected
 
 
 def test_a_band_disappears_when_its_last_ad_leaves(deliver):
