@@ -97,16 +97,10 @@ def odometer_rollbacks(sightings: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(prices: DataFrame) -> DataFrame:
-    """The cuts and rises in distinct rows of ``link``, ``batch_date``, ``seq`` and ``price_vnd``."""
+def price_steps(prices: DataFrame) -> DataFrame:
+    """Of distinct priced sightings, those that bring a ``new_price``. A link's first has no ``old_price``."""
     return (
         fold_earlier(with_link_hash(prices), LINK_KEY, _POSITION, F.max, F.struct(*_POSITION, "price_vnd"), "previous")
-        .where("price_vnd != previous.price_vnd")
-        .selectExpr(
-            *_POSITION,
-            "link",
-            "previous.price_vnd AS old_price",
-            "price_vnd AS new_price",
-            "if(price_vnd < previous.price_vnd, 'cut', 'rise') AS direction",
-        )
+        .where("NOT price_vnd <=> previous.price_vnd")
+        .selectExpr(*prices.columns, "previous.price_vnd AS old_price", "price_vnd AS new_price")
     )

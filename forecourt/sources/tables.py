@@ -126,11 +126,13 @@ class TableStore:
             counts = side_by_side(self.spark, (partial(self.replace, *item) for item in contents.items()))
         return {table.name: count for table, count in zip(contents, counts)}
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> int:
-        """Replace the partitions that occur in ``rows`` and keep the others."""
+    def replace_partitions(self, table: Table, rows: DataFrame, also: Callable[[str], bool] | None = None) -> int:
+        """Replace the partitions that occur in ``rows``, and empty the written ones whose value ``also`` accepts."""
         with self.atomic():
             folders, count = self._write(table, rows)
             replaced = {_partition_value(folder) for folder in folders}
+            if also:
+                replaced.update(filter(also, map(_partition_value, self._folders(table))))
             kept = [folder for folder in self._folders(table) if _partition_value(folder) not in replaced]
             self._current.folders[table.name] = kept + folders
             if table.name in self._current.adopted:

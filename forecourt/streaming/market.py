@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.analytics.lifecycle import price_changes
+from forecourt.analytics.lifecycle import price_steps
 from forecourt.functions.money import UNKNOWN, exact_mean, price_band, wide_sum
 from forecourt.functions.time import on_days
 from forecourt.operators.joins import lookup, union_all
@@ -19,6 +19,8 @@ from forecourt.sources.tables import TableStore
 from forecourt.streaming.link_state import LinkState
 from forecourt.streaming.runner import start_job
 
+_WEEK_START = "date_sub(batch_date, weekday(batch_date)) AS week_start"
+
 _PRICE = "link string, batch_date date, seq bigint, price_vnd bigint"
 LATEST_PRICES = LinkState(Table("latest_prices", _PRICE), F.max)
 LIVE_PRICE_BANDS = Table(
@@ -26,8 +28,10 @@ LIVE_PRICE_BANDS = Table(
 )
 
 PRICED_SIGHTINGS = Table("priced_sightings", _PRICE)
-PRICE_CHANGES = Table(
-    "price_changes", "batch_date date, seq bigint, link string, old_price bigint, new_price bigint, direction string"
+PRICE_STEPS = Table(
+    "price_steps",
+    "batch_date date, seq bigint, link string, old_price bigint, new_price bigint, week_start date",
+    partition="week_start",
 )
 
 _VISIT = "link string, batch_date date, seq bigint, location string, week_start date"
@@ -67,28 +71,41 @@ def track_price_bands(store: TableStore, raw: DataFrame, interval: str | None =
 
 
 def track_price_changes(store: TableStore, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the list of price cuts and rises, correcting it when a late sighting lands between two others.
+    """Keep the :func:`price_changes`, correcting them when a late sighting lands between two others.
 
-    For each link of a delivery, only the changes from its earliest new sighting on are derived
-    again. All that came before collapses into one row: the price that held until then.
+    A link's steps are derived again from its earliest new sighting on, and its earlier steps supply the
+    price that held until then. So a delivery reads no older sightings and rewrites no older weeks.
     """
+    position = "struct(batch_date, seq)"
+    is_open = f"{position} >= since"
 
     def apply(delivery: DataFrame) -> None:
         arrived = store.append_and_read(PRICED_SIGHTINGS, delivery)
-        position = "struct(batch_date, seq)"
+        (first_week,) = arrived.selectExpr(_WEEK_START).selectExpr("CAST(min(week_start) AS string)").first()
+        if first_week is None:
+            return
         touched = with_link_hash(arrived).groupBy(*LINK_KEY).agg(F.expr(f"min({position}) AS since")).drop("link_hash")
-        history = lookup(store.read(PRICED_SIGHTINGS), touched, ["link"], "inner")
-        recent = (
-            with_link_hash(history)
-            .groupBy(*LINK_KEY, F.expr(f"if({position} >= since, {position}, NULL)"))
+        steps, recent = store.read(PRICE_STEPS), store.read(PRICED_SIGHTINGS).where(f"batch_date >= '{first_week}'")
+        known = recent.unionByName(steps.selectExpr("link", "batch_date", "seq", "new_price AS price_vnd"))
+        prices = (
+            with_link_hash(lookup(known, touched, ["link"], "inner"))
+            .groupBy(*LINK_KEY, F.expr(f"if({is_open}, {position}, NULL) AS open_at"))
             .agg(F.expr("max(struct(batch_date, seq, price_vnd)) AS last"))
-            .select("link", "last.*")
+            .selectExpr("link", "last.*", "open_at IS NOT NULL AS is_open")
         )
-        settled = lookup(store.read(PRICE_CHANGES), touched, ["link"]).where(f"since IS NULL OR {position} < since")
-        store.replace(PRICE_CHANGES, settled.drop("since").unionByName(price_changes(recent)))
+        derived = price_steps(prices).where("is_open").selectExpr("*", _WEEK_START)
+        settled = lookup(steps.where(f"week_start >= '{first_week}'"), touched, ["link"])
+        parts = (PRICE_STEPS.conform(rows) for rows in (derived, settled.where(f"({is_open}) IS NOT TRUE")))
+        store.replace_partitions(PRICE_STEPS, union_all(parts), also=lambda week: week >= first_week)
+
+    priced = linked_sightings(raw).where("price_vnd > 0").select(PRICED_SIGHTINGS.columns)
+    return start_job(store, "price_changes", priced, apply, interval)
+
 
-    prices = linked_sightings(raw).where("price_vnd > 0").select(PRICED_SIGHTINGS.columns)
-    return start_job(store, "price_changes", prices, apply, interval)
+def price_changes(store: TableStore) -> DataFrame:
+    """The cuts and rises published so far: every step but a link's first."""
+    changes = store.read(PRICE_STEPS).where("old_price IS NOT NULL").drop("week_start")
+    return changes.selectExpr("*", "if(new_price < old_price, 'cut', 'rise') AS direction")
 
 
 def track_weekly_activity(store: TableStore, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -122,11 +139,5 @@ def track_weekly_activity(store: TableStore, raw: DataFrame, interval: str | Non
         )
         side_by_side(store.spark, [lambda: FIRST_SIGHTINGS.record(store, moves), lambda: publish(weeks, moves)])
 
-    visits = raw.where("link != ''").selectExpr(
-        "link",
-        "batch_date",
-        "seq",
-        f"coalesce(location, '{UNKNOWN}') AS location",
-        "date_sub(batch_date, weekday(batch_date)) AS week_start",
-    )
-    return start_job(store, "weekly_activity", visits, apply, interval)
+    visits = raw.where("link != ''").fillna(UNKNOWN, ["location"]).selectExpr("*", _WEEK_START)
+    return start_job(store, "weekly_activity", WEEKLY_SIGHTINGS.conform(visits), apply, interval)

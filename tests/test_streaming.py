@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import pairwise
+from itertools import batched, pairwise
 from operator import itemgetter
 from random import Random
 
@@ -48,6 +48,12 @@ def shuffled_thirds(rows):
     return [rows[start::3] for start in range(3)]
 
 
+def mostly_in_order(sightings):
+    random = Random(6)
+    rows = sorted(sightings, key=lambda row: row["batch_date"].toordinal() + random.choice([0, 0, 0, 9]))
+    return batched(rows, len(rows) // 3 + 1)
+
+
 def test_ingested_staging_equals_the_batch_upsert(spark, odd, store, tmp_path):
     store.adopt(odd)
     ids = dict(values(store.read(STAGING), "link", "id"))
@@ -127,8 +133,9 @@ def test_displaced_sightings_are_weeded_out_of_the_state(spark, store):
     assert values(store.read(state.table), "link", "batch_date") == [("a", day(3)), ("b", day(1))]
 
 
-def test_price_changes_do_not_depend_on_arrival_order(odd, deliver):
-    for rows in shuffled_thirds(read_rows(odd, RAW_LISTINGS)):
+@pytest.mark.parametrize("split", [shuffled_thirds, mostly_in_order])
+def test_price_changes_do_not_depend_on_arrival_order(odd, deliver, split):
+    for rows in split(read_rows(odd, RAW_LISTINGS)):
         store = deliver(market.track_price_changes, RAW_LISTINGS, rows)
     priced = f"FROM ({staging.ACCEPTED_SQL}) WHERE price_vnd > 0 AND link != '' ORDER BY link, batch_date, seq"
     expected = [
@@ -136,16 +143,18 @@ def test_price_changes_do_not_depend_on_arrival_order(odd, deliver):
         for old, new in pairwise(sql_records(duckdb_over(odd), priced))
         if old["link"] == new["link"] and old["price_vnd"] != new["price_vnd"]
     ]
-    assert values(store.read(market.PRICE_CHANGES), *market.PRICE_CHANGES.columns[:-1]) == sorted(expected)
+    changes = market.price_changes(store)
+    assert values(changes, "batch_date", "seq", "link", "old_price", "new_price") == sorted(expected)
 
 
 def test_a_late_sighting_withdraws_the_change_that_it_disproves(deliver):
     def changes_after(*prices):
         rows = [sighting(on, 1, "a", price_raw=price) for on, price in prices]
         store = deliver(market.track_price_changes, RAW_LISTINGS, rows)
-        return values(store.read(market.PRICE_CHANGES), "batch_date", "direction")
+        return values(market.price_changes(store), "batch_date", "direction")
 
-    assert changes_after((2, "500 Tr"), (4, "450 Tr")) == [(day(4), "cut")]
+    assert changes_after((2, "500 Tr"), (20, "450 Tr")) == [(day(20), "cut")]
+    assert changes_after((12, "450 Tr")) == [(day(12), "cut")]
     assert changes_after((3, "450 Tr"), (1, "400 Tr")) == [(day(2), "rise"), (day(3), "cut")]
 
 
