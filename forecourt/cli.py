@@ -44,6 +44,13 @@ _FEED_JOBS = {
     "price-changes": market.track_price_changes,
     "weekly-activity": market.track_weekly_activity,
 }
+_LIVE_TABLES = (
+    loading.EXTRACTED,
+    market.LIVE_PRICE_BANDS,
+    market.PRICE_STEPS,
+    market.WEEKLY_ACTIVITY,
+    monitor.OVERDUE_STEPS,
+)
 _OPTIONS = {
     "--store": {"required": True, "help": "the folder that holds the warehouse"},
     "--pages": {"help": "a Parquet table of stored pages"},
@@ -171,9 +178,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a Spark SQL statement on staging, the star schema, the marts and the quarantine."""
+    """Run a Spark SQL statement on the tables of a store."""
     store = TableStore(spark, options.store)
-    for table in (*WAREHOUSE_TABLES, *MARTS, REJECTS, BROKEN_FILES):
+    for table in (*WAREHOUSE_TABLES, *MARTS, REJECTS, BROKEN_FILES, *_LIVE_TABLES):
         store.read(table).createOrReplaceTempView(table.name)
     return spark.sql(options.statement)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt.plans.runs import next_run_id
 from forecourt.plans.warehouse import import_from_database
@@ -106,6 +107,22 @@ def test_a_failed_publication_leaves_all_database_tables_as_they_were(spark, dat
     assert values(database.read(PLAIN), "id") == [(0,)]
 
 
+def test_rows_that_a_repeated_task_sent_twice_are_published_once(spark, database, monkeypatch):
+    write, repeated = DataFrameWriter.jdbc, []
+
+    def write_twice_the_first_time(writer, url, name, mode, properties):
+        write(writer, url, name, mode, properties)
+        if name != PLAIN.name and not repeated:
+            repeated.append(name)
+            write(spark.range(1).write, url, name, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_the_first_time)
+    assert database.replace_all({PLAIN: spark.range(2)}) == {"plain": 2}
+    assert repeated and values(database.read(PLAIN), "id") == [(0,), (1,)]
+    with pytest.raises(Exception, match="(?i)does not exist|not found"):
+        database.read(Table(repeated[0], PLAIN.ddl))
+
+
 def test_a_warehouse_moves_from_a_database_into_a_store_unchanged(spark, odd, database, store):
     tables = {table: read_table(spark, odd, table) for table in WAREHOUSE_TABLES}
     database.replace_all(tables)
