@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import HotKeys, find_hot_keys
+from forecourt.operators.skew import ways_to_split
 from forecourt.session import fits_broadcast
 
 
@@ -32,17 +32,16 @@ def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]
     for table, keys in tables:
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), list(keys), how)
-        elif hot := find_hot_keys(rows, keys):
-            joined = _salted_join(joined, table, hot, how)
-        else:
+        elif (ways := ways_to_split(rows, keys)) is None:
             joined = joined.join(table, list(keys), how)
+        else:
+            joined = _salted_join(joined, table, keys, ways, how)
     return joined
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], ways: Column, how: str) -> DataFrame:
     """Spread each hot key's rows over several tasks, and give each of those a copy of the key's table row."""
-    ways = "coalesce(_ways, 1)"
     # The partition number is a salt that a retried task reproduces, whatever its row order.
-    spread = hot.match(rows, "left").selectExpr(*rows.columns, f"spark_partition_id() % {ways} AS _salt")
-    copies = hot.match(table, "left").selectExpr(*table.columns, f"explode(sequence(0, {ways} - 1)) AS _salt")
-    return spread.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
+    spread = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

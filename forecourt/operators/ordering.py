@@ -10,11 +10,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import find_hot_keys, fits_one_task
-from forecourt.sources.scratch import checkpoint, materialize
+from forecourt.operators.skew import fits_one_task, ways_to_split
+from forecourt.session import shuffle_partitions
+from forecourt.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -32,14 +33,19 @@ def with_link_hash(rows: DataFrame) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Add the bigint column ``name``, counting from 1 in ``order``, which must not have ties."""
-    ranges = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition, offset = f"CAST(shiftright({name}, {_ROW_BITS}) AS int)", "0"
-    if (partitions := ranges.rdd.getNumPartitions()) > 1:
-        sizes = dict(ranges.groupBy(F.expr(partition)).count().collect())
-        offsets = accumulate((sizes.get(index, 0) for index in range(partitions)), initial=0)
-        offset = f"array({', '.join(f'{value}L' for value in offsets)})[{partition}]"
-    return ranges.withColumn(name, F.expr(f"{offset} + {name} % {1 << _ROW_BITS} + 1"))
+    """Add the bigint column ``name``, counting from 1 in ``order``, which must not have ties.
+
+    Each task numbers its own sorted range. Only the size of each range is collected, to shift the later ones.
+    """
+    written = Observation()
+    numbered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    part, earlier_rows = f"CAST(shiftright({name}, {_ROW_BITS}) AS int)", "0"
+    ranges = materialize(numbered.observe(written, F.expr(f"max({part}) AS last_part")))
+    if last_part := written.get["last_part"]:
+        sizes = dict(ranges.groupBy(F.expr(part)).count().collect())
+        offsets = accumulate((sizes.get(index, 0) for index in range(last_part)), initial=0)
+        earlier_rows = f"array({', '.join(f'{offset}L' for offset in offsets)})[{part}]"
+    return ranges.withColumn(name, F.expr(f"{earlier_rows} + {name} % {1 << _ROW_BITS} + 1"))
 
 
 def with_slots(rows: DataFrame, *order: str, tiebreak: str | None = None) -> tuple[DataFrame, int]:
@@ -81,9 +87,9 @@ def fold_earlier(
     rows, running = rows.withColumn(name, value), _RunningFold(fold, name, total)
     if not fits_one_task(rows):
         rows = materialize(rows)
-        if hot := find_hot_keys(rows, keys):
-            small_groups = running.in_window(hot.match(rows, "anti"), keys, order)
-            return small_groups.unionByName(running.in_ranges(hot.match(rows, "semi"), keys, order))
+        if (ways := ways_to_split(rows, keys)) is not None:
+            small_groups = running.in_window(rows.where(ways == 1), keys, order)
+            return small_groups.unionByName(running.in_ranges(rows.where(ways > 1), keys, order))
     return running.in_window(rows, keys, order)
 
 
@@ -104,7 +110,7 @@ class _RunningFold:
 
     def in_ranges(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
         """Frame each range with two stand-in rows, for all rows before it and all rows after it."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         ranges = materialize(
             rows.repartitionByRange(partitions, *keys, *order).selectExpr("*", "spark_partition_id() AS _range")
         )

@@ -5,59 +5,43 @@ The answer only decides how work is spread. A key that is misjudged costs time,
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.session import estimated_bytes, max_group_rows
-from forecourt.sources.scratch import checkpoint
+from forecourt.session import estimated_bytes, max_group_rows, shuffle_partitions
 
 # A low guess at the stored size of a row, for judging from file sizes alone that an input is small.
 _ROW_BYTES = 16
 # The sample is sized so that a key at the group limit shows up about this often.
 _SAMPLE_HITS = 100
-# Bounds the broadcast of hot keys. Any key beyond these holds under 0.01% of the rows.
+# Bounds the list of hashes that is collected. Any key beyond these holds under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hot values of the columns ``keys``, each with the number of ``_ways`` to split it."""
-
-    keys: Sequence[str]
-    values: DataFrame
-
-    def match(self, rows: DataFrame, how: str) -> DataFrame:
-        """Join rows to the hot values without a shuffle. Null is a value like any other."""
-        is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in self.keys))
-        return rows.join(F.broadcast(self.values), is_hot, how)
-
-
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are so small that no key can be too frequent."""
     return estimated_bytes(rows) <= max_group_rows(rows.sparkSession) * _ROW_BYTES
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Sample the key columns for values above the session's group limit. None if there are none."""
+def ways_to_split(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for the number of tasks that a key needs, or None if a sample shows no key to need several.
+
+    It applies to any DataFrame with the ``keys`` columns. Null is a key like any other.
+    """
     if fits_one_task(rows):
         return None
-    spark = rows.sparkSession
-    hits = min(_SAMPLE_HITS, max_group_rows(spark))
-    most_ways = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = checkpoint(
-        rows.select(*keys)
-        .sample(hits / max_group_rows(spark), seed=1)
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS _hits"))
-        .where(f"_hits > {hits}")
-        .orderBy(F.desc("_hits"))
-        .limit(_MAX_HOT_KEYS)
-        .selectExpr(
-            *(f"{key} AS _hot_{key}" for key in keys),
-            f"CAST(least(ceil(_hits / {hits}), {most_ways}) AS int) AS _ways",
-        )
-    )
-    return None if values.isEmpty() else HotKeys(keys, values)
+    limit, types = max_group_rows(rows.sparkSession), dict(rows.dtypes)
+    hits, most_ways = min(_SAMPLE_HITS, limit), 4 * shuffle_partitions(rows.sparkSession)
+    # Equal values hash alike only under equal types.
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    counts = rows.select(*keys).sample(hits / limit, seed=1).groupBy(F.expr(key_hash)).count()
+
+    hashes_by_ways = defaultdict(list)
+    for value, count in counts.where(f"count > {hits}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect():
+        hashes_by_ways[min(2 ** math.ceil(math.log2(count / hits)), most_ways)].append(f"{value}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {ways}" for ways, hashes in hashes_by_ways.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None

@@ -14,8 +14,10 @@ from forecourt.operators.ordering import BY_LINK, LINK_KEY, with_link_hash, with
 from forecourt.operators.skew import fits_one_task
 from forecourt.operators.validation import IS_ACCEPTED, IS_REJECTED, as_listings
 from forecourt.schemas import DATA_COLUMNS, FEED_ORDER, REJECTS, STAGING
-from forecourt.session import fits_broadcast
+from forecourt.session import max_broadcast_bytes
 
+# The size of a row that holds one hash.
+_HASH_ROW_BYTES = 16
 _IS_WRITTEN = """
     old.id IS NULL
     OR new.batch_date > old.batch_date
@@ -75,10 +77,10 @@ def upsert(stored: DataFrame, latest: DataFrame, run_time: datetime) -> DataFram
     old = with_link_hash(stored)
     new = with_link_hash(slotted).withColumns({"id": new_id, "updated_at": timestamp(run_time)})
 
-    hashes = with_link_hash(latest).select("link_hash")
-    if fits_one_task(stored) or not fits_broadcast(hashes):
+    if fits_one_task(stored) or latest.count() * _HASH_ROW_BYTES > max_broadcast_bytes(stored.sparkSession):
         return _merge(old, new)
     # A small delivery into a large table: the rows that it does not mention need no shuffle.
+    hashes = with_link_hash(latest).select("link_hash")
     untouched, mentioned = (old.join(F.broadcast(hashes), "link_hash", how) for how in ("anti", "semi"))
     return _merge(mentioned, new).union(STAGING.conform(untouched))
 

@@ -35,7 +35,8 @@ def cleanse(staging: DataFrame) -> DataFrame:
 
 def staged_members(clean: DataFrame, dimension: Dimension, recency: str = "id") -> DataFrame:
     """One row per business key: ``first_slot``, ``last_id``, and the attributes of its most recent row."""
-    groups = clean.groupBy(key_text(*dimension.identity).alias("text"))
+    text = key_text(*dimension.identity)
+    groups = clean.groupBy(F.xxhash64(text), text.alias("text"))
     extent = F.expr("min(slot) AS first_slot"), F.expr("max(id) AS last_id")
     if len(dimension.attributes) == 1:
         # The key gives the value, except that null and '' share a key. Keeping only that one bit

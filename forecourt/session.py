@@ -41,14 +41,24 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _setting_in_bytes(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a DataFrame's size, derived from its files without running a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a DataFrame lies within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _setting_in_bytes(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    """Whether a DataFrame's estimated size lies within :func:`max_broadcast_bytes`."""
+    return estimated_bytes(rows) <= max_broadcast_bytes(rows.sparkSession)
 
 
 def spread_for_parsing(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.components import label_components
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordering import exact_quantiles, fold_earlier, number_rows, with_slots
-from forecourt.operators.skew import find_hot_keys
+from forecourt.operators.skew import ways_to_split
 from forecourt.session import MAX_GROUP_ROWS
 from tests.support.compare import assert_same_rows, values
 
@@ -35,13 +35,13 @@ def tasks_holding(rows, condition):
 
 
 def test_hot_keys_include_null(skewed, as_if_huge):
-    assert values(find_hot_keys(skewed, ["key"]).values, "_hot_key") == [(None,), (0,)]
-    assert find_hot_keys(skewed, ["id"]) is None
+    assert set(values(skewed.where(ways_to_split(skewed, ["key"]) > 1), "key")) == {(None,), (0,)}
+    assert ways_to_split(skewed, ["id"]) is None
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, as_if_huge, how):
-    table = spark.range(0, ROWS, 2).selectExpr("id AS key", "-id AS label")
+    table = spark.range(0, ROWS, 2).selectExpr("CAST(id AS int) AS key", "-id AS label")
     assert_same_rows(lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
