@@ -16,12 +16,15 @@ from forecourt.analytics.pricing import PEERS, peer_quartiles
 from forecourt.functions.parsing import plain_year
 from forecourt.functions.text import phone_numbers
 from forecourt.operators.joins import lookup, lookup_all
-from forecourt.operators.ordering import LINK_KEY, number_rows, with_link_hash
+from forecourt.operators.numbering import number_rows
+from forecourt.operators.ordering import LINK_KEY, with_link_hash
 from forecourt.operators.validation import linked_sightings
 from forecourt.sources.scratch import materialize
 
 
 class Signal(NamedTuple):
+    """A sign of fraud: its weight, and the SQL condition under which an ad shows it."""
+
     weight: float
     rule: str
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 from forecourt.operators.marts import with_location
-from forecourt.operators.ordering import number_rows
+from forecourt.operators.numbering import number_rows
 from forecourt.sources.scratch import materialize
 
 # Up to this many locations the equations are solved directly, with a matrix of 8 MB at most.

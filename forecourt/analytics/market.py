@@ -15,14 +15,10 @@ from forecourt.sources.scratch import materialize
 def price_guide(snapshot: DataFrame, dim_model: DataFrame) -> DataFrame:
     """Exact price quartiles per ad title and model year."""
     group = ["model_name_group", "model_year"]
-    spelling = F.expr("min(model_name) AS model_name")
-    prices = (
-        with_model(snapshot.where("price_vnd > 0").select("model_sk", "price_vnd"), dim_model)
-        .groupBy(*group, "price_vnd")
-        .agg(F.expr("count(*) AS count"), spelling)
-    )
+    priced = snapshot.where("price_vnd > 0").select("model_sk", "price_vnd")
+    ads = materialize(with_model(priced, dim_model).drop("model_sk"))
     quartiles = {"q1_price": 25, "median_price": 50, "q3_price": 75}
-    guide = exact_quantiles(prices, group, "price_vnd", quartiles, spelling)
+    guide = exact_quantiles(ads, group, "price_vnd", quartiles, F.expr("min(model_name) AS model_name"))
     return guide.selectExpr("model_name", "model_year", "count AS listings", *quartiles)
 
 
@@ -54,8 +50,7 @@ def seller_scorecard(snapshot: DataFrame, dim_seller: DataFrame) -> DataFrame:
         wide_sum("price_vnd").alias("stock_value"),
         F.expr("sum(coalesce(views, 0)) AS total_views"),
     )
-    prices = stock.where("price_vnd IS NOT NULL").groupBy("seller_sk", "price_vnd").count()
-    medians = exact_quantiles(prices, ["seller_sk"], "price_vnd", {"median_price": 50})
+    medians = exact_quantiles(stock.select("seller_sk", "price_vnd"), ["seller_sk"], "price_vnd", {"median_price": 50})
     # Ranks come from the distinct stock sizes. N ads allow fewer than sqrt(2N) of those.
     sizes = stock.groupBy("seller_sk").agg(F.expr("count(*) AS listings")).groupBy("listings").count()
     ranks = sizes.selectExpr("listings", "sum(count) OVER (ORDER BY listings DESC) - count + 1 AS stock_rank")

@@ -46,7 +46,7 @@ def depreciation_by_make(staging: DataFrame) -> DataFrame:
 
 def peer_quartiles(staging: DataFrame) -> DataFrame:
     """Exact price quartiles for each title and year that has enough ads to compare."""
-    prices = _priced_peers(staging).groupBy(*PEERS, "price_vnd").count()
+    prices = _priced_peers(staging).select(*PEERS, "price_vnd")
     quartiles = exact_quantiles(prices, PEERS, "price_vnd", {"q1_price": 25, "median_price": 50, "q3_price": 75})
     return quartiles.where(f"count >= {MIN_PEERS}").drop("count")
 

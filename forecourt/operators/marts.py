@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.money import UNKNOWN, band_bounds, exact_mean, price_band, wide_sum_sql
 from forecourt.functions.text import fold, fold_sql
 from forecourt.operators.joins import lookup
-from forecourt.operators.ordering import number_rows
+from forecourt.operators.numbering import number_rows
 from forecourt.schemas import Table
 
 TOP_LISTINGS_SIZE = 100

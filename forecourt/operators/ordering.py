@@ -1,4 +1,4 @@
-"""Row numbers, running totals and exact quantiles over groups of any size.
+"""Running totals and exact quantiles over groups of any size.
 
 A Spark window puts each of its groups in one task. These operators cut an ordered group into
 ranges, work on the ranges in parallel, and hand each range a summary of those before it.
@@ -8,20 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import fits_one_task, ways_to_split
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
-# monotonically_increasing_id keeps the partition number above this many bits of row number.
-_ROW_BITS = 33
-# The most keys that one load may use up, which leaves room in a bigint for half a million loads.
-MAX_SLOTS = 2**44
-
 # The columns to group, join or partition by after with_link_hash.
 LINK_KEY = ("link_hash", "link")
 BY_LINK = f"PARTITION BY {', '.join(LINK_KEY)}"
@@ -32,44 +26,6 @@ def with_link_hash(rows: DataFrame) -> DataFrame:
     return rows.withColumn("link_hash", F.expr("xxhash64(link)"))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Add the bigint column ``name``, counting from 1 in ``order``, which must not have ties.
-
-    Each task numbers its own sorted range. Only the size of each range is collected, to shift the later ones.
-    """
-    written = Observation()
-    numbered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
-    part, earlier_rows = f"CAST(shiftright({name}, {_ROW_BITS}) AS int)", "0"
-    ranges = materialize(numbered.observe(written, F.expr(f"max({part}) AS last_part")))
-    if last_part := written.get["last_part"]:
-        sizes = dict(ranges.groupBy(F.expr(part)).count().collect())
-        offsets = accumulate((sizes.get(index, 0) for index in range(last_part)), initial=0)
-        earlier_rows = f"array({', '.join(f'{offset}L' for offset in offsets)})[{part}]"
-    return ranges.withColumn(name, F.expr(f"{earlier_rows} + {name} % {1 << _ROW_BITS} + 1"))
-
-
-def with_slots(rows: DataFrame, *order: str, tiebreak: str | None = None) -> tuple[DataFrame, int]:
-    """Add ``slot``, a positive number that rises with ``order``, and return an upper bound of it too.
-
-    A new key is the highest stored one plus a slot. ``order`` lists integer expressions, which are read
-    as the digits of one number. Slots thus have gaps, but need no sort and do not depend on partitions
-    or retries. Rows are sorted only if they lie absurdly far apart, or if they tie in ``order`` and
-    ``tiebreak`` names a column that tells them apart.
-    """
-    positions = f"count(DISTINCT {', '.join(order)})" if tiebreak else "count(*)"
-    bounds = (f"array(min({part}), max({part}))" for part in order)
-    count, distinct, *extents = rows.selectExpr("count(*)", positions, *bounds).first()
-    if not count:
-        return rows.withColumn("slot", F.expr("0L")), 0
-    offset, slots = "0L", 1
-    for part, (lowest, highest) in zip(order, extents):
-        base = highest - lowest + 1
-        offset, slots = f"({offset}) * {base} + ({part} - ({lowest}L))", slots * base
-    if slots > MAX_SLOTS or distinct < count:
-        return number_rows(rows, [F.expr(part) for part in (*order, tiebreak) if part], "slot"), count
-    return rows.withColumn("slot", F.expr(f"{offset} + 1")), slots
-
-
 def fold_earlier(
     rows: DataFrame,
     keys: Sequence[str],
@@ -123,21 +79,32 @@ class _RunningFold:
             .selectExpr(*keys, "_range", f"stack(2, -1, _before, 1, _after) AS (_side, {self.name})")
         )
         framed = ranges.withColumn("_side", F.lit(0)).unionByName(stand_ins, allowMissingColumns=True)
-        # Sorted ranges compress so well that Spark, going by their bytes, would merge them into one task again.
-        framed = framed.repartition(partitions, *keys, "_range")
+        # One task per range. Left to itself, Spark would hash several into one and merge the well-compressed ones.
+        framed = framed.repartitionById(partitions, "_range")
         return self.in_window(framed, [*keys, "_range"], ["_side", *order]).where("_side = 0").drop("_range", "_side")
 
 
 def exact_quantiles(
-    counts: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int], *others: Column
+    rows: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int], *others: Column
 ) -> DataFrame:
-    """Exact quantiles per group, from one row per distinct ``value`` with its ``count``.
+    """Exact quantiles of the non-null ``value`` per group.
 
     Of a group's n values in ascending order, the p-percent quantile is the one at position
     p * n / 100, rounded up. The result holds the keys, n as ``count``, a column per entry of
-    ``percents``, and the aggregates in ``others``.
+    ``percents``, and the minima or maxima in ``others``. Large ``rows`` are read up to three times:
+    pass only the columns that are needed, and materialize them if they are costly.
     """
-    ranked = fold_earlier(counts, keys, [value], F.sum, F.col("count"), "_below", total="_size")
     reached = "(coalesce(_below, 0) + count) * 100"
     quantiles = [f"min(if({reached} >= _size * {p}, {value}, NULL)) AS {name}" for name, p in percents.items()]
-    return ranked.groupBy(*keys).agg(F.expr("sum(count) AS count"), *map(F.expr, quantiles), *others)
+
+    def pick(counted: DataFrame, add_up: Callable[..., DataFrame]) -> DataFrame:
+        ranked = add_up(counted.withColumn("_below", F.col("count")), keys, [value])
+        return ranked.groupBy(*keys).agg(F.expr("sum(count) AS count"), *map(F.expr, quantiles), *others)
+
+    rows, running = rows.where(f"{value} IS NOT NULL"), _RunningFold(F.sum, "_below", total="_size")
+    singly = rows.withColumn("count", F.expr("1L"))
+    if (ways := ways_to_split(rows, keys)) is None:
+        return pick(singly, running.in_window)
+    # Equal values cannot be cut into ranges, so those of a hot group are counted first.
+    hot = rows.where(ways > 1).groupBy(*rows.columns).count()
+    return pick(singly.where(ways == 1), running.in_window).unionByName(pick(hot, running.in_ranges))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import blank
 from forecourt.functions.time import timestamp
-from forecourt.operators.ordering import BY_LINK, LINK_KEY, with_link_hash, with_slots
+from forecourt.operators.numbering import with_slots
+from forecourt.operators.ordering import BY_LINK, LINK_KEY, with_link_hash
 from forecourt.operators.skew import fits_one_task
 from forecourt.operators.validation import IS_ACCEPTED, IS_REJECTED, as_listings
 from forecourt.schemas import DATA_COLUMNS, FEED_ORDER, REJECTS, STAGING

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.extraction import linked_cards, raw_sightings, with_days_last_detail
-from forecourt.operators.ordering import with_slots
+from forecourt.operators.numbering import with_slots
 from forecourt.schemas import PAGE_ORDER, RAW_LISTINGS
 from forecourt.session import side_by_side
 from forecourt.sources.markup import SiteLayout

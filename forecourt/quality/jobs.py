@@ -33,7 +33,7 @@ def step_health(executions: DataFrame) -> DataFrame:
             F.expr("max(failed) AS longest_failure_streak"),
         )
     )
-    durations = timed.where("status = 'SUCCESS' AND seconds IS NOT NULL").groupBy(*step, "seconds").count()
+    durations = timed.where("status = 'SUCCESS'").select(*step, "seconds")
     speed = exact_quantiles(durations, step, "seconds", {"median_seconds": 50, "p95_seconds": 95})
     return outcomes.join(speed, step, "left").selectExpr(
         *step, "executions", "failed", "running", "median_seconds", "p95_seconds", "longest_failure_streak"

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.ordering import MAX_SLOTS
+from forecourt.operators.numbering import MAX_SLOTS
 from forecourt.operators.star import Dimensions
 from forecourt.plans.extract import extracted_history, raw_store_of
 from forecourt.schemas import DIMENSIONS, RAW_LISTINGS, RUN_EVENTS, Dimension, Table

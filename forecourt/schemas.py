@@ -18,10 +18,12 @@ class Table:
 
     @property
     def types(self) -> dict[str, str]:
+        """The SQL type of each column."""
         return dict(column.split(" ", 1) for column in self.ddl.split(", "))
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return list(self.types)
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -116,11 +118,13 @@ class Dimension:
 
     @property
     def table(self) -> Table:
+        """The stored layout: both keys, the attributes, and the time of the last change."""
         ddl = f"{self.sk} bigint, business_key string, {self.attribute_ddl}, updated_at timestamp_ntz"
         return Table(f"dim_{self.name}", ddl)
 
     @property
     def attributes(self) -> list[str]:
+        """The columns that a merge overwrites."""
         return self.table.columns[2:-1]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import blank_sql
 from forecourt.operators.joins import lookup
-from forecourt.operators.ordering import number_rows
+from forecourt.operators.numbering import number_rows
 from forecourt.schemas import HEADERS, RAW_COLUMNS, RAW_FILES
 from forecourt.session import spread_for_parsing
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,6 +24,7 @@ _CARD = (
     "price_raw:string,location:string,seller:string,href:string>"
 )
 _FETCH = "page_id bigint, url string, page_kind string, fetched_at timestamp_ntz, has_html boolean"
+_READ_PAGES = f"{_FETCH}, cards array<{_CARD}>, notes string, specs map<string,string>"
 PARSED_PAGES = Table(
     "parsed_pages", f"{_FETCH}, cards array<{_CARD}>, posted_raw string, views_raw string, specs map<string,string>"
 )
@@ -42,28 +43,12 @@ def parse_pages(
     ``posted_raw``, ``views_raw`` and ``specs``. They stay empty for a failed fetch and for pages
     outside ``kinds``. Spark cannot push filters into this step, so filter the pages first.
     """
-    schema = StructType.fromDDL(f"{_FETCH}, cards array<{_CARD}>, notes string, specs map<string,string>")
-    arrow_schema = to_arrow_schema(schema)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = PageReader(layout)
-        for batch in batches:
-            found = {"cards": [], "notes": [], "specs": []}
-            for kind, page in zip(batch["page_kind"].to_pylist(), batch["html"]):
-                html = page.as_py() or ""
-                notes, specs = reader.details(html) if kind == "detail" else ("", [])
-                found["cards"].append(reader.cards(html) if kind == "list" else [])
-                found["notes"].append(notes)
-                found["specs"].append(specs)
-            parsed = [pa.array(values, arrow_schema.field(name).type) for name, values in found.items()]
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns("html").columns, *parsed], arrow_schema.names)
-
     fetch = ["page_id", "url", "page_kind", "fetched_at"]
     return (
         spread_for_parsing(pages)
         .selectExpr(*fetch, "coalesce(html != '', false) AS has_html", "html")
         .withColumn("html", F.when(F.col("page_kind").isin(*kinds), F.col("html")))
-        .mapInArrow(parse, schema)
+        .mapInArrow(_batch_reader(layout), _READ_PAGES)
         .selectExpr(
             *fetch,
             "has_html",
@@ -73,3 +58,23 @@ def parse_pages(
             "specs",
         )
     )
+
+
+def _batch_reader(layout: SiteLayout) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that executors run: it swaps each page's ``html`` for its cards, notes and specs."""
+    schema = to_arrow_schema(StructType.fromDDL(_READ_PAGES))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PageReader(layout)
+        for batch in batches:
+            found = {"cards": [], "notes": [], "specs": []}
+            for kind, page in zip(batch["page_kind"].to_pylist(), batch["html"]):
+                html = page.as_py() or ""
+                notes, specs = reader.details(html) if kind == "detail" else ("", [])
+                found["cards"].append(reader.cards(html) if kind == "list" else [])
+                found["notes"].append(notes)
+                found["specs"].append(specs)
+            parsed = [pa.array(values, schema.field(name).type) for name, values in found.items()]
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns("html").columns, *parsed], schema.names)
+
+    return read

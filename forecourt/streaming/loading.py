@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.time import now, on_days
 from forecourt.operators.extraction import linked_cards, raw_sightings, with_next_detail
-from forecourt.operators.ordering import with_slots
+from forecourt.operators.numbering import with_slots
 from forecourt.operators.star import cleanse, snapshot, staged_members
 from forecourt.plans.runs import StoredRun, highest_fact_id, record_run, rows_of_run
 from forecourt.plans.staging import load_sightings

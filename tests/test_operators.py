@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.components import label_components
 from forecourt.operators.joins import lookup
-from forecourt.operators.ordering import exact_quantiles, fold_earlier, number_rows, with_slots
+from forecourt.operators.numbering import number_rows, with_slots
+from forecourt.operators.ordering import exact_quantiles, fold_earlier
 from forecourt.operators.skew import ways_to_split
 from forecourt.session import MAX_GROUP_ROWS
 from tests.support.compare import assert_same_rows, values
@@ -77,7 +78,7 @@ def test_a_running_total_of_a_hot_group_is_exact_and_shared_by_tasks(skewed, as_
 
 def test_quantiles_take_the_value_at_the_position_rounded_up(skewed, as_if_huge):
     percents = {"lowest": 1, "median": 50, "p95": 95, "highest": 100}
-    found = exact_quantiles(skewed.groupBy("key", "amount").count(), ["key"], "amount", percents)
+    found = exact_quantiles(skewed.select("key", "amount"), ["key"], "amount", percents)
     amounts = [amount for (amount,) in values(skewed.where("key = 0"), "amount")]
     expected = tuple(amounts[-(-percent * len(amounts) // 100) - 1] for percent in percents.values())
     assert values(found.where("key = 0"), *percents) == [expected]
