@@ -31,7 +31,8 @@ def assign_segments(staging: DataFrame, count: int = 8, seed: int = 1) -> DataFr
         f"({axis} - {mean!r}D) / {spread!r}D" if spread else "0D" for axis, (mean, spread) in zip(_AXES, moments)
     )
     points = ads.withColumn("features", array_to_vector(F.array(*map(F.expr, standard))))
-    model = KMeans(k=count, seed=seed, maxIter=40, tol=0.02).fit(points)
+    # The block solver, which Spark would pick, fails when there are fewer distinct points than segments.
+    model = KMeans(k=count, seed=seed, maxIter=40, tol=0.02, solver="row").fit(points)
     prices = [centre[0] for centre in model.clusterCenters()]
     by_price = sorted(range(len(prices)), key=prices.__getitem__)
     segment = F.array_position(F.lit(by_price), F.col("prediction")).cast("int")

@@ -6,10 +6,11 @@ import pytest
 
 from forecourt.cli import main
 from forecourt.schemas import PRICE_HISTOGRAM, RAW_LISTINGS
+from forecourt.sources.control_log import ControlLog
 from forecourt.sources.database import Database, embedded_database_url
 from forecourt.sources.raw_csv import write_feed_files
 from tests.support.compare import values
-from tests.support.rows import frame, sighting
+from tests.support.rows import frame, sighting, write_tables
 
 
 @pytest.fixture
@@ -71,6 +72,24 @@ def test_a_streaming_job_takes_each_file_once(spark, forecourt, tmp_path):
         assert forecourt("stream", "staging", "--inbox", tmp_path / "inbox") == {"rows": new_rows}
 
 
+def test_the_overdue_watch_reads_the_control_log_of_another_store(spark, forecourt, tmp_path):
+    events = tmp_path / "daily" / "run_events"
+    ControlLog(spark, str(events.parent)).record(1, "extract", lambda: 0)
+    # A made-up step that began long ago and never ended.
+    stuck = {"log_id": 7, "step_name": "load_staging", "status": "RUNNING", "event_time": "2024-03-01T00:00:00.000"}
+    (events / "stuck.json").write_text(json.dumps(stuck))
+
+    assert forecourt("stream", "overdue-steps", "--inbox", events) == {"rows": 3}
+    forecourt("sql", "SELECT * FROM overdue_steps", "--output", tmp_path / "overdue")
+    assert values(spark.read.parquet(str(tmp_path / "overdue")), "log_id", "step_name") == [(7, "load_staging")]
+
+
+def test_a_backfill_reports_its_runs(spark, forecourt, tmp_path):
+    history = write_tables(tmp_path / "history", {RAW_LISTINGS: [sighting(1, 1, "a"), sighting(4, 1, "b")]})
+    forecourt("backfill", "--tables", history, "--output", tmp_path / "runs")
+    assert values(spark.read.parquet(str(tmp_path / "runs")), "run_id", "fact_rows") == [(1, 1), (2, 2)]
+
+
 def test_a_query_that_loads_refuses_a_store(forecourt, report, odd):
     forecourt("adopt", "--tables", odd)
     with pytest.raises(ValueError, match="is a store"):

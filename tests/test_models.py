@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.analytics.location_effects import location_effects
 from forecourt.models import body_style, price
-from forecourt.models.segments import SEGMENT_CENTRES
+from forecourt.models.segments import SEGMENT_CENTRES, assign_segments
 from forecourt.queries import estimates, market
 from forecourt.queries.common import LATEST_SNAPSHOT_SQL, folded_sql
 from forecourt.queries.warehouse import CLEANSED_STAGING_SQL
@@ -142,6 +142,12 @@ def test_segments(spark, folder, large_sample, tmp_path):
         assert own.sum() <= 0.4 * (points**2).sum()
 
 
+@pytest.mark.parametrize("prices, expected", [([7, 7], [1, 1]), ([900, 7, 900, 80], [3, 1, 3, 2])])
+def test_fewer_distinct_ads_than_segments(spark, prices, expected):
+    ads = [{"id": key, "price_vnd": price_vnd, "km": 0, "year_raw": "2020"} for key, price_vnd in enumerate(prices)]
+    assert values(assign_segments(frame(spark, STAGING, ads)), "id", "segment") == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("folder", ["sample", "odd", "empty"], indirect=True)
 def test_location_effects_solve_the_penalised_least_squares(spark, folder):
     priced = f"""
