@@ -7,9 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from forecourt.operators.skew import ways_to_split
-from forecourt.session import fits_broadcast
+from forecourt.session import fits_broadcast, max_measured_broadcast_bytes
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -17,6 +18,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark ``table`` for broadcast if its rows, measured as they lie in memory, are within the limit.
+
+    A larger table is marked for a shuffle join, however well its files compress. Measuring reads
+    the table once more, so materialize it if it is costly.
+    """
+    limit = max_measured_broadcast_bytes(table.sparkSession)
+    size = F.sum(_bytes_in_memory(F.struct(*table.columns), table.schema))
+    fits = limit >= 0 and (table.select(size).first()[0] or 0) <= limit
+    return table.hint("broadcast" if fits else "merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. The result equals a plain join.
 
@@ -45,3 +58,19 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], ways: C
     spread = rows.withColumn("_salt", F.spark_partition_id() % ways)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """About what Spark's row format needs for a value: one word, and whatever does not fit in it."""
+    word = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, MapType):
+        keys = _bytes_in_memory(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes_in_memory(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, word * 3, lambda size, item: size + _bytes_in_memory(item, kind.elementType))
+        return F.coalesce(elements, word)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(word + F.octet_length(value), word)
+    return word

@@ -15,6 +15,8 @@ T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.forecourt.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+MAX_MEASURED_BROADCAST = "spark.forecourt.maxMeasuredBroadcast"
+DEFAULT_MAX_MEASURED_BROADCAST = "64m"
 
 # Pages and ad text compress about tenfold, so this many stored bytes are already worth a task.
 _BYTES_PER_PARSING_TASK = 128 * 1024
@@ -51,6 +53,13 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return _setting_in_bytes(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def max_measured_broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes of rows to broadcast once they have been measured. Negative if broadcasts are turned off."""
+    if max_broadcast_bytes(spark) < 0:
+        return -1
+    return _setting_in_bytes(spark, MAX_MEASURED_BROADCAST, DEFAULT_MAX_MEASURED_BROADCAST)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a DataFrame's size, derived from its files without running a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -79,6 +88,6 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
-def _setting_in_bytes(spark: SparkSession, name: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+def _setting_in_bytes(spark: SparkSession, name: str, *default: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name, *default).strip().lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

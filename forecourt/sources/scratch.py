@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -52,12 +52,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as a Parquet table whose size is known and whose columns can be read apart."""
-    path = f"{_scope.get() or shared_folder(rows.sparkSession)}/rows-{uuid4().hex}"
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, _table_path(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it materialized on the way."""
+    path = _table_path(spark)
+    with scratch_scope(spark):
+        return _written(compute(), path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep their partitions as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _table_path(spark: SparkSession) -> str:
+    return f"{_scope.get() or shared_folder(spark)}/rows-{uuid4().hex}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
