@@ -2,19 +2,26 @@
 
 A rule is a line of label, keywords and regular expression. The expression is matched against whole words: lower
 case, without punctuation, and joined by single spaces, so that "GPL-2.0" reads ``gpl 2 0``. In it ``...`` stands
-for up to a dozen other words, and ``V`` for the optional "version" or "v" before a number. It is tried only on texts
-that have one of the keywords, which are separated by ``|``. Every match must contain one. An indented line
-continues the one before.
+for up to a dozen other words, ``V`` for the optional "version" or "v" before a number, and ``@`` requires one of the
+:data:`LEAD_INS` to come before the match. It is tried only on texts that have one of the keywords, which are separated
+by ``|``. Every match must contain one. An indented line continues the one before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+# Words after which a bare name, such as "MIT", means the licence.
+LEAD_INS = (
+    "license", "licence", "license identifier",
+    "licensed under", "licensed under a", "licensed under the",
+    "released under", "released under the", "distributed under the", "under the terms of the",
+)
+
 # Sentences from the licences' own texts.
 WORDING = """
-mit-0             hereby          permission is hereby granted free of charge ... ... ... ... ... furnished
-                                  to do so the software is
+mit-0             hereby          permission is hereby granted free of charge ... ... ... ... ...
+                                  furnished to do so the software is
 mit               hereby          permission is hereby granted free of charge to any person obtaining a copy
 mit               substantial     this permission notice shall be included in all copies or substantial portions
 bsl-1.0           hereby          permission is hereby granted free of charge to any person or organization obtaining
@@ -24,10 +31,9 @@ hpnd              hereby          software and its documentation for any purpose
 postgresql        hereby          without fee and without a written agreement is hereby granted
 bsd-4-clause      redistribution  redistribution and use in source and binary forms(?: \\S+){0,110}? all
                                   advertising materials(?: \\S+){0,70}? endorse or promote
-bsd-3-clause      redistribution  redistribution and use in source and binary forms(?: \\S+){0,130}? endorse
-                                  or promote
-bsd-2-clause      redistribution  redistribution and use in source and binary forms ... ... ... ... in binary
-                                  form must reproduce
+bsd-3-clause      redistribution  redistribution and use in source and binary forms(?: \\S+){0,130}? endorse or promote
+bsd-2-clause      redistribution  redistribution and use in source and binary forms ... ... ... ... in
+                                  binary form must reproduce
 bsd               redistribution  redistribution and use in source and binary forms
 apache-2.0        licensor        licensor shall mean the copyright owner or entity authorized by the copyright owner
 apache-2.0        asf             licensed to the apache software foundation asf under one or more
@@ -78,7 +84,7 @@ VERSIONED_NAMES = """
 apache-2.0        apache|asl      (?:apache (?:software )?(?:licen[cs]e )?|asl )V2(?: 0)?(?! [1-9])(?: licen[cs]e)?
 apache-1.1        apache          apache (?:software )?(?:licen[cs]e )?V1 1
 apache-1.0        apache          apache (?:software )?(?:licen[cs]e )?V1 0
-mit-0             mit             mit (?:0|no attribution)(?: licen[cs]e)?
+mit-0             mit             mit (?:0 licen[cs]e|no attribution(?: licen[cs]e)?)|@mit 0
 0bsd              0bsd|bsd        0bsd|(?:zero|0) clause bsd(?: licen[cs]e)?|bsd zero clause(?: licen[cs]e)?
 bsd-2-clause-patent patent        bsd (?:2 clause )?(?:plus )?patent(?: licen[cs]e)?
 bsd-3-clause-clear clear          bsd 3 clause clear(?: licen[cs]e)?|clear bsd licen[cs]e
@@ -87,8 +93,7 @@ bsd-2-clause      bsd|freebsd     (?:bsd 2 clause|(?:(?:2|two) clause|simplified
                                   licen[cs]e)?|freebsd licen[cs]e
 bsd-3-clause      bsd             (?:bsd 3 clause|(?:3|three) clause bsd)(?:
                                   licen[cs]e)?|(?:new|modified|revised) bsd licen[cs]e
-bsd-4-clause      bsd             (?:bsd 4 clause|(?:4|four) clause bsd)(?: licen[cs]e)?|(?:old|original) bsd
-                                  licen[cs]e
+bsd-4-clause      bsd             (?:bsd 4 clause|(?:4|four) clause bsd)(?: licen[cs]e)?|(?:old|original) bsd licen[cs]e
 mpl-2.0           mozilla|mpl     (?:mozilla public licen[cs]e|mpl) V2(?: 0)?
 mpl-1.1           mozilla|mpl     (?:mozilla public licen[cs]e|mpl) V1 1
 mpl-1.0           mozilla|mpl     (?:mozilla public licen[cs]e|mpl) V1 0
@@ -147,22 +152,21 @@ agpl              affero|agpl     (?:gnu )?(?:affero (?:general public licen[cs]
 lgpl              lesser|library|lgpl (?:gnu )?(?:(?:lesser|library) (?:gnu )?(?:general public licen[cs]e|gpl)|lgpl)
 gfdl              documentation|gfdl (?:gnu )?free documentation licen[cs]e|gfdl
 gpl               gnu             gnu (?:general )?public licen[cs]e|gnu gpl
-gpl               gpl             under (?:the )?gpl|gpl licen[cs]ed?
+gpl               gpl             @gpl|gpl licen[cs]ed?
 gpl               licence         general public licence
 gpl               publique        licence publique générale(?: gnu)?
 gpl               licencia        licencia pública general(?: de)?(?: gnu)?
 gpl               lizenz          gpl lizenz|allgemeine öffentliche (?:gnu )?lizenz
-mit               mit             mit (?:style |x11 )?licen[cs]ed?|licen[cs]ed under (?:the )?mit|licen[cs]e
-                                  (?:identifier )?mit
+mit               mit             mit (?:style |x11 )?licen[cs]ed?|@mit
 mit               lizenz|licencia mit lizenz|licencia mit
 mit               expat           expat licen[cs]e
-apache            apache          apache (?:software |style )?licen[cs]ed?|licen[cs]ed under (?:the )?apache
+apache            apache          apache (?:software |style )?licen[cs]ed?|@apache
 apache            apache          apache lizenz|licen(?:ce|cia) apache
-bsd               bsd             bsd (?:style |like )?licen[cs]ed?|licen[cs]ed under (?:the |a )?bsd
+bsd               bsd             bsd (?:style |like )?licen[cs]ed?|@bsd
 bsd               bsd             bsd lizenz|licen(?:ce|cia) bsd
-isc               isc             isc licen[cs]ed?|licen[cs]e (?:identifier )?isc
+isc               isc             isc licen[cs]ed?|@isc
 x11               x11             x11 licen[cs]e
-zlib              zlib            zlib (?:libpng )?licen[cs]e|licen[cs]e (?:identifier )?zlib
+zlib              zlib            zlib (?:libpng )?licen[cs]e|@zlib
 libpng            libpng          libpng licen[cs]e
 curl              curl            curl licen[cs]e
 icu               icu             icu licen[cs]e
@@ -223,7 +227,7 @@ rsal              redis           redis source available licen[cs]e
 commons-clause    commons         commons clause
 wtfpl             wtfpl           wtfpl
 beerware          beerware|beer   beer ?ware licen[cs]e
-unlicense         unlicense       the unlicense|licen[cs]e (?:identifier )?unlicense
+unlicense         unlicense       the unlicense|@unlicense
 ofl               font            (?:sil )?open font licen[cs]e
 ipa               ipa             ipa font licen[cs]e
 ufl               ubuntu          ubuntu font licen[cs]e

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from forecourt.llm.batches import map_text
-from forecourt.llm.license_rules import RULE_GROUPS
+from forecourt.llm.license_rules import LEAD_INS, RULE_GROUPS
 from forecourt.session import spread_for_parsing
 
 _DETECTION = "rule:int,label:string,first_word:bigint,last_word:bigint,confidence:double,suppressed:boolean"
@@ -42,11 +42,11 @@ class Rule:
 
 def read_rules(groups: Iterable[tuple[float, str]] = RULE_GROUPS) -> list[Rule]:
     """The rules of some tables in the format of :mod:`forecourt.llm.license_rules`, by default of its own."""
-    rules = []
+    rules, led_in = [], "|".join(f"(?<= {words} )" for words in LEAD_INS)
     for confidence, table in groups:
         for line in filter(None, re.sub(r"\n +", " ", table).splitlines()):
             label, keywords, pattern = line.split(maxsplit=2)
-            pattern = pattern.replace("V", "(?:version |ver |v ?)?")
+            pattern = pattern.replace("V", "(?:version |ver |v ?)?").replace("@", f"(?:{led_in})")
             pattern = re.sub(r"(?: \.\.\.)+", lambda gaps: rf"(?: \S+){{0,{12 * gaps[0].count(' ')}}}?", pattern)
             rules.append(Rule(label, tuple(keywords.split("|")), pattern, confidence))
     return rules
