@@ -82,15 +82,14 @@ def split_blocks(html: str) -> list[Block]:
         elif tag:
             page.start(tag.lower(), attributes)
     page.add_text(html[position:])
-    page.end_block()
-    return page.blocks
+    return page.finish()
 
 
 class _Page:
     """The state of a page that is being read. End tags may be missing, surplus or out of order."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
+        self._blocks: list[Block] = []
         self._current, self._open = Element("body", None, 0), Counter()
         self._texts, self._linked, self._in_link = [], 0, False
 
@@ -100,9 +99,9 @@ class _Page:
             self._texts.append(text)
             self._linked += len(text.strip()) if self._in_link else 0
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).replace("\ufeff", "").split())):
-            self.blocks.append(Block(text, min(self._linked, len(text)), self._current))
+            self._blocks.append(Block(text, min(self._linked, len(text)), self._current))
         self._texts, self._linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -110,17 +109,17 @@ class _Page:
             self._texts.append(" ")
         if tag in VOID_TAGS or tag in ("html", "head", "body") or (tag in UNSEEN_TAGS and attributes.endswith("/")):
             return
-        kind = UNSEEN if self._current.kind == UNSEEN else _kind(tag, attributes)
         if tag == "a":
             self._in_link = "href" in attributes.lower()
-        if tag not in INLINE_TAGS and tag not in UNSEEN_TAGS:
-            while self._current.tag == "p" or self._current.tag in ENDED_BY.get(tag, ()):
-                self._close_current()
-        elif kind != UNSEEN and (self._open["pre"] or (kind != FURNITURE and not self._open[tag])):
+        is_inline = tag in INLINE_TAGS or tag in UNSEEN_TAGS
+        while not is_inline and (self._current.tag == "p" or self._current.tag in ENDED_BY.get(tag, ())):
+            self._close_current()
+        kind = UNSEEN if self._current.kind == UNSEEN else _kind(tag, attributes)
+        if is_inline and kind != UNSEEN and (self._open["pre"] or (kind != FURNITURE and not self._open[tag])):
             # Plain inline elements do not shape the page, and in a code listing names such as "comment" are colours.
             return
         if kind != UNSEEN:
-            self.end_block()
+            self._end_block()
         self._current = Element(tag, self._current, self._current.depth + 1, kind)
         self._open[tag] += 1
 
@@ -135,10 +134,16 @@ class _Page:
         elif tag in ("p", "br"):
             self._texts.append(" ")
 
+    def finish(self) -> list[Block]:
+        while self._current.parent:
+            self._close_current()
+        self._end_block()
+        return self._blocks
+
     def _close_current(self) -> str:
         closed = self._current
         if closed.kind != UNSEEN:
-            self.end_block()
+            self._end_block()
             self._in_link = False
         self._current = closed.parent
         self._open[closed.tag] -= 1
