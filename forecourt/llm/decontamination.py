@@ -37,7 +37,7 @@ UNIT_SIGNS = "$€£¥₹%°"
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _TOKEN = "|".join(
     [
-        r"[぀-ヿ一-鿿]",
+        r"[\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}]",
         rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,3}}",
         r"[\p{L}\p{M}]++",
         r"[0-9](?:[0-9.,/:]*[0-9])?",
