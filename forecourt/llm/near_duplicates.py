@@ -199,23 +199,24 @@ def _links(pools: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
     dealt = lookup(pools, heavy, ["pool"]).fillna({"blocks": 1})
     own_blocks = "if(doc_id = pool, sequence(0L, blocks - 1), array(pmod(xxhash64(pool, doc_id), blocks)))"
     links = compare(dealt.selectExpr("pool", "doc_id", f"explode({own_blocks}) AS tile"))
-    crowds = materialize(label_components(dealt.where("blocks > 1"), "doc_id", links, "component", "size"))
-    return links.unionByName(compare(_tiles_with_outsiders(crowds.select("pool", "doc_id", "weight", "component"))))
+    crowds = materialize(label_components(dealt.where("blocks > 1"), "doc_id", links, "component_id", "size"))
+    return links.unionByName(compare(_tiles_with_outsiders(crowds)))
 
 
 def _tiles_with_outsiders(members: DataFrame) -> DataFrame:
     """Pair the blocks of each pool, but never two of its largest component. Outsiders fill the first blocks."""
-    components = members.groupBy("pool", "component").agg(F.sum("weight").alias("weight"))
+    components = members.groupBy("pool", "component_id").agg(F.sum("weight").alias("weight"))
     layout = components.groupBy("pool").agg(
-        F.expr("max(struct(weight, component)).component AS largest"),
+        F.expr("max(struct(weight, component_id)).component_id AS largest"),
         F.expr("ceil(sum(weight) - max(weight)) AS outside"),
         F.expr("ceil(max(weight)) AS inside"),
     )
-    dealt = lookup(members, materialize(layout.where("outside > 0")), ["pool"], "inner").selectExpr(
+    dealt = lookup(members, materialize(layout.where("outside > 0")), ["pool"], "inner")
+    dealt = dealt.withColumn("is_inside", F.expr("component_id = largest")).selectExpr(
         "pool",
         "doc_id",
-        "if(component = largest, outside + pmod(xxhash64(doc_id), inside), pmod(xxhash64(doc_id), outside)) AS block",
-        "explode(sequence(0L, outside + if(component = largest, 0, inside) - 1)) AS other",
+        "if(is_inside, outside + pmod(xxhash64(doc_id), inside), pmod(xxhash64(doc_id), outside)) AS block",
+        "explode(sequence(0L, outside + if(is_inside, 0, inside) - 1)) AS other",
     )
     return dealt.selectExpr("pool", "doc_id", "shiftleft(least(block, other), 32) + greatest(block, other) AS tile")
 
