@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.money import UNKNOWN
 from forecourt.operators.star import with_attributes
 from forecourt.schemas import BODY_STYLE, Table
+from forecourt.session import shuffle_partitions
 
 DAILY_SKETCHES = Table("daily_sketches", "batch_date date, links binary, sellers binary")
 
@@ -73,14 +74,21 @@ def heavy_hitters(
 ) -> DataFrame:
     """Every value that holds ``min_share`` of the rows, with its estimated count.
 
-    The cut lies a tenth below ``min_share``, so that no underestimate can hide such a value.
+    The cut lies a tenth below ``min_share``, so that no underestimate can hide such a value. The tasks'
+    sketches are merged in two levels, so that no task receives much more than the square root of their number.
     """
     cut = 0.9 * min_share
     candidates = math.ceil(1 / cut) + 2
     tracked = max(_TRACKED_VALUES, 40 * candidates)
-    tops = (f"approx_top_k(coalesce({name}, ''), {candidates}, {tracked}) AS {name}" for name in columns)
+    sketches = (f"approx_top_k_accumulate(coalesce({name}, ''), {tracked}) AS {name}" for name in columns)
+    tops = (f"approx_top_k_estimate(approx_top_k_combine({c}, {tracked}), {candidates}) AS {c}" for c in columns)
     return (
-        raw.selectExpr("count(*) AS rows", *tops)
+        raw.withColumn("salt", F.spark_partition_id() % (math.isqrt(shuffle_partitions(raw.sparkSession)) + 1))
+        .groupBy("salt")
+        .agg(F.expr("count(*) AS rows"), *map(F.expr, sketches))
+        # Unlike a global aggregate, a group has no row, and so no empty sketch, if the feed has none.
+        .groupBy(F.lit("all").alias("feed"))
+        .agg(F.expr("sum(rows) AS rows"), *map(F.expr, tops))
         .unpivot("rows", list(columns), "column_name", "top")
         .selectExpr("rows", "column_name", "inline(top)")
         .where(f"item != '' AND count >= rows * {cut}D")

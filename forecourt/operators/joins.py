@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from forecourt.operators.skew import ways_to_split
-from forecourt.session import fits_broadcast, max_measured_broadcast_bytes
+from forecourt.operators.skew import HotKeys, find_hot_keys
+from forecourt.session import estimated_bytes, max_broadcast_bytes, max_measured_broadcast_bytes, side_by_side
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -24,40 +24,48 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger table is marked for a shuffle join, however well its files compress. Measuring reads
     the table once more, so materialize it if it is costly.
     """
-    limit = max_measured_broadcast_bytes(table.sparkSession)
-    size = F.sum(_bytes_in_memory(F.struct(*table.columns), table.schema))
-    fits = limit >= 0 and (table.select(size).first()[0] or 0) <= limit
-    return table.hint("broadcast" if fits else "merge")
+    return table.hint("broadcast" if _measures_small(table) else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. The result equals a plain join.
 
-    A table within the broadcast threshold is broadcast. Otherwise the hot keys of ``rows`` are
-    found in a sample and salted, which reads ``rows`` twice: materialize it if it is costly.
+    A table that Spark takes for small is measured, and broadcast if it really is. Otherwise the hot keys
+    of ``rows`` are found in a sample and salted, which reads ``rows`` twice: materialize it if it is costly.
     """
     return lookup_all(rows, [(table, keys)], how)
 
 
-def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
+def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
     """Apply :func:`lookup` for several tables. Every sample is drawn from ``rows`` before any join."""
-    joined = rows
-    for table, keys in tables:
-        if fits_broadcast(table):
-            joined = joined.join(F.broadcast(table), list(keys), how)
-        elif (ways := ways_to_split(rows, keys)) is None:
-            joined = joined.join(table, list(keys), how)
+
+    def is_small(table: DataFrame) -> bool:
+        return estimated_bytes(table) <= max_broadcast_bytes(rows.sparkSession) and _measures_small(table)
+
+    joined, verdicts = rows, side_by_side(rows.sparkSession, (partial(is_small, table) for table, _ in tables))
+    for (table, keys), small in zip(tables, verdicts):
+        if small or (hot := find_hot_keys(rows, keys)) is None:
+            joined = joined.join(table.hint("broadcast" if small else "merge"), list(keys), how)
         else:
-            joined = _salted_join(joined, table, keys, ways, how)
+            joined = _salted_join(joined, table, keys, hot, how)
     return joined
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], ways: Column, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys, how: str) -> DataFrame:
     """Spread each hot key's rows over several tasks, and give each of those a copy of the key's table row."""
     # The partition number is a salt that a retried task reproduces, whatever its row order.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % ways)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    spread = hot.with_ways(rows, "_salt").withColumn("_salt", F.expr("spark_partition_id() % _salt"))
+    copies = hot.with_ways(table, "_salt").withColumn("_salt", F.expr("explode(sequence(0, _salt - 1))"))
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _measures_small(table: DataFrame) -> bool:
+    limit, measured = max_measured_broadcast_bytes(table.sparkSession), Observation()
+    if limit < 0:
+        return False
+    size = F.sum(_bytes_in_memory(F.struct("*"), table.schema)).alias("bytes")
+    table.observe(measured, size).write.format("noop").mode("append").save()
+    return (measured.get.get("bytes") or 0) <= limit
 
 
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import fits_one_task, ways_to_split
+from forecourt.operators.skew import find_hot_keys, fits_one_task
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
@@ -43,9 +43,9 @@ def fold_earlier(
     rows, running = rows.withColumn(name, value), _RunningFold(fold, name, total)
     if not fits_one_task(rows):
         rows = materialize(rows)
-        if (ways := ways_to_split(rows, keys)) is not None:
-            small_groups = running.in_window(rows.where(ways == 1), keys, order)
-            return small_groups.unionByName(running.in_ranges(rows.where(ways > 1), keys, order))
+        if (hot_keys := find_hot_keys(rows, keys)) is not None:
+            small, hot = hot_keys.split(rows)
+            return running.in_window(small, keys, order).unionByName(running.in_ranges(hot, keys, order))
     return running.in_window(rows, keys, order)
 
 
@@ -103,8 +103,8 @@ def exact_quantiles(
 
     rows, running = rows.where(f"{value} IS NOT NULL"), _RunningFold(F.sum, "_below", total="_size")
     singly = rows.withColumn("count", F.expr("1L"))
-    if (ways := ways_to_split(rows, keys)) is None:
+    if (hot_keys := find_hot_keys(rows, keys)) is None:
         return pick(singly, running.in_window)
+    small, hot = hot_keys.split(singly)
     # Equal values cannot be cut into ranges, so those of a hot group are counted first.
-    hot = rows.where(ways > 1).groupBy(*rows.columns).count()
-    return pick(singly.where(ways == 1), running.in_window).unionByName(pick(hot, running.in_ranges))
+    return pick(small, running.in_window).unionByName(pick(hot.groupBy(*rows.columns).count(), running.in_ranges))

@@ -5,9 +5,8 @@ The answer only decides how work is spread. A key that is misjudged costs time,
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +17,8 @@ from forecourt.session import estimated_bytes, max_group_rows, shuffle_partition
 _ROW_BYTES = 16
 # The sample is sized so that a key at the group limit shows up about this often.
 _SAMPLE_HITS = 100
-# Bounds the list of hashes that is collected. Any key beyond these holds under 0.01% of the rows.
-_MAX_HOT_KEYS = 10_000
+# Keys are hashed to this many slots, which bounds the table that is broadcast however many keys are hot.
+_SLOTS = 2**20
 
 
 def fits_one_task(rows: DataFrame) -> bool:
@@ -27,21 +26,32 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max_group_rows(rows.sparkSession) * _ROW_BYTES
 
 
-def ways_to_split(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression for the number of tasks that a key needs, or None if a sample shows no key to need several.
+@dataclass(frozen=True)
+class HotKeys:
+    """The ``_ways`` to split the keys of each ``_slot``. A key that shares a hot key's slot is split as well."""
 
-    It applies to any DataFrame with the ``keys`` columns. Null is a key like any other.
-    """
+    slot: Column
+    ways: DataFrame
+
+    def with_ways(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``, the number of tasks that a row's key needs, to any rows with the key columns."""
+        found = rows.join(F.broadcast(self.ways), self.slot == F.col("_slot"), "left")
+        return found.withColumn(name, F.coalesce("_ways", F.lit(1))).drop("_slot", "_ways")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key fits one task, and the others."""
+        return tuple(rows.join(F.broadcast(self.ways), self.slot == F.col("_slot"), how) for how in ("anti", "semi"))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that a sample shows to need several tasks, or None if none does. Null is a key like any other."""
     if fits_one_task(rows):
         return None
     limit, types = max_group_rows(rows.sparkSession), dict(rows.dtypes)
     hits, most_ways = min(_SAMPLE_HITS, limit), 4 * shuffle_partitions(rows.sparkSession)
     # Equal values hash alike only under equal types.
-    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    counts = rows.select(*keys).sample(hits / limit, seed=1).groupBy(F.expr(key_hash)).count()
-
-    hashes_by_ways = defaultdict(list)
-    for value, count in counts.where(f"count > {hits}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect():
-        hashes_by_ways[min(2 ** math.ceil(math.log2(count / hits)), most_ways)].append(f"{value}L")
-    cases = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {ways}" for ways, hashes in hashes_by_ways.items()]
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
+    key_hash = F.xxhash64(F.lit(0), *(F.col(key).try_cast(types[key]) for key in keys))
+    counts = rows.select(*keys).sample(hits / limit, seed=1).groupBy(key_hash.alias("hash")).count()
+    slots = counts.where(f"count > {hits}").groupBy(F.pmod("hash", F.lit(_SLOTS)).alias("_slot"))
+    ways = slots.agg(F.expr(f"CAST(least(ceil(max(count) / {hits}), {most_ways}) AS int) AS _ways")).toArrow()
+    return HotKeys(F.pmod(key_hash, F.lit(_SLOTS)), rows.sparkSession.createDataFrame(ways)) if len(ways) else None

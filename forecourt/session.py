@@ -65,11 +65,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a DataFrame's estimated size lies within :func:`max_broadcast_bytes`."""
-    return estimated_bytes(rows) <= max_broadcast_bytes(rows.sparkSession)
-
-
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for Spark to split over the cores. Others are never shuffled."""
     if rows.isStreaming:
@@ -83,6 +78,8 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small writes do not leave the cluster idle."""
+    if len(actions := list(actions)) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -5,11 +5,15 @@ import re
 import pytest
 
 from forecourt.analytics.history import price_history
+from forecourt.analytics.sketches import heavy_hitters
+from forecourt.operators.joins import lookup
 from forecourt.operators.star import latest_snapshot, with_attributes
 from forecourt.operators.validation import accepted_sightings
 from forecourt.queries import intake, marts, staging, warehouse
 from forecourt.queries.common import dimensions_in
 from forecourt.schemas import DIMENSIONS, FACT, RAW_LISTINGS, SELLER
+from forecourt.session import estimated_bytes, max_broadcast_bytes
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_table
 
 # The JVM leaves longer methods to its interpreter.
@@ -63,6 +67,18 @@ def test_small_dimensions_are_broadcast(spark, sample, plan_of):
     assert plan.count("BroadcastHashJoin") == len(DIMENSIONS) and "hashpartitioning" not in plan
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, plan_of):
+    details = materialize(spark.range(400_000).selectExpr("id", "struct(map('label', repeat('x', 1000))) AS detail"))
+    assert estimated_bytes(details) < max_broadcast_bytes(spark)
+    joined = lookup(spark.range(3), details, ["id"])
+    assert len(joined.collect()) == 3 and "Broadcast" not in plan_of(joined)
+
+
+def test_sketches_of_frequent_values_are_merged_in_two_levels(spark, sample, plan_of):
+    plan = plan_of(heavy_hitters(read_table(spark, sample, RAW_LISTINGS)))
+    assert plan.count("Exchange") == 2 and "hashpartitioning(salt" in plan
+
+
 def test_a_dimension_beyond_the_threshold_is_joined_with_a_salt(spark, sample, plan_of, as_if_huge):
     plan = plan_of(with_attributes(read_table(spark, sample, FACT), dimensions_in(spark, sample, [SELLER])))
     assert re.search(r"SortMergeJoin \[seller_sk#\d+L, _salt", plan)
