@@ -1,6 +1,6 @@
 """Fills in missing body styles with a decision list (Yarowsky, 1994).
 
-Each clue in an ad, such as its model family or its seats and doors, votes for the style that most
+Each clue in an ad, such as a word of its title or its seats and doors, votes for the style that most
 training ads with that clue have, and the most reliable clue decides. The model is a table of
 rules, so neither the number of titles nor the number of styles has to fit in memory.
 """
@@ -21,7 +21,7 @@ STYLE_RULES = Table("body_style_rules", "clue string, value string, style string
 PREDICTED_STYLES = Table("predicted_styles", "id bigint, role string, label string, predicted_style string")
 
 _CLUES = {
-    "variant": "nullif(variant, '')",
+    "title": "nullif(title, '')",
     "family": "nullif(family, '')",
     "cabin": "seats || '/' || doors",
     "make_and_cabin": "make || ' ' || seats || '/' || doors",
@@ -34,12 +34,14 @@ _DOUBT = 0.5
 
 
 def with_clues(ads: DataFrame, *keep: str) -> DataFrame:
-    """Select ``keep`` and a column per clue from rows in the layout of staging."""
-    return describe(ads).selectExpr(*keep, *(f"{value} AS {clue}" for clue, value in _CLUES.items()))
+    """Select ``keep`` and the list of ``clues`` from rows in the layout of staging."""
+    fixed = ", ".join(f"struct('{clue}' AS clue, {value} AS value)" for clue, value in _CLUES.items())
+    words = "transform(terms, term -> struct('word' AS clue, if(title = '', NULL, term) AS value))"
+    return describe(ads).selectExpr(*keep, f"concat(array({fixed}), {words}) AS clues")
 
 
 def _one_row_per_clue(ads: DataFrame, *keep: str) -> DataFrame:
-    return ads.unpivot(list(keep), list(_CLUES), "clue", "value").where("value IS NOT NULL")
+    return ads.selectExpr(*keep, "inline(clues)").where("value IS NOT NULL")
 
 
 def learn_rules(ads: DataFrame) -> DataFrame:

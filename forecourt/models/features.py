@@ -8,21 +8,36 @@ from forecourt.functions.parsing import positive_count
 from forecourt.functions.text import fold, fold_sql
 
 
+def damped(value: str, unit: float) -> str:
+    """SQL for a signed logarithm: about ``value / unit`` near zero, and rising ever more slowly beyond ``unit``."""
+    return f"(signum({value}) * log1p(abs(CAST({value} AS double)) / {unit}D))"
+
+
+def with_title(ads: DataFrame) -> DataFrame:
+    """Add the whole ``title`` without case and accents, and its ``terms``: every word, tied to the car's family.
+
+    The same word means something else on another car. ``make`` and ``family``, the first one and two words,
+    are what a model falls back on for a title that it has not seen.
+    """
+    title = fold_sql(r"trim(regexp_replace(coalesce(model_name, ''), r'(?U)\s+', ' '))")
+    return (
+        ads.selectExpr("*", f"{title} AS title")
+        .selectExpr("*", "substring_index(title, ' ', 1) AS make", "substring_index(title, ' ', 2) AS family")
+        .selectExpr("*", "transform(array_distinct(split(title, ' ')), word -> family || ': ' || word) AS terms")
+    )
+
+
 def describe(ads: DataFrame) -> DataFrame:
-    """Add the title at four levels of detail, and the car's ``age``, ``litres``, ``seats``, ``doors`` and ``place``.
+    """Add :func:`with_title`, and the car's ``age``, ``litres``, ``seats``, ``doors`` and ``place``.
 
     The year and engine size are also looked for on the card, which survives a failed detail fetch.
     """
-    title = fold_sql(r"trim(regexp_replace(coalesce(model_name, ''), r'(?U)\s+', ' '))")
     year = r"regexp_substr(concat_ws(' ', year_raw, type_year), r'\b(?:19|20)[0-9]{2}\b')"
     litres = r"regexp_substr(concat_ws(' ', model_name, engine), r'\b[0-9]\.[0-9]')"
     return (
-        ads.selectExpr("*", f"{title} AS title")
+        with_title(ads)
         .selectExpr(
             "*",
-            "substring_index(title, ' ', 1) AS make",
-            "substring_index(title, ' ', 2) AS family",
-            "substring_index(title, ' ', 4) AS variant",
             f"year(coalesce(posted_date, batch_date)) - CAST({year} AS int) AS age",
             f"CAST({litres} AS double) AS litres",
         )

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.models.features import describe
+from forecourt.models.features import damped, describe
 from forecourt.models.holdout import report_scores, role
 from forecourt.schemas import Table
 from forecourt.sources.scratch import materialize
@@ -19,33 +18,31 @@ from forecourt.sources.tables import TableStore
 
 PREDICTED_PRICES = Table("predicted_prices", "id bigint, role string, price_vnd bigint, predicted_price double")
 
+# The number of weights that the terms are hashed to, whatever the number of ads.
+HASH_SLOTS = 2**17
+
 _MODEL_NOTE = "price_model"
-_AGE = "least(greatest(age, 0), 40)"
-_FEATURES = {
+_FIELDS = {
     "make": "make",
     "family": "family",
-    "variant": "variant",
-    "make_and_age": f"if(age IS NULL, NULL, make || ' ' || {_AGE} div 3)",
+    "title": "title",
+    "make_and_age": f"make || ' ' || floor(5 * {damped('age', 10)})",
     "place": "place",
     "condition": "condition",
     "origin": "origin",
     "body_style": "body_style",
     "fuel": "substring_index(engine, ' ', 1)",
-    "seats": "CAST(seats AS string)",
-    "unknowns": "concat(if(age IS NULL, 'age', ''), if(km IS NULL, 'km', ''), if(litres IS NULL, 'litres', ''))",
-    "age": _AGE,
-    "km": "least(greatest(km, 0), 500000) / 20000",
-    "litres": "coalesce(litres, 0)",
+    "seats": "seats",
 }
+# An amount has a term for each whole step that it has passed, so its effect may bend but never jumps about.
+_AMOUNTS = {"age": f"15 * {damped('age', 10)}", "km": f"8 * {damped('km', 100_000)}", "litres": "3 * litres"}
 # The ridge penalty, as the number of ads of evidence that a feature needs to earn half its weight.
 _PRIOR_ADS = 2.0
-_MAX_FEATURE_BITS = 18
-_INPUTS = [f"f_{name}" for name in _FEATURES]
 
 
 def predict(model: PipelineModel | None, ads: DataFrame) -> DataFrame:
     """Add ``predicted_price`` in VND to rows in the layout of staging. It is null without a model."""
-    return _priced(model, _features(ads, *ads.columns)).drop(*_INPUTS)
+    return _priced(model, _features(ads, *ads.columns)).drop("terms")
 
 
 def load_model(store: TableStore) -> PipelineModel | None:
@@ -54,14 +51,14 @@ def load_model(store: TableStore) -> PipelineModel | None:
     return PipelineModel.load(f"{store.root}/{folder}") if folder else None
 
 
-def price_ads(store: TableStore, staging: DataFrame) -> dict:
+def price_ads(store: TableStore, staging: DataFrame, hash_slots: int = HASH_SLOTS) -> dict:
     """Train and save the model, and publish a price for every ad.
 
     Returns its median absolute log error on the test ads, beside that of the median training price.
     """
     split = staging.withColumn("role", role("price_vnd > 0", "unpriced"))
     ads = materialize(_features(split, "id", "role", "price_vnd"))
-    model = _train(ads.where("role = 'train'"))
+    model = _train(ads.where("role = 'train'"), hash_slots)
     with store.atomic():
         if model is not None:
             folder = f"{_MODEL_NOTE}/{uuid4().hex}"
@@ -83,15 +80,19 @@ def price_ads(store: TableStore, staging: DataFrame) -> dict:
 
 
 def _features(ads: DataFrame, *keep: str) -> DataFrame:
-    return describe(ads).selectExpr(*keep, *(f"{value} AS {name}" for name, value in zip(_INPUTS, _FEATURES.values())))
+    fields = ", ".join(f"'{name}=' || {value}" for name, value in _FIELDS.items())
+    steps = ", ".join(
+        f"coalesce(transform(sequence(0, floor({value})), step -> '{name}>' || step), array())"
+        for name, value in _AMOUNTS.items()
+    )
+    return describe(ads).selectExpr(*keep, f"concat(terms, array_compact(array({fields})), {steps}) AS terms")
 
 
-def _train(features: DataFrame) -> PipelineModel | None:
+def _train(features: DataFrame, hash_slots: int) -> PipelineModel | None:
     count = features.count()
     if not count:
         return None
-    bits = min(_MAX_FEATURE_BITS, max(13, math.ceil(math.log2(count)) + 1))
-    hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=2**bits)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=hash_slots)
     regression = LinearRegression(
         solver="l-bfgs", regParam=_PRIOR_ADS / count, standardization=False, maxIter=30, tol=1e-4
     )

@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.models.features import damped, with_title
 from forecourt.models.holdout import report_scores, role
 from forecourt.operators.joins import lookup, lookup_all
 from forecourt.operators.ordering import fold_earlier
@@ -16,17 +17,19 @@ from forecourt.sources.tables import TableStore
 
 CUT_PROBABILITIES = Table("cut_probabilities", "link string, role string, was_cut boolean, cut_probability double")
 
-_PREMIUM = "ln(price_vnd) - try_divide(peer_logs - ln(price_vnd), peers - 1)"
+# The usual price is that of the other ads with the whole title and year. The family's counts as one more of them.
+_FAMILY_PRICE = "try_divide(family_logs - ln(price_vnd), family_ads - 1)"
+_PREMIUM = f"ln(price_vnd) - (title_logs - ln(price_vnd) + {_FAMILY_PRICE}) / title_ads"
 _FEATURES = {
     # An ad that appeared earlier has had more runs in which to be cut.
     "exposure": "ln(1 + later_runs)",
     # How far the price lies above those of the other ads for the car, trusted more the more there are.
-    "premium": f"least(greatest(coalesce({_PREMIUM}, 0), -0.3D), 0.3D) * (peers - 1) / peers",
+    "premium": f"{damped(_PREMIUM, 0.03)} * (family_ads - 1) / family_ads",
     "price": "ln(price_vnd)",
     "views": "ln(1D + greatest(views, 0))",
     "days_posted": "ln(1D + greatest(datediff(loaded_at, posted_date), 0))",
     "is_used": "if(km > 0, 1D, 0D)",
-    "car_age": "least(greatest(year(loaded_at) - CAST(model_year AS double), 0), 40)",
+    "car_age": damped("year(loaded_at) - CAST(model_year AS double)", 10),
     "seller_stock": "ln(coalesce(stock, 1))",
 }
 
@@ -42,16 +45,18 @@ def first_snapshots(fact: DataFrame, dim_model: DataFrame) -> DataFrame:
         .withColumn("is_new", F.col("run_id") == fact.selectExpr("max(run_id)").first()[0])
         .withColumn("role", role("NOT is_new", "new"))
     )
-    models = dim_model.selectExpr("model_sk", "model_year", "substring_index(trim(model_name), ' ', 2) AS family")
-    return lookup(links, models, ["model_sk"])
+    return lookup(links, with_title(dim_model).select("model_sk", "model_year", "title", "family"), ["model_sk"])
 
 
 def _with_features(links: DataFrame) -> DataFrame:
-    car = ["family", "model_year"]
-    peers = links.groupBy(*car).agg(F.expr("count(*) AS peers"), F.expr("sum(ln(price_vnd)) AS peer_logs"))
+    def peers(level: str) -> tuple[DataFrame, list[str]]:
+        totals = F.expr(f"count(*) AS {level}_ads"), F.expr(f"sum(ln(price_vnd)) AS {level}_logs")
+        return links.groupBy(level, "model_year").agg(*totals), [level, "model_year"]
+
     sellers = links.groupBy("seller_sk").agg(F.expr("count(*) AS stock"))
     runs = links.select("run_id").distinct().selectExpr("*", "rank() OVER (ORDER BY run_id DESC) - 1 AS later_runs")
-    context = lookup_all(links, [(peers, car), (sellers, ["seller_sk"])]).join(F.broadcast(runs), "run_id")
+    context = lookup_all(links, [peers("title"), peers("family"), (sellers, ["seller_sk"])])
+    context = context.join(F.broadcast(runs), "run_id")
     values = (f"coalesce({value}, 0D) AS {name}" for name, value in _FEATURES.items())
     return context.selectExpr("link", "role", "was_cut", *values)
 

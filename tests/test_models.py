@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.analytics.location_effects import location_effects
-from forecourt.models import body_style, price
+from forecourt.models import body_style, price, price_cut
 from forecourt.models.segments import SEGMENT_CENTRES, assign_segments
 from forecourt.queries import estimates, market
 from forecourt.queries.common import LATEST_SNAPSHOT_SQL, folded_sql
 from forecourt.queries.warehouse import CLEANSED_STAGING_SQL
-from forecourt.schemas import LOCATION, STAGING
+from forecourt.schemas import FACT, LOCATION, MODEL, STAGING
 from forecourt.sources.tables import TableStore, read_table
 from tests.support.compare import assert_same_rows, duckdb_over, records, sql_records, values
 from tests.support.rows import frame, read_rows
@@ -94,6 +94,27 @@ def test_nothing_is_learned_from_test_ads(spark, odd, store, job, table, answer,
     assert {row["prediction"] for row in predictions(staging.where(is_test))} == {None}
 
 
+def test_titles_that_differ_only_in_their_last_word_get_their_own_price_and_style(spark, store):
+    cars = {"Evoque": (1_500_000_000, "coupe"), "Autobiography": (9_000_000_000, "suv")}
+    ads = [
+        {"id": key, "link": str(key), "model_name": f"Land Rover Range Rover {key} {name}"}
+        | {"price_vnd": cost, "body_style": style}
+        for key, (name, (cost, style)) in enumerate(list(cars.items()) * 300)
+    ]
+    assert price.price_ads(store, frame(spark, STAGING, ads))["error"] < 0.05
+    assert body_style.impute_styles(store, frame(spark, STAGING, ads))["error"] == 0
+
+
+def test_a_premium_is_measured_against_the_whole_title(spark, store):
+    members = [{"model_sk": key, "model_name": f"Land Rover Series {key}", "model_year": 2020} for key in range(10)]
+    fact = [
+        {"link": str(ad), "run_id": run, "model_sk": ad % 10, "price_vnd": (100 + 10 * is_dear) * 2 ** (ad % 10)}
+        for ad in range(400)
+        for run, is_dear in ((1, ad >= 200), (2, False))
+    ]
+    assert price_cut.predict_cuts(store, frame(spark, FACT, fact), frame(spark, MODEL.table, members))["auc"] > 0.95
+
+
 @on_all_tables
 def test_price_cuts(spark, folder, large_sample, tmp_path):
     outcomes = """
