@@ -139,9 +139,10 @@ class PageReader:
         for position, (heading, lead, *fields, seller, anchor) in enumerate(self._card_spans(tags), 1):
             opening = [node for node in nodes[lead] if node]
             if opening or lead == heading:
-                href = "" if anchor == _MISSING else _attributes(sources[anchor.start]).get("href", "").strip()
+                href = "" if anchor == _MISSING else _attributes(sources[anchor.start]).get("href", "")
+                path = "/" if href.isspace() else href.strip()
                 texts = (_text(nodes[field]) for field in fields)
-                cards.append((position, _text(opening[:1]), *texts, _text(nodes[seller], " "), href))
+                cards.append((position, _text(opening[:1]), *texts, _text(nodes[seller], " "), path))
         return cards
 
     def details(self, html: str) -> tuple[str, list[tuple[str, str]]]:

@@ -82,7 +82,8 @@ def card_fields(html: str | None) -> list[tuple]:
             bold = (_first_text(card.find("b", under_class=f"cb{box}")) for box in (2, 3, 4))
             seller = _first_text(card.find(of_class="cb7"), " ")
             href = next((anchor.attributes.get("href") or "" for anchor in card.find("a")), "")
-            found.append((position, opening.strip(), _first_text(heading.find("b")), *bold, seller, href.strip()))
+            href = href and (href.strip() or "/")
+            found.append((position, opening.strip(), _first_text(heading.find("b")), *bold, seller, href))
     return found
 
 
