@@ -11,14 +11,16 @@ from forecourt.operators.validation import with_prices
 from forecourt.schemas import MODEL
 
 # Ways to write a price that the loader misreads: a pattern that captures the whole and the fractional
-# part of an amount, and the VND in one unit of that amount.
+# part of an amount, and the VND in one unit of that amount. Words without digits may stand around it.
 MISREAD_SPELLINGS = {
     "decimal_billions": (f"([0-9]{{1,3}})[.,]([0-9]{{1,3}}) *{BILLION_UNIT}", 1000 * MILLION),
-    "decimal_millions": (f"([0-9]{{1,6}})[.,]([0-9]{{1,2}}) *{MILLION_UNIT}[^0-9]*", MILLION),
-    "grouped_millions": (f"([0-9]{{1,3}})[.,]([0-9]{{3}}) *{MILLION_UNIT}[^0-9]*", 1000 * MILLION),
+    "decimal_millions": (f"([0-9]{{1,6}})[.,]([0-9]{{1,2}}) *{MILLION_UNIT}", MILLION),
+    "grouped_millions": (f"([0-9]{{1,3}})[.,]([0-9]{{3}}) *{MILLION_UNIT}", 1000 * MILLION),
     "implied_millions": (f"([0-9]{{1,3}}) *{BILLION_UNIT} *([0-9]|[0-9]{{3}})", 1000 * MILLION),
-    "no_unit": ("([0-9]{1,3}(?:[.,]?[0-9]{3}){2,3})()", 1),
+    "no_unit": ("([0-9]{1,3}(?:[.,]?[0-9]{3}){2,3})()(?! *(?i:usd|[$]))", 1),
 }
+# "Pay <amount> up front, price ...": what comes before the price proper.
+DOWN_PAYMENT = r"(?iu)\Atr[aả] tr[uư][oơớ]c .* gi[aá]:?"
 # The attributes that cars of one title and year need not share.
 CAR_ATTRIBUTES = ("type_year", "engine", "exterior_color", "interior_color", "seats", "doors")
 
@@ -26,22 +28,42 @@ CAR_ATTRIBUTES = ("type_year", "engine", "exterior_color", "interior_color", "se
 def misread_prices(raw: DataFrame) -> DataFrame:
     """The price texts that a person reads differently from the loader, such as ``1.5 Tỷ``.
 
-    Sightings are counted per text first, so each text is parsed once.
+    That is every text with digits that the loader does not use, unless it comes out right all the same.
+    Where the meaning is in doubt, as in ``1 Tỷ 87``, the ``spelling`` is ``unused_digits`` and ``meant_price``
+    is null. Sightings are counted per text first, so each text is parsed once.
     """
 
     def reading(spelling: str, pattern: str, unit: int) -> str:
-        whole_text = rf"r'\A *{pattern} *\z'"
-        whole, fraction = (f"regexp_extract(price_raw, {whole_text}, {group})" for group in (1, 2))
+        whole_text = rf"r'\A[^0-9]*+{pattern}[^0-9]*+\z'"
+        whole, fraction = (f"regexp_extract(stated, {whole_text}, {group})" for group in (1, 2))
         amount = f"try_cast(translate({whole}, '.,', '') || '.' || {fraction} AS decimal(15,3))"
         values = f"'{spelling}' AS spelling, CAST({amount} * {unit} AS bigint) AS meant_price"
-        return f"WHEN price_raw RLIKE {whole_text} THEN struct({values})"
+        return f"WHEN stated RLIKE {whole_text} THEN struct({values})"
 
+    def has_unused_digits(text: str, price: str) -> str:
+        """The loader takes one number for each unit, and failing that all ASCII digits or none."""
+        units = (f"CAST({text} RLIKE '[0-9] *{unit}' AS int)" for unit in (BILLION_UNIT, MILLION_UNIT))
+        used = f"greatest({' + '.join(units)}, CAST({price} > 0 AS int))"
+        return rf"regexp_count({text}, r'[0-9]+|\p{{Nd}}') > {used}"
+
+    plain = r"translate(price_raw, '０１２３４５６７８９', '0123456789')"
+    plain = rf"regexp_replace(regexp_replace({plain}, r'(?U)\s', ' '), r'\p{{Mn}}', '')"
     readings = " ".join(reading(spelling, *rule) for spelling, rule in MISREAD_SPELLINGS.items())
-    return (
+    otherwise = f"""
+        WHEN {has_unused_digits("stated", "price_vnd")} THEN struct('unused_digits' AS spelling, NULL AS meant_price)
+        ELSE struct(if(stated = plain, 'unusual_characters', 'down_payment') AS spelling, price_vnd AS meant_price)
+    """
+    suspects = (
         with_prices(raw.groupBy("price_raw").agg(F.expr("count(*) AS sightings")))
-        .withColumn("reading", F.expr(f"CASE {readings} END"))
-        .selectExpr("price_raw", "reading.spelling", "sightings", "price_vnd AS loaded_price", "reading.meant_price")
-        .where("spelling IS NOT NULL AND NOT loaded_price <=> meant_price")
+        .where(F.expr(has_unused_digits("price_raw", "price_vnd")) | F.col("price_raw").rlike(DOWN_PAYMENT))
+        .selectExpr("price_raw", "sightings", "price_vnd AS loaded_price", f"{plain} AS plain")
+        .withColumn("stated", F.regexp_replace("plain", DOWN_PAYMENT, ""))
+    )
+    return (
+        with_prices(suspects, "stated")
+        .withColumn("reading", F.expr(f"CASE {readings} {otherwise} END"))
+        .selectExpr("price_raw", "reading.spelling", "sightings", "loaded_price", "reading.meant_price")
+        .where("(loaded_price = meant_price) IS NOT TRUE")
     )
 
 

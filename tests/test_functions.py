@@ -59,8 +59,16 @@ def test_prices_that_a_person_reads_differently_are_reported(spark):
         " 1ty2 ": ("implied_millions", 1000 * MILLION, 1200 * MILLION),
         "500000000": ("no_unit", None, 500 * MILLION),
         "999.999.999.999": ("no_unit", None, 999_999_999_999),
+        "1.5 Tỷ VND": ("decimal_billions", 5000 * MILLION, 1500 * MILLION),
+        "Giá 1,5 tỷ": ("decimal_billions", 5000 * MILLION, 1500 * MILLION),
+        "Trả trước 90 triệu, giá 937 Triệu": ("down_payment", 90 * MILLION, 937 * MILLION),
+        "Trả trước 90 triệu, giá 1 Tỷ": ("down_payment", 1090 * MILLION, 1000 * MILLION),
+        "４５０ Triệu": ("unusual_characters", 0, 450 * MILLION),
+        "1\xa0Tỷ\xa032\xa0Triệu": ("unusual_characters", 132 * MILLION, 1032 * MILLION),
+        "1 Tỷ 87": ("unused_digits", 1000 * MILLION, None),
+        **dict.fromkeys(["450", "9" * 30, "1,000,000 USD"], ("unused_digits", None, None)),
     }
-    others = ["1.000 Triệu", "1 Tỷ 250 Triệu", "Liên hệ", "450", "9" * 30, "", None]
+    others = ["1.000 Triệu", "1 Tỷ 250 Triệu", "Liên hệ", "Tr 450", "0 Triệu", "", None]
     raw = spark.createDataFrame([(price,) for price in [*misread, *misread, *others]], "price_raw string")
     found = misread_prices(raw).collect()
     assert {row.price_raw: (row.spelling, row.loaded_price, row.meant_price) for row in found} == misread
