@@ -15,12 +15,14 @@ from forecourt.functions.time import now
 from forecourt.operators.run_log import fold_events
 from forecourt.plans import daily, marts, runs, staging, warehouse
 from forecourt.plans.backfill import backfill
-from forecourt.plans.extract import extract_to_raw_store, raw_store_of
+from forecourt.plans.extract import extract_to_raw_store
+from forecourt.plans.raw_layer import raw_store_of
 from forecourt.queries.catalog import all_queries
 from forecourt.queries.common import read_input
 from forecourt.schemas import (
     BROKEN_FILES,
     CRAWL_PAGES,
+    FILE_ORDER,
     MARTS,
     PAGE_ORDER,
     RAW_LISTINGS,
@@ -32,7 +34,6 @@ from forecourt.schemas import (
 from forecourt.session import build_session
 from forecourt.sources.control_log import ControlLog
 from forecourt.sources.database import Database
-from forecourt.sources.delivered import read_delivered_folder
 from forecourt.sources.markup import SiteLayout
 from forecourt.sources.raw_csv import stream_feed_files
 from forecourt.sources.scratch import scratch_scope
@@ -94,7 +95,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict:
     run_id = daily.unused_run_id(store) if options.run_id is None else options.run_id
     run = daily.DailyRun(store, run_id, options.run_time, options.log_file or "")
     if options.files:
-        return {"run_id": run_id, **run.from_files(read_delivered_folder(spark, options.files))}
+        return {"run_id": run_id, **run.from_files(options.files)}
     return {"run_id": run_id, **run.from_pages(_pages(spark, options), SiteLayout(options.base_url))}
 
 
@@ -108,7 +109,7 @@ def _load_staging(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Merge CSV files, or one extracted day, into staging."""
     store = TableStore(spark, options.store)
     if options.files:
-        load = staging.load_files(store, read_delivered_folder(spark, options.files), options.run_time)
+        load = staging.load_sightings(store, staging.archive_files(store, options.files), options.run_time, FILE_ORDER)
     else:
         load = staging.load_day(store, raw_store_of(store.root), options.day, options.run_time, PAGE_ORDER)
     return {"read": load.read, "loaded": load.loaded}
@@ -172,6 +173,11 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return fold_events(ControlLog(spark, options.store).events()).orderBy("log_id", ascending=False)
 
 
+def _outdated(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    """List the folders that no table uses any more, for your retention job to expire."""
+    return TableStore(spark, options.store).outdated_folders()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made report or job."""
     return all_queries()[options.name](spark, options.tables)
@@ -219,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     add("adopt", _adopt, "--store", "--connection", one_of=["--tables", "--url"])
     add("backfill", _backfill, "--store", "--run-time", "--output", one_of=["--tables"])
     add("status", _status, "--store", "--output")
+    add("outdated", _outdated, "--store")
     stream = add("stream", _stream, "--store", "--every", "--run-id", "--run-time", "--base-url", one_of=["--inbox"])
     stream.add_argument("job", choices=["extract", "staging", "warehouse", *_FEED_JOBS, "overdue-steps"])
     query = add("query", _query, "--output", one_of=["--tables"])

@@ -8,12 +8,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import lookup
+from forecourt.operators.ordering import fold_earlier
 from forecourt.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
-# The most keys that one load may use up, which leaves room in a bigint for half a million loads.
-MAX_SLOTS = 2**44
+# Keys that agree above this many bits form a stretch.
+_STRETCH_BITS = 16
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -32,23 +34,17 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return ranges.withColumn(name, F.expr(f"{earlier_rows} + {name} % {1 << _ROW_BITS} + 1"))
 
 
-def with_slots(rows: DataFrame, *order: str, tiebreak: str | None = None) -> tuple[DataFrame, int]:
-    """Add ``slot``, a positive number that rises with ``order``, and return an upper bound of it too.
+def with_slots(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Add ``slot``, a positive number that rises with a unique bigint ``key``, and return the highest one too.
 
-    A new key is the highest stored one plus a slot. ``order`` lists integer expressions, which are read
-    as the digits of one number. Slots thus have gaps, but need no sort and do not depend on partitions
-    or retries. Rows are sorted only if they lie absurdly far apart, or if they tie in ``order`` and
-    ``tiebreak`` names a column that tells them apart.
+    The stretches that the keys occupy are laid end to end. Consecutive keys thus get their rank, far-flung ones
+    use up no more slots than close ones, and the rows themselves are neither sorted nor copied.
     """
-    positions = f"count(DISTINCT {', '.join(order)})" if tiebreak else "count(*)"
-    bounds = (f"array(min({part}), max({part}))" for part in order)
-    count, distinct, *extents = rows.selectExpr("count(*)", positions, *bounds).first()
-    if not count:
-        return rows.withColumn("slot", F.expr("0L")), 0
-    offset, slots = "0L", 1
-    for part, (lowest, highest) in zip(order, extents):
-        base = highest - lowest + 1
-        offset, slots = f"({offset}) * {base} + ({part} - ({lowest}L))", slots * base
-    if slots > MAX_SLOTS or distinct < count:
-        return number_rows(rows, [F.expr(part) for part in (*order, tiebreak) if part], "slot"), count
-    return rows.withColumn("slot", F.expr(f"{offset} + 1")), slots
+    in_stretches = rows.withColumn("_stretch", F.shiftright(key, _STRETCH_BITS))
+    stretches = in_stretches.groupBy("_stretch").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    width, total = F.expr("_last - _first + 1"), Observation()
+    placed = fold_earlier(stretches, [], ["_stretch"], F.sum, width, "slot")
+    placed = materialize(placed.observe(total, F.sum(width).alias("slots")))
+    slotted = lookup(in_stretches, placed, ["_stretch"])
+    slots = slotted.selectExpr(*rows.columns, f"coalesce(slot, 0) + ({key} - _first) + 1 AS slot")
+    return slots, total.get["slots"] or 0

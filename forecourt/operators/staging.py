@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import blank
 from forecourt.functions.time import timestamp
-from forecourt.operators.numbering import with_slots
+from forecourt.operators.joins import union_all
+from forecourt.operators.numbering import number_rows
 from forecourt.operators.ordering import BY_LINK, LINK_KEY, with_link_hash
-from forecourt.operators.skew import fits_one_task
 from forecourt.operators.validation import IS_ACCEPTED, IS_REJECTED, as_listings
-from forecourt.schemas import DATA_COLUMNS, FEED_ORDER, REJECTS, STAGING
-from forecourt.session import max_broadcast_bytes
+from forecourt.schemas import DATA_COLUMNS, FEED_ORDER, FILE_ORDER, PAGE_ORDER, REJECTS, STAGING
 
-# The size of a row that holds one hash.
-_HASH_ROW_BYTES = 16
+# Where the seq values of pages and of files begin, and the bits that they keep for a card or a record.
+_SEQ_LAYOUTS = {PAGE_ORDER: (2**61, 20), FILE_ORDER: (2**62, 36)}
 _IS_WRITTEN = """
     old.id IS NULL
     OR new.batch_date > old.batch_date
@@ -51,58 +50,62 @@ def rejected_rows(validated: DataFrame) -> DataFrame:
     return REJECTS.conform(validated.where(IS_REJECTED).selectExpr("*", *absent))
 
 
-def latest_listings(condensed: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
-    """The typed candidate for each link.
+def seq_sql(order: Sequence[str]) -> str:
+    """SQL for a sighting's position within its day as one number, which depends on no other sighting.
 
-    Only the feed's ``seq`` can be compared with a stored one. Rows from files or pages record their
-    file or page as ``seq``, and have ``wins_day`` set so that they replace a stored row of their day.
+    The feed comes first, then pages, then files. It is null beyond 2^40 pages or 2^24 files.
     """
-    keep = ["batch_date", f"{order[0]} AS seq", "first_seen", f"{tuple(order) != FEED_ORDER} AS wins_day"]
-    return as_listings(condensed.where(IS_ACCEPTED), *keep)
-
+    if tuple(order) == FEED_ORDER:
+        return "seq"
+    (source, place), (start, bits) = order, _SEQ_LAYOUTS[tuple(order)]
+    in_range = f"{source} BETWEEN {-(2 ** (60 - bits))} AND {2 ** (60 - bits) - 1} AND {place} < {2**bits}"
+    return f"if({in_range}, {start} + {source} * {2**bits} + {place}, NULL)"
 
-def with_first_seen_slots(listings: DataFrame) -> tuple[DataFrame, int]:
-    """Give :func:`latest_listings` a ``slot`` that rises with ``first_seen``, and return an upper bound of it."""
-    day, *within_day = (f"first_seen.{name}" for name in listings.schema["first_seen"].dataType.names)
-    return with_slots(listings, f"unix_date({day})", *within_day, tiebreak="link")
 
+def latest_listings(condensed: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """The typed candidate for each link, with its position.
 
-def upsert(stored: DataFrame, latest: DataFrame, run_time: datetime) -> DataFrame:
-    """Staging after merging :func:`latest_listings` into it.
-
-    A newer row replaces the whole stored row, even with blanks. Ids never change, and new links are
-    numbered above them in the order in which they were first seen.
+    Rows from files or pages have ``wins_day`` set: they replace a stored row of their day whatever its ``seq``.
     """
-    slotted, _ = with_first_seen_slots(latest)
-    new_id = stored.selectExpr("greatest(max(id), 0)").scalar() + F.col("slot")
-    old = with_link_hash(stored)
-    new = with_link_hash(slotted).withColumns({"id": new_id, "updated_at": timestamp(run_time)})
+    position = [f"coalesce({seq_sql(order)}, 0) AS seq", *(name for name in order if name != "seq")]
+    keep = ["batch_date", *position, "first_seen", f"{tuple(order) != FEED_ORDER} AS wins_day"]
+    return as_listings(condensed.where(IS_ACCEPTED), *keep)
 
-    if fits_one_task(stored) or latest.count() * _HASH_ROW_BYTES > max_broadcast_bytes(stored.sparkSession):
-        return _merge(old, new)
-    # A small delivery into a large table: the rows that it does not mention need no shuffle.
-    hashes = with_link_hash(latest).select("link_hash")
-    untouched, mentioned = (old.join(F.broadcast(hashes), "link_hash", how) for how in ("anti", "semi"))
-    return _merge(mentioned, new).union(STAGING.conform(untouched))
 
+def with_first_seen_slots(listings: DataFrame) -> DataFrame:
+    """Number :func:`latest_listings` from 1 as ``slot``, in the order in which they were first seen."""
+    position = (f"first_seen.{name}" for name in listings.schema["first_seen"].dataType.names)
+    return number_rows(listings, [*position, "link"], "slot")
 
-def _merge(old: DataFrame, new: DataFrame) -> DataFrame:
-    replaced = (name for name in STAGING.columns if name not in ("id", "link"))
-    winners = (f"if({_IS_WRITTEN}, new.{name}, old.{name}) AS {name}" for name in replaced)
-    paired = old.alias("old").join(new.alias("new"), list(LINK_KEY), "full")
-    return STAGING.conform(paired.selectExpr("coalesce(old.id, new.id) AS id", "link", *winners))
+
+def best_stored_rows(stored: DataFrame) -> DataFrame:
+    """Per link of a staging table from elsewhere, the ``id`` of its latest row and its number of ``rows``."""
+    latest = F.expr("max(struct(batch_date, seq, id)).id AS id")
+    return with_link_hash(stored).groupBy(*LINK_KEY).agg(latest, F.expr("count(*) AS rows"))
 
 
 def upsert_actions(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The rows of ``latest`` that :func:`upsert` writes, with the ``action`` ``insert`` or ``update``."""
+    """The rows of ``latest`` that enter staging, with their ``action`` and, for an update, the stored ``id``."""
     return (
-        latest.alias("new")
-        .join(stored.alias("old"), "link", "left")
+        with_link_hash(latest)
+        .alias("new")
+        .join(with_link_hash(stored).alias("old"), list(LINK_KEY), "left")
         .where(_IS_WRITTEN)
-        .selectExpr("new.*", "if(old.id IS NULL, 'insert', 'update') AS action")
+        .selectExpr("new.*", "old.id", "if(old.id IS NULL, 'insert', 'update') AS action")
     )
 
 
+def upserted_rows(stored: DataFrame, actions: DataFrame, run_time: datetime, above: int = 0) -> DataFrame:
+    """The staging rows that :func:`upsert_actions` write. Each replaces a whole stored row, even with blanks.
+
+    Ids never change. New links are numbered on from the highest, or from ``above``, in first-seen order.
+    """
+    new_id = stored.selectExpr(f"greatest(max(id), {above}, 0)").scalar() + F.col("slot")
+    inserted = with_first_seen_slots(actions.where("id IS NULL")).withColumn("id", new_id).drop("slot")
+    rows = union_all([actions.where("id IS NOT NULL"), inserted])
+    return STAGING.conform(rows.withColumn("updated_at", timestamp(run_time)))
+
+
 def change_feed(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """The inserts and real updates that loading ``accepted`` day by day makes to ``stored``.
 

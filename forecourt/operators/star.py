@@ -12,6 +12,7 @@ from forecourt.functions.parsing import magnitude_or_null, plain_year, positive_
 from forecourt.functions.text import business_key, key_text
 from forecourt.functions.time import timestamp
 from forecourt.operators.joins import lookup_all
+from forecourt.operators.numbering import number_rows
 from forecourt.schemas import DIMENSIONS, FACT, SELLER_MAX_CHARS, Dimension
 
 Dimensions = Mapping[Dimension, DataFrame]
@@ -33,11 +34,11 @@ def cleanse(staging: DataFrame) -> DataFrame:
     return cleaned.withColumns({dimension.key: business_key(*dimension.identity) for dimension in DIMENSIONS})
 
 
-def staged_members(clean: DataFrame, dimension: Dimension, recency: str = "id") -> DataFrame:
-    """One row per business key: ``first_slot``, ``last_id``, and the attributes of its most recent row."""
+def staged_members(clean: DataFrame, dimension: Dimension, age: str = "id", recency: str = "id") -> DataFrame:
+    """Per business key: its lowest ``age`` as ``first_id``, its ``last_id``, and its most recent row's attributes."""
     text = key_text(*dimension.identity)
     groups = clean.groupBy(F.xxhash64(text), text.alias("text"))
-    extent = F.expr("min(slot) AS first_slot"), F.expr("max(id) AS last_id")
+    extent = F.expr(f"min({age}) AS first_id"), F.expr("max(id) AS last_id")
     if len(dimension.attributes) == 1:
         # The key gives the value, except that null and '' share a key. Keeping only that one bit
         # lets Spark aggregate by hashing, where a string would make it sort all of staging.
@@ -47,27 +48,21 @@ def staged_members(clean: DataFrame, dimension: Dimension, recency: str = "id")
         last = f"max_by(struct({', '.join(dimension.attributes)}), {recency}) AS last"
         attributes = "last.*"
     members = groups.agg(*extent, F.expr(last))
-    return members.selectExpr("md5(text) AS business_key", "first_slot", "last_id", attributes)
+    return members.selectExpr("md5(text) AS business_key", "first_id", "last_id", attributes)
 
 
-def merge_dimension(stored: DataFrame, members: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
-    """The dimension after :func:`staged_members` overwrite or join it.
+def changed_members(stored: DataFrame, members: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
+    """The rows that :func:`staged_members` add to a dimension or really change in it.
 
-    Surrogate keys never change, and ``updated_at`` moves only for new or really changed members.
+    Surrogate keys never change. New members are numbered on from the highest, in the order of ``first_id``.
     """
-    highest_key = stored.selectExpr(f"greatest(max({dimension.sk}), 0)").scalar()
     same = " AND ".join(f"new.{name} <=> old.{name}" for name in dimension.attributes)
-    untouched = F.expr(f"first_slot IS NULL OR {dimension.sk} IS NOT NULL AND {same}")
-    return (
-        stored.alias("old")
-        .join(members.alias("new"), "business_key", "full")
-        .select(
-            F.coalesce(dimension.sk, highest_key + F.col("first_slot")).alias(dimension.sk),
-            "business_key",
-            *(F.expr(f"if(first_slot IS NULL, old.{name}, new.{name}) AS {name}") for name in dimension.attributes),
-            F.when(untouched, F.col("updated_at")).otherwise(timestamp(run_time)).alias("updated_at"),
-        )
-    )
+    paired = members.alias("new").join(stored.alias("old"), "business_key", "left")
+    changed = paired.where(f"{dimension.sk} IS NULL OR NOT ({same})").select("new.*", dimension.sk)
+    new_key = stored.selectExpr(f"greatest(max({dimension.sk}), 0)").scalar() + F.col("slot")
+    numbered = number_rows(changed, [F.asc_nulls_first(dimension.sk), "first_id"], "slot")
+    stamps = {dimension.sk: F.coalesce(dimension.sk, new_key), "updated_at": timestamp(run_time)}
+    return dimension.table.conform(numbered.withColumns(stamps))
 
 
 def resolve_keys(clean: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -8,6 +8,7 @@ from those.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -21,9 +22,21 @@ from forecourt.operators.ordering import BY_LINK, with_link_hash
 from forecourt.operators.staging import condense, latest_listings, rejected_rows, with_first_seen_slots
 from forecourt.operators.star import cleanse, resolve_keys, staged_members
 from forecourt.operators.validation import validate
+from forecourt.plans.raw_layer import read_archive
 from forecourt.plans.runs import forget_runs
 from forecourt.plans.warehouse import read_dimensions
-from forecourt.schemas import DIMENSIONS, FACT, LOCATION, MODEL, REJECTS, SELLER, STAGING, Dimension
+from forecourt.schemas import (
+    DIMENSIONS,
+    FACT,
+    FEED_ORDER,
+    FILE_ORDER,
+    LOCATION,
+    MODEL,
+    REJECTS,
+    SELLER,
+    STAGING,
+    Dimension,
+)
 from forecourt.session import side_by_side
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import TableStore
@@ -31,14 +44,15 @@ from forecourt.sources.tables import TableStore
 log = logging.getLogger(__name__)
 
 
-def backfill(store: TableStore, raw: DataFrame, run_time: datetime) -> DataFrame:
+def backfill(store: TableStore, raw: DataFrame, run_time: datetime, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Replace the store's warehouse with one run per day of ``raw``, numbered from 1.
 
     Returns a row per run with its day, its fact totals and the sizes of three dimensions after it.
     """
-    daily = materialize(condense(validate(raw), per_day=True))
+    daily = materialize(condense(validate(raw), order, per_day=True))
     runs, last_run = _one_run_per_day(daily)
-    listings, block = with_first_seen_slots(latest_listings(daily))
+    listings = with_first_seen_slots(latest_listings(daily, order))
+    block = listings.count()
     versions = _versions(listings.join(F.broadcast(runs), "batch_date"), last_run)
     # Each run owns a block of keys as wide as the range of staging ids.
     slot = F.expr(f"(run_id - 1) * {block} + id")
@@ -46,8 +60,8 @@ def backfill(store: TableStore, raw: DataFrame, run_time: datetime) -> DataFrame
     clean = cleanse(stamped)
 
     def write_dimension(dimension: Dimension) -> int:
-        members = staged_members(clean, dimension, recency=f"last_run * {block} + id")
-        keys = {dimension.sk: F.col("first_slot"), "updated_at": timestamp(run_time)}
+        members = staged_members(clean, dimension, age="slot", recency=f"last_run * {block} + id")
+        keys = {dimension.sk: F.col("first_id"), "updated_at": timestamp(run_time)}
         return store.replace(dimension.table, members.withColumns(keys))
 
     with store.atomic():
@@ -67,6 +81,19 @@ def backfill(store: TableStore, raw: DataFrame, run_time: datetime) -> DataFrame
     return _run_report(store, runs, block)
 
 
+def backfill_from_files(store: TableStore, run_time: datetime) -> DataFrame:
+    """Rebuild the warehouse from the store's archive of delivered files. Raises if it has none.
+
+    Returns a row per day: its archived files and records, how many of those were rejected, and its run.
+    """
+    records = read_archive(store.spark, store.root, FILE_ORDER)
+    runs = backfill(store, records, run_time, FILE_ORDER)
+    days = records.groupBy("batch_date").agg(F.expr("count(DISTINCT file_id) AS files"), F.expr("count(*) AS records"))
+    rejects = store.read(REJECTS).groupBy("batch_date").agg(F.expr("count(*) AS rejected"))
+    report = days.join(rejects, "batch_date", "left").fillna({"rejected": 0})
+    return report.join(runs.select("batch_date", "run_id", "fact_rows", "price_sum", "views_sum"), "batch_date")
+
+
 def _one_run_per_day(daily: DataFrame) -> tuple[DataFrame, int]:
     """Each day with its ``run_id``, and their number. The calendar bounds it, so the days can be broadcast."""
     days = sorted(day for (day,) in daily.select(F.unix_date("batch_date")).distinct().collect())

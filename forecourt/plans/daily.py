@@ -15,12 +15,13 @@ from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
-from forecourt.plans.extract import extract_to_raw_store, raw_store_of
+from forecourt.plans.extract import extract_to_raw_store
 from forecourt.plans.marts import update_marts
+from forecourt.plans.raw_layer import raw_store_of
 from forecourt.plans.runs import next_run_id, rows_of_run
-from forecourt.plans.staging import load_files, load_sightings
+from forecourt.plans.staging import Files, archive_files, load_sightings
 from forecourt.plans.warehouse import load_warehouse
-from forecourt.schemas import PAGE_ORDER
+from forecourt.schemas import FILE_ORDER, PAGE_ORDER
 from forecourt.sources.control_log import ControlLog
 from forecourt.sources.markup import SiteLayout
 from forecourt.sources.raw_csv import read_raw_csv
@@ -60,9 +61,13 @@ class DailyRun:
 
         return self._run({"extract": extract, "load_staging": load_staging})
 
-    def from_files(self, files: DataFrame) -> dict[str, int]:
-        """Go from delivered CSV files to the marts."""
-        return self._run({"load_staging": lambda: load_files(self.store, files, self.run_time).loaded})
+    def from_files(self, files: Files) -> dict[str, int]:
+        """Go from delivered CSV files to the marts, keeping their records as raw history."""
+
+        def load_staging() -> int:
+            return load_sightings(self.store, archive_files(self.store, files), self.run_time, FILE_ORDER).loaded
+
+        return self._run({"load_staging": load_staging})
 
     def _load_warehouse(self) -> int:
         load_warehouse(self.store, self.run_id, self.run_time)

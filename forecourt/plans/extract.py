@@ -6,46 +6,35 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from forecourt.operators.extraction import linked_cards, raw_sightings, with_days_last_detail
-from forecourt.operators.numbering import with_slots
-from forecourt.schemas import PAGE_ORDER, RAW_LISTINGS
+from forecourt.plans.raw_layer import archive
+from forecourt.schemas import PAGE_ORDER
 from forecourt.session import side_by_side
 from forecourt.sources.markup import SiteLayout
 from forecourt.sources.pages import parse_pages
-from forecourt.sources.raw_csv import read_raw_csv, write_raw_csv
 from forecourt.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 class Extraction(NamedTuple):
-    """How many sightings were written, and to which days."""
+    """How many sightings the pages hold, on which days, and how many of them the raw store lacked."""
 
     rows: int
     days: list[date]
-
-
-def raw_store_of(root: str) -> str:
-    """Where the daily run keeps the sightings of the store at ``root``."""
-    return f"{root}/raw"
+    added: int
 
 
 def extract_to_raw_store(pages: DataFrame, path: str, layout: SiteLayout = SiteLayout()) -> Extraction:
-    """Append one sighting per linked card to the raw store at ``path``, ordered by page and card."""
+    """Add a sighting per linked card to the raw store at ``path``. Pages that are extracted again add nothing."""
     parsed = materialize(parse_pages(pages, layout))
     cards = linked_cards(parsed, layout)
-    sightings = raw_sightings(with_days_last_detail(cards, parsed), *PAGE_ORDER, "batch_date")
-    rows, days = side_by_side(
-        pages.sparkSession,
-        [lambda: write_raw_csv(sightings, path, PAGE_ORDER), cards.select("batch_date").distinct().collect],
+    per_day, paired = side_by_side(
+        pages.sparkSession, [cards.groupBy("batch_date").count().collect, lambda: with_days_last_detail(cards, parsed)]
     )
-    log.info("extraction wrote %d rows to %s", rows, path)
-    return Extraction(rows, sorted(day for (day,) in days))
-
-
-def extracted_history(spark: SparkSession, path: str) -> DataFrame:
-    """All that was extracted to ``path``, in the layout of the feed: page and card become one ``seq``."""
-    sightings, _ = with_slots(read_raw_csv(spark, path, PAGE_ORDER), *PAGE_ORDER)
-    return RAW_LISTINGS.conform(sightings.withColumnRenamed("slot", "seq"))
+    days = sorted(day for day, _ in per_day)
+    added = archive(raw_sightings(paired, *PAGE_ORDER, "batch_date"), path, PAGE_ORDER, days)
+    log.info("extraction wrote %d rows to %s", added, path)
+    return Extraction(sum(rows for _, rows in per_day), days, added)

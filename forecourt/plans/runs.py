@@ -10,8 +10,8 @@ from forecourt.schemas import FACT
 from forecourt.sources.tables import TableStore
 
 _RUNS_NOTE = "fact_runs"
-# True from the time that the rows of an existing run change until the marts are rebuilt.
-HISTORY_CHANGED_NOTE = "fact_history_changed"
+# Since the marts were last written: whether the fact table was replaced, and the runs whose rows changed.
+HISTORY_CHANGED_NOTE, CHANGED_RUNS_NOTE = "fact_history_changed", "changed_runs"
 
 
 class StoredRun(NamedTuple):
@@ -49,8 +49,7 @@ def highest_fact_id(store: TableStore, except_run: int | None = None) -> int:
 def record_run(store: TableStore, run_id: int, run: StoredRun) -> None:
     """Note a new or changed run. Call this in the atomic block that writes its rows."""
     runs = stored_runs(store)
-    if run_id in runs:
-        store.set_note(HISTORY_CHANGED_NOTE, True)
+    store.set_note(CHANGED_RUNS_NOTE, sorted({run_id, *store.note(CHANGED_RUNS_NOTE, [])}))
     runs[run_id] = run
     store.set_note(_RUNS_NOTE, [[key, *each] for key, each in sorted(runs.items()) if each.rows])
 

@@ -7,9 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.numbering import MAX_SLOTS
 from forecourt.operators.star import Dimensions
-from forecourt.plans.extract import extracted_history, raw_store_of
+from forecourt.plans.raw_layer import raw_history
 from forecourt.schemas import DIMENSIONS, RAW_LISTINGS, RUN_EVENTS, Dimension, Table
 from forecourt.sources.control_log import ControlLog
 from forecourt.sources.scratch import scratch_path
@@ -25,7 +24,7 @@ def read_input(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     if not is_store(spark, folder):
         return read_table(spark, folder, table)
     if table == RAW_LISTINGS:
-        return extracted_history(spark, raw_store_of(folder))
+        return raw_history(spark, folder)
     if table == RUN_EVENTS:
         return table.conform(ControlLog(spark, folder).events())
     store = TableStore(spark, folder)
@@ -70,15 +69,4 @@ def quantile_sql(value: str, percent: int) -> str:
     return f"(list({value} ORDER BY {value}) FILTER ({value} IS NOT NULL))[({percent} * count({value}) + 99) // 100]"
 
 
-def slot_sql(*order: str) -> str:
-    """SQL for the distance of a new key from the highest stored one: its row's place in the grid of ``order``."""
-    offset, slots = "0", "1"
-    for part in order:
-        lowest = f"CAST(min({part}) OVER () AS HUGEINT)"
-        base = f"(max({part}) OVER () - {lowest} + 1)"
-        offset, slots = f"({offset}) * {base} + ({part}) - {lowest}", f"{slots} * {base}"
-    rank = f"row_number() OVER (ORDER BY {', '.join(order)})"
-    return f"CAST(CASE WHEN {slots} > {MAX_SLOTS} THEN {rank} ELSE {offset} + 1 END AS BIGINT)"
-
-
 LATEST_SNAPSHOT_SQL = "SELECT * FROM fact_listing WHERE run_id = (SELECT max(run_id) FROM fact_listing)"

@@ -5,13 +5,25 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.functions.text import MISSING_TOKENS, blank
 from forecourt.operators.validation import as_listings, with_prices, with_types
 from forecourt.plans import staging as plan
-from forecourt.queries.common import RUN_TIME, RUN_TIME_SQL, output_store, read_input, slot_sql, warehouse_store
-from forecourt.schemas import DATA_COLUMNS, LISTING, MAX_CHARS, RAW_COLUMNS, RAW_FILES, RAW_LISTINGS, REJECTS, STAGING
-from forecourt.sources.raw_csv import write_raw_csv
+from forecourt.plans.raw_layer import archive
+from forecourt.queries.common import RUN_TIME, RUN_TIME_SQL, output_store, read_input, warehouse_store
+from forecourt.schemas import (
+    DATA_COLUMNS,
+    FEED_ORDER,
+    LISTING,
+    MAX_CHARS,
+    RAW_COLUMNS,
+    RAW_FILES,
+    RAW_LISTINGS,
+    REJECTS,
+    STAGING,
+)
+from forecourt.sources.raw_csv import stored_days
 
 _LISTING = ", ".join(LISTING.columns)
 
@@ -90,9 +102,8 @@ MERGED_STAGING_SQL = f"""
 WITH accepted AS ({ACCEPTED_SQL}),
 first_rows AS (FROM accepted QUALIFY row_number() OVER (PARTITION BY link ORDER BY batch_date, seq) = 1),
 new_ids AS (
-    SELECT link, (SELECT greatest(max(id), 0) FROM stg_listing) + slot AS id
-    FROM (SELECT link, {slot_sql("batch_date - DATE '1970-01-01'", "seq")} AS slot FROM first_rows)
-    WHERE link NOT IN (SELECT link FROM stg_listing)),
+    SELECT link, (SELECT greatest(max(id), 0) FROM stg_listing) + row_number() OVER (ORDER BY batch_date, seq) AS id
+    FROM first_rows WHERE link NOT IN (SELECT link FROM stg_listing)),
 candidates AS (
     SELECT * EXCLUDE (id), true AS is_stored FROM stg_listing
     UNION ALL BY NAME
@@ -135,11 +146,12 @@ WHERE s.id IS NULL OR (r.batch_date, r.seq) > (s.batch_date, s.seq)
 def load_staging_day(
     spark: SparkSession, folder: str, target: str | None = None, run_time: datetime = RUN_TIME, day: date | None = None
 ) -> DataFrame:
-    """File the sightings by day and load one day, by default the latest. Returns the rows that it wrote."""
+    """File the days that are not filed yet and load one day, by default the latest. Returns the rows that it wrote."""
     store, raw = warehouse_store(spark, folder, target), read_input(spark, folder, RAW_LISTINGS)
     raw_store = f"{store.root}/feed"
-    write_raw_csv(raw, raw_store)
     day = day or raw.selectExpr("max(batch_date)").first()[0] or run_time.date()
+    other_filed_days = list(stored_days(spark, raw_store) - {str(day)})
+    archive(raw.where(~F.col("batch_date").cast("string").isin(other_filed_days)), raw_store, FEED_ORDER, [day])
     shown = ["link", "action", "batch_date", "seq", "model_name", "price_vnd", "posted_date", "views", "km"]
     return plan.load_day(store, raw_store, day, run_time).written.select(shown)
 

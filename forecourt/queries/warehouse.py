@@ -13,7 +13,7 @@ from forecourt.plans import warehouse as plan
 from forecourt.plans.backfill import backfill
 from forecourt.plans.daily import DailyRun, unused_run_id
 from forecourt.plans.runs import next_run_id
-from forecourt.queries.common import RUN_TIME, RUN_TIME_SQL, output_store, read_input, slot_sql, warehouse_store
+from forecourt.queries.common import RUN_TIME, RUN_TIME_SQL, output_store, read_input, warehouse_store
 from forecourt.queries.staging import ACCEPTED_SQL
 from forecourt.schemas import (
     BODY_STYLE,
@@ -41,7 +41,6 @@ SELECT * REPLACE (
            nullif(abs(CAST(km AS BIGINT)), 0) AS km,
            nullif(TRY_CAST(abs(CAST(views AS BIGINT)) AS INT), 0) AS views,
            left(seller, 255) AS seller),
-       {slot_sql("id")} AS slot,
        CASE WHEN regexp_full_match(year_raw, ' *[0-9]+ *') THEN TRY_CAST(year_raw AS INT) END AS model_year,
        nullif(TRY_CAST(regexp_replace(seats_raw, '[^0-9]', '', 'g') AS INT), 0) AS seats,
        nullif(TRY_CAST(regexp_replace(doors_raw, '[^0-9]', '', 'g') AS INT), 0) AS doors,
@@ -66,10 +65,10 @@ def _merged_dimension_sql(dimension: Dimension) -> str:
     unchanged = " AND ".join(f"s.{name} IS NOT DISTINCT FROM d.{name}" for name in attributes)
     return f"""
     WITH staged AS (
-        SELECT *, min(slot) OVER (PARTITION BY {dimension.key}) AS first_slot FROM ({CLEAN_ROWS_SQL})
+        SELECT *, min(id) OVER (PARTITION BY {dimension.key}) AS first_id FROM ({CLEAN_ROWS_SQL})
         QUALIFY id = max(id) OVER (PARTITION BY {dimension.key}))
-    SELECT coalesce(d.{dimension.sk}, (SELECT greatest(max({dimension.sk}), 0) FROM {table}) + first_slot)
-               AS {dimension.sk},
+    SELECT coalesce(d.{dimension.sk}, (SELECT greatest(max({dimension.sk}), 0) FROM {table})
+                    + row_number() OVER (PARTITION BY d.{dimension.sk} ORDER BY first_id)) AS {dimension.sk},
            s.{dimension.key} AS business_key, {", ".join(f"s.{name}" for name in attributes)},
            CASE WHEN d.business_key IS NOT NULL AND {unchanged} THEN d.updated_at ELSE {RUN_TIME_SQL} END AS updated_at
     FROM staged s LEFT JOIN {table} d ON d.business_key = s.{dimension.key}
@@ -123,8 +122,9 @@ def merge_small_dims(
     )
 
 
+# Fact ids may have gaps, so only their order is comparable.
 NEW_SNAPSHOT_SQL = f"""
-SELECT link, (SELECT greatest(max(fact_id), 0) FROM fact_listing) + slot AS fact_id,
+SELECT link, (SELECT greatest(max(fact_id), 0) FROM fact_listing) + row_number() OVER (ORDER BY id) AS fact_id,
        (SELECT coalesce(max(run_id), 0) + 1 FROM fact_listing) AS run_id, {", ".join(_KEYS)},
        price_vnd, km, posted_date, views, {RUN_TIME_SQL} AS loaded_at
 FROM ({CLEAN_ROWS_SQL})

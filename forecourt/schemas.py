@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and the column that its folders are split by."""
+    """A table's name, its columns as DDL, the column that its folders are split by, and the one it is upserted by."""
 
     name: str
     ddl: str
     partition: str | None = None
+    key: str | None = None
+
+    @property
+    def changes(self) -> Table:
+        """The side table of the rows that were upserted since the table was last written whole."""
+        return Table(f"{self.name}_changes", f"{self.ddl}, change_no int")
 
     @property
     def types(self) -> dict[str, str]:
@@ -81,6 +87,7 @@ CRAWL_PAGES = Table(
 )
 RAW_FILES = Table("raw_files", "file_id bigint, batch_date date, file_name string, content string")
 RAW_LISTINGS = Table("raw_listings", f"seq bigint, batch_date date, {text_columns(RAW_COLUMNS)}")
+TITLE_LABELS = Table("title_labels", "label_id bigint, title string, make string, model string, trim string")
 BROKEN_FILES = Table("broken_files", RAW_FILES.ddl)
 REJECTS = Table(
     "rejected_listings",
@@ -95,7 +102,9 @@ LISTING = Table(
 )
 DATA_COLUMNS = tuple(column for column in LISTING.columns if column != "link")
 ACCEPTED = Table("accepted_listings", f"seq bigint, batch_date date, {LISTING.ddl}")
-STAGING = Table("stg_listing", f"id bigint, {LISTING.ddl}, updated_at timestamp_ntz, batch_date date, seq bigint")
+STAGING = Table(
+    "stg_listing", f"id bigint, {LISTING.ddl}, updated_at timestamp_ntz, batch_date date, seq bigint", key="id"
+)
 
 
 @dataclass(frozen=True)
@@ -120,7 +129,7 @@ class Dimension:
     def table(self) -> Table:
         """The stored layout: both keys, the attributes, and the time of the last change."""
         ddl = f"{self.sk} bigint, business_key string, {self.attribute_ddl}, updated_at timestamp_ntz"
-        return Table(f"dim_{self.name}", ddl)
+        return Table(f"dim_{self.name}", ddl, key=self.sk)
 
     @property
     def attributes(self) -> list[str]:

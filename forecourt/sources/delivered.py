@@ -3,16 +3,15 @@
 Spark's CSV reader binds columns by position and cannot reject a file as a whole. Here each file is
 one row of text that is cut into records and cells by regular expressions, and bound to the raw
 columns by its own header. The patterns never backtrack, so time is linear in the size of a file.
+Files on disk, which may be of any size, are cut by :mod:`forecourt.sources.large_csv` under the same rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import blank_sql
-from forecourt.operators.joins import lookup
-from forecourt.operators.numbering import number_rows
 from forecourt.schemas import HEADERS, RAW_COLUMNS, RAW_FILES
 from forecourt.session import spread_for_parsing
 
@@ -27,22 +26,20 @@ _LINE_END = r"\r?\n"
 _END_MARK = "."
 
 
-def read_delivered_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read the ``*.csv`` files under a folder as one row each, numbered in the order of their paths.
+def is_record_sql(text: str, width: str | None = None) -> str:
+    """SQL for whether a text is exactly one record with its line end, of at most ``width`` cells if that is given."""
+    more = "''" if width is None else f"({width} - 1)"
+    return rf"(({text}) RLIKE r'\A{_CELL}(?:,{_CELL}){{0,' || {more} || r'}}+{_LINE_END}\z')"
 
-    A file's day is the last ``yyyy-mm-dd`` in its path; a file without one is an error.
-    """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(path)
-    numbered = number_rows(files.select("path"), ["path"], "file_id")
-    day = r"try_cast(regexp_extract(path, r'.*(\d{4}-\d\d-\d\d)', 1) AS date)"
-    return RAW_FILES.conform(
-        lookup(files, numbered, ["path"]).selectExpr(
-            "file_id",
-            f"coalesce({day}, raise_error('no date in the path of ' || path)) AS batch_date",
-            "substring_index(path, '/', -1) AS file_name",
-            "content",
-        )
-    )
+
+def header_sql(record: str) -> str:
+    """SQL for the trimmed names in a header record."""
+    return rf"transform({_cells(record)}, name -> regexp_replace(name, r'(?U)\A\s+|\s+\z', ''))"
+
+
+def positions_sql(header: str) -> str:
+    """SQL for the place of each raw column among a header's names, from 1, and 0 for a missing one."""
+    return "array(" + ", ".join(f"CAST(array_position({header}, '{name}') AS int)" for name in HEADERS.values()) + ")"
 
 
 def _cells(record: str) -> str:
@@ -60,7 +57,6 @@ def inspect_files(files: DataFrame) -> DataFrame:
     1, and are 0 for a missing column.
     """
     first_record = rf"regexp_extract(_text, r'\A(?: *+{_LINE_END})*+({_CELL}(?:,{_CELL})*+{_LINE_END})', 1)"
-    header = rf"transform({_cells(first_record)}, name -> regexp_replace(name, r'(?U)\A\s+|\s+\z', ''))"
     # Matches one record no wider than the header or, failing that, all the rest of the file.
     piece = f"r'{_CELL}(?:,{_CELL}){{0,' || greatest(size(header) - 1, 0) || r'}}+{_LINE_END}|(?s:.++)'"
     pieces = rf"filter(regexp_extract_all(_text, {piece}, 0), piece -> piece NOT RLIKE r'\A *+{_LINE_END}')"
@@ -68,18 +64,17 @@ def inspect_files(files: DataFrame) -> DataFrame:
         CASE WHEN element_at(_pieces, -1) != '{_END_MARK}' THEN 'broken'
              WHEN size(_pieces) = 1 THEN 'empty' ELSE 'ok' END
     """
-    positions = ", ".join(f"CAST(array_position(header, '{name}') AS int)" for name in HEADERS.values())
     text = rf"if(startswith(content, '\uFEFF'), substring(content, 2), content) || '\n{_END_MARK}'"
     return (
         spread_for_parsing(files)
         .selectExpr("*", f"{text} AS _text")
-        .selectExpr("*", f"{header} AS header")
+        .selectExpr("*", f"{header_sql(first_record)} AS header")
         .selectExpr(*files.columns, "header", f"{pieces} AS _pieces")
         .selectExpr(
             *files.columns,
             f"{status} AS status",
             "header",
-            f"array({positions}) AS positions",
+            f"{positions_sql('header')} AS positions",
             f"if({status} = 'ok', slice(_pieces, 2, size(_pieces) - 2), NULL) AS records",
         )
     )

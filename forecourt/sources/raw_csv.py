@@ -53,6 +53,11 @@ def write_raw_csv(raw: DataFrame, path: str, order: Sequence[str] = FEED_ORDER)
     return _append(raw, path, order, ["batch_date"])
 
 
+def stored_days(spark: SparkSession, path: str) -> set[str]:
+    """The days that have a folder in the store, as ``yyyy-mm-dd``."""
+    return {name.partition("=")[2] for name in Folder(spark, path).glob("batch_date=*")}
+
+
 def read_raw_csv(
     spark: SparkSession, path: str, order: Sequence[str] = FEED_ORDER, days: Iterable[date | str] | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.schemas import WAREHOUSE_TABLES, Table
 from forecourt.session import side_by_side
 from forecourt.sources.files import Folder
+from forecourt.sources.upserts import last_changes, overlay
 
 _MANIFESTS = "manifests"
 
@@ -106,18 +108,27 @@ class TableStore:
         """The number of folders that the table is spread over. Appends raise it, and :meth:`replace` resets it."""
         return len(self._folders(table))
 
+    def partitions(self, table: Table) -> Counter[str]:
+        """The value of each written partition, with its number of folders."""
+        return Counter(map(_partition_value, self._folders(table)))
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. An absent table reads as empty."""
-        adopted, written = self._read_adopted(table), self._read_written(table, self._folders(table))
-        if adopted is None:
-            return table.empty(self.spark) if written is None else written
-        return adopted if written is None else adopted.unionByName(written)
+        rows, folders = self._read_adopted(table), self._folders(table)
+        if rows is None:
+            rows = self._read_written(table, folders)
+        elif folders:
+            rows = rows.unionByName(self._read_written(table, folders))
+        if self._folders(table.changes):
+            return overlay(table, rows, last_changes(table, self.read(table.changes)))
+        return rows
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole table. Like the other writes, returns the number of rows written."""
         with self.atomic():
             self._current.folders[table.name], count = self._write(table, rows)
             self._current.adopted.pop(table.name, None)
+            self._current.folders.pop(table.changes.name, None)
         return count
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[str, int]:
@@ -126,13 +137,11 @@ class TableStore:
             counts = side_by_side(self.spark, (partial(self.replace, *item) for item in contents.items()))
         return {table.name: count for table, count in zip(contents, counts)}
 
-    def replace_partitions(self, table: Table, rows: DataFrame, also: Callable[[str], bool] | None = None) -> int:
-        """Replace the partitions that occur in ``rows``, and empty the written ones whose value ``also`` accepts."""
+    def replace_partitions(self, table: Table, rows: DataFrame, also: Iterable[object] = ()) -> int:
+        """Replace the partitions that occur in ``rows``, and ``also`` those of some values, if only by nothing."""
         with self.atomic():
             folders, count = self._write(table, rows)
-            replaced = {_partition_value(folder) for folder in folders}
-            if also:
-                replaced.update(filter(also, map(_partition_value, self._folders(table))))
+            replaced = {*map(_partition_value, folders), *map(str, also)}
             kept = [folder for folder in self._folders(table) if _partition_value(folder) not in replaced]
             self._current.folders[table.name] = kept + folders
             if table.name in self._current.adopted:
@@ -151,8 +160,7 @@ class TableStore:
         """Append ``rows`` and return just those, from their files, so that they are not computed again."""
         earlier = self.folder_count(table)
         self.append(table, rows)
-        added = self._read_written(table, self._folders(table)[earlier:])
-        return table.empty(self.spark) if added is None else added
+        return self._read_written(table, self._folders(table)[earlier:])
 
     def note(self, key: str, default: Any = None) -> Any:
         """A small JSON value that was published with the tables, such as a job's progress."""
@@ -181,9 +189,9 @@ class TableStore:
             return rows.where(f"{table.partition} NOT IN ({values})")
         return rows
 
-    def _read_written(self, table: Table, folders: list[str]) -> DataFrame | None:
+    def _read_written(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            return None
+            return table.empty(self.spark)
         home = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(table.ddl).option("basePath", home)
         return reader.parquet(*(f"{home}/{folder}" for folder in folders)).selectExpr(*table.columns)

@@ -18,12 +18,32 @@ from forecourt.schemas import Table
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import TableStore
 
+LINK_BUCKETS = "spark.forecourt.linkBuckets"
+DEFAULT_LINK_BUCKETS = 16
+
+
+def bucket_count(store: TableStore) -> int:
+    """The number of folders that a store deals its links into. The setting is read once, and then holds for good."""
+    if store.note(LINK_BUCKETS) is None:
+        store.set_note(LINK_BUCKETS, int(store.spark.conf.get(LINK_BUCKETS, str(DEFAULT_LINK_BUCKETS))))
+    return store.note(LINK_BUCKETS)
+
+
+def with_bucket(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Add each link's ``bucket``. A delivery reads the stored state of its own buckets only."""
+    return rows.withColumn("bucket", F.expr(f"CAST(pmod(xxhash64(link), {bucket_count(store)}) AS int)"))
+
+
+def distinct_values(rows: DataFrame, value: str) -> list:
+    """The values of an expression that has few, such as a bucket, a week or an hour."""
+    return [found for (found,) in rows.selectExpr(value).distinct().collect()]
+
 
 @dataclass(frozen=True)
 class LinkState:
-    """A table of ``link``, then a sighting's position, then its values. ``best`` is ``F.min`` or ``F.max``.
+    """A table of ``link``, a sighting's position, its values, and ``bucket``. ``best`` is ``F.min`` or ``F.max``.
 
-    A delivery appends only its winners. Displaced rows are weeded out after ``max_appends`` deliveries.
+    A delivery appends only its winners. A bucket's displaced rows are weeded out after ``max_appends`` to it.
     """
 
     table: Table
@@ -32,29 +52,29 @@ class LinkState:
 
     def moves(self, store: TableStore, delivery: DataFrame) -> DataFrame:
         """The delivered sightings that win their link, with ``weight`` 1, and those that they displace, with -1."""
-        stored = store.read(self.table).join(delivery.select("link").distinct(), "link", "semi")
+        stored = store.read(self.table).where(F.col("bucket").isin(distinct_values(delivery, "bucket")))
+        stored = stored.join(delivery.select("link").distinct(), "link", "semi")
         contest = stored.withColumn("is_stored", F.lit(True)).unionByName(delivery, allowMissingColumns=True)
         old = self.best(F.when(F.col("is_stored"), self._sighting)).alias("old")
         return materialize(
             self._winners(contest, old)
             .where("NOT winner <=> old")
-            .selectExpr("link", "stack(2, 1, winner, -1, old) AS (weight, sighting)")
+            .selectExpr("link", "bucket", "stack(2, 1, winner, -1, old) AS (weight, sighting)")
             .where("sighting IS NOT NULL")
-            .select("link", "sighting.*", "weight")
+            .select("link", "sighting.*", "bucket", "weight")
         )
 
     def record(self, store: TableStore, moves: DataFrame) -> None:
         """Store the winners among :meth:`moves`."""
-        winners = moves.where("weight > 0").drop("weight")
-        if store.folder_count(self.table) < self.max_appends:
-            store.append(self.table, winners)
-        else:
-            current = self._winners(store.read(self.table).unionByName(winners))
-            store.replace(self.table, current.select("link", "winner.*"))
+        store.append(self.table, moves.where("weight > 0").hint("rebalance", "bucket"))
+        if full := [int(name) for name, folders in store.partitions(self.table).items() if folders > self.max_appends]:
+            current = self._winners(store.read(self.table).where(F.col("bucket").isin(full)))
+            weeded = current.select("link", "winner.*", "bucket")
+            store.replace_partitions(self.table, weeded.hint("rebalance", "bucket"))
 
     @property
     def _sighting(self) -> Column:
-        return F.struct(*self.table.columns[1:])
+        return F.struct(*self.table.columns[1:-1])
 
     def _winners(self, rows: DataFrame, *others: Column) -> DataFrame:
-        return with_link_hash(rows).groupBy(*LINK_KEY).agg(self.best(self._sighting).alias("winner"), *others)
+        return with_link_hash(rows).groupBy(*LINK_KEY, "bucket").agg(self.best(self._sighting).alias("winner"), *others)

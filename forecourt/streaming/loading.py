@@ -5,14 +5,16 @@ Without a ``run_time``, rows are stamped with the time at which their delivery i
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.time import now, on_days
+from forecourt.functions.time import now
 from forecourt.operators.extraction import linked_cards, raw_sightings, with_next_detail
+from forecourt.operators.joins import lookup
 from forecourt.operators.numbering import with_slots
 from forecourt.operators.star import cleanse, snapshot, staged_members
 from forecourt.plans.runs import StoredRun, highest_fact_id, record_run, rows_of_run
@@ -24,13 +26,18 @@ from forecourt.sources.markup import SiteLayout
 from forecourt.sources.pages import PARSED_PAGES, parse_pages
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import TableStore
+from forecourt.streaming.link_state import distinct_values
 from forecourt.streaming.runner import start_job
 
-FETCHED_PAGES = Table("fetched_pages", f"{PARSED_PAGES.ddl}, fetch_date date", partition="fetch_date")
+# The hours from 1970 to a fetch.
+_HOUR = "CAST(floor(CAST(fetched_at - TIMESTAMP_NTZ '1970-01-01' AS bigint) / 3600) AS bigint) AS fetch_hour"
+
+FETCHED_PAGES = Table("fetched_pages", f"{PARSED_PAGES.ddl}, fetch_hour bigint", partition="fetch_hour")
 EXTRACTED = Table(
     "extracted_listings",
-    f"page_id bigint, card_pos int, detail_page_id bigint, {text_columns(RAW_COLUMNS)}, batch_date date",
-    partition="batch_date",
+    f"page_id bigint, card_pos int, detail_page_id bigint, {text_columns(RAW_COLUMNS)}, batch_date date, "
+    "fetch_hour bigint",
+    partition="fetch_hour",
 )
 MEMBER_SOURCES = Table(
     "member_sources", "dimension string, business_key string, source_id bigint, run_id bigint", partition="run_id"
@@ -46,31 +53,42 @@ def extract_listings(
 ) -> StreamingQuery:
     """Keep a raw row for each card, filled from the first detail fetch within ``patience`` of it.
 
-    A card is published at once and corrected if a better fetch arrives. Each page is parsed once,
-    and a delivery pairs again only the days whose cards it can affect.
+    A card is appended at once and corrected if a better fetch arrives. Each page is parsed once. A delivery
+    reads only the hours around its pages, and rewrites only the hours in which it corrects a card.
     """
     if not timedelta(0) <= patience <= timedelta(days=1):
         raise ValueError("patience must lie between zero and one day")
-    earliest_card = f"CAST(fetched_at - INTERVAL {patience.total_seconds():f} SECONDS AS date)"
+    reach = math.ceil(patience / timedelta(hours=1))
 
     def apply(delivery: DataFrame) -> None:
+        earlier = store.read(FETCHED_PAGES)
         arrived = store.append_and_read(FETCHED_PAGES, delivery)
-        affected = arrived.selectExpr(f"explode(array(unix_date({earliest_card}), unix_date(fetch_date)))").distinct()
-        days = {day for (day,) in affected.collect()}
-        fetched = store.read(FETCHED_PAGES)
-        cards = linked_cards(fetched.where(on_days("fetch_date", days)), layout)
-        details = fetched.where(on_days("fetch_date", days | {day + 1 for day in days}))
-        paired = with_next_detail(cards, details, patience)
-        store.replace_partitions(EXTRACTED, raw_sightings(paired, *PAGE_ORDER, "detail_page_id", "batch_date"))
+        hours = {hour + step for hour in distinct_values(arrived, "fetch_hour") for step in range(-reach, reach + 1)}
+        nearby, fetches = earlier.where(F.col("fetch_hour").isin(hours)), arrived.where("page_kind = 'detail'")
+
+        waiting = lookup(linked_cards(nearby, layout), fetches.selectExpr("url AS link").distinct(), ["link"], "semi")
+        cards = linked_cards(arrived, layout).selectExpr("*", "true AS is_new")
+        cards = cards.unionByName(waiting.selectExpr("*", "false AS is_new"))
+        paired = with_next_detail(cards, nearby.union(arrived), patience)
+        rows = materialize(raw_sightings(paired, *PAGE_ORDER, "detail_page_id", "batch_date", _HOUR, "is_new"))
+
+        new_details = fetches.selectExpr("page_id AS detail_page_id")
+        corrected = EXTRACTED.conform(lookup(rows.where("NOT is_new"), new_details, ["detail_page_id"], "semi"))
+        if corrected_hours := distinct_values(corrected, "fetch_hour"):
+            stored = store.read(EXTRACTED).where(F.col("fetch_hour").isin(corrected_hours))
+            store.replace_partitions(EXTRACTED, stored.join(corrected, list(PAGE_ORDER), "anti").unionByName(corrected))
+        store.append(EXTRACTED, rows.where("is_new"))
 
-    parsed = parse_pages(pages, layout).selectExpr("*", "CAST(fetched_at AS date) AS fetch_date")
-    return start_job(store, "extract_listings", parsed, apply, interval)
+    return start_job(store, "extract_listings", parse_pages(pages, layout).selectExpr("*", _HOUR), apply, interval)
 
 
 def ingest_staging(
     store: TableStore, raw: DataFrame, run_time: datetime | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge sightings into staging. Staging keeps each row's position, so arrival order cannot matter."""
+    """Merge sightings into staging. Staging keeps each row's position, so arrival order cannot matter.
+
+    A small delivery writes only the rows that it wins.
+    """
 
     def apply(delivery: DataFrame) -> None:
         load_sightings(store, delivery, run_time or now())

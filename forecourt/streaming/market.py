@@ -16,30 +16,34 @@ from forecourt.schemas import Table
 from forecourt.session import side_by_side
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import TableStore
-from forecourt.streaming.link_state import LinkState
+from forecourt.streaming.link_state import LinkState, bucket_count, distinct_values, with_bucket
 from forecourt.streaming.runner import start_job
 
 _WEEK_START = "date_sub(batch_date, weekday(batch_date)) AS week_start"
 
-_PRICE = "link string, batch_date date, seq bigint, price_vnd bigint"
-LATEST_PRICES = LinkState(Table("latest_prices", _PRICE), F.max)
+_PRICE = "link string, batch_date date, seq bigint, price_vnd bigint, bucket int"
+LATEST_PRICES = LinkState(Table("latest_prices", _PRICE, partition="bucket"), F.max)
 LIVE_PRICE_BANDS = Table(
     "live_price_bands", "bucket_label string, listings_count bigint, avg_price decimal(18,2), price_sum decimal(38,0)"
 )
 
-PRICED_SIGHTINGS = Table("priced_sightings", _PRICE)
+PRICED_SIGHTINGS = Table("priced_sightings", _PRICE, partition="bucket")
+# A part holds the steps of one bucket of links in one period: period * buckets + bucket.
 PRICE_STEPS = Table(
     "price_steps",
-    "batch_date date, seq bigint, link string, old_price bigint, new_price bigint, week_start date",
-    partition="week_start",
+    "batch_date date, seq bigint, link string, old_price bigint, new_price bigint, part bigint",
+    partition="part",
 )
+_PERIOD_DAYS = 28
 
-_VISIT = "link string, batch_date date, seq bigint, location string, week_start date"
+_VISIT = "link string, batch_date date, seq bigint, location string, week_start date, bucket int"
 _CELL = ["week_start", "location"]
-WEEKLY_SIGHTINGS = Table("weekly_sightings", _VISIT, partition="week_start")
-FIRST_SIGHTINGS = LinkState(Table("first_sightings", _VISIT), F.min)
+WEEKLY_SIGHTINGS = Table("weekly_sightings", _VISIT, partition="bucket")
+FIRST_SIGHTINGS = LinkState(Table("first_sightings", _VISIT, partition="bucket"), F.min)
 WEEKLY_ACTIVITY = Table(
-    "weekly_activity", "week_start date, location string, sightings bigint, active_ads bigint, new_ads bigint"
+    "weekly_activity",
+    "week_start date, location string, sightings bigint, active_ads bigint, new_ads bigint",
+    partition="week_start",
 )
 
 
@@ -67,25 +71,31 @@ def track_price_bands(store: TableStore, raw: DataFrame, interval: str | None =
         side_by_side(store.spark, [lambda: LATEST_PRICES.record(store, moves), lambda: publish(moves)])
 
     prices = accepted_sightings(raw).selectExpr("link", "batch_date", "seq", "nullif(price_vnd, 0) AS price_vnd")
-    return start_job(store, "price_bands", prices, apply, interval)
+    return start_job(store, "price_bands", with_bucket(store, prices), apply, interval)
 
 
 def track_price_changes(store: TableStore, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the :func:`price_changes`, correcting them when a late sighting lands between two others.
 
     A link's steps are derived again from its earliest new sighting on, and its earlier steps supply the
-    price that held until then. So a delivery reads no older sightings and rewrites no older weeks.
+    price that held until then. So a delivery reads no older sightings, and touches no other links' buckets.
     """
-    position = "struct(batch_date, seq)"
+    position, buckets = "struct(batch_date, seq)", bucket_count(store)
     is_open = f"{position} >= since"
 
     def apply(delivery: DataFrame) -> None:
-        arrived = store.append_and_read(PRICED_SIGHTINGS, delivery)
-        (first_week,) = arrived.selectExpr(_WEEK_START).selectExpr("CAST(min(week_start) AS string)").first()
-        if first_week is None:
+        arrived = store.append_and_read(PRICED_SIGHTINGS, delivery.hint("rebalance", "bucket"))
+        first_days = dict(arrived.groupBy("bucket").agg(F.min(F.unix_date("batch_date"))).collect())
+        if not first_days:
             return
-        touched = with_link_hash(arrived).groupBy(*LINK_KEY).agg(F.expr(f"min({position}) AS since")).drop("link_hash")
-        steps, recent = store.read(PRICE_STEPS), store.read(PRICED_SIGHTINGS).where(f"batch_date >= '{first_week}'")
+        own_parts = [part for part in map(int, store.partitions(PRICE_STEPS)) if part % buckets in first_days]
+        open_parts = [part for part in own_parts if part // buckets >= first_days[part % buckets] // _PERIOD_DAYS]
+        steps = store.read(PRICE_STEPS).where(F.col("part").isin(own_parts))
+        recent = store.read(PRICED_SIGHTINGS).where(F.col("bucket").isin(*first_days)).drop("bucket")
+        recent = recent.where(f"batch_date >= date_from_unix_date({min(first_days.values())})")
+
+        touched = with_link_hash(arrived).groupBy(*LINK_KEY).agg(F.expr(f"min({position}) AS since"))
+        touched = materialize(touched.drop("link_hash"))
         known = recent.unionByName(steps.selectExpr("link", "batch_date", "seq", "new_price AS price_vnd"))
         prices = (
             with_link_hash(lookup(known, touched, ["link"], "inner"))
@@ -93,51 +103,53 @@ def track_price_changes(store: TableStore, raw: DataFrame, interval: str | None
             .agg(F.expr("max(struct(batch_date, seq, price_vnd)) AS last"))
             .selectExpr("link", "last.*", "open_at IS NOT NULL AS is_open")
         )
-        derived = price_steps(prices).where("is_open").selectExpr("*", _WEEK_START)
-        settled = lookup(steps.where(f"week_start >= '{first_week}'"), touched, ["link"])
-        parts = (PRICE_STEPS.conform(rows) for rows in (derived, settled.where(f"({is_open}) IS NOT TRUE")))
-        store.replace_partitions(PRICE_STEPS, union_all(parts), also=lambda week: week >= first_week)
+        part = f"floor(unix_date(batch_date) / {_PERIOD_DAYS}) * {buckets} + bucket AS part"
+        derived = with_bucket(store, price_steps(prices).where("is_open")).selectExpr("*", part)
+        settled = lookup(steps.where(F.col("part").isin(open_parts)), touched, ["link"])
+        rows = union_all(map(PRICE_STEPS.conform, (derived, settled.where(f"({is_open}) IS NOT TRUE"))))
+        store.replace_partitions(PRICE_STEPS, rows.hint("rebalance", "part"), also=open_parts)
 
-    priced = linked_sightings(raw).where("price_vnd > 0").select(PRICED_SIGHTINGS.columns)
+    priced = PRICED_SIGHTINGS.conform(with_bucket(store, linked_sightings(raw).where("price_vnd > 0")))
     return start_job(store, "price_changes", priced, apply, interval)
 
 
 def price_changes(store: TableStore) -> DataFrame:
     """The cuts and rises published so far: every step but a link's first."""
-    changes = store.read(PRICE_STEPS).where("old_price IS NOT NULL").drop("week_start")
+    changes = store.read(PRICE_STEPS).where("old_price IS NOT NULL").drop("part")
     return changes.selectExpr("*", "if(new_price < old_price, 'cut', 'rise') AS direction")
 
 
 def track_weekly_activity(store: TableStore, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the sightings, active ads and new ads of each week and location.
 
-    A delivery recounts only its own weeks. An ad is new where it was first sighted, and moves if a
-    late row shows an earlier sighting.
+    A delivery looks up its own links in its own weeks, and adds the counts of what is new. An ad is new where
+    it was first sighted, and moves if a late row shows an earlier sighting.
     """
 
-    def publish(weeks: list[int], moves: DataFrame) -> None:
-        is_touched = on_days("week_start", weeks)
-        kept = {name: F.when(is_touched, 0).otherwise(F.col(name)) for name in ("sightings", "active_ads")}
-        recounted = (
-            store.read(WEEKLY_SIGHTINGS)
-            .where(is_touched)
-            .distinct()
-            .groupBy(*_CELL)
-            .agg(F.expr("count(*) AS sightings"), F.expr("count(DISTINCT link) AS active_ads"), F.expr("0 AS new_ads"))
+    def publish(earlier: DataFrame, arrived: DataFrame, moves: DataFrame) -> None:
+        weeks = distinct_values(arrived.select("week_start").union(moves.select("week_start")), "unix_date(week_start)")
+        in_weeks = on_days("week_start", weeks)
+        earlier = earlier.where(in_weeks & F.col("bucket").isin(distinct_values(arrived, "bucket")))
+        earlier = lookup(earlier, arrived.select("link").distinct(), ["link"], "semi")
+        added = (
+            union_all([earlier.selectExpr("*", "false AS is_new"), arrived.selectExpr("*", "true AS is_new")])
+            .groupBy(*_CELL, "link", "batch_date", "seq")
+            .agg(F.expr("every(is_new) AS is_new"))
+            .groupBy(*_CELL, "link")
+            .agg(F.expr("count_if(is_new) AS sightings"), F.expr("CAST(every(is_new) AS int) AS active_ads"))
+            .selectExpr(*_CELL, "sightings", "active_ads", "0 AS new_ads")
         )
         moved = moves.selectExpr(*_CELL, "0 AS sightings", "0 AS active_ads", "weight AS new_ads")
-        parts = union_all([store.read(WEEKLY_ACTIVITY).withColumns(kept), recounted, moved])
+        parts = union_all([store.read(WEEKLY_ACTIVITY).where(in_weeks), added, moved])
         totals = (F.expr(f"sum({name}) AS {name}") for name in ("sightings", "active_ads", "new_ads"))
-        store.replace(WEEKLY_ACTIVITY, parts.groupBy(*_CELL).agg(*totals))
+        store.replace_partitions(WEEKLY_ACTIVITY, parts.groupBy(*_CELL).agg(*totals))
 
     def apply(delivery: DataFrame) -> None:
-        arrived = store.append_and_read(WEEKLY_SIGHTINGS, delivery)
-        touched = arrived.select(F.unix_date("week_start")).distinct()
-        weeks, moves = side_by_side(
-            store.spark,
-            [lambda: [week for (week,) in touched.collect()], lambda: FIRST_SIGHTINGS.moves(store, arrived)],
-        )
-        side_by_side(store.spark, [lambda: FIRST_SIGHTINGS.record(store, moves), lambda: publish(weeks, moves)])
+        earlier = store.read(WEEKLY_SIGHTINGS)
+        arrived = store.append_and_read(WEEKLY_SIGHTINGS, delivery.hint("rebalance", "bucket"))
+        moves = FIRST_SIGHTINGS.moves(store, arrived)
+        writes = [lambda: FIRST_SIGHTINGS.record(store, moves), lambda: publish(earlier, arrived, moves)]
+        side_by_side(store.spark, writes)
 
-    visits = raw.where("link != ''").fillna(UNKNOWN, ["location"]).selectExpr("*", _WEEK_START)
+    visits = with_bucket(store, raw.where("link != ''")).fillna(UNKNOWN, ["location"]).selectExpr("*", _WEEK_START)
     return start_job(store, "weekly_activity", WEEKLY_SIGHTINGS.conform(visits), apply, interval)

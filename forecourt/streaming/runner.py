@@ -6,9 +6,10 @@ is therefore kept, reduced to the columns that the job needs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources.scratch import scratch_scope
@@ -39,10 +40,18 @@ def start_job(
             store.set_note(progress, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
-        .trigger(**trigger)
-        .foreachBatch(on_delivery)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+    with _state_on_disk(store.spark):
+        return writer.trigger(**trigger).foreachBatch(on_delivery).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State that never expires must not live on the heap. A job keeps the setting that it was started under."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, before.replace("HDFSBacked", "RocksDB"))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -4,12 +4,11 @@ import csv
 from random import Random
 
 import pytest
-from pyspark.errors import PySparkException
 
 from forecourt.plans.staging import read_delivered
 from forecourt.queries import intake
 from forecourt.schemas import BROKEN_FILES, HEADERS, RAW_FILES, RAW_LISTINGS
-from forecourt.sources.delivered import file_records, read_delivered_folder, split_files
+from forecourt.sources.delivered import file_records, split_files
 from forecourt.sources.raw_csv import read_raw_csv, write_raw_csv
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, values
@@ -18,6 +17,22 @@ from tests.support.rows import day, frame, read_rows, sighting
 on_all_tables = pytest.mark.parametrize("folder", ["sample", "odd", "empty"], indirect=True)
 
 
+@pytest.fixture
+def inbox(tmp_path):
+    (tmp_path / "new files").mkdir()
+    return tmp_path / "new files"
+
+
+@pytest.fixture
+def tiny_blocks(spark):
+    limits = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    yield
+    for name in limits:
+        spark.conf.unset(name)
+
+
 def files_with(contents):
     return [
         {"file_id": number, "batch_date": day(1), "file_name": f"{number}.csv", "content": content}
@@ -76,20 +91,38 @@ def test_a_broken_file_is_quarantined_whole_and_only_once(spark, store):
     assert values(store.read(BROKEN_FILES), "file_id", "content") == [(1, 'Link xe\nb\n"c'), (2, "Link xe\nd\ne,f")]
 
 
-def test_files_on_disk_take_their_day_and_order_from_their_paths(spark, tmp_path):
-    (tmp_path / "2024-03-02").mkdir()
-    (tmp_path / "2024-03-02" / "ads.csv").write_text("Link xe\nb\n", encoding="utf-8")
-    (tmp_path / "ads_2024-03-01.csv").write_text("Tên xe,Link xe\nSóc,a\n", encoding="utf-8-sig")
-    (tmp_path / "notes.txt").write_text("not a delivery")
-    records = file_records(split_files(read_delivered_folder(spark, str(tmp_path))))
-    expected = [(1, day(2), "", "b"), (2, day(1), "Sóc", "a")]
-    assert values(records, "file_id", "batch_date", "model_name", "link") == expected
+def test_files_on_disk_take_their_day_and_order_from_their_paths(store, inbox):
+    (inbox / "2024-03-02").mkdir()
+    (inbox / "2024-03-02" / "ads.csv").write_text("Link xe\nb\n", encoding="utf-8")
+    (inbox / "ads_2024-03-01.csv").write_text("Tên xe,Link xe\nSóc,a\n", encoding="utf-8-sig")
+    (inbox / "notes.txt").write_text("not a delivery")
+    expected, shown = [(1, day(2), "", "b"), (2, day(1), "Sóc", "a")], ("file_id", "batch_date", "model_name", "link")
+    assert values(read_delivered(store, str(inbox)), *shown) == expected
+
+    (inbox / "2024-03-01.csv").write_text("Link xe\nlate\n")
+    assert values(read_delivered(store, str(inbox)), *shown) == [*expected, (3, day(1), "", "late")]
 
 
-def test_a_file_without_a_day_is_an_error(spark, tmp_path):
-    (tmp_path / "ads.csv").write_text("Link xe\na\n")
-    with pytest.raises(PySparkException, match="no date in the path"):
-        read_delivered_folder(spark, str(tmp_path)).collect()
+def test_a_file_without_a_day_is_an_error(store, inbox):
+    (inbox / "ads.csv").write_text("Link xe\na\n")
+    with pytest.raises(Exception, match="no date in the path"):
+        read_delivered(store, str(inbox))
+
+
+def test_files_that_many_tasks_share_give_the_rows_of_whole_files(store, inbox, tiny_blocks):
+    random, pieces = Random(3), ['"', '"', '""', ",", "\n", "\r\n", "\r", " ", "\\", ".", "ă", "N/A"]
+    header = 'Link xe,"Tên xe", Nơi bán ,Link xe\n'
+    soups = ["".join(random.choices(pieces, k=random.randrange(14))) for _ in range(4000)]
+    sound = "".join(f"{soup}\n" for soup in soups if brute_force.csv_records(header + soup))
+    long_cell = '"' + 'a ""b"",\n\n' * 900 + '",x\n'
+    large = [f"\n \n{header}{sound}", header + long_cell * 2, header + long_cell[:-4], f"{header}{long_cell}1,2,3,4,5"]
+    files = files_with(["", *large, "", header, *(header + soup for soup in soups[:20])])[1:]
+    for file in files:
+        (inbox / f"2024-03-01_{file['file_id']:02d}.csv").write_bytes(file["content"].encode("utf-8-sig"))
+
+    assert_same_rows(read_delivered(store, str(inbox)), sightings_in(files))
+    broken = [(file["file_id"],) for file in files if brute_force.csv_records(file["content"]) is None]
+    assert values(store.read(BROKEN_FILES), "file_id") == broken and broken[:2] == [(3,), (4,)]
 
 
 def test_any_text_survives_the_raw_store(spark, tmp_path):

@@ -4,15 +4,19 @@ import pytest
 
 from forecourt.operators.run_log import fold_events
 from forecourt.plans import daily
+from forecourt.plans.backfill import backfill_from_files
 from forecourt.plans.daily import DailyRun, unused_run_id
+from forecourt.plans.raw_layer import raw_history
+from forecourt.plans.staging import archive_files
 from forecourt.queries.common import RUN_TIME
 from forecourt.queries.marts import PRICE_BY_MODEL_SQL
 from forecourt.queries.staging import load_staging
-from forecourt.queries.warehouse import run_daily_etl
-from forecourt.schemas import FACT, PRICE_BY_MODEL, RAW_FILES, STAGING, STEPS
+from forecourt.queries.warehouse import backfill_warehouse, run_daily_etl
+from forecourt.schemas import CRAWL_PAGES, FACT, PRICE_BY_MODEL, RAW_FILES, STAGING, STEPS
 from forecourt.sources.control_log import ControlLog
 from forecourt.sources.tables import TableStore, read_table
 from tests.support.compare import assert_same_rows, ranked, sql_records, values
+from tests.support.rows import day, frame
 from tests.support.sql_warehouse import after_run_from_files, after_run_from_pages
 
 on_all_tables = pytest.mark.parametrize("folder", ["sample", "odd", "empty"], indirect=True)
@@ -72,3 +76,44 @@ def test_a_stopped_run_resumes_at_the_failed_step(spark, odd, store, tmp_path, m
         ("refresh_marts", "SUCCESS", ""),
     ]
     assert "OSError: made to fail" in log[1][3]
+
+
+def test_a_resumed_extraction_adds_no_raw_row(spark, odd, store, monkeypatch):
+    pages, real_extract = read_table(spark, odd, CRAWL_PAGES), daily.extract_to_raw_store
+
+    def extract_and_fail(*arguments):
+        real_extract(*arguments)
+        raise OSError("made to fail")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(daily, "extract_to_raw_store", extract_and_fail)
+        DailyRun(store, 1, RUN_TIME).from_pages(pages)
+    written = raw_history(spark, store.root).count()
+    assert DailyRun(store, 1, RUN_TIME).from_pages(pages)["extract"] == written
+    assert raw_history(spark, store.root).count() == written
+
+
+def test_files_leave_a_history_with_fixed_positions_that_a_backfill_rebuilds_from(spark, store):
+    def delivery(*files):
+        header = "Link xe,Lượt xem\n"
+        rows = [{"file_id": key, "batch_date": day(on), "content": header + ads} for key, on, ads in files]
+        return frame(spark, RAW_FILES, rows)
+
+    DailyRun(store, 1, RUN_TIME).from_files(delivery((5, 1, "a,10\nb,20")))
+    before = values(raw_history(spark, store.root), "batch_date", "seq", "link")
+    archive_files(store, delivery((5, 1, "a,10\nb,20"), (2, 1, "a,7\nc,99999999999"), (900, 2, "b,25"), (3, 2, '"')))
+    after = values(raw_history(spark, store.root), "batch_date", "seq", "link")
+    assert after[2:4] == before and [link for _, _, link in after] == ["a", "c", "a", "b", "b"]
+
+    report = backfill_from_files(store, RUN_TIME)
+    assert values(report, *report.columns) == [(day(1), 2, 4, 1, 1, 2, 0, 30), (day(2), 1, 1, 0, 2, 2, 0, 35)]
+    assert values(backfill_warehouse(spark, store.root, store.root), "run_id", "views_sum") == [(1, 30), (2, 35)]
+
+
+def test_a_backfill_without_raw_history_fails_and_changes_nothing(spark, odd, store):
+    store.adopt(odd)
+    with pytest.raises(FileNotFoundError, match="no raw history"):
+        backfill_warehouse(spark, store.root, store.root)
+    with pytest.raises(FileNotFoundError, match="no raw history"):
+        backfill_from_files(store, RUN_TIME)
+    assert_same_rows(TableStore(spark, store.root).read(FACT), read_table(spark, odd, FACT))

@@ -9,7 +9,7 @@ from forecourt.operators.validation import validate
 from forecourt.plans import marts, runs, staging, warehouse
 from forecourt.plans.backfill import backfill
 from forecourt.queries.common import RUN_TIME
-from forecourt.queries.staging import ACCEPTED_SQL, MERGED_STAGING_SQL
+from forecourt.queries.staging import ACCEPTED_SQL, MERGED_STAGING_SQL, load_staging_day
 from forecourt.schemas import (
     ACCEPTED,
     DIMENSIONS,
@@ -22,11 +22,13 @@ from forecourt.schemas import (
     REJECTS,
     STAGING,
     WAREHOUSE_TABLES,
+    Table,
 )
-from forecourt.sources.raw_csv import write_raw_csv
+from forecourt.sources.raw_csv import read_raw_csv, write_raw_csv
 from forecourt.sources.tables import TableStore, read_table
+from forecourt.sources.upserts import apply_changes
 from tests.support.compare import assert_same_rows, duckdb_over, ranked, records, sql_records, values
-from tests.support.rows import day, frame, night, sighting
+from tests.support.rows import day, frame, night, sighting, write_tables
 
 
 def contents(store, tables):
@@ -115,6 +117,42 @@ def test_repeating_a_run_replaces_its_rows_and_moves_no_key(odd, store):
     assert_same_rows(store.read(FACT).where("run_id < 9"), earlier)
 
 
+def test_repeating_a_run_without_staged_rows_removes_its_rows_even_from_an_adopted_table(spark, odd, store):
+    store.adopt(odd)
+    warehouse.load_warehouse(store, 9, night(1))
+    store.replace(STAGING, STAGING.empty(spark))
+    for run_id in (9, 8):
+        earlier = records(store.read(FACT).where(F.col("run_id") < run_id))
+        assert warehouse.load_warehouse(store, run_id, night(2))[FACT.name] == len(earlier)
+        assert_same_rows(store.read(FACT), earlier)
+
+
+def test_of_stored_rows_that_share_a_link_the_latest_is_kept(spark, store, tmp_path):
+    positions = [(1, "a", 2, 1), (2, "a", 1, 9), (3, "b", 1, 5), (4, "b", 1, 5), (9, "b", 1, 4)]
+    stored = [{"id": key, "link": link, "batch_date": day(on), "seq": seq} for key, link, on, seq in positions]
+    store.adopt(write_tables(tmp_path / "old", {STAGING: stored}))
+    staging.load_sightings(store, frame(spark, RAW_LISTINGS, [sighting(3, 1, "a"), sighting(3, 2, "c")]), night(3))
+    expected = [(1, "a", day(3)), (4, "b", day(1)), (10, "c", day(3))]
+    assert values(store.read(STAGING), "id", "link", "batch_date") == expected
+
+
+def test_loading_a_day_again_files_nothing_twice(spark, odd, store):
+    for _ in range(2):
+        load_staging_day(spark, odd, store.root)
+    assert read_raw_csv(spark, f"{store.root}/feed").count() == read_table(spark, odd, RAW_LISTINGS).count()
+
+
+def test_a_few_changes_are_appended_until_it_pays_to_rewrite_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr("forecourt.sources.upserts.MAX_APPENDS", 2)
+    table = Table("keyed", "id bigint, value bigint", key="id")
+    store.replace(table, spark.range(9000).selectExpr("id", "0 AS value"))
+    for value, (key, appends) in enumerate([(1, 1), (1, 2), (-1, 0)], 1):
+        apply_changes(store, table, spark.range(key, key + 1, numPartitions=1).withColumn("value", F.lit(value)))
+        assert store.folder_count(table.changes) == appends
+        assert values(store.read(table).where(F.col("id") == key), "value") == [(value,)]
+    assert values(store.read(table).groupBy("value").count(), "value", "count") == [(0, 8999), (2, 1), (3, 1)]
+
+
 def test_a_backfill_equals_loading_each_day_on_time(spark, odd, store, tmp_path):
     days = [day(-9), day(1), day(2), day(5), day(27)]
     raw = read_table(spark, odd, RAW_LISTINGS).where(F.col("batch_date").isin(days))
@@ -149,6 +187,19 @@ def test_updating_the_marts_equals_a_rebuild_and_reads_no_earlier_run(odd, store
     assert values(store.read(marts.MART_RUNS), "run_id") == [(2,), (3,), (7,), (8,)]
 
 
+def test_a_resumed_run_that_the_marts_lack_is_added_without_reading_earlier_ones(spark, store):
+    staging.load_sightings(store, frame(spark, RAW_LISTINGS, [sighting(1, 1, "a", price_raw="2 Tỷ")]), night(1))
+    warehouse.load_warehouse(store, 1, night(1))
+    marts.update_marts(store, night(1))
+    # Made-up damage, which would fail any job that read this run.
+    (earlier_file,) = Path(store.root).glob("fact_listing/run_id=1/*/*.parquet")
+    earlier_file.write_text("damaged")
+    for _ in range(2):
+        warehouse.load_warehouse(store, 2, night(2))
+    marts.update_marts(store, night(2))
+    assert values(store.read(PRICE_HISTOGRAM), "bucket_label", "listings_count") == [(">1T", 2)]
+
+
 def test_the_marts_notice_that_a_run_was_loaded_again(spark, store):
     for seq, price in enumerate(["100 Tr", "2 Tỷ"]):
         staging.load_sightings(store, frame(spark, RAW_LISTINGS, [sighting(1, seq, "a", price_raw=price)]), night(1))

@@ -10,7 +10,7 @@ from forecourt.operators.components import label_components
 from forecourt.operators.joins import lookup
 from forecourt.operators.numbering import number_rows, with_slots
 from forecourt.operators.ordering import exact_quantiles, fold_earlier
-from forecourt.operators.skew import ways_to_split
+from forecourt.operators.skew import find_hot_keys
 from forecourt.session import MAX_GROUP_ROWS
 from tests.support.compare import assert_same_rows, values
 
@@ -36,8 +36,13 @@ def tasks_holding(rows, condition):
 
 
 def test_hot_keys_include_null(skewed, as_if_huge):
-    assert set(values(skewed.where(ways_to_split(skewed, ["key"]) > 1), "key")) == {(None,), (0,)}
-    assert ways_to_split(skewed, ["id"]) is None
+    assert set(values(find_hot_keys(skewed, ["key"]).split(skewed)[1], "key")) == {(None,), (0,)}
+    assert find_hot_keys(skewed, ["id"]) is None
+
+
+def test_no_number_of_hot_keys_leaves_one_unsplit(spark, as_if_huge):
+    rows = spark.range(150_000).selectExpr("id % 30000 AS key")
+    assert find_hot_keys(rows, ["key"]).split(rows)[0].isEmpty()
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -58,13 +63,11 @@ def test_rows_are_numbered_across_partitions(skewed, unmerged_partitions):
     assert tasks_holding(numbered, "true") > 3
 
 
-@pytest.mark.parametrize("far", [9, 2**63 - 1], ids=["by arithmetic", "by sorting"])
-def test_slots_are_distinct_positive_and_in_order(spark, far):
-    positions = [(-far, 3), (-far, far), (0, -far), (0, 0), (far, -2)]
-    slotted, bound = with_slots(spark.createDataFrame(positions, "a bigint, b bigint"), "a", "b")
-    slots, *found = zip(*values(slotted, "slot", "a", "b"))
-    assert list(zip(*found)) == positions
-    assert len(set(slots)) == len(positions) and 0 < slots[0] and slots[-1] <= bound < 1000
+@pytest.mark.parametrize("far", [10**6, 2**45, 2**63 - 1])
+def test_slots_rise_with_the_keys_however_far_apart_these_lie(spark, far, as_if_huge):
+    keys = [-far - 1, 1, 2, 500, far]
+    slotted, highest = with_slots(spark.createDataFrame(zip(keys), "id bigint"), "id")
+    assert (values(slotted, "id", "slot"), highest) == (list(zip(keys, [1, 2, 3, 501, 502])), 502)
 
 
 def test_a_running_total_of_a_hot_group_is_exact_and_shared_by_tasks(skewed, as_if_huge):

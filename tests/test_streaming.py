@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import batched, pairwise
 from operator import itemgetter
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -105,7 +107,7 @@ def test_each_card_gets_the_first_fetch_that_follows_it_even_across_midnight(req
         brute_force.filled(card, detail) | {"detail_page_id": detail and detail["page_id"]}
         for card, detail in brute_force.paired_cards(pages, brute_force.next_in_ten_minutes)
     ]
-    assert_same_rows(store.read(loading.EXTRACTED), expected)
+    assert_same_rows(store.read(loading.EXTRACTED).drop("fetch_hour"), expected)
 
 
 def test_price_bands_count_each_link_at_its_latest_price(odd, deliver, tmp_path):
@@ -128,7 +130,7 @@ def test_a_band_disappears_when_its_last_ad_leaves(deliver):
 def test_displaced_sightings_are_weeded_out_of_the_state(spark, store):
     state = LinkState(market.LATEST_PRICES.table, market.LATEST_PRICES.best, max_appends=2)
     for on, links in [(1, "ab"), (2, "a"), (3, "a")]:
-        delivery = frame(spark, state.table, [{"link": link, "batch_date": day(on), "seq": 1} for link in links])
+        delivery = frame(spark, state.table, [sighting(on, 1, link) | {"bucket": 0} for link in links])
         state.record(store, state.moves(store, delivery))
     assert values(store.read(state.table), "link", "batch_date") == [("a", day(3)), ("b", day(1))]
 
@@ -173,6 +175,28 @@ def test_weekly_activity_is_right_after_every_delivery(odd, deliver):
         assert values(store.read(market.WEEKLY_ACTIVITY), *market.WEEKLY_ACTIVITY.columns) == expected
 
 
+@pytest.mark.parametrize(
+    "job, source, result",
+    [
+        (loading.ingest_staging, RAW_LISTINGS, STAGING),
+        (lambda store, staged: loading.load_warehouse(store, staged, 1), STAGING, MODEL.table),
+        (loading.extract_listings, CRAWL_PAGES, loading.EXTRACTED),
+        (market.track_price_bands, RAW_LISTINGS, market.LATEST_PRICES.table),
+        (market.track_price_changes, RAW_LISTINGS, market.PRICE_STEPS),
+        (market.track_weekly_activity, RAW_LISTINGS, market.FIRST_SIGHTINGS.table),
+    ],
+    ids=["staging", "warehouse", "extraction", "price bands", "price changes", "weekly activity"],
+)
+def test_a_delivery_of_one_row_writes_a_small_share_of_the_table(sample, deliver, job, source, result):
+    rows = read_rows(sample, source)
+    store = deliver(job, source, rows)
+    earlier = set(Path(store.root).rglob("*.parquet"))
+    late = sighting(1, 10**9, "https://cars.example/late", price_raw="77 Tr", model_name="Vela Sóc")
+    deliver(job, source, [rows[0] | late | {"id": 10**9, "page_id": 10**9, "page_kind": "detail", "url": "no card's"}])
+    written = sum(pq.read_metadata(file).num_rows for file in set(Path(store.root).rglob("*.parquet")) - earlier)
+    assert 0 < written < 0.1 * store.read(result).count()
+
+
 def test_overdue_steps_do_not_depend_on_arrival_order(odd, deliver):
     events = read_rows(odd, RUN_EVENTS)
     for rows in shuffled_thirds(events):
