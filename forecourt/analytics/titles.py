@@ -1,6 +1,8 @@
 """Maps free-text ad titles to a make, a model and a trim.
 
-A title reads ``<make> <model> <trim> <sales talk>``. The trim starts at the engine size or gearbox.
+A title reads ``<make> <model> <trim> <sales talk>``, with a year anywhere. Where the model ends is learned from the
+titles of each make: at the first word after which they part ways, and at the latest before the engine size or gearbox.
+Titles that editors have split by hand, if there are any, settle the makes and models that they name.
 Sales talk is recognised from a few common openings, and learned from the titles themselves: words
 that sellers of several makes add to an otherwise complete title describe no particular car.
 """
@@ -11,45 +13,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import UNKNOWN, exact_mean
-from forecourt.functions.text import fold
-from forecourt.operators.joins import lookup
+from forecourt.functions.text import fold_sql
+from forecourt.operators.joins import lookup, lookup_all
 from forecourt.operators.marts import totals_by
+from forecourt.schemas import TITLE_LABELS
 from forecourt.sources.scratch import materialize
 
 # Makes whose name has two words.
 TWO_WORD_MAKES = ("alfa romeo", "aston martin", "land rover", "mercedes benz", "rolls royce")
-# Words, in lower case and without accents, that come before the make: "(need to) sell (car)".
-LEAD_INS = ("can ban xe", "can ban", "ban xe", "ban", "xe")
+# Words, in lower case and without accents, that come before the make: first owner, need to, sell, urgently,
+# clearance, family car, car.
+LEAD_INS = ("chinh chu", "can", "ban", "gap", "thanh ly", "xe gia dinh", "xe")
+# A year, and the words that may announce one: generation, produced, year.
+YEAR, YEAR_WORDS = "^(19[5-9]|20[0-3])[0-9]$", ("doi", "sx", "nam")
 # Openings of sales talk, likewise: first owner, good price, like new, spotless, instalments, nice car.
 SALES_OPENINGS = ("chinh chu", "gia tot", "nhu moi", "sieu luot", "tra gop", "xe dep")
 # The first word of a trim: an engine size such as 1.6 or 2.0L, or a gearbox.
 TRIM_START = r"^([0-9][.,][0-9].*|at|mt|cvt|dct|amt)$"
 # An addition to a title is sales talk once this many makes use it.
 MIN_MAKES_PER_PHRASE = 3
+# A name is trusted once editors have given it this often, as some of their labels are wrong.
+MIN_LABELS_PER_NAME = 3
 
 _PARTS = ("make", "model", "trim")
 
 
-def canonical_models(dim_model: DataFrame) -> DataFrame:
+def canonical_models(dim_model: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Per member: ``make``, ``model``, ``trim``, the ``sales_phrase`` cut off, and ``canonical_name``.
 
-    Spellings that differ in case, accents or spacing are shown in their commonest form, and share
-    ``canonical_sk``, the lowest surrogate key among them. A blank title has nulls.
+    Spellings that differ in case, accents, spaces or hyphens are shown in their commonest form, and share
+    ``canonical_sk``, the lowest surrogate key among them. A blank title has nulls. ``labels`` are the
+    editors' readings of other titles.
     """
     members = dim_model.select("model_sk", "model_name", "model_year")
     titles = members.groupBy("model_name").agg(F.expr("count(*) AS members"), F.expr("min(model_sk) AS first_sk"))
-    parts = materialize(_split_titles(materialize(_tokenise(titles))))
+    known = materialize(_known_models(TITLE_LABELS.empty(dim_model.sparkSession) if labels is None else labels))
+    parts = materialize(_split_titles(materialize(_with_make_end(_tokenise(titles), known)), known))
 
     # A part is spelled by the majority of the titles that share it and the parts before it.
-    named = parts
+    spellings = []
     for depth, part in enumerate(_PARTS, 1):
         keys = [f"{name}_key" for name in _PARTS[:depth]]
         votes = parts.groupBy(*keys, part).agg(F.expr("sum(members) AS votes"), F.expr("min(first_sk) AS first_sk"))
-        winners = votes.groupBy(*keys).agg(
-            F.expr(f"min(struct(-votes, {part})).{part} AS {part}"), F.expr(f"min(first_sk) AS {part}_sk")
-        )
-        named = lookup(named.drop(part), winners, keys)
-    cars = named.selectExpr(
+        winner = F.expr(f"min(struct(-votes, {part})).{part} AS {part}"), F.expr(f"min(first_sk) AS {part}_sk")
+        spellings.append((votes.groupBy(*keys).agg(*winner), keys))
+    cars = lookup_all(parts.drop(*_PARTS), spellings).selectExpr(
         "model_name",
         "trim_sk AS canonical_sk",
         "trim(concat_ws(' ', make, nullif(model, ''), trim)) AS canonical_name",
@@ -58,50 +66,115 @@ def canonical_models(dim_model: DataFrame) -> DataFrame:
     return lookup(members, materialize(cars), ["model_name"]).selectExpr(*members.columns, *cars.columns[1:])
 
 
+def _plain(text: str) -> str:
+    """SQL for a text without case and accents. Sellers who leave out the accents also type "d" for "đ"."""
+    return f"translate({fold_sql(text)}, 'đ', 'd')"
+
+
+def _join(words: str, start: str, end: str) -> str:
+    return f"array_join(slice({words}, {start} + 1, greatest({end} - {start}, 0)), ' ')"
+
+
+def _key(plain: str) -> str:
+    """SQL for what identifies a name: its plain text without spaces and hyphens, and with a decimal point."""
+    return f"translate({plain}, ',- ', '.')"
+
+
+def _known_models(labels: DataFrame) -> DataFrame:
+    """The models that editors agree on, with the commonest spelling of their make."""
+    keys = (f"{_key(_plain(part))} AS {part}_key" for part in ("make", "model"))
+    named = labels.selectExpr("make", *keys).where("make_key != '' AND model_key != ''")
+    votes = F.expr("count(*) AS labels"), F.expr("mode(make, true) AS make")
+    return named.groupBy("make_key", "model_key").agg(*votes).where(f"labels >= {MIN_LABELS_PER_NAME}")
+
+
 def _tokenise(titles: DataFrame) -> DataFrame:
-    """Add a title's ``words``, their folded ``keys``, and the number of words that name the make."""
+    """Add a title's ``words`` from the make on, without years, and their plain ``keys``."""
     spaced = r"trim(regexp_replace(model_name, r'(?U)(?:^\p{Mn}+|\s\p{Mn}*)+', ' '))"
-    lead_in = f"size(split(regexp_extract(folded, '^({'|'.join(LEAD_INS)}) ', 0), ' ')) - 1"
-    makes = ", ".join(f"'{make}'" for make in TWO_WORD_MAKES)
+    engine_apart = rf"regexp_replace({spaced}, r'\b([0-9][.,][0-9])-?(?=\p{{L}})', '$1 ')"
+    lead_in = f"size(split(regexp_extract(array_join(keys, ' '), '^(?:(?:{'|'.join(LEAD_INS)}) )*', 0), ' ')) - 1"
+
+    def is_year(at: str) -> str:
+        """In "Peugeot 2008 1.2" the number is all there is between make and trim, so it names the model."""
+        names_model = f"{at} = 1 AND keys[0] NOT IN {YEAR_WORDS} AND coalesce(get(keys, 2) RLIKE r'{TRIM_START}', true)"
+        return f"coalesce(get(keys, {at}) RLIKE '{YEAR}' AND NOT ({names_model}), false)"
+
+    is_kept = f"NOT ({is_year('at')} OR get(keys, at) IN {YEAR_WORDS} AND {is_year('at + 1')})"
+    lists = ("words", "keys")
     return (
-        titles.selectExpr("*", f"{spaced} AS spaced")
+        titles.selectExpr("*", f"{engine_apart} AS spaced")
         .where("spaced != ''")
-        # Sellers who leave out the accents also type "d" for "đ".
-        .withColumn("folded", F.translate(fold("spaced"), "đ", "d"))
-        .selectExpr(
-            *titles.columns,
-            f"slice(split(spaced, ' '), {lead_in} + 1, length(spaced)) AS words",
-            f"slice(split(folded, ' '), {lead_in} + 1, length(spaced)) AS keys",
-        )
-        .selectExpr("*", f"if({_join('keys', '0', '2')} IN ({makes}), 2, 1) AS make_end")
+        .selectExpr("*", "split(spaced, ' ') AS words", f"split({_plain('spaced')}, ' ') AS keys")
+        .selectExpr(*titles.columns, *(f"filter({name}, (word, at) -> {is_kept}) AS {name}" for name in lists))
+        .selectExpr(*titles.columns, *(f"slice({name}, {lead_in} + 1, size({name})) AS {name}" for name in lists))
     )
 
 
-def _join(words: str, start: str, end: str) -> str:
-    return f"array_join(slice({words}, {start} + 1, greatest({end} - {start}, 0)), ' ')"
+def _with_make_end(titles: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the number of words that name the make. A title that starts with a known model is given its make."""
+    makes = known.groupBy(F.col("make_key").alias("two_words")).agg(F.expr("true AS is_make"))
+    owners = known.groupBy("model_key").agg(F.expr("min(make) AS make"), F.expr("count(*) AS makes")).where("makes = 1")
+    starts = {"one_word": "1", "two_words": "2"}
+    started = titles.selectExpr("*", *(f"{_key(_join('keys', '0', end))} AS {name}" for name, end in starts.items()))
+    by_start = [(owners.selectExpr(f"model_key AS {name}", f"make AS {name}_make"), [name]) for name in starts]
+    has_two_words = f"size(keys) > 1 AND (is_make OR {_join('keys', '0', '2')} IN {TWO_WORD_MAKES})"
+    return (
+        lookup_all(started, [(makes, ["two_words"]), *by_start])
+        .selectExpr("*", "coalesce(two_words_make, one_word_make) AS left_out")
+        .selectExpr(
+            *titles.drop("words", "keys").columns,
+            "coalesce(split(left_out, ' ') || words, words) AS words",
+            f"coalesce(split({_plain('left_out')}, ' ') || keys, keys) AS keys",
+            f"if(left_out IS NULL, if({has_two_words}, 2, 1), size(split(left_out, ' '))) AS make_end",
+        )
+    )
 
 
-def _split_titles(titles: DataFrame) -> DataFrame:
-    """Cut each title into its parts, as written and as folded keys."""
+def _split_titles(titles: DataFrame, known: DataFrame) -> DataFrame:
+    """Cut each title into its parts, as written and as keys."""
     opening = rf"r'^(.*?)(?: [-,|])? (?:{'|'.join(SALES_OPENINGS)})\b'"
     known_end = f"size(split(nullif(regexp_extract(array_join(keys, ' '), {opening}, 1), ''), ' '))"
     trim_start = f"array_position(transform(keys, (key, at) -> at > make_end AND key RLIKE r'{TRIM_START}'), true)"
     bounds = {"make": ("0", "make_end"), "model": ("make_end", "model_end"), "trim": ("model_end", "car_end")}
-    return (
+    cars = materialize(
         titles.join(_learned_ends(titles), "model_name", "left")
         .selectExpr("*", f"least(size(keys), learned_end, nullif({known_end}, -1)) AS car_end")
-        .selectExpr("*", f"least(car_end, CAST(nullif({trim_start}, 0) AS int) - 1) AS model_end")
+        .selectExpr("*", f"least(car_end, CAST(nullif({trim_start}, 0) AS int) - 1) AS name_end")
+    )
+    return (
+        cars.join(_model_ends(cars, known), "model_name", "left")
+        .withColumn("model_end", F.coalesce("model_end", "name_end"))
         .selectExpr(
             "model_name",
             "members",
             "first_sk",
             *(f"{_join('words', *ends)} AS {part}" for part, ends in bounds.items()),
-            *(f"translate({_join('keys', *ends)}, '-,', ' .') AS {part}_key" for part, ends in bounds.items()),
+            *(f"{_key(_join('keys', *ends))} AS {part}_key" for part, ends in bounds.items()),
             f"btrim({_join('words', 'car_end', 'size(words)')}, ' -,|') AS sales_phrase",
         )
     )
 
 
+def _model_ends(cars: DataFrame, known: DataFrame) -> DataFrame:
+    """Where each title's model ends: after the longest known model, or else where the make's titles first differ.
+
+    "Ranger Wildtrak" and "Ranger XLS" differ after "Ranger", but "Land" is always followed by "Cruiser". A bare
+    number, as in "CX 5", always belongs to the word before it.
+    """
+    name = ["make_key", "model_key"]
+    starts = cars.where("name_end > make_end").withColumn("cut", F.expr("explode(sequence(make_end + 1, name_end))"))
+    starts = starts.selectExpr(
+        "model_name",
+        "cut",
+        f"{_key(_join('keys', '0', 'make_end'))} AS make_key",
+        f"{_key(_join('keys', 'make_end', 'cut'))} AS model_key",
+        "if(cut < name_end, keys[cut], '') AS next_word",
+    ).where("next_word NOT RLIKE '^[0-9]+$'")
+    forks = starts.groupBy(*name).agg(F.expr("min(next_word) != max(next_word) AS is_fork"))
+    end = F.expr("coalesce(max(if(labels > 0, cut, NULL)), min(if(is_fork, cut, NULL))) AS model_end")
+    return lookup_all(starts, [(forks, name), (known, name)]).groupBy("model_name").agg(end)
+
+
 def _learned_ends(titles: DataFrame) -> DataFrame:
     """For the titles that end in learned sales talk, the number of words before it.
 

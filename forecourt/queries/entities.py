@@ -8,7 +8,8 @@ from forecourt.analytics import entities, titles
 from forecourt.analytics.fraud import suspect_ads
 from forecourt.operators.star import latest_snapshot
 from forecourt.queries.common import read_input
-from forecourt.schemas import FACT, MODEL, RAW_LISTINGS, SELLER, STAGING
+from forecourt.schemas import FACT, MODEL, RAW_LISTINGS, SELLER, STAGING, TITLE_LABELS
+from forecourt.sources.files import Folder
 
 SELLER_NETWORKS_SQL = """
 WITH RECURSIVE stretches AS (
@@ -55,8 +56,13 @@ def relisted_cars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def canonical_models(spark: SparkSession, folder: str) -> DataFrame:
-    """One make, model and trim for each ad title, free of spelling variants and sales talk."""
-    return titles.canonical_models(read_input(spark, folder, MODEL.table))
+    """One make, model and trim for each ad title, free of spelling variants, years and sales talk.
+
+    If the folder has ``title_labels``, the makes and models that editors named there are recognised first.
+    """
+    is_labelled = Folder(spark, folder).exists(f"{TITLE_LABELS.name}.parquet")
+    labels = read_input(spark, folder, TITLE_LABELS) if is_labelled else None
+    return titles.canonical_models(read_input(spark, folder, MODEL.table), labels)
 
 
 def price_by_canonical_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Canonical titles and the fraud queue, on planted cases. The ads and phone numbers are made up for the tests."""
 
 import re
+from decimal import Decimal
 from unicodedata import normalize
 
 import pytest
 
 from forecourt.analytics.fraud import suspect_ads
-from forecourt.analytics.titles import canonical_models
+from forecourt.analytics.titles import canonical_models, price_by_canonical_model
 from forecourt.queries import entities
 from forecourt.queries.common import LATEST_SNAPSHOT_SQL
 from forecourt.queries.history import LINKED_SIGHTINGS_SQL
-from forecourt.schemas import MODEL, RAW_LISTINGS, STAGING
+from forecourt.schemas import FACT, MODEL, RAW_LISTINGS, STAGING, TITLE_LABELS
+from forecourt.sources.tables import read_table
 from tests.support.compare import duckdb_over, records, sql_records, values
 from tests.support.rows import frame, read_rows, sighting
 
@@ -39,6 +41,52 @@ def test_titles_are_split_and_spelled_alike(spark):
     assert [found[title].canonical_sk for title in TITLES] == [0, 0, 0, 0, 0, *range(5, 13), None, None, None]
 
 
+def members_titled(spark, titles):
+    return frame(spark, MODEL.table, [{"model_sk": key, "model_name": title} for key, title in enumerate(titles)])
+
+
+def test_spaces_hyphens_and_years_split_no_car_and_grades_split_no_model(spark):
+    cars = {
+        ("Toyota", "Vios", "1.5 G"): ["Toyota Vios 1.5 G", "Toyota Vios 1.5G 2019", "Toyota Vios đời 2020 1.5-G"],
+        ("Mazda", "CX-5", "2.0"): ["Mazda CX-5 2.0", "SX 2018 Mazda CX-5 2.0", "Mazda CX5 2.0", "Mazda CX 5 2.0"],
+        ("Mazda", "CX 8", "2.5"): ["Mazda CX 8 2.5"],
+        ("Ford", "Ranger", "Wildtrak 2.0 AT"): ["Ford Ranger Wildtrak 2.0 AT"],
+        ("Ford", "Ranger", "XLS 2.2 AT"): ["Chính chủ cần bán gấp Ford Ranger XLS 2.2AT"],
+        ("Peugeot", "2008", "1.2"): ["Peugeot 2008 1.2", "Peugeot 2008 1.2 2021"],
+    }
+    found = canonical_models(members_titled(spark, [title for titles in cars.values() for title in titles]))
+    expected = sorted((title, *car) for car, titles in cars.items() for title in titles)
+    assert values(found, "model_name", "make", "model", "trim") == expected
+    assert len(set(values(found, "canonical_sk"))) == len(cars)
+
+
+def test_editors_labels_of_other_titles_settle_makes_and_models(spark, large_sample):
+    def key(name):
+        return re.sub("[ -]", "", name or "").lower()
+
+    labels = read_table(spark, large_sample, TITLE_LABELS)
+    held_out = records(labels.where("label_id % 4 = 0 AND model IS NOT NULL"))
+    members = members_titled(spark, [row["title"] for row in held_out])
+    found = canonical_models(members, labels.where("label_id % 4 > 0"))
+    pairs = list(zip(held_out, values(found, "model_sk", "make", "model")))
+    right = sum((key(row["make"]), key(row["model"])) == (key(make), key(model)) for row, (_, make, model) in pairs)
+    assert right > 0.75 * len(pairs)
+
+
+def test_prices_of_a_car_are_united_across_its_titles(spark):
+    titles = ["Kia K3 1.6 AT", "KIA K3 1.6AT chính chủ", "Kia K3 1.6 AT ", "Kia K3 2.0 AT"]
+    members = [{"model_sk": key, "model_name": titles[key], "model_year": 2020 + (key == 2)} for key in range(4)]
+    ads = [(0, 500), (0, None), (1, 400), (1, 301), (2, 700), (3, None), (None, 9)]
+    fact = frame(spark, FACT, [{"model_sk": key, "price_vnd": price} for key, price in ads])
+    report = price_by_canonical_model(fact, canonical_models(frame(spark, MODEL.table, members)))
+    assert values(report, *report.columns) == [
+        ("Kia", "K3", "1.6 AT", 2020, 2, 4, Decimal("400.33"), 301, 500),
+        ("Kia", "K3", "1.6 AT", 2021, 1, 1, 700, 700, 700),
+        ("Kia", "K3", "2.0 AT", 2020, 1, 1, None, None, None),
+        ("Unknown", "", "", 0, 0, 1, 9, 9, 9),
+    ]
+
+
 def test_sample_titles_lose_their_sales_talk_and_nothing_else(spark, large_sample):
     """The sample's cars are named by five words, of which the last is a code such as ``YTV79``."""
     members = records(entities.canonical_models(spark, large_sample))
