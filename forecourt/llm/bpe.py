@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from forecourt.llm.batches import from_lists, slices_by_size, to_binary, to_lists, utf8_bytes, whole_text
-from forecourt.llm.pieces import Encoder, encode_by_pieces, read_tokenizer, token_bytes
+from forecourt.llm.pieces import Encoder, encode_by_pieces, merge_pairs, read_tokenizer, token_bytes
 from forecourt.session import spread_for_parsing
 
 # How byte-level tokenizers split a text into words, and the same rule for a text that is all ASCII.
@@ -46,8 +46,7 @@ class Vocabulary:
         self._merges: dict[tuple[int, int], int] = {}
 
         rank_of_id, made = {number: rank for rank, number in enumerate(self._ids)}, set(self._ids)
-        for merge in spec["model"]["merges"]:
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
+        for left, right in merge_pairs(spec):
             if not {spelled[left], spelled[right]} <= made:
                 raise ValueError(f"{path} merges {left!r} and {right!r} before it has made them")
             made.add(number := spelled[left + right])

@@ -1,7 +1,7 @@
 """Lets a byte-level BPE tokenizer see each distinct word of a batch only once.
 
-Such a tokenizer never joins a space to a visible character before it. Texts can therefore be cut at those
-places, and the ids of the pieces add up to the ids of the whole.
+Such a tokenizer never joins a space to a visible character before it, nor a letter to punctuation. Texts can
+therefore be cut at such places, and the ids of the pieces add up to the ids of the whole.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from forecourt.llm.batches import from_lists, text_slices, to_binary, to_lists,
 Encoder = Callable[[pa.Array], pa.ListArray]
 
 # Words are shared within this much text, and their ids are put together for this much at a time.
-_SHARING_BYTES, _OUTPUT_BYTES = 16 * 1024 * 1024, 1024 * 1024
+_SHARING_BYTES, _OUTPUT_BYTES = 32 * 1024 * 1024, 256 * 1024
 # The second to last byte of each white space character beyond ASCII is one of these.
 _SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -38,12 +38,17 @@ def read_tokenizer(path: str) -> dict:
     extras = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     for token in spec["added_tokens"]:
-        extras += [token["lstrip"], token["rstrip"], token["single_word"], " " in token["content"]]
+        extras += [token["lstrip"], token["rstrip"], token["single_word"], set(token["content"]) & set(" \n.,")]
     if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or model.get("ignore_merges") or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return spec
 
 
+def merge_pairs(spec: dict) -> list[tuple[str, str]]:
+    """The merges in order. Older files write each as one string."""
+    return [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in spec["model"]["merges"]]
+
+
 def token_bytes(spec: dict) -> list[bytes]:
     """The bytes of each id. The file spells invisible bytes, in their order, as the characters from U+0100 on."""
     invisible = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -68,18 +73,30 @@ def encode_by_pieces(batch: pa.RecordBatch, encode: Encoder) -> Iterator[tuple[p
 
 
 def is_safe_cut(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 text, both ends included, whether a space follows a surely visible character there."""
-    ends_visible = data > 0x20
-    ends_visible[1:] &= (data[1:] < 0x80) | ~np.logical_or.reduce([data[:-1] == byte for byte in _SPACE_BYTES])
+    """For each place in UTF-8 text, both ends included, whether no token can span it or depend on the other side.
+
+    That holds before a space or line feed that follows a visible character, between a small letter and a full
+    stop or comma, and between a single line feed and a capital.
+    """
+    before, after = data[:-1], data[1:]
+    ends_visible = before > 0x20
+    for byte in _SPACE_BYTES:
+        ends_visible[1:] &= (before[1:] < 0x80) | (before[:-1] != byte)
     safe = np.zeros(len(data) + 1, bool)
-    safe[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
+    safe[1:-1] = ends_visible & ((after == ord(" ")) | (after == ord("\n")))
+    safe[1:-1] |= safe[:-2] & (before == ord("\n")) & (after >= ord("A")) & (after <= ord("Z"))
+    safe[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
     return safe
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts as a ragged array."""
     data, offsets = utf8_bytes(texts)
-    is_cut = is_safe_cut(data)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return to_binary(data, cuts), np.searchsorted(cuts, offsets)
+    cuts = [np.int32([0])]
+    for rows in text_slices(texts):
+        bounds = offsets[rows.start : rows.stop + 1]
+        is_cut = is_safe_cut(data[bounds[0] : bounds[-1]])
+        is_cut[bounds - bounds[0]] = True
+        cuts.append((np.flatnonzero(is_cut)[1:] + bounds[0]).astype(np.int32))
+    cuts = np.concatenate(cuts)
+    return to_binary(data, cuts), np.searchsorted(cuts, offsets.astype(np.int32))

@@ -17,6 +17,7 @@ names, so nothing that a lost executor left behind is ever read. Executors open
 from __future__ import annotations
 
 import json
+import os
 import struct
 from collections.abc import Iterator
 from itertools import chain
@@ -30,10 +31,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from forecourt.llm.batches import from_lists, offsets_of, slices_by_size, to_binary, to_lists, utf8_bytes, whole_text
 from forecourt.llm.elias_fano import EliasFano
-from forecourt.llm.pieces import encode_by_pieces, is_safe_cut, read_tokenizer, token_bytes
+from forecourt.llm.pieces import Encoder, encode_by_pieces, is_safe_cut, merge_pairs, read_tokenizer, token_bytes
 from forecourt.operators.ordering import fold_earlier
 from forecourt.session import shuffle_partitions
 from forecourt.sources.files import Folder
@@ -53,19 +55,31 @@ class LibraryTokenizer:
 
     def __init__(self, path: str):
         spec = read_tokenizer(path)
-        self._tokenizer = Tokenizer.from_str(json.dumps(spec | {"truncation": None, "padding": None}))
+        self._vocab, self._merges = spec["model"]["vocab"], merge_pairs(spec)
+        self._frame = json.dumps(spec | {"truncation": None, "padding": None, "model": spec["model"] | {"merges": []}})
         self._token_lengths = np.array([len(content) for content in token_bytes(spec)])
         self.id_count = len(self._token_lengths)
 
-    def encode(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of each piece. Pieces are joined where that changes no id, and parted again by their lengths."""
-        data, offsets = utf8_bytes(pieces)
-        ends_run = ~is_safe_cut(data)[offsets]
-        ends_run[::_PIECES_PER_CALL] = True
-        runs = to_binary(data, offsets[ends_run]).cast(pa.string()).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        return to_lists(ids, np.searchsorted(offsets_of(self._token_lengths[ids]), offsets))
+    def encoder(self) -> Encoder:
+        """A task's function from distinct pieces to their ids.
+
+        A task has one core. It has no use for the library's word cache either, which outlives its tokenizer in
+        every thread. Pieces are joined where that changes no id, and parted again by their lengths.
+        """
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._frame)
+        tokenizer.model = BPE(self._vocab, self._merges, cache_capacity=0)
+
+        def encode(pieces: pa.Array) -> pa.ListArray:
+            data, offsets = utf8_bytes(pieces)
+            ends_run = ~is_safe_cut(data)[offsets]
+            ends_run[::_PIECES_PER_CALL] = True
+            runs = to_binary(data, offsets[ends_run]).cast(pa.string()).to_pylist()
+            encodings = tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+            return to_lists(ids, np.searchsorted(offsets_of(self._token_lengths[ids]), offsets))
+
+        return encode
 
 
 class TokenFile:
@@ -118,8 +132,8 @@ def write_token_files(
     address, id_type = _address(target), np.dtype("<u2" if max(tokenizer.id_count - 1, end_id) < 2**16 else "<u4")
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(address)
-        runs = (run for batch in batches for run in encode_by_pieces(batch, tokenizer.encode))
+        (store, root), encoder = FileSystem.from_uri(address), tokenizer.encoder()
+        runs = (run for batch in batches for run in encode_by_pieces(batch, encoder))
         for number, first_run in enumerate(runs):
             name = f"tokens-{TaskContext.get().partitionId():07d}-{number:07d}-{uuid4().hex}.bin"
             store.create_dir(root)
