@@ -22,13 +22,14 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import map_text, matrix_to_lists, owners, whole_text
 from forecourt.llm.shingles import minwise_tokens, shingle_sets, word_hashes
 from forecourt.operators.components import label_components
 from forecourt.operators.joins import broadcast_if_small, lookup, union_all
+from forecourt.operators.skew import find_hot_keys
 from forecourt.session import spread_for_parsing
 from forecourt.sources.scratch import materialize, materialize_result
 
@@ -151,13 +152,11 @@ def _leaves(tokens: DataFrame, join: ChosenPaths) -> Iterator[DataFrame]:
     """Grow all trees, and give pass by pass the members of leaves of two or more, with the lowest as ``pool``."""
     frontier = tokens.withColumn("node", F.expr(f"explode(sequence(1L, {join.trees()}L))"))
     for depth in count(LEVELS_PER_PASS, LEVELS_PER_PASS):
-        paths = materialize(_branch(frontier, join.percent))
-        nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pool"))
-        members = materialize(lookup(paths, materialize(nodes.where("size > 1")), ["node"], "inner"))
+        members = materialize(_with_node_sizes(materialize(_branch(frontier, join.percent))).where("size > 1"))
         large = members.where(F.col("size") > join.leaf_size)
         if depth == join.max_depth or large.isEmpty():
             break
-        similarities = large.join(tokens, "doc_id").groupBy("node").agg(_mean_similarity().alias("similarity"))
+        similarities = _mean_similarities(large, tokens)
         mixed = materialize(similarities.where(F.col("similarity") < _UNIFORM_SHARE * join.percent / 100))
         if mixed.isEmpty():
             break
@@ -175,10 +174,23 @@ def _branch(members: DataFrame, percent: int) -> DataFrame:
     return members.select("doc_id", "node")
 
 
-def _mean_similarity() -> Column:
-    """Estimates a group's mean pairwise similarity without pairs: unequal tokens cancel in the sum of their signs."""
-    squares = (f"pow(avg((tokens[{index}] & 1) * 2 - 1), 2)" for index in range(_PROBED_TOKENS))
-    return F.expr(f"({' + '.join(squares)}) / {_PROBED_TOKENS}")
+def _with_node_sizes(paths: DataFrame) -> DataFrame:
+    """Add each node's ``size``, and its lowest member as ``pool``. Nodes too large for a task are counted in parts."""
+    totals = {"size": F.count("*"), "pool": F.min("doc_id")}
+    in_window = {name: total.over(Window.partitionBy("node")) for name, total in totals.items()}
+    if (hot_nodes := find_hot_keys(paths, ["node"])) is None:
+        return paths.withColumns(in_window)
+    usual, hot = hot_nodes.split(paths)
+    counted = materialize(hot.groupBy("node").agg(*(total.alias(name) for name, total in totals.items())))
+    return usual.withColumns(in_window).unionByName(lookup(hot, counted, ["node"]))
+
+
+def _mean_similarities(members: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Estimate each node's mean pairwise ``similarity`` without pairs: unequal tokens cancel in a sum of signs."""
+    signs = " + ".join(f"shiftleft(tokens[{index}] & 1L, {index})" for index in range(_PROBED_TOKENS))
+    squares = " + ".join(f"pow(avg(getbit(signs, {index})) * 2 - 1, 2)" for index in range(_PROBED_TOKENS))
+    signed = members.join(tokens.selectExpr("doc_id", f"{signs} AS signs"), "doc_id")
+    return signed.groupBy("node").agg(F.expr(f"({squares}) / {_PROBED_TOKENS} AS similarity"))
 
 
 def _links(pools: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
