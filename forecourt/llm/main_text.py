@@ -23,9 +23,20 @@ from pyspark.sql import functions as F
 from forecourt.llm.batches import lists_to_matrix, map_text
 from forecourt.llm.logistic import fit_logistic
 from forecourt.llm.min_cut import source_side
-from forecourt.llm.page_blocks import ARTICLE, FURNITURE, HEADING_TAGS, PLAIN, Block, Element, split_blocks
+from forecourt.llm.page_blocks import (
+    ARTICLE,
+    ARTICLE_TAGS,
+    FURNITURE,
+    HEADING_TAGS,
+    PLAIN,
+    Block,
+    Element,
+    split_blocks,
+)
 from forecourt.session import spread_for_parsing
 
+# The region of the undeclared blocks of a page that does declare its article.
+BESIDE = -1
 # The wording of notices and adverts, looked for in short blocks.
 NOTICE_PATTERN = re.compile(
     r"©|all rights reserved|cookies|privacy policy|terms of (?:use|service)|subscribe|newsletter|advertisement"
@@ -46,13 +57,14 @@ class BlockModel:
     """The costs of a labelling, in log-odds.
 
     ``weights`` apply to a block's shape, in the order of :func:`block_features`. The defaults are the prior
-    that :func:`fit_block_model` starts from. ``in_article`` and ``in_furniture`` add what the markup declares.
+    that :func:`fit_block_model` starts from. The next three add what the markup declares about a block's place.
     ``adjacency`` is the cost of parting two consecutive siblings, and falls by ``decay`` for each further step
     between two blocks' elements. ``kinship`` joins siblings that have other blocks between them.
     """
 
     weights: Sequence[float] = (-2.5, 0.8, -4.5, 0.6, 3.5, 2.5, -2.0)
     in_article: float = 3.5
+    beside_article: float = -4.5
     in_furniture: float = -16.0
     adjacency: float = 2.5
     decay: float = 0.4
@@ -61,7 +73,8 @@ class BlockModel:
     def main_text(self, html: str) -> str:
         """The content blocks of one page, joined by spaces."""
         blocks = split_blocks(html)
-        regions, declared = declared_regions(blocks), {PLAIN: 0, ARTICLE: self.in_article, FURNITURE: self.in_furniture}
+        regions = declared_regions(blocks)
+        declared = {PLAIN: 0, ARTICLE: self.in_article, BESIDE: self.beside_article, FURNITURE: self.in_furniture}
         terminals = [
             round((math.sumprod(features, self.weights) + declared[region]) / _RESOLUTION)
             for features, region in zip(block_features(blocks, regions), regions)
@@ -83,27 +96,37 @@ class BlockModel:
 
 
 def declared_regions(blocks: list[Block]) -> list[int]:
-    """Whether the markup puts each block in furniture, in the article, or in neither.
+    """Whether the markup puts each block in furniture, in the article, beside the article, or says nothing.
 
-    Furniture includes all that is inside it, with two exceptions. An element that holds both a headline and
-    most of the page's prose merely wraps the page. And an article's header still gives the article its headline.
+    Furniture includes all that is inside it, except that an article's header still gives the article its headline.
     """
-    elements, prose, headlines = _elements(blocks), Counter(), Counter()
+    elements, prose, headlines, stories = _elements(blocks), Counter(), Counter(), Counter()
     for block in blocks:
         headlines[block.element] += block.element.tag == "h1"
         prose[block.element] += 0 if block.element.tag in HEADING_TAGS else len(block.text) - block.linked
     for element in reversed(elements):
         prose[element.parent] += prose[element]
         headlines[element.parent] += headlines[element] + (element.tag == "main")
-
-    region = {None: PLAIN}
+        stories[element.parent] += stories[element] + (element.tag == "article" and headlines[element] > 0)
+    titled = {element.parent for element in elements if element.tag == "h1" and element.parent.parent}
+
+    def kind_of(element: Element) -> int:
+        """What only wraps the page, or the article proper, is neither. A headline over much prose is an article."""
+        share = prose[element] / max(prose[None], 1)
+        if element.kind == FURNITURE:
+            return PLAIN if element.tag != "header" and headlines[element] and share > 1 / 2 else FURNITURE
+        if stories[element]:
+            return PLAIN
+        return ARTICLE if element in titled and share > 1 / 4 else element.kind
+
+    region, has_article = {None: PLAIN}, False
     for element in elements:
-        parent, kind = element.parent, element.kind
-        if kind == FURNITURE and element.tag != "header" and headlines[element] and 2 * prose[element] > prose[None]:
-            kind = PLAIN
+        parent, kind = element.parent, kind_of(element)
         is_headline = element.tag == "h1" and kind != FURNITURE and region[parent.parent] == ARTICLE
         region[element] = ARTICLE if is_headline and parent.parent.tag == "article" else max(kind, region[parent])
-    return [region[block.element] for block in blocks]
+        if kind == region[element] == ARTICLE and headlines[element] and prose[element]:
+            has_article |= element.tag in ARTICLE_TAGS or 2 * prose[element] > prose[None]
+    return [BESIDE if has_article and region[block.element] == PLAIN else region[block.element] for block in blocks]
 
 
 def block_features(blocks: list[Block], regions: list[int]) -> Iterator[tuple[float, ...]]:
@@ -138,7 +161,7 @@ def block_features(blocks: list[Block], regions: list[int]) -> Iterator[tuple[fl
 def fit_block_model(
     pages: DataFrame, max_pages: int = 1000, max_blocks: int = 50_000, prior: BlockModel = BlockModel()
 ) -> BlockModel:
-    """Train the classifier on blocks that their markup declares article or furniture, which needs no hand labels.
+    """Train the classifier on blocks that their markup puts in or outside the article, which needs no hand labels.
 
     It sees up to ``max_blocks`` blocks of up to ``max_pages`` pages, both chosen by hash. The weights are drawn
     towards those of ``prior``, and equal them if no page declares anything.
