@@ -110,7 +110,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching = TemplateMatching()) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, ``n_items`` found, and the best-matched one of :func:`find_leaks`."""
+    """For every row: ``doc_id``, ``contaminated``, ``n_items`` found, and the longest match of :func:`find_leaks`."""
     leaks = find_leaks(docs, benchmark, matching).groupBy(F.col("doc_id").alias("leaking"))
     best = "min_by(struct(item_id, matched_tokens, reparameterised), struct(-matched_tokens, item_id)) AS best"
     leaks = broadcast_if_small(materialize(leaks.agg(F.count("*").alias("n_items"), F.expr(best))))

@@ -114,7 +114,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def keep_identified(
     docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any learned one."""
+    """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any learned one.
+
+    Filters that have learned no language cannot judge, and then by default only texts without letters go.
+    """
+    if languages is None and not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found, wanted = _language(filters), filters.languages if languages is None else languages
     return docs.where(found["lang_pred"].isin(*wanted) & (found["score"] >= min_score))
 

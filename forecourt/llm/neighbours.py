@@ -77,14 +77,14 @@ def build_index(vectors: DataFrame, k: int = 5, settings: ForestSettings = Fores
     commonest = vectors.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if commonest is None:
         return None
-    dimension, count = commonest
+    dimension = commonest["size"]
     # Of equal vectors only the k + 1 lowest ids can ever be an answer. Spark thins them before it shuffles.
     copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     vectors = vectors.where(F.size("embedding") == dimension).distinct().withColumn("copy", copy)
     vectors = materialize(vectors.where(F.col("copy") <= k + 1).drop("copy"))
 
     sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows).toArrow()
-    depth = math.ceil(math.log2(max(count / settings.leaf_rows, 1)))
+    depth = math.ceil(math.log2(max(vectors.count() / settings.leaf_rows, 1)))
     forest = Forest.fit(_unit(_matrix(sample)), settings.trees, depth, settings.seed)
     probes, recall = _tune(forest, sample[: settings.tuning_rows], vectors, k, settings.recall)
 

@@ -157,8 +157,8 @@ def rank_by_labels(docs: DataFrame, labels: DataFrame) -> QualityRanking:
 
 def _best_cut(labelled: DataFrame, bins: np.ndarray, cuts: np.ndarray) -> int:
     """The cut that misjudges the fewest labelled rows. Of several, the most central leaves the widest margin."""
-    counts = labelled.groupBy("bin").agg(F.expr("count_if(quality = 1) AS good"), F.expr("count_if(quality = 0) AS bad"))
-    counts = counts.toArrow()
+    by_label = F.expr("count_if(quality = 1) AS good"), F.expr("count_if(quality = 0) AS bad")
+    counts = labelled.groupBy("bin").agg(*by_label).toArrow()
     place = np.searchsorted(bins, counts["bin"].to_numpy())
     good, bad = (offsets_of(np.bincount(place, counts[name].to_numpy(), len(bins))) for name in ("good", "bad"))
     if not good[-1] or not bad[-1]:
