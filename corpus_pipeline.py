@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all that the
 stage before it kept. The first four return rows of ``documents`` unchanged. Every result is written as Parquet under
 ``spark.checkpoint.dir`` and read again, so a lost executor never costs more than part of one stage.
+
+Null and empty texts go in the first stage, and repeats of a row in the third. Texts of any length are read whole.
+Nulls in other columns, and any extra columns, pass through the filters untouched. An empty table stays empty.
 """
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +23,8 @@ from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.pieces import default_tokenizer_file
 from forecourt.llm.quality import rank_by_labels
 from forecourt.llm.queries import read_corpus_table
-from forecourt.sources.scratch import materialize_result
+from forecourt.session import build_session
+from forecourt.sources.scratch import materialize_result, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +64,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all :data:`STAGES` to ``documents``, and return the last one's result."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all :data:`STAGES` to ``documents``. The last one's result is returned, and the others' are removed."""
+
+    def apply_stages() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir, "documents")
+        for _, stage in STAGES[:-1]:
+            docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
+        return STAGES[-1][1](spark, docs, sf_dir)
+
+    return materialize_result(spark, apply_stages)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the ids, as Parquet")
+    options, session = parser.parse_args(), build_session()
+    with scratch_scope(session):
+        run(session, options.tables).write.parquet(options.output)
