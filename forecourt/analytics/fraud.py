@@ -1,7 +1,8 @@
 """A queue of ads to inspect for fraud, ordered by the evidence against them.
 
-There are no confirmed cases to learn from, so each signal has a stated weight, read as the chance
-that it alone points to fraud. Signals combine as independent evidence.
+Where moderators have reviewed some ads, the score is a chance of fraud that is learned from their verdicts. Until
+then each signal has a stated weight, read as the chance that it alone points to fraud, and signals combine as
+independent evidence.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from forecourt.analytics.entities import relisted_cars
 from forecourt.analytics.pricing import PEERS, peer_quartiles
 from forecourt.functions.parsing import plain_year
 from forecourt.functions.text import phone_numbers
+from forecourt.models.features import damped
+from forecourt.models.probability import fit_probability
 from forecourt.operators.joins import lookup, lookup_all
 from forecourt.operators.numbering import number_rows
 from forecourt.operators.ordering import LINK_KEY, with_link_hash
@@ -44,9 +47,15 @@ _SUSPECT_SCORE = 0.35
 # It counts, with this weight, from a share that lies well above that of the market.
 _SELLER_WEIGHT, _SELLER_CREDIT, _SELLER_MIN_SHARE = 0.6, 4, 0.15
 
+# The verdicts on a seller's other ads are weighed against this many of the market's.
+_MARKET_REVIEWS = 8
 
-def suspect_ads(raw: DataFrame, staging: DataFrame) -> DataFrame:
-    """One row per ad, with its ``score`` from 0 to 1, its ``reasons`` and its ``queue_rank``."""
+
+def suspect_ads(raw: DataFrame, staging: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
+    """One row per ad, with its ``score`` from 0 to 1, its ``reasons`` and its ``queue_rank``.
+
+    The stated weights apply unless ``reviews`` call some of these ads clean and some fraud.
+    """
     ads = materialize(_current_ads(raw, staging))
     cars = materialize(relisted_cars(ads).join(ads.select("id", "seller"), "id").where("ads > 1"))
     sellers = cars.groupBy("car_id").agg(
@@ -61,7 +70,9 @@ def suspect_ads(raw: DataFrame, staging: DataFrame) -> DataFrame:
             *shown, "median_price AS peer_price", f"1 - {clear} AS score", f"concat_ws(',', {reasons}) AS reasons"
         )
     )
-    queue = number_rows(_with_seller_record(scored), [F.desc("score"), "link"], "queue_rank")
+    stated = _with_seller_record(scored)
+    final = stated if reviews is None else _with_learned_scores(stated, reviews)
+    queue = number_rows(final, [F.desc("score"), "link"], "queue_rank")
     return queue.selectExpr("queue_rank", *scored.columns)
 
 
@@ -105,3 +116,32 @@ def _with_seller_record(scored: DataFrame) -> DataFrame:
         .withColumn("score", F.expr(f"round(1 - (1 - score) * (1 - {_SELLER_WEIGHT}D * record), 6)"))
         .withColumn("reasons", F.expr("concat_ws(',', nullif(reasons, ''), if(record > 0, 'seller_record', NULL))"))
     )
+
+
+def _with_learned_scores(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Score by the signals, the discount, and the verdicts on the other ads of the same contact or phone.
+
+    A link's last decisive verdict counts. It is learned from, but is no input to the link's own score.
+    """
+    decisive = reviews.where("verdict IN ('clean', 'fraud')").groupBy("link")
+    verdicts = decisive.agg(F.expr("max_by(verdict = 'fraud', review_id) AS is_fraud"))
+    owners = {"contact": F.nullif("seller", F.lit("")), "phone": F.array_min(phone_numbers("seller"))}
+    ads = materialize(scored.join(verdicts, "link", "left").withColumns(owners))
+    frauds, reviewed = ads.selectExpr("count_if(is_fraud)", "count(is_fraud)").first()
+    if not 0 < frauds < reviewed:
+        return ads
+
+    features = {name: f"sign(find_in_set('{name}', reasons))" for name in (*SIGNALS, "seller_record")}
+    features["discount"] = damped("greatest(ln(peer_price) - ln(price_vnd) - 0.1D, 0)", 0.1)
+    records, usual = [], frauds / reviewed
+    for owner in owners:
+        totals = F.expr(f"count_if(is_fraud) AS {owner}_frauds"), F.expr(f"count(is_fraud) AS {owner}_reviews")
+        records.append((ads.groupBy(owner).agg(*totals), [owner]))
+        other_frauds = f"{owner}_frauds - if(is_fraud, 1, 0) + {_MARKET_REVIEWS * usual}D"
+        other_reviews = f"{owner}_reviews - if(is_fraud IS NULL, 0, 1) + {_MARKET_REVIEWS}"
+        features[f"{owner}_rate"] = f"coalesce(({other_frauds}) / ({other_reviews}), {usual}D)"
+    featured = materialize(lookup_all(ads, records).withColumns({name: F.expr(sql) for name, sql in features.items()}))
+    chance = fit_probability(featured.where("is_fraud IS NOT NULL"), list(features), "is_fraud", reviewed)
+    convicted = f"if(greatest(contact_rate, phone_rate) > {2 * usual}D, 'seller_verdicts', NULL)"
+    reasons = F.expr(f"concat_ws(',', nullif(reasons, ''), {convicted})")
+    return featured.withColumns({"score": F.round(chance, 6), "reasons": reasons})

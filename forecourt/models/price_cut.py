@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.models.features import damped, with_title
 from forecourt.models.holdout import report_scores, role
+from forecourt.models.probability import fit_probability
 from forecourt.operators.joins import lookup, lookup_all
 from forecourt.operators.ordering import fold_earlier
 from forecourt.schemas import Table
@@ -61,15 +60,6 @@ def _with_features(links: DataFrame) -> DataFrame:
     return context.selectExpr("link", "role", "was_cut", *values)
 
 
-def _fit(training: DataFrame, count: int) -> Column:
-    """Fit the regression and return it as a column expression, so that scoring needs no vectors."""
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
-    regression = LogisticRegression(regParam=10 / count, maxIter=25, tol=1e-4)
-    model = regression.fit(vectors.withColumn("label", F.col("was_cut").cast("double")))
-    terms = " + ".join(f"{float(weight)!r}D * {name}" for name, weight in zip(_FEATURES, model.coefficients.toArray()))
-    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {terms})))")
-
-
 def area_under_curve(scored: DataFrame, score: str, outcome: str) -> DataFrame:
     """One row with the number of ``links`` and the exact ``auc``, which is null unless both outcomes occur."""
     levels = scored.groupBy(score).agg(
@@ -89,7 +79,8 @@ def predict_cuts(store: TableStore, fact: DataFrame, dim_model: DataFrame) -> di
     cuts, known = links.where("role = 'train'").selectExpr("count_if(was_cut)", "count(*)").first()
     if 0 < cuts < known:
         featured = materialize(_with_features(links))
-        scored = featured.withColumn("cut_probability", _fit(featured.where("role = 'train'"), known))
+        chance = fit_probability(featured.where("role = 'train'"), list(_FEATURES), "was_cut", known)
+        scored = featured.withColumn("cut_probability", chance)
     else:
         scored = links.withColumn("cut_probability", F.lit((cuts + 1) / (known + 2)))
     with store.atomic():

@@ -11,6 +11,7 @@ from forecourt.operators.star import Dimensions
 from forecourt.plans.raw_layer import raw_history
 from forecourt.schemas import DIMENSIONS, RAW_LISTINGS, RUN_EVENTS, Dimension, Table
 from forecourt.sources.control_log import ControlLog
+from forecourt.sources.files import Folder
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.tables import TableStore, is_store, read_table
 
@@ -33,6 +34,11 @@ def read_input(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return store.read(table)
 
 
+def read_examples(spark: SparkSession, folder: str, table: Table) -> DataFrame | None:
+    """A table of hand-made labels, or None if ``folder`` has none."""
+    return read_table(spark, folder, table) if Folder(spark, folder).exists(f"{table.name}.parquet") else None
+
+
 def output_store(spark: SparkSession, target: str | None = None) -> TableStore:
     """The store at ``target``, or a new one in the shared folder."""
     return TableStore(spark, target or scratch_path(spark, "store"))

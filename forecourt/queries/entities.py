@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.analytics import entities, titles
 from forecourt.analytics.fraud import suspect_ads
 from forecourt.operators.star import latest_snapshot
-from forecourt.queries.common import read_input
-from forecourt.schemas import FACT, MODEL, RAW_LISTINGS, SELLER, STAGING, TITLE_LABELS
-from forecourt.sources.files import Folder
+from forecourt.queries.common import read_examples, read_input
+from forecourt.schemas import AD_REVIEWS, FACT, MODEL, RAW_LISTINGS, SELLER, STAGING, TITLE_LABELS
 
 SELLER_NETWORKS_SQL = """
 WITH RECURSIVE stretches AS (
@@ -60,9 +59,7 @@ def canonical_models(spark: SparkSession, folder: str) -> DataFrame:
 
     If the folder has ``title_labels``, the makes and models that editors named there are recognised first.
     """
-    is_labelled = Folder(spark, folder).exists(f"{TITLE_LABELS.name}.parquet")
-    labels = read_input(spark, folder, TITLE_LABELS) if is_labelled else None
-    return titles.canonical_models(read_input(spark, folder, MODEL.table), labels)
+    return titles.canonical_models(read_input(spark, folder, MODEL.table), read_examples(spark, folder, TITLE_LABELS))
 
 
 def price_by_canonical_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,5 +69,9 @@ def price_by_canonical_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_suspect_ads(spark: SparkSession, folder: str) -> DataFrame:
-    """All ads ordered by their evidence of fraud in price, mileage, reposting and seller behaviour."""
-    return suspect_ads(read_input(spark, folder, RAW_LISTINGS), read_input(spark, folder, STAGING))
+    """All ads ordered by their evidence of fraud in price, mileage, reposting and seller behaviour.
+
+    If the folder has ``ad_reviews``, the weight of each piece of evidence is learned from the moderators' verdicts.
+    """
+    raw, staging = read_input(spark, folder, RAW_LISTINGS), read_input(spark, folder, STAGING)
+    return suspect_ads(raw, staging, read_examples(spark, folder, AD_REVIEWS))

@@ -88,6 +88,7 @@ CRAWL_PAGES = Table(
 RAW_FILES = Table("raw_files", "file_id bigint, batch_date date, file_name string, content string")
 RAW_LISTINGS = Table("raw_listings", f"seq bigint, batch_date date, {text_columns(RAW_COLUMNS)}")
 TITLE_LABELS = Table("title_labels", "label_id bigint, title string, make string, model string, trim string")
+AD_REVIEWS = Table("ad_reviews", "review_id bigint, link string, reviewed_at timestamp_ntz, verdict string")
 BROKEN_FILES = Table("broken_files", RAW_FILES.ddl)
 REJECTS = Table(
     "rejected_listings",

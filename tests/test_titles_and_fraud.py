@@ -8,10 +8,11 @@ import pytest
 
 from forecourt.analytics.fraud import suspect_ads
 from forecourt.analytics.titles import canonical_models, price_by_canonical_model
+from forecourt.models.price_cut import area_under_curve
 from forecourt.queries import entities
 from forecourt.queries.common import LATEST_SNAPSHOT_SQL
 from forecourt.queries.history import LINKED_SIGHTINGS_SQL
-from forecourt.schemas import FACT, MODEL, RAW_LISTINGS, STAGING, TITLE_LABELS
+from forecourt.schemas import AD_REVIEWS, FACT, MODEL, RAW_LISTINGS, STAGING, TITLE_LABELS
 from forecourt.sources.tables import read_table
 from tests.support.compare import duckdb_over, records, sql_records, values
 from tests.support.rows import frame, read_rows, sighting
@@ -141,3 +142,13 @@ def test_every_ad_has_one_place_in_the_queue(spark, folder):
     assert [rank for rank, _, _ in queue] == list(range(1, len(queue) + 1))
     scores = [1, *(score for _, score, _ in queue), 0]
     assert scores == sorted(scores, reverse=True)
+
+
+def test_verdicts_on_other_ads_put_more_frauds_first(spark, large_sample):
+    raw, staging, reviews = (read_table(spark, large_sample, table) for table in (RAW_LISTINGS, STAGING, AD_REVIEWS))
+    held_out = reviews.where("md5(link) < '4'").selectExpr("link", "verdict = 'fraud' AS is_fraud")
+    stated, learned = (
+        area_under_curve(suspect_ads(raw, staging, known).join(held_out, "link"), "score", "is_fraud").first().auc
+        for known in (reviews.limit(0), reviews.where("md5(link) >= '4'"))
+    )
+    assert learned > stated + 0.05 > 0.6
