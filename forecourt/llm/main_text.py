@@ -33,6 +33,7 @@ from forecourt.llm.page_blocks import (
     Element,
     split_blocks,
 )
+from forecourt.llm.sampling import thin_out
 from forecourt.session import spread_for_parsing
 
 # The region of the undeclared blocks of a page that does declare its article.
@@ -163,7 +164,7 @@ def fit_block_model(
 ) -> BlockModel:
     """Train the classifier on blocks that their markup puts in or outside the article, which needs no hand labels.
 
-    It sees up to ``max_blocks`` blocks of up to ``max_pages`` pages, both chosen by hash. The weights are drawn
+    It sees up to ``max_blocks`` blocks of about ``max_pages`` pages, both chosen by hash. The weights are drawn
     towards those of ``prior``, and equal them if no page declares anything.
     """
 
@@ -176,10 +177,8 @@ def fit_block_model(
     def examples_of(pages: pa.Array) -> pa.Array:
         return pa.array(map(examples, pages.to_pylist()), pa.list_(pa.list_(pa.float64())))
 
-    draw = F.xxhash64("page_id")
-    last_draw = pages.select(draw.alias("draw")).orderBy("draw").limit(max_pages).agg(F.max("draw")).first()[0]
     signed = F.posexplode(map_text("html", examples_of, "array<array<double>>")).alias("place", "signed")
-    sample = pages.where(draw <= F.lit(last_draw)).select("page_id", signed)
+    sample = thin_out(pages, max_pages, "page_id").select("page_id", signed)
     sample = sample.orderBy(F.xxhash64("page_id", "place")).limit(max_blocks).toArrow()["signed"]
     weights = fit_logistic(lists_to_matrix(sample, len(prior.weights)), 0.05, np.array(prior.weights))
     return replace(prior, weights=tuple(weights.tolist()))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import from_lists, lists_to_matrix, matrix_to_lists, offsets_of, owners, to_lists
 from forecourt.llm.forest import Forest
+from forecourt.llm.sampling import gather_sample
 from forecourt.operators.joins import broadcast_if_small
 from forecourt.sources.scratch import materialize, materialize_result
 
@@ -83,7 +84,7 @@ def build_index(vectors: DataFrame, k: int = 5, settings: ForestSettings = Fores
     vectors = vectors.where(F.size("embedding") == dimension).distinct().withColumn("copy", copy)
     vectors = materialize(vectors.where(F.col("copy") <= k + 1).drop("copy"))
 
-    sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows).toArrow()
+    sample = gather_sample(vectors, settings.sample_rows, "vec_id", "embedding")
     depth = math.ceil(math.log2(max(vectors.count() / settings.leaf_rows, 1)))
     forest = Forest.fit(_unit(_matrix(sample)), settings.trees, depth, settings.seed)
     probes, recall = _tune(forest, sample[: settings.tuning_rows], vectors, k, settings.recall)

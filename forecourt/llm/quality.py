@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.batches import lists_to_matrix, map_text, matrix_to_lists, offsets_of, owners
 from forecourt.llm.characters import CLASS_COUNT, LINE_BREAK, classes_of, code_points
 from forecourt.llm.logistic import fit_logistic
+from forecourt.llm.sampling import gather_sample
 from forecourt.llm.shingles import shingle_sets, word_hashes
 from forecourt.session import spread_for_parsing
 from forecourt.sources.scratch import materialize
@@ -65,7 +66,7 @@ def pairs_from_labels(labels: DataFrame, max_per_label: int = 10_000, rivals: in
 
     def sample(quality: int) -> np.ndarray:
         ids = labels.where(F.col("quality") == quality).select(F.col("doc_id").cast("bigint")).dropna()
-        return ids.orderBy(F.xxhash64("doc_id")).limit(max_per_label).toArrow()["doc_id"].to_numpy()
+        return gather_sample(ids, max_per_label, "doc_id")["doc_id"].to_numpy()
 
     good, bad = sample(1), sample(0)
     size = max(len(good), len(bad)) if len(good) and len(bad) else 0
@@ -82,7 +83,7 @@ def fit_weights(docs: DataFrame, pairs: DataFrame, max_pairs: int = 40_000, pena
     their mean. Without pairs the weights are zero, so that all texts tie.
     """
     pairs = pairs.selectExpr("CAST(winner AS bigint)", "CAST(loser AS bigint)").dropna()
-    sample = pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs).toArrow()
+    sample = gather_sample(pairs, max_pairs, "winner", "loser")
     ids, places = np.unique([sample["winner"].to_numpy(), sample["loser"].to_numpy()], return_inverse=True)
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"doc_id": ids})))
     described = docs.join(wanted, "doc_id", "left_semi").select(
