@@ -81,7 +81,7 @@ def with_template(rows: DataFrame) -> DataFrame:
         WHEN token != written[i] AND written[i] RLIKE r'^\p{{Lu}}\p{{Ll}}' THEN '<name>'
         ELSE token END"""
     return (
-        rows.withColumn("written", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0))
+        rows.withColumn("written", F.regexp_extract_all(F.expr("coalesce(string(text), '')"), F.lit(_TOKEN), 0))
         .withColumn("tokens", F.expr("transform(written, token -> lower(token))"))
         .withColumn("template", F.expr(f"transform(tokens, (token, i) -> {placeholder})"))
         .drop("text", "written")
@@ -140,24 +140,40 @@ def _windows(templates: DataFrame) -> DataFrame:
     return templates.withColumn("start", starts).withColumn("window", F.expr("xxhash64(slice(template, start, width))"))
 
 
-def _question_windows(benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
-    """The windows to look for, each with its slots. A ``form`` is a template with a pattern of equal values."""
+def _forms(benchmark: DataFrame) -> DataFrame:
+    """One question for each ``form``: a template, with the pattern of which of its places hold equal values."""
     # A copy in one case has no names to recognise, so it has a template of its own.
-    cased = benchmark.selectExpr("item_id", "explode(array(text, lower(text), upper(text))) AS text")
-    forms = (
+    cased = benchmark.selectExpr("item_id", "explode(array(CAST(text AS string), lower(text), upper(text))) AS text")
+    previous_equal = "if(get(by_value, i - 1).token = one.token, by_value[i - 1].place, -1)"
+    pattern = f"sort_array(transform(by_value, (one, i) -> struct(one.place, {previous_equal})))"
+    return (
         with_template(cased)
-        .groupBy(F.expr("xxhash64(template, transform(tokens, token -> array_position(tokens, token))) AS form"))
+        .withColumn("by_value", F.expr("sort_array(transform(tokens, (token, place) -> struct(token, place)))"))
+        .groupBy(F.expr(f"xxhash64(template, {pattern}) AS form"))
         .agg(F.expr("min(struct(item_id, tokens, template)) AS question"))
         .selectExpr("form", "question.*", "size(question.tokens) AS length")
-        .where(F.col("length") >= matching.min_question)
     )
-    slots = """filter(
-        transform(sequence(start, start + width - 1),
-                  place -> struct(place, template[place - 1] AS kind, tokens[place - 1] AS value)),
-        slot -> startswith(slot.kind, '<'))"""
+
+
+def _question_windows(benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
+    """The windows to look for, each with its slots.
+
+    A window that recurs in a question is looked for at its first place, and adds to the question's ``length`` once.
+    A document's window thus meets each question once at most, however repetitive both are.
+    """
+    forms = materialize(_forms(benchmark).where(F.col("length") >= matching.min_question))
+    parts = "struct(start, slice(template, start, width) AS kinds, slice(tokens, start, width) AS values) AS parts"
     windows = _windows(forms.withColumn("width", F.least("length", F.lit(matching.window))))
-    windows = windows.selectExpr("window", "form", "item_id", "length", "start", "width", f"{slots} AS slots")
-    return windows.where(F.col("width") - F.size("slots") >= matching.min_words)
+    keys = ["form", "window", "item_id", "width"]
+    # Written out, or Spark would carry the whole question through the aggregation with each of its windows.
+    windows = materialize(windows.selectExpr(*keys, parts)).groupBy(*keys).agg(F.min("parts").alias("first"))
+    slots = "transform(first.kinds, (kind, i) -> struct(first.start + i AS place, kind, first.values[i] AS value))"
+    return windows.selectExpr(
+        *keys,
+        "first.start",
+        "count(*) OVER (PARTITION BY form) + width - 1 AS length",
+        f"filter({slots}, slot -> startswith(slot.kind, '<')) AS slots",
+    ).where(F.col("width") - F.size("slots") >= matching.min_words)
 
 
 def _consistent_alignments(hits: DataFrame, matching: TemplateMatching) -> DataFrame:
@@ -191,7 +207,7 @@ def _covered_questions(alignments: DataFrame, matching: TemplateMatching) -> Dat
         alignments.withColumn("place", F.explode("places"))
         .groupBy("doc_id", "item_id", "form", "length")
         .agg(F.expr("size(collect_set(place)) AS matched_tokens"), F.expr("bool_or(reparameterised) AS changed"))
-        .withColumn("coverage", F.expr("matched_tokens / length"))
+        .withColumn("coverage", F.expr("least(matched_tokens / length, 1)"))
         .where(f"matched_tokens >= {matching.min_tokens} OR coverage >= {matching.min_share}")
     )
     best = F.expr("max(struct(coverage, matched_tokens, NOT changed AS verbatim)) AS best")

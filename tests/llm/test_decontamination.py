@@ -72,6 +72,13 @@ def test_null_and_repeated_ids_among_clashing_columns(spark, benchmark):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [(3,), (3,)]
 
 
+def test_very_long_and_repetitive_questions(spark):
+    texts = [prose(5, 40_000), "again and " * 40_000]
+    benchmark = documents(spark, texts).withColumnRenamed("doc_id", "item_id")
+    found = find_leaks(documents(spark, [*texts, "again and again"]), benchmark)
+    assert values(found, "doc_id", "item_id", "coverage") == [(0, 0, 1), (1, 1, 1)]
+
+
 def test_empty_tables(spark, benchmark):
     assert flag_leaks(documents(spark, []), benchmark).isEmpty()
     assert drop_leaks(documents(spark, [QUESTION]), benchmark.limit(0)).count() == 1
