@@ -71,7 +71,7 @@ class Block:
 
 def split_blocks(html: str) -> list[Block]:
     """The non-blank blocks of a whole page in page order, with character references decoded."""
-    page, position = _Page(), 0
+    page, position = _Page(), int(html.startswith("\N{BYTE ORDER MARK}"))
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             page.add_text(html[position : markup.start()])
@@ -100,7 +100,7 @@ class _Page:
             self._linked += len(text.strip()) if self._in_link else 0
 
     def _end_block(self) -> None:
-        if self._texts and (text := " ".join("".join(self._texts).replace("\ufeff", "").split())):
+        if self._texts and (text := " ".join("".join(self._texts).split())):
             self._blocks.append(Block(text, min(self._linked, len(text)), self._current))
         self._texts, self._linked = [], 0
 

@@ -193,4 +193,5 @@ def _write_file(
 
 
 def _address(folder: Folder) -> str:
-    return quote(folder.full_path(), safe="/:@")
+    """The folder as ``pyarrow.fs`` names it, which knows Hadoop's ``s3a`` as ``s3``."""
+    return quote(folder.full_path().replace("s3a://", "s3://"), safe="/:@")
