@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import map_text, matrix_to_lists, owners, whole_text
-from forecourt.llm.shingles import minwise_tokens, shingle_sets, word_hashes
+from forecourt.llm.batches import map_text, matrix_to_lists, whole_text
+from forecourt.llm.pools import LinkRule, confirm_links
+from forecourt.llm.shingles import minwise_tokens
 from forecourt.operators.components import label_components
 from forecourt.operators.joins import broadcast_if_small, lookup, union_all
 from forecourt.operators.skew import find_hot_keys
@@ -40,29 +41,20 @@ LEVELS_PER_PASS = 4
 _UNIFORM_SHARE = 0.75
 # The tokens from which that mean is estimated.
 _PROBED_TOKENS = 48
-# Each document weighs at least this share of a block, which bounds the pairs in a task as well as its shingles.
-_DOCUMENTS_PER_BLOCK = 500
-# The cells of the incidence matrix that a task fills at a time.
-_MATRIX_CELLS = 2**22
 
 
 @dataclass(frozen=True)
-class ChosenPaths:
-    """What counts as a link, and how hard the join looks for one.
+class ChosenPaths(LinkRule):
+    """How hard the join looks for the links of its rule.
 
-    Documents are linked if they share ``percent`` of the union of their sets of ``shingle_words`` words.
     ``recall`` is the chance of finding the hardest link: one exactly at the threshold, all of whose paths run
-    to ``max_depth``. A usual link at the threshold ends after four levels, and by default is missed less than
-    once in a million. Nodes of up to ``leaf_size`` documents are leaves, and a task compares at most
-    two blocks of about ``block_shingles`` shingles.
+    to ``max_depth``. A usual link at the threshold ends after four levels, and by default is missed less than once
+    in 100,000 times, and closer ones far less often. Nodes of up to ``leaf_size`` documents are leaves.
     """
 
-    shingle_words: int = 5
-    percent: int = 80
     recall: float = 0.99
     max_depth: int = 12
     leaf_size: int = 250
-    block_shingles: int = 200_000
 
     def __post_init__(self) -> None:
         if not (50 <= self.percent <= 100 and 0 < self.recall < 1):
@@ -87,20 +79,12 @@ class ChosenPaths:
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The size, a 128-bit digest and the minwise tokens of each text's set."""
-        shingles, offsets = shingle_sets(*word_hashes(texts), self.shingle_words)
+        shingles, offsets = self.sets(texts)
         digests = [hashlib.blake2b(shingles[start:stop], digest_size=16).digest() for start, stop in pairwise(offsets)]
         tokens = matrix_to_lists(minwise_tokens(shingles, offsets, TOKENS))
         columns = [pa.array(np.diff(offsets)), pa.array(digests, pa.binary()), tokens]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "tokens"])
 
-    def compare(self, tile: pa.Table) -> pa.Table:
-        """Links that connect the documents of a tile just as all their links would."""
-        shingles, offsets = shingle_sets(*word_hashes(tile["text"].combine_chunks()), self.shingle_words)
-        shared, sizes = _intersections(shingles, offsets), np.diff(offsets)
-        linked = 100 * shared >= self.percent * (sizes[:, None] + sizes - shared)
-        ends = np.array(list(_spanning_forest(linked)), np.int64).reshape(-1, 2)
-        return pa.table({"a": tile["doc_id"].take(ends[:, 0]), "b": tile["doc_id"].take(ends[:, 1])})
-
 
 def group_near_duplicates(docs: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead to) and ``kept`` for every row.
@@ -132,14 +116,12 @@ def _groups(docs: DataFrame, join: ChosenPaths) -> DataFrame:
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = materialize(linkable.groupBy("digest", "n_shingles", "tokens").agg(F.min("doc_id").alias("doc_id")))
 
-    share = F.col("n_shingles") / join.block_shingles + 1 / _DOCUMENTS_PER_BLOCK
-    weights = originals.select("doc_id", F.least(share, F.lit(0.5)).alias("weight"))
     leaves = union_all(_leaves(originals.select("doc_id", "tokens"), join))
-    pools = materialize(leaves.select("pool", "doc_id").distinct().join(weights, "doc_id"))
-    pooled = broadcast_if_small(materialize(pools.select("doc_id").distinct()))
-    texts = materialize(docs.select(doc_id, whole_text("text").alias("text")).join(pooled, "doc_id", "left_semi"))
+    pooled = leaves.groupBy("doc_id").agg(F.collect_set("pool").alias("pools"))
+    pooled = broadcast_if_small(materialize(pooled.join(originals.select("doc_id", "n_shingles"), "doc_id")))
+    texts = docs.select(doc_id, whole_text("text").alias("text"))
+    links = confirm_links(materialize(texts.join(pooled, "doc_id")), join)
 
-    links = _links(pools, texts, join)
     components = label_components(originals.select("digest", "doc_id"), "doc_id", links, "component_id", "size")
     components = materialize(components.select("digest", "component_id"))
     component = "if(doc_id IS NULL, NULL, coalesce(component_id, doc_id))"
@@ -191,73 +173,3 @@ def _mean_similarities(members: DataFrame, tokens: DataFrame) -> DataFrame:
     squares = " + ".join(f"pow(avg(getbit(signs, {index})) * 2 - 1, 2)" for index in range(_PROBED_TOKENS))
     signed = members.join(tokens.selectExpr("doc_id", f"{signs} AS signs"), "doc_id")
     return signed.groupBy("node").agg(F.expr(f"({squares}) / {_PROBED_TOKENS} AS similarity"))
-
-
-def _links(pools: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
-    """Confirmed links (``a``, ``b``) that connect each pool as an exhaustive comparison would.
-
-    A pool too heavy for one task is dealt into blocks, each compared with itself and the pool's lowest member.
-    That unites a crowd of near copies at linear cost. Only the members left outside its largest component
-    then meet every other block.
-    """
-
-    def compare(tiles: DataFrame) -> DataFrame:
-        grouped = tiles.join(texts, "doc_id").groupBy("pool", "tile")
-        return materialize(grouped.applyInArrow(lambda tile: join.compare(tile), "a bigint, b bigint"))
-
-    heavy = materialize(pools.groupBy("pool").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 1"))
-    if heavy.isEmpty():
-        return compare(pools.selectExpr("pool", "doc_id", "0L AS tile"))
-    dealt = lookup(pools, heavy, ["pool"]).fillna({"blocks": 1})
-    own_blocks = "if(doc_id = pool, sequence(0L, blocks - 1), array(pmod(xxhash64(pool, doc_id), blocks)))"
-    links = compare(dealt.selectExpr("pool", "doc_id", f"explode({own_blocks}) AS tile"))
-    crowds = materialize(label_components(dealt.where("blocks > 1"), "doc_id", links, "component_id", "size"))
-    return links.unionByName(compare(_tiles_with_outsiders(crowds)))
-
-
-def _tiles_with_outsiders(members: DataFrame) -> DataFrame:
-    """Pair the blocks of each pool, but never two of its largest component. Outsiders fill the first blocks."""
-    components = members.groupBy("pool", "component_id").agg(F.sum("weight").alias("weight"))
-    layout = components.groupBy("pool").agg(
-        F.expr("max(struct(weight, component_id)).component_id AS largest"),
-        F.expr("ceil(sum(weight) - max(weight)) AS outside"),
-        F.expr("ceil(max(weight)) AS inside"),
-    )
-    dealt = lookup(members, materialize(layout.where("outside > 0")), ["pool"], "inner")
-    dealt = dealt.withColumn("is_inside", F.expr("component_id = largest")).selectExpr(
-        "pool",
-        "doc_id",
-        "if(is_inside, outside + pmod(xxhash64(doc_id), inside), pmod(xxhash64(doc_id), outside)) AS block",
-        "explode(sequence(0L, outside + if(is_inside, 0, inside) - 1)) AS other",
-    )
-    return dealt.selectExpr("pool", "doc_id", "shiftleft(least(block, other), 32) + greatest(block, other) AS tile")
-
-
-def _intersections(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many members each two different sets share, as a product of their incidence matrix with itself."""
-    rows, order = len(offsets) - 1, np.argsort(shingles)
-    same = np.diff(shingles[order]) == 0
-    follows, is_followed = np.append(False, same), np.append(same, False)
-    in_several = follows | is_followed
-    row, column = owners(offsets)[order[in_several]], np.cumsum(~follows[in_several]) - 1
-
-    shared, columns, step = np.zeros((rows, rows), np.int64), column.max(initial=-1) + 1, _MATRIX_CELLS // rows
-    for first in range(0, columns, step):
-        cells = slice(*np.searchsorted(column, [first, first + step]))
-        incidence = np.zeros((rows, min(step, columns - first)), np.float32)
-        incidence[row[cells], column[cells] - first] = 1
-        shared += (incidence @ incidence.T).astype(np.int64)
-    np.fill_diagonal(shared, 0)
-    return shared
-
-
-def _spanning_forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
-    unseen = linked.any(axis=1)
-    while unseen.any():
-        reached = [int(unseen.argmax())]
-        unseen[reached] = False
-        for node in reached:
-            others = np.flatnonzero(linked[node] & unseen).tolist()
-            unseen[others] = False
-            reached.extend(others)
-            yield from ((node, other) for other in others)

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from forecourt.llm.near_duplicates import ChosenPaths, drop_near_duplicates, group_near_duplicates
+from forecourt.llm.pools import LinkRule, confirm_links
 from forecourt.llm.queries import near_duplicate_groups
 from forecourt.llm.shingles import minwise_tokens, shingle_sets, word_hashes
 from forecourt.session import MAX_GROUP_ROWS
@@ -77,10 +78,18 @@ def test_crowds_chains_and_shared_passages_in_small_leaves_and_blocks(spark, as_
     chain = [" ".join(prose(2, 400).split()[start : start + 100]) for start in range(0, 300, 8)]
     quoting = [f"{prose(3, 60)} {prose(100 + seed // 2, 30 + seed % 2)}" for seed in range(160)]
     texts = Random(4).sample(crowd + chain + quoting, len(crowd + chain + quoting))
-    found = group_near_duplicates(documents(spark, texts), ChosenPaths(leaf_size=12, block_shingles=4000))
+    found = group_near_duplicates(documents(spark, texts), ChosenPaths(leaf_size=12, block_shingles=2000))
     assert values(found, *RESULT) == brute_force(dict(enumerate(texts)), 5)
 
 
+@pytest.mark.parametrize("block_shingles", [3000, 300], ids=["few blocks", "screened by bitmaps"])
+def test_a_heavy_pool_loses_no_link_between_its_blocks(spark, block_shingles):
+    texts = [prose(seed, words) for seed in range(100) for words in (54, 44 - seed % 2)]
+    pooled = documents(spark, texts).selectExpr("*", "array(0L) AS pools", "size(split(text, ' ')) - 4L AS n_shingles")
+    links = confirm_links(pooled, LinkRule(block_shingles=block_shingles))
+    assert set(map(frozenset, values(links, "a", "b"))) == {frozenset([key, key + 1]) for key in range(0, 200, 4)}
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, None, "", "X", "12\n345 ", "12", edited(ODD_TEXTS[-1], 1, 1000)]
     docs = documents(spark, [*texts, "x", "twice", "twice"], [*range(len(texts)), None, 99, 99])
