@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from forecourt.operators.skew import HotKeys, find_hot_keys
-from forecourt.session import estimated_bytes, max_broadcast_bytes, max_measured_broadcast_bytes, side_by_side
+from forecourt.session import estimated_bytes, max_broadcast_bytes, max_measured_broadcast_bytes
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -24,7 +24,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger table is marked for a shuffle join, however well its files compress. Measuring reads
     the table once more, so materialize it if it is costly.
     """
-    return table.hint("broadcast" if _measures_small(table) else "merge")
+    return table.hint("broadcast" if all(_measure_small([table])) else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,12 +38,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
     """Apply :func:`lookup` for several tables. Every sample is drawn from ``rows`` before any join."""
-
-    def is_small(table: DataFrame) -> bool:
-        return estimated_bytes(table) <= max_broadcast_bytes(rows.sparkSession) and _measures_small(table)
-
-    joined, verdicts = rows, side_by_side(rows.sparkSession, (partial(is_small, table) for table, _ in tables))
-    for (table, keys), small in zip(tables, verdicts):
+    threshold, joined = max_broadcast_bytes(rows.sparkSession), rows
+    hopeful = {place: table for place, (table, _) in enumerate(tables) if estimated_bytes(table) <= threshold}
+    verdicts = dict(zip(hopeful, _measure_small(list(hopeful.values()))))
+    for place, (table, keys) in enumerate(tables):
+        small = verdicts.get(place, False)
         if small or (hot := find_hot_keys(rows, keys)) is None:
             joined = joined.join(table.hint("broadcast" if small else "merge"), list(keys), how)
         else:
@@ -59,26 +58,31 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Ho
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _measures_small(table: DataFrame) -> bool:
-    limit, measured = max_measured_broadcast_bytes(table.sparkSession), Observation()
-    if limit < 0:
-        return False
-    size = F.sum(_bytes_in_memory(F.struct("*"), table.schema)).alias("bytes")
-    table.observe(measured, size).write.format("noop").mode("append").save()
-    return (measured.get.get("bytes") or 0) <= limit
+def _measure_small(tables: Sequence[DataFrame]) -> list[bool]:
+    """Whether each table is within the limit, by one pass over all of them."""
+    if not tables or (limit := max_measured_broadcast_bytes(tables[0].sparkSession)) < 0:
+        return [False] * len(tables)
+    sizes = union_all(
+        table.selectExpr(f"{number} AS number", f"{_row_bytes(table.schema)} AS bytes")
+        for number, table in enumerate(tables)
+    )
+    measured, numbers = Observation(), range(len(tables))
+    totals = (F.expr(f"sum(if(number = {number}, bytes, 0)) AS `{number}`") for number in numbers)
+    sizes.observe(measured, *totals).write.format("noop").mode("append").save()
+    return [(measured.get.get(str(number)) or 0) <= limit for number in numbers]
+
+
+def _row_bytes(fields: StructType, prefix: str = "") -> str:
+    """SQL for about what Spark's row format needs: one word for each value, and whatever does not fit in it."""
+    return " + ".join(["8L", *(_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in fields)])
 
 
-def _bytes_in_memory(value: Column, kind: DataType) -> Column:
-    """About what Spark's row format needs for a value: one word, and whatever does not fit in it."""
-    word = F.lit(8).cast("bigint")
+def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), word)
+        return _row_bytes(kind, f"{value}.")
     if isinstance(kind, MapType):
-        keys = _bytes_in_memory(F.map_keys(value), ArrayType(kind.keyType))
-        return keys + _bytes_in_memory(F.map_values(value), ArrayType(kind.valueType))
+        parts = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        return " + ".join(_value_bytes(f"{part}({value})", ArrayType(items)) for part, items in parts.items())
     if isinstance(kind, ArrayType):
-        elements = F.aggregate(value, word * 3, lambda size, item: size + _bytes_in_memory(item, kind.elementType))
-        return F.coalesce(elements, word)
-    if isinstance(kind, (StringType, BinaryType)):
-        return F.coalesce(word + F.octet_length(value), word)
-    return word
+        return f"coalesce(aggregate({value}, 24L, (size, item) -> size + {_value_bytes('item', kind.elementType)}), 8)"
+    return f"8 + coalesce(octet_length({value}), 0)" if isinstance(kind, (StringType, BinaryType)) else "8"

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import blank
 from forecourt.functions.time import timestamp
-from forecourt.operators.joins import union_all
 from forecourt.operators.numbering import number_rows
 from forecourt.operators.ordering import BY_LINK, LINK_KEY, with_link_hash
 from forecourt.operators.validation import IS_ACCEPTED, IS_REJECTED, as_listings
@@ -101,9 +100,9 @@ def upserted_rows(stored: DataFrame, actions: DataFrame, run_time: datetime, abo
     Ids never change. New links are numbered on from the highest, or from ``above``, in first-seen order.
     """
     new_id = stored.selectExpr(f"greatest(max(id), {above}, 0)").scalar() + F.col("slot")
-    inserted = with_first_seen_slots(actions.where("id IS NULL")).withColumn("id", new_id).drop("slot")
-    rows = union_all([actions.where("id IS NOT NULL"), inserted])
-    return STAGING.conform(rows.withColumn("updated_at", timestamp(run_time)))
+    new_links = with_first_seen_slots(actions.where("id IS NULL").select(*LINK_KEY, "first_seen"))
+    rows = actions.join(new_links.drop("first_seen"), list(LINK_KEY), "left")
+    return STAGING.conform(rows.withColumns({"id": F.coalesce("id", new_id), "updated_at": timestamp(run_time)}))
 
 
 def change_feed(stored: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.parsing import magnitude_or_null, plain_year, positive_count
 from forecourt.functions.text import business_key, key_text
 from forecourt.functions.time import timestamp
-from forecourt.operators.joins import lookup_all
+from forecourt.operators.joins import lookup_all, union_all
 from forecourt.operators.numbering import number_rows
 from forecourt.schemas import DIMENSIONS, FACT, SELLER_MAX_CHARS, Dimension
 
@@ -34,35 +35,76 @@ def cleanse(staging: DataFrame) -> DataFrame:
     return cleaned.withColumns({dimension.key: business_key(*dimension.identity) for dimension in DIMENSIONS})
 
 
-def staged_members(clean: DataFrame, dimension: Dimension, age: str = "id", recency: str = "id") -> DataFrame:
-    """Per business key: its lowest ``age`` as ``first_id``, its ``last_id``, and its most recent row's attributes."""
-    text = key_text(*dimension.identity)
-    groups = clean.groupBy(F.xxhash64(text), text.alias("text"))
-    extent = F.expr(f"min({age}) AS first_id"), F.expr("max(id) AS last_id")
-    if len(dimension.attributes) == 1:
+def staged_members(
+    clean: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS, age: str = "id", recency: str = "id"
+) -> DataFrame:
+    """The members that staging implies, for several dimensions in one table.
+
+    A row has the ``dimension`` by name, the ``business_key``, the lowest ``age`` as ``first_id``, the ``last_id``, and
+    the most recent row's ``attributes`` as a list of texts. All dimensions of one attribute share one scan.
+    """
+    ranked = clean.selectExpr("*", f"{age} AS age", f"{recency} AS recency")
+
+    def members(rows: DataFrame, text: Column, last: str, attributes: str) -> DataFrame:
+        found = rows.groupBy(F.xxhash64(text), "dimension", text.alias("text")).agg(
+            F.expr("min(age) AS first_id"), F.expr("max(id) AS last_id"), F.expr(f"max_by({last}, recency) AS last")
+        )
+        return found.selectExpr("dimension", "md5(text) AS business_key", "first_id", "last_id", attributes)
+
+    parts = [
+        members(ranked.withColumn("dimension", F.lit(d.name)), key_text(*d.identity), _listed(d), "last AS attributes")
+        for d in dimensions
+        if len(d.attributes) > 1
+    ]
+    if names := [d.name for d in dimensions if len(d.attributes) == 1]:
         # The key gives the value, except that null and '' share a key. Keeping only that one bit
         # lets Spark aggregate by hashing, where a string would make it sort all of staging.
-        last = f"max_by({dimension.name} IS NULL, {recency}) AS is_null"
-        attributes = f"if(is_null, NULL, text) AS {dimension.name}"
-    else:
-        last = f"max_by(struct({', '.join(dimension.attributes)}), {recency}) AS last"
-        attributes = "last.*"
-    members = groups.agg(*extent, F.expr(last))
-    return members.selectExpr("md5(text) AS business_key", "first_id", "last_id", attributes)
+        values = ranked.unpivot(["id", "age", "recency"], names, "dimension", "value")
+        parts.append(members(values, key_text("value"), "value IS NULL", "array(if(last, NULL, text)) AS attributes"))
+    return union_all(parts)
+
+
+def dimension_rows(members: DataFrame, dimension: Dimension, key: Column, run_time: datetime) -> DataFrame:
+    """One dimension's share of :func:`staged_members` in its stored layout, under the surrogate ``key``."""
+    attributes = {name: F.col("attributes")[place] for place, name in enumerate(dimension.attributes)}
+    stamps = {dimension.sk: key, "updated_at": timestamp(run_time)}
+    return dimension.table.conform(members.where(f"dimension = '{dimension.name}'").withColumns(attributes | stamps))
+
+
+class DimensionChange(NamedTuple):
+    """The rows that a merge adds or really changes, None if there are none, and the dimension's size after it."""
 
+    rows: DataFrame | None
+    size: int
 
-def changed_members(stored: DataFrame, members: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
-    """The rows that :func:`staged_members` add to a dimension or really change in it.
+
+def dimension_changes(stored: Dimensions, members: DataFrame, run_time: datetime) -> dict[Dimension, DimensionChange]:
+    """What :func:`staged_members` do to each dimension.
 
     Surrogate keys never change. New members are numbered on from the highest, in the order of ``first_id``.
     """
-    same = " AND ".join(f"new.{name} <=> old.{name}" for name in dimension.attributes)
-    paired = members.alias("new").join(stored.alias("old"), "business_key", "left")
-    changed = paired.where(f"{dimension.sk} IS NULL OR NOT ({same})").select("new.*", dimension.sk)
-    new_key = stored.selectExpr(f"greatest(max({dimension.sk}), 0)").scalar() + F.col("slot")
-    numbered = number_rows(changed, [F.asc_nulls_first(dimension.sk), "first_id"], "slot")
-    stamps = {dimension.sk: F.coalesce(dimension.sk, new_key), "updated_at": timestamp(run_time)}
-    return dimension.table.conform(numbered.withColumns(stamps))
+    known = union_all(
+        rows.selectExpr(f"'{d.name}' AS dimension", "business_key", f"{d.sk} AS sk", f"{_listed(d)} AS stored")
+        for d, rows in stored.items()
+    )
+    changed = members.join(known, ["business_key", "dimension"], "left").where("NOT attributes <=> stored")
+    changed = number_rows(changed.drop("stored"), ["dimension", F.asc_nulls_first("sk"), "first_id"], "slot")
+    totals = (
+        changed.select("dimension", "sk", "slot")
+        .union(known.selectExpr("dimension", "sk", "NULL"))
+        .groupBy("dimension")
+        .agg(F.min("slot"), F.expr("greatest(max(sk), 0)"), F.expr("count_if(sk IS NULL OR slot IS NULL)"))
+    )
+    by_name, changes = {name: figures for name, *figures in totals.collect()}, {}
+    for dimension in stored:
+        first_slot, highest_key, size = by_name.get(dimension.name, (None, 0, 0))
+        key = F.coalesce("sk", F.col("slot") - first_slot + 1 + highest_key)
+        changes[dimension] = DimensionChange(first_slot and dimension_rows(changed, dimension, key, run_time), size)
+    return changes
+
+
+def _listed(dimension: Dimension) -> str:
+    return f"array({', '.join(f'CAST({name} AS string)' for name in dimension.attributes)})"
 
 
 def resolve_keys(clean: DataFrame, dimensions: Dimensions) -> DataFrame:

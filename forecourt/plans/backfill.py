@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +19,12 @@ from forecourt.functions.time import timestamp
 from forecourt.operators.joins import union_all
 from forecourt.operators.ordering import BY_LINK, with_link_hash
 from forecourt.operators.staging import condense, latest_listings, rejected_rows, with_first_seen_slots
-from forecourt.operators.star import cleanse, resolve_keys, staged_members
+from forecourt.operators.star import cleanse, dimension_rows, resolve_keys, staged_members
 from forecourt.operators.validation import validate
 from forecourt.plans.raw_layer import read_archive
 from forecourt.plans.runs import forget_runs
 from forecourt.plans.warehouse import read_dimensions
-from forecourt.schemas import (
-    DIMENSIONS,
-    FACT,
-    FEED_ORDER,
-    FILE_ORDER,
-    LOCATION,
-    MODEL,
-    REJECTS,
-    SELLER,
-    STAGING,
-    Dimension,
-)
-from forecourt.session import side_by_side
+from forecourt.schemas import DIMENSIONS, FACT, FEED_ORDER, FILE_ORDER, LOCATION, MODEL, REJECTS, SELLER, STAGING
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import TableStore
 
@@ -58,21 +45,12 @@ def backfill(store: TableStore, raw: DataFrame, run_time: datetime, order: Seque
     slot = F.expr(f"(run_id - 1) * {block} + id")
     stamped = versions.withColumns({"slot": slot, "updated_at": timestamp(run_time), "loaded_at": timestamp(run_time)})
     clean = cleanse(stamped)
-
-    def write_dimension(dimension: Dimension) -> int:
-        members = staged_members(clean, dimension, age="slot", recency=f"last_run * {block} + id")
-        keys = {dimension.sk: F.col("first_id"), "updated_at": timestamp(run_time)}
-        return store.replace(dimension.table, members.withColumns(keys))
+    members = materialize(staged_members(clean, age="slot", recency=f"last_run * {block} + id"))
+    dimensions = {d.table: dimension_rows(members, d, F.col("first_id"), run_time) for d in DIMENSIONS}
 
     with store.atomic():
-        side_by_side(
-            store.spark,
-            [
-                lambda: store.replace(REJECTS, rejected_rows(daily)),
-                lambda: store.replace(STAGING, stamped.where(f"last_run = {last_run}")),
-                *(partial(write_dimension, dimension) for dimension in DIMENSIONS),
-            ],
-        )
+        latest = stamped.where(f"last_run = {last_run}")
+        store.replace_all({REJECTS: rejected_rows(daily), STAGING: latest, **dimensions})
         keyed = resolve_keys(clean, read_dimensions(store))
         snapshots = keyed.withColumn("run_id", F.expr("explode(sequence(run_id, last_run))"))
         fact_rows = store.replace(FACT, snapshots.withColumn("fact_id", slot))

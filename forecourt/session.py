@@ -32,6 +32,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # One run compiles several hundred classes, and a streaming job needs them again for each delivery.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Recording where each column was built costs several calls into the JVM per expression.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )
@@ -78,8 +80,6 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small writes do not leave the cluster idle."""
-    if len(actions := list(actions)) == 1:
-        return [actions[0]()]
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

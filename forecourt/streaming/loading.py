@@ -20,7 +20,7 @@ from forecourt.operators.star import cleanse, snapshot, staged_members
 from forecourt.plans.runs import StoredRun, highest_fact_id, record_run, rows_of_run
 from forecourt.plans.staging import load_sightings
 from forecourt.plans.warehouse import read_dimensions, write_members
-from forecourt.schemas import DIMENSIONS, FACT, PAGE_ORDER, RAW_COLUMNS, Dimension, Table, text_columns
+from forecourt.schemas import FACT, PAGE_ORDER, RAW_COLUMNS, Table, text_columns
 from forecourt.session import side_by_side
 from forecourt.sources.markup import SiteLayout
 from forecourt.sources.pages import PARSED_PAGES, parse_pages
@@ -108,21 +108,14 @@ def load_warehouse(
     def apply(delivery: DataFrame) -> None:
         rows, slots = with_slots(materialize(delivery), "id")
         clean, after_id, stamp = cleanse(rows), highest_fact_id(store), run_time or now()
-        earlier = store.read(MEMBER_SOURCES).where(F.col("run_id") == run_id)
-
-        def members(dimension: Dimension) -> DataFrame:
-            known = earlier.where(f"dimension = '{dimension.key}'").selectExpr("business_key AS known", "source_id")
-            outranked = F.expr("business_key = known AND last_id < source_id")
-            return staged_members(clean, dimension).join(known, outranked, "anti")
-
-        sources = (
-            clean.unpivot("id", [dimension.key for dimension in DIMENSIONS], "dimension", "business_key")
-            .groupBy("dimension", "business_key")
-            .agg(F.expr("max(id) AS source_id"), F.lit(run_id).alias("run_id"))
-        )
+        members = materialize(staged_members(clean))
+        earlier = store.read(MEMBER_SOURCES).where(F.col("run_id") == run_id).alias("old")
+        outranked = "new.dimension = old.dimension AND new.business_key = old.business_key AND last_id < source_id"
+        winners = members.alias("new").join(earlier, F.expr(outranked), "anti")
+        sources = members.selectExpr("*", "last_id AS source_id", f"{run_id} AS run_id")
         side_by_side(
             store.spark,
-            [lambda: write_members(store, members, stamp), lambda: store.append(MEMBER_SOURCES, sources)],
+            [lambda: write_members(store, winners, stamp), lambda: store.append(MEMBER_SOURCES, sources)],
         )
         added = store.append(FACT, snapshot(clean, read_dimensions(store), run_id, stamp, after_id))
         record_run(store, run_id, StoredRun(rows_of_run(store, run_id) + added, after_id + slots))
