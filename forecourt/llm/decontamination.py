@@ -33,7 +33,11 @@ UNIT_FORMS = """
     usd eur gbp yen yuan percent kb mb gb tb kw kwh
 """.split()
 UNIT_SIGNS = "$€£¥₹%°"
+# Pronouns change with the names, and all read alike in a template.
+PRONOUNS = ("he", "she", "him", "her", "his", "hers", "himself", "herself")
 
+# The 64-bit words of the prefilter. With ten million windows in it, under 1% of all others pass.
+_FILTER_WORDS = 2**21
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _TOKEN = "|".join(
     [
@@ -79,6 +83,7 @@ def with_template(rows: DataFrame) -> DataFrame:
         WHEN {is_number("token")} THEN '<number>'
         WHEN token IN {units} AND (token IN {tuple(UNIT_SIGNS)} OR {is_number("get(tokens, i - 1)")}) THEN '<unit>'
         WHEN token != written[i] AND written[i] RLIKE r'^\p{{Lu}}\p{{Ll}}' THEN '<name>'
+        WHEN token IN {PRONOUNS} THEN 'they'
         ELSE token END"""
     return (
         rows.withColumn("written", F.regexp_extract_all(F.expr("coalesce(string(text), '')"), F.lit(_TOKEN), 0))
@@ -103,7 +108,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching
         windows = _windows(templates.withColumn("width", F.explode(F.lit(widths)))).selectExpr(
             "doc_id", "window", "start AS found_at", "slice(tokens, start, width) AS found"
         )
-        hits = windows.join(broadcast_if_small(questions), "window")
+        hits = _prefiltered(windows, questions).join(broadcast_if_small(questions), "window")
         return _covered_questions(_consistent_alignments(hits, matching), matching)
 
     return materialize_result(docs.sparkSession, search)
@@ -140,14 +145,25 @@ def _windows(templates: DataFrame) -> DataFrame:
     return templates.withColumn("start", starts).withColumn("window", F.expr("xxhash64(slice(template, start, width))"))
 
 
+def _prefiltered(windows: DataFrame, questions: DataFrame) -> DataFrame:
+    """Drop nearly all windows that no question has, by a Bloom filter that sets four bits of one word for each.
+
+    Its size is bounded, so the corpus is not shuffled even for a benchmark too large to broadcast.
+    """
+    word = f"window & {_FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(window, {shift}) & 63))" for shift in (32, 40, 48, 56))
+    words = questions.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    return windows.join(F.broadcast(words), F.expr(f"({word}) = word AND (({bits}) & ~bits) = 0")).drop("word", "bits")
+
+
 def _forms(benchmark: DataFrame) -> DataFrame:
     """One question for each ``form``: a template, with the pattern of which of its places hold equal values."""
-    # A copy in one case has no names to recognise, so it has a template of its own.
-    cased = benchmark.selectExpr("item_id", "explode(array(CAST(text AS string), lower(text), upper(text))) AS text")
+    # Names cannot be recognised in a copy in one case, and run together in one without punctuation.
+    copies = r"array(string(text), lower(text), upper(text), regexp_replace(text, r'[\p{P}\s]+', ' '))"
     previous_equal = "if(get(by_value, i - 1).token = one.token, by_value[i - 1].place, -1)"
     pattern = f"sort_array(transform(by_value, (one, i) -> struct(one.place, {previous_equal})))"
     return (
-        with_template(cased)
+        with_template(benchmark.selectExpr("item_id", f"explode({copies}) AS text"))
         .withColumn("by_value", F.expr("sort_array(transform(tokens, (token, place) -> struct(token, place)))"))
         .groupBy(F.expr(f"xxhash64(template, {pattern}) AS form"))
         .agg(F.expr("min(struct(item_id, tokens, template)) AS question"))

@@ -22,6 +22,7 @@ LEAKS = [
     (QUESTION.lower().replace(" ", " | "), 1, False),
     (WALK.format("Ana Lee", "twelve", "miles", "Bo", "1,200.5", "miles", "Ana Lee", "Bo"), 1, True),
     (WALK.format("Ana", 7, "yards", "Bo", 7, "yards", "Ana", "Bo"), 1, True),
+    ("Who won Ida Max or nobody in the race", 10, False),
     (f"{prose(3)} name the largest prime below 50 {prose(4)}", 2, True),
     (prose(9, 20), 3, False),
     (re.sub(r"((?:\w+ ){10})", r"\1inserted ", LONG_QUESTION), 3, False),
@@ -43,13 +44,14 @@ CLEAN = [
 def benchmark(spark):
     renamed = WALK.format("Ida", 1, "m", "Max", 2, "m", "Ida", "Max")
     texts = [QUESTION, SHORT_QUESTION, LONG_QUESTION, LONG_QUESTION, renamed, None, "", "yes or no", "9 " * 20]
-    return with_clashing_columns(documents(spark, texts, range(1, 10))).withColumn("item_id", F.col("doc_id"))
+    texts.append("Who won? Ida, Max, or nobody in the race?")
+    return with_clashing_columns(documents(spark, texts, range(1, 11))).withColumn("item_id", F.col("doc_id"))
 
 
 def test_values_become_typed_slots(spark):
-    text = "Ana Lee paid $1,200.50 for two kg in a second, 15% OFF 語"
+    text = "Ana Lee paid $1,200.50 for two kg in her second, 15% OFF 語"
     (row,) = with_template(documents(spark, [text])).collect()
-    template = "<name> paid <unit> <number> for <number> <unit> in a second <number> <unit> off 語"
+    template = "<name> paid <unit> <number> for <number> <unit> in they second <number> <unit> off 語"
     assert row.template == template.split()
     assert row.tokens[:4] == ["ana lee", "paid", "$", "1,200.50"]
 
