@@ -28,8 +28,8 @@ from forecourt.session import spread_for_parsing
 # How byte-level tokenizers split a text into words, and the same rule for a text that is all ASCII.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ASCII_WORD_PATTERN = r"""(?a)'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
-# How many words, and how many verdicts on pairs, a task remembers.
-_CACHED_WORDS, _CACHED_PAIRS = 2**17, 2**17
+# How many verdicts on pairs a task remembers.
+_CACHED_PAIRS = 2**16
 
 
 class Vocabulary:
@@ -94,9 +94,8 @@ class Vocabulary:
         return ids[::-1]
 
     def encoder(self) -> Encoder:
-        """A function from texts to their ids, with bounded caches of its own. Special tokens in a text get their id."""
+        """A function from texts to their ids, with a bounded cache of its own. Special tokens get their own id."""
         compatible = lru_cache(_CACHED_PAIRS)(self.compatible)
-        word_ids = lru_cache(_CACHED_WORDS)(lambda word: self.encode_word(word.encode(), compatible))
         words = _word_splitter()
         special = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)"
         segments = re.compile(f"({special})").split
@@ -109,7 +108,7 @@ class Vocabulary:
                         ids.append(self._special[segment])
                     else:
                         for word in words(segment):
-                            ids.fromlist(word_ids(word))
+                            ids.fromlist(self.encode_word(word.encode(), compatible))
                 offsets.append(len(ids))
             return to_lists(np.array(ids, np.int32), np.array(offsets))
 

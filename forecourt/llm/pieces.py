@@ -64,6 +64,8 @@ def encode_by_pieces(batch: pa.RecordBatch, encode: Encoder) -> Iterator[tuple[p
         part = batch[shared]
         pieces, first_piece = _cut(part["text"])
         pieces = pieces.dictionary_encode()
+        # The hash table's memory would otherwise stay with the worker, on top of what the encoder needs.
+        pa.default_memory_pool().release_unused()
         distinct = pieces.dictionary.cast(pa.string())
         piece_ids = pa.concat_arrays([encode(distinct[some]) for some in text_slices(distinct, _OUTPUT_BYTES)])
         for rows in text_slices(part["text"], _OUTPUT_BYTES):
