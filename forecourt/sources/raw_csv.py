@@ -7,6 +7,7 @@ and so carry ``batch_date`` as their last column.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -42,9 +43,11 @@ def _as_sightings(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _append(raw: DataFrame, path: str, others: Sequence[str], folders: Sequence[str]) -> int:
     cells = (f"coalesce({column}, '') AS `{header}`" for column, header in HEADERS.items())
+    # Under a shared attempt number, this write would also publish the files that a crashed one left behind.
+    own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
     return write_counted(
         raw.selectExpr(*cells, *others, *folders),
-        lambda out: out.options(**_WRITE_OPTIONS).partitionBy(*folders).mode("append").csv(path),
+        lambda out: out.options(**_WRITE_OPTIONS, **own_attempt).partitionBy(*folders).mode("append").csv(path),
     )
 
 

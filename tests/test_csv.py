@@ -5,9 +5,10 @@ from random import Random
 
 import pytest
 
+from forecourt.plans.raw_layer import archive
 from forecourt.plans.staging import read_delivered
 from forecourt.queries import intake
-from forecourt.schemas import BROKEN_FILES, HEADERS, RAW_FILES, RAW_LISTINGS
+from forecourt.schemas import BROKEN_FILES, FEED_ORDER, HEADERS, RAW_FILES, RAW_LISTINGS
 from forecourt.sources.delivered import file_records, split_files
 from forecourt.sources.raw_csv import read_raw_csv, write_raw_csv
 from tests.support import brute_force
@@ -141,3 +142,10 @@ def test_the_raw_store_appends_headed_files_to_each_day(spark, tmp_path):
     files = list(tmp_path.glob("batch_date=2024-03-02/*.csv"))
     headers = [next(csv.reader(file.read_text(encoding="utf-8").splitlines())) for file in files]
     assert headers == [[*HEADERS.values(), "seq"]] * 2
+
+
+def test_what_a_crashed_write_left_unpublished_is_not_published_by_the_next(spark, tmp_path):
+    rows, path = frame(spark, RAW_LISTINGS, [sighting(1, 1, "a")]), tmp_path / "raw"
+    write_raw_csv(rows, str(path / "_temporary" / "0" / "task_1_0001_m_000000"))
+    assert archive(rows, str(path), FEED_ORDER) == 1
+    assert values(read_raw_csv(spark, str(path)), "link") == [("a",)]
