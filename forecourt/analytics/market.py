@@ -43,16 +43,17 @@ def market_cube(snapshot: DataFrame, dimensions: Dimensions) -> DataFrame:
 def seller_scorecard(snapshot: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Per seller: the size, variety, value and reach of its stock, and its rank by size."""
     stock = snapshot.where("seller_sk IS NOT NULL")
-    totals = stock.groupBy("seller_sk").agg(
+    per_seller = stock.groupBy("seller_sk").agg(
         F.expr("count(*) AS listings"),
         F.expr("count(DISTINCT model_sk) AS models"),
         F.expr("count(DISTINCT location_sk) AS locations"),
         wide_sum("price_vnd").alias("stock_value"),
         F.expr("sum(coalesce(views, 0)) AS total_views"),
     )
+    totals = materialize(per_seller)
     medians = exact_quantiles(stock.select("seller_sk", "price_vnd"), ["seller_sk"], "price_vnd", {"median_price": 50})
     # Ranks come from the distinct stock sizes. N ads allow fewer than sqrt(2N) of those.
-    sizes = stock.groupBy("seller_sk").agg(F.expr("count(*) AS listings")).groupBy("listings").count()
+    sizes = totals.groupBy("listings").count()
     ranks = sizes.selectExpr("listings", "sum(count) OVER (ORDER BY listings DESC) - count + 1 AS stock_rank")
     return (
         totals.join(medians, "seller_sk", "left")

@@ -57,3 +57,8 @@ def test_deep_nesting_and_stray_end_tags_take_linear_time():
     notes, _ = READER.details("<p>" * 100_000 + "</i>" * 100_000 + '<div class="notes">end')
     assert notes == "end"
     assert time.perf_counter() - started < 20
+
+
+def test_an_href_of_white_space_is_the_root_but_an_empty_one_is_no_link():
+    html = "".join(f"<li class=car-item><a href='{href}'></a></li>" for href in (" \n", "", " xe-1 "))
+    assert [card[-1] for card in PageReader(SiteLayout()).cards(html)] == ["/", "", "xe-1"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt.plans.runs import next_run_id
 from forecourt.plans.warehouse import import_from_database
-from forecourt.schemas import COUNT_BY_LOCATION, WAREHOUSE_TABLES, Table
+from forecourt.schemas import COUNT_BY_LOCATION, FACT, WAREHOUSE_TABLES, Table
 from forecourt.session import side_by_side
 from forecourt.sources.database import Database, embedded_database_url
 from forecourt.sources.scratch import materialize, scratch_scope, shared_folder
@@ -131,3 +131,12 @@ def test_a_warehouse_moves_from_a_database_into_a_store_unchanged(spark, odd, da
     for table, rows in tables.items():
         assert_same_rows(store.read(table), rows)
     assert next_run_id(store) == 9
+
+
+def test_an_import_that_misses_a_row_publishes_nothing(spark, odd, database, store, monkeypatch):
+    store.adopt(odd)
+    database.replace_all({table: table.empty(spark) for table in WAREHOUSE_TABLES})
+    monkeypatch.setattr(database, "count", lambda name: int(name == FACT.name))
+    with pytest.raises(RuntimeError, match="were imported"):
+        import_from_database(store, database)
+    assert_same_rows(TableStore(spark, store.root).read(FACT), read_table(spark, odd, FACT))
