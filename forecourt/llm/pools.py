@@ -29,6 +29,8 @@ from forecourt.sources.scratch import materialize
 
 # Each document weighs at least this share of a block, which bounds the pairs in a task as well as its shingles.
 _DOCUMENTS_PER_BLOCK = 500
+# The first step cuts blocks this much finer. Its cost falls with their size, and it need not find every link.
+_FIRST_SPLIT = 4
 # Beyond this many blocks, making bitmaps costs less than sending each text to that many tasks.
 _MAX_UNSCREENED_BLOCKS = 12
 # The bits of a block of bitmaps, the least of one bitmap, and the least per shingle.
@@ -68,7 +70,7 @@ def confirm_links(members: DataFrame, rule: LinkRule) -> DataFrame:
     heavy = materialize(_blocks(pools).where("blocks > 1"))
     if heavy.isEmpty():
         return compare(pools.withColumn("tile", F.lit(0)))
-    dealt = lookup(pools, heavy, ["pool"]).fillna({"blocks": 1})
+    dealt = lookup(pools, heavy, ["pool"]).withColumn("blocks", F.expr(f"coalesce({_FIRST_SPLIT} * blocks, 1)"))
     own_blocks = "if(doc_id = pool, sequence(0L, blocks - 1), array(pmod(xxhash64(pool, doc_id), blocks)))"
     links = compare(dealt.withColumn("tile", F.explode(F.expr(own_blocks))))
 
