@@ -2,13 +2,16 @@
 
 A title reads ``<make> <model> <trim> <sales talk>``, with a year anywhere. Where the model ends is learned from the
 titles of each make: at the first word after which they part ways, and at the latest before the engine size or gearbox.
-Titles that editors have split by hand, if there are any, settle the makes and models that they name.
-Sales talk is recognised from a few common openings, and learned from the titles themselves: words
-that sellers of several makes add to an otherwise complete title describe no particular car.
+Titles that editors have split by hand, if there are any, settle the makes and models that they name, also where a
+seller shortens the make, leaves it out or loses a letter.
+Sales talk is recognised from a few common openings and from the words that editors leave out. It is also learned from
+the titles: words that sellers of several makes add to an otherwise complete title describe no particular car.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from forecourt.functions.text import fold_sql
 from forecourt.operators.joins import lookup, lookup_all
 from forecourt.operators.marts import totals_by
 from forecourt.schemas import TITLE_LABELS
+from forecourt.session import side_by_side
 from forecourt.sources.scratch import materialize
 
 # Makes whose name has two words.
@@ -34,8 +38,16 @@ TRIM_START = r"^([0-9][.,][0-9].*|at|mt|cvt|dct|amt)$"
 MIN_MAKES_PER_PHRASE = 3
 # A name is trusted once editors have given it this often, as some of their labels are wrong.
 MIN_LABELS_PER_NAME = 3
+# A make is still recognised from this many of its first letters.
+MIN_SHORTENED_LETTERS = 3
+# A name of these lengths is still recognised without one of its inner letters. Any other must be spelled out.
+MIN_MISSPELT_LENGTH, MAX_MISSPELT_LENGTH = 5, 40
+# A word is sales talk if editors leave it out of this share of the titles that have it.
+MIN_LEFT_OUT_SHARE = 0.9
 
 _PARTS = ("make", "model", "trim")
+# White space, with any accents that sit on no letter.
+_SPACES = r"(?U)(?:^\p{Mn}+|\s\p{Mn}*)+"
 
 
 def canonical_models(dim_model: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -47,8 +59,11 @@ def canonical_models(dim_model: DataFrame, labels: DataFrame | None = None) -> D
     """
     members = dim_model.select("model_sk", "model_name", "model_year")
     titles = members.groupBy("model_name").agg(F.expr("count(*) AS members"), F.expr("min(model_sk) AS first_sk"))
-    known = materialize(_known_models(TITLE_LABELS.empty(dim_model.sparkSession) if labels is None else labels))
-    parts = materialize(_split_titles(materialize(_with_make_end(_tokenise(titles), known)), known))
+    spark = dim_model.sparkSession
+    labels = TITLE_LABELS.empty(spark) if labels is None else labels
+    inputs = _tokenise(titles), _known_models(labels), _talk_words(labels)
+    titles, known, talk = side_by_side(spark, (partial(materialize, rows) for rows in inputs))
+    parts = materialize(_split_titles(materialize(_with_make_end(titles, known)), known, talk))
 
     # A part is spelled by the majority of the titles that share it and the parts before it.
     spellings = []
@@ -81,16 +96,53 @@ def _key(plain: str) -> str:
 
 
 def _known_models(labels: DataFrame) -> DataFrame:
-    """The models that editors agree on, with the commonest spelling of their make."""
+    """The models that editors agree on, with the commonest spelling of their ``make`` and ``model``."""
+    spaced = (f"trim(regexp_replace({part}, r'{_SPACES}', ' ')) AS {part}" for part in ("make", "model"))
     keys = (f"{_key(_plain(part))} AS {part}_key" for part in ("make", "model"))
-    named = labels.selectExpr("make", *keys).where("make_key != '' AND model_key != ''")
-    votes = F.expr("count(*) AS labels"), F.expr("mode(make, true) AS make")
+    named = labels.selectExpr(*spaced).selectExpr("*", *keys).where("make_key != '' AND model_key != ''")
+    votes = F.expr("count(*) AS labels"), F.expr("mode(make, true) AS make"), F.expr("mode(model, true) AS model")
     return named.groupBy("make_key", "model_key").agg(*votes).where(f"labels >= {MIN_LABELS_PER_NAME}")
 
 
+def _openings(known: DataFrame) -> DataFrame:
+    """The key of each ``opening`` of a title that can only mean one known ``make`` and ``model``.
+
+    Of several readings, that with the fewest faults wins. Digits are never taken as lost, as a CX-3 is no CX-30.
+    """
+
+    def varied(key: str, first: int, variant: str, where: str) -> str:
+        places = f"filter(sequence({first}, {MAX_MISSPELT_LENGTH}), at -> at < length({key}) AND {where})"
+        return f"transform({places}, at -> {variant})"
+
+    def misspelt(key: str) -> str:
+        fits = f"length({key}) BETWEEN {MIN_MISSPELT_LENGTH} AND {MAX_MISSPELT_LENGTH}"
+        return varied(key, 2, f"overlay({key}, '', at, 1)", f"{fits} AND substr({key}, at, 1) BETWEEN 'a' AND 'z'")
+
+    shortened = varied("make_key", MIN_SHORTENED_LETTERS, "left(make_key, at)", "true")
+    readings = (
+        known.selectExpr("*", f"explode(array(make_key, '') || {shortened} || {misspelt('make_key')}) AS typed_make")
+        .selectExpr("*", f"explode(array(model_key) || {misspelt('model_key')}) AS typed_model")
+        .selectExpr("*", "int(typed_make != make_key) + int(typed_model != model_key) AS faults")
+        .groupBy(F.expr("typed_make || typed_model AS opening"))
+        .agg(F.expr("min(struct(faults, make, model)) AS first"), F.expr("max(struct(-faults, make, model)) AS last"))
+    )
+    sure = readings.where("first.make = last.make AND first.model = last.model")
+    return sure.select("opening", "first.make", "first.model")
+
+
+def _talk_words(labels: DataFrame) -> DataFrame:
+    """Each plain ``word`` that editors nearly always leave out, in titles of several makes."""
+    reading = _plain("concat_ws(' ', make, model, trim)")
+    titles = labels.selectExpr("title AS model_name", f"split({reading}, '[ -]') AS reading")
+    words = _tokenise(titles).selectExpr("reading", "explode(keys) AS word").where("word NOT RLIKE '[0-9]'")
+    left_out = F.expr("avg(int(NOT array_contains(reading, word))) AS left_out")
+    uses = words.groupBy("word").agg(left_out, F.expr("count(DISTINCT reading[0]) AS makes"))
+    return uses.where(f"left_out >= {MIN_LEFT_OUT_SHARE} AND makes >= {MIN_MAKES_PER_PHRASE}").select("word")
+
+
 def _tokenise(titles: DataFrame) -> DataFrame:
     """Add a title's ``words`` from the make on, without years, and their plain ``keys``."""
-    spaced = r"trim(regexp_replace(model_name, r'(?U)(?:^\p{Mn}+|\s\p{Mn}*)+', ' '))"
+    spaced = f"trim(regexp_replace(model_name, r'{_SPACES}', ' '))"
     engine_apart = rf"regexp_replace({spaced}, r'\b([0-9][.,][0-9])-?(?=\p{{L}})', '$1 ')"
     lead_in = f"size(split(regexp_extract(array_join(keys, ' '), '^(?:(?:{'|'.join(LEAD_INS)}) )*', 0), ' ')) - 1"
 
@@ -111,34 +163,46 @@ def _tokenise(titles: DataFrame) -> DataFrame:
 
 
 def _with_make_end(titles: DataFrame, known: DataFrame) -> DataFrame:
-    """Add the number of words that name the make. A title that starts with a known model is given its make."""
+    """Add the number of words that name the make. A title that opens with a known model gets the editors' words."""
+    openings = materialize(_openings(known))
+    longest = openings.selectExpr("max(length(opening))").first()[0] or 1
+    cuts = titles.withColumn("cut", F.expr(f"explode(sequence(1, least(size(keys), {longest})))"))
+    named = lookup(cuts.withColumn("opening", F.expr(_key(_join("keys", "0", "cut")))), openings, ["opening"], "inner")
+    cars = named.groupBy("model_name").agg(F.expr("max(struct(cut, make, model)) AS car"))
     makes = known.groupBy(F.col("make_key").alias("two_words")).agg(F.expr("true AS is_make"))
-    owners = known.groupBy("model_key").agg(F.expr("min(make) AS make"), F.expr("count(*) AS makes")).where("makes = 1")
-    starts = {"one_word": "1", "two_words": "2"}
-    started = titles.selectExpr("*", *(f"{_key(_join('keys', '0', end))} AS {name}" for name, end in starts.items()))
-    by_start = [(owners.selectExpr(f"model_key AS {name}", f"make AS {name}_make"), [name]) for name in starts]
-    has_two_words = f"size(keys) > 1 AND (is_make OR {_join('keys', '0', '2')} IN {TWO_WORD_MAKES})"
+
+    def renamed(words: str, name: str) -> str:
+        """Once the model is known, a number that was kept as its possible name is a year."""
+        rest = f"filter(slice({words}, car.cut + 1, size(keys)), (word, at) -> keys[car.cut + at] NOT RLIKE '{YEAR}')"
+        return f"coalesce(split({name}, ' ') || {rest}, {words}) AS {words}"
+
+    name, first_two = "car.make || ' ' || car.model", _join("keys", "0", "2")
+    has_two_words = f"size(keys) > 1 AND (is_make OR {first_two} IN {TWO_WORD_MAKES})"
     return (
-        lookup_all(started, [(makes, ["two_words"]), *by_start])
-        .selectExpr("*", "coalesce(two_words_make, one_word_make) AS left_out")
+        lookup(titles.withColumn("two_words", F.expr(_key(first_two))), makes, ["two_words"])
+        .join(cars, "model_name", "left")
         .selectExpr(
             *titles.drop("words", "keys").columns,
-            "coalesce(split(left_out, ' ') || words, words) AS words",
-            f"coalesce(split({_plain('left_out')}, ' ') || keys, keys) AS keys",
-            f"if(left_out IS NULL, if({has_two_words}, 2, 1), size(split(left_out, ' '))) AS make_end",
+            renamed("words", name),
+            renamed("keys", _plain(name)),
+            f"if(car IS NULL, if({has_two_words}, 2, 1), size(split(car.make, ' '))) AS make_end",
         )
     )
 
 
-def _split_titles(titles: DataFrame, known: DataFrame) -> DataFrame:
+def _split_titles(titles: DataFrame, known: DataFrame, talk: DataFrame) -> DataFrame:
     """Cut each title into its parts, as written and as keys."""
+    words = titles.selectExpr("model_name", "make_end", "posexplode(keys) AS (at, word)")
+    last_plain_word = F.expr("max(greatest(at, make_end)) + 1 AS talk_start")
+    talk_starts = lookup(words, talk, ["word"], "anti").groupBy("model_name").agg(last_plain_word)
     opening = rf"r'^(.*?)(?: [-,|])? (?:{'|'.join(SALES_OPENINGS)})\b'"
     known_end = f"size(split(nullif(regexp_extract(array_join(keys, ' '), {opening}, 1), ''), ' '))"
     trim_start = f"array_position(transform(keys, (key, at) -> at > make_end AND key RLIKE r'{TRIM_START}'), true)"
     bounds = {"make": ("0", "make_end"), "model": ("make_end", "model_end"), "trim": ("model_end", "car_end")}
     cars = materialize(
         titles.join(_learned_ends(titles), "model_name", "left")
-        .selectExpr("*", f"least(size(keys), learned_end, nullif({known_end}, -1)) AS car_end")
+        .join(talk_starts, "model_name", "left")
+        .selectExpr("*", f"least(size(keys), learned_end, talk_start, nullif({known_end}, -1)) AS car_end")
         .selectExpr("*", f"least(car_end, CAST(nullif({trim_start}, 0) AS int) - 1) AS name_end")
     )
     return (

@@ -69,9 +69,25 @@ def test_editors_labels_of_other_titles_settle_makes_and_models(spark, large_sam
     held_out = records(labels.where("label_id % 4 = 0 AND model IS NOT NULL"))
     members = members_titled(spark, [row["title"] for row in held_out])
     found = canonical_models(members, labels.where("label_id % 4 > 0"))
-    pairs = list(zip(held_out, values(found, "model_sk", "make", "model")))
-    right = sum((key(row["make"]), key(row["model"])) == (key(make), key(model)) for row, (_, make, model) in pairs)
-    assert right > 0.75 * len(pairs)
+    pairs = list(zip(held_out, found.orderBy("model_sk").collect()))
+    for parts in (["make", "model"], ["trim"]):
+        right = sum(all(key(label[part]) == key(row[part]) for part in parts) for label, row in pairs)
+        assert right > 0.95 * len(pairs)
+
+
+def test_known_models_are_recognised_under_short_missing_and_misspelt_names(spark):
+    known = [("Toyota", "Fortuner"), ("Mercedes-Benz", "GLC"), ("Mazda", "CX-30"), ("Kia", "Sport"), ("Fiat", "Sport")]
+    labels = [{"title": f"{make} {model}", "make": make, "model": model} for make, model in known * 3]
+    expected = {
+        "Toyta Fortner 2.4 G": ("Toyota", "Fortuner", "2.4 G"),
+        "Fortuner 2019 2.4 G": ("Toyota", "Fortuner", "2.4 G"),
+        "Mer GLC 2.0": ("Mercedes-Benz", "GLC", "2.0"),
+        "Mazda CX-3 1.5": ("Mazda", "CX-3", "1.5"),
+        "Toy Story 1.0": ("Toy", "Story", "1.0"),
+        "Sport Van 1.0": ("Sport", "Van", "1.0"),
+    }
+    found = canonical_models(members_titled(spark, expected), frame(spark, TITLE_LABELS, labels))
+    assert {row.model_name: (row.make, row.model, row.trim) for row in found.collect()} == expected
 
 
 def test_prices_of_a_car_are_united_across_its_titles(spark):
