@@ -4,6 +4,9 @@ Texts are reduced to templates, in which those values are typed slots: "Tom ran
 both become ``<name> ran <number> <unit>``. Windows of both sides' templates are joined by hash. The windows that
 align a question with one place of a document must then fill its slots consistently: what is one value in the
 question is one value in the document, and different names stay different.
+
+All that a document shares with the benchmark is its excerpt. Documents with the same excerpt are judged once, so a
+passage that many documents and many questions have in common does not pair each of the one with each of the other.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import broadcast_if_small
+from forecourt.operators.joins import broadcast_if_small, lookup
 from forecourt.session import spread_for_parsing
 from forecourt.sources.scratch import materialize, materialize_result
 
@@ -102,23 +105,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching
     """
 
     def search() -> DataFrame:
-        questions = materialize(_question_windows(benchmark, matching))
-        widths = [width for (width,) in questions.select("width").distinct().collect()] or [matching.window]
-        templates = with_template(spread_for_parsing(docs).select("doc_id", "text"))
-        windows = _windows(templates.withColumn("width", F.explode(F.lit(widths)))).selectExpr(
-            "doc_id", "window", "start AS found_at", "slice(tokens, start, width) AS found"
-        )
-        hits = _prefiltered(windows, questions).join(broadcast_if_small(questions), "window")
-        return _covered_questions(_consistent_alignments(hits, matching), matching)
+        holders, leaks = _search(docs, benchmark, matching)
+        return lookup(holders, materialize(leaks), ["excerpt"], "inner").drop("excerpt")
 
     return materialize_result(docs.sparkSession, search)
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching = TemplateMatching()) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``n_items`` found, and the longest match of :func:`find_leaks`."""
-    leaks = find_leaks(docs, benchmark, matching).groupBy(F.col("doc_id").alias("leaking"))
-    best = "min_by(struct(item_id, matched_tokens, reparameterised), struct(-matched_tokens, item_id)) AS best"
-    leaks = broadcast_if_small(materialize(leaks.agg(F.count("*").alias("n_items"), F.expr(best))))
+    leaks = broadcast_if_small(_leaking_documents(docs, benchmark, matching).withColumnRenamed("doc_id", "leaking"))
     return (
         docs.select("doc_id")
         .join(leaks, F.expr("doc_id <=> leaking"), "left")
@@ -135,10 +130,49 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching = TemplateMatching()) -> DataFrame:
     """The rows, unchanged, of the documents in which :func:`find_leaks` finds nothing."""
-    leaks = broadcast_if_small(find_leaks(docs, benchmark, matching).select("doc_id"))
+    leaks = broadcast_if_small(_leaking_documents(docs, benchmark, matching).select("doc_id"))
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
+def _leaking_documents(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
+    """Each ``doc_id`` that holds any questions, with their number as ``n_items`` and the ``best`` match."""
+
+    def summarise() -> DataFrame:
+        holders, leaks = _search(docs, benchmark, matching)
+        best = "min_by(struct(item_id, matched_tokens, reparameterised), struct(-matched_tokens, item_id)) AS best"
+        verdicts = materialize(leaks.groupBy("excerpt").agg(F.count("*").alias("n_items"), F.expr(best)))
+        return lookup(holders, verdicts, ["excerpt"], "inner").drop("excerpt")
+
+    return materialize_result(docs.sparkSession, summarise)
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching) -> tuple[DataFrame, DataFrame]:
+    """The ``excerpt`` of each ``doc_id`` that has one, and the questions that each excerpt holds."""
+    questions = materialize(_question_windows(benchmark, matching))
+    shared = _shared_windows(docs, questions, matching)
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "window", "found_at", "found")) for half in range(2)))
+    holders = materialize(shared.groupBy("doc").agg(digest.alias("excerpt")))
+    judged = lookup(shared, holders.groupBy("excerpt").agg(F.min("doc").alias("doc")), ["doc"], "inner")
+    hits = lookup(judged, questions, ["window"], "inner")
+    return holders.select("doc.doc_id", "excerpt"), _covered_questions(_consistent_alignments(hits, matching), matching)
+
+
+def _shared_windows(docs: DataFrame, questions: DataFrame, matching: TemplateMatching) -> DataFrame:
+    """Each ``window`` of a ``doc`` that some question has, with the tokens ``found`` and its distance from the first.
+
+    The id is wrapped in a struct, where null joins like any other value.
+    """
+    widths = [width for (width,) in questions.select("width").distinct().collect()] or [matching.window]
+    templates = with_template(spread_for_parsing(docs).select("doc_id", "text"))
+    windows = _windows(templates.withColumn("width", F.explode(F.lit(widths)))).selectExpr(
+        "struct(doc_id) AS doc", "window", "start", "slice(tokens, start, width) AS found"
+    )
+    passed = materialize(_prefiltered(windows, questions).distinct())
+    shared = lookup(passed, questions.select("window").distinct(), ["window"], "left_semi")
+    placed = lookup(shared, shared.groupBy("doc").agg(F.min("start").alias("first")), ["doc"])
+    return materialize(placed.selectExpr("doc", "window", "start - first AS found_at", "found"))
+
+
 def _windows(templates: DataFrame) -> DataFrame:
     """A row for each ``start`` of ``width`` tokens, counted from 1, with the hash of that ``window``."""
     starts = F.expr("explode(if(size(template) < width, array(), sequence(1, size(template) - width + 1)))")
@@ -193,13 +227,13 @@ def _question_windows(benchmark: DataFrame, matching: TemplateMatching) -> DataF
 
 
 def _consistent_alignments(hits: DataFrame, matching: TemplateMatching) -> DataFrame:
-    """Gather the windows that put a question at one place of a document, at most one per token of the question."""
+    """Gather the windows that put a question at one place of an excerpt, at most one per token of the question."""
     # A name is known by its last word, so that "If Tom" and "Tom" are one value.
     filled = """transform(slots, slot -> struct(
         slot.place, slot.kind,
         substring_index(slot.value, ' ', -1) AS asked,
         substring_index(get(found, slot.place - start), ' ', -1) AS given))"""
-    alignments = hits.groupBy("doc_id", "form", "item_id", "length", F.expr("found_at - start AS shift")).agg(
+    alignments = hits.groupBy("excerpt", "form", "item_id", "length", F.expr("found_at - start AS shift")).agg(
         F.expr("array_distinct(flatten(collect_set(sequence(start, start + width - 1)))) AS places"),
         F.expr(f"array_distinct(flatten(collect_set({filled}))) AS slots"),
     )
@@ -218,17 +252,18 @@ def _consistent_alignments(hits: DataFrame, matching: TemplateMatching) -> DataF
 
 
 def _covered_questions(alignments: DataFrame, matching: TemplateMatching) -> DataFrame:
-    """Unite the alignments of a question in a document, as every inserted or missing word begins a new one."""
+    """Unite the alignments of a question in an excerpt, as every inserted or missing word begins a new one."""
     covered = (
         alignments.withColumn("place", F.explode("places"))
-        .groupBy("doc_id", "item_id", "form", "length")
+        .groupBy("excerpt", "item_id", "form", "length")
         .agg(F.expr("size(collect_set(place)) AS matched_tokens"), F.expr("bool_or(reparameterised) AS changed"))
         .withColumn("coverage", F.expr("least(matched_tokens / length, 1)"))
         .where(f"matched_tokens >= {matching.min_tokens} OR coverage >= {matching.min_share}")
     )
     best = F.expr("max(struct(coverage, matched_tokens, NOT changed AS verbatim)) AS best")
     return (
-        covered.groupBy("doc_id", "item_id")
+        covered.groupBy("excerpt", "item_id")
         .agg(best)
-        .selectExpr("doc_id", "item_id", "best.matched_tokens", "best.coverage", "NOT best.verbatim AS reparameterised")
+        .withColumn("reparameterised", ~F.col("best.verbatim"))
+        .select("excerpt", "item_id", "best.matched_tokens", "best.coverage", "reparameterised")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 CLASHING_NAMES = """
     score found strength bin quality tokens template written window width start item_id leaking hash bytes row slot
     slot_bits shard prefix sketch digest node pool size kept component_id ids scan n_words rank leaves copy cell
+    doc excerpt first
 """.split()
 
 

@@ -74,6 +74,18 @@ def test_null_and_repeated_ids_among_clashing_columns(spark, benchmark):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [(3,), (3,)]
 
 
+def test_a_passage_of_many_documents_and_many_questions_counts_for_all_of_them(spark):
+    preamble, questions = prose(6, 15), [prose(seed, 20) for seed in range(100, 140)]
+    benchmark = documents(spark, [f"{preamble} {text}" for text in questions]).withColumnRenamed("doc_id", "item_id")
+    quoting = [f"{prose(seed, seed % 9)} {preamble} {prose(-seed - 1000, 5)}" for seed in range(200, 260)]
+    docs = documents(spark, [*quoting, f"{preamble} {questions[7]}", prose(6, 12)])
+    assert values(flag_leaks(docs, benchmark), "doc_id", "n_items", "item_id", "matched_tokens") == [
+        *((key, 40, 0, 15) for key in range(60)),
+        (60, 40, 7, 35),
+        (61, 0, None, 0),
+    ]
+
+
 def test_very_long_and_repetitive_questions(spark):
     texts = [prose(5, 40_000), "again and " * 40_000]
     benchmark = documents(spark, texts).withColumnRenamed("doc_id", "item_id")
