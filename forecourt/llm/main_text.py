@@ -26,6 +26,7 @@ from forecourt.llm.min_cut import source_side
 from forecourt.llm.page_blocks import (
     ARTICLE,
     ARTICLE_TAGS,
+    FRAME,
     FURNITURE,
     HEADING_TAGS,
     PLAIN,
@@ -110,12 +111,14 @@ def declared_regions(blocks: list[Block]) -> list[int]:
         headlines[element.parent] += headlines[element] + (element.tag == "main")
         stories[element.parent] += stories[element] + (element.tag == "article" and headlines[element] > 0)
     titled = {element.parent for element in elements if element.tag == "h1" and element.parent.parent}
+    frames = set(_frames(elements, prose))
 
     def kind_of(element: Element) -> int:
         """What only wraps the page, or the article proper, is neither. A headline over much prose is an article."""
         share = prose[element] / max(prose[None], 1)
-        if element.kind == FURNITURE:
-            return PLAIN if element.tag != "header" and headlines[element] and share > 1 / 2 else FURNITURE
+        if element.kind in (FURNITURE, FRAME):
+            wraps_page = element.tag != "header" and headlines[element] and share > 1 / 2
+            return PLAIN if wraps_page or element in frames else FURNITURE
         if stories[element]:
             return PLAIN
         return ARTICLE if element in titled and share > 1 / 4 else element.kind
@@ -206,6 +209,19 @@ def _elements(blocks: list[Block]) -> list[Element]:
     return list(found)
 
 
+def _frames(elements: list[Element], prose: Counter[Element | None]) -> Iterator[Element]:
+    """What looks like furniture, but lies around the page's only article, which has most of the ``prose``."""
+    if sum(element.tag == "article" and element.kind == ARTICLE for element in elements) > 1:
+        return
+    inner_tags = set()
+    for element in reversed(elements):
+        if 2 * prose[element] > prose[None]:
+            if element.kind == ARTICLE:
+                inner_tags.add(element.tag)
+            elif element.kind == FRAME and ("article" in inner_tags or (inner_tags and element.tag == "form")):
+                yield element
+
+
 def _distance(a: Element, b: Element) -> int:
     steps = 0
     while a is not b and steps < _FAR:

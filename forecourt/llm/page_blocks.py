@@ -32,8 +32,10 @@ FURNITURE_NAMES = frozenset(
     comment comments commentlist reply replies respond responses discussion disqus""".split()
 )
 ARTICLE_NAMES = frozenset("article main content post entry story prose".split())
+# Furniture that may also frame the article: a form around the page, an unclosed header, a layout with a sidebar.
+FRAME_TAGS, FRAME_NAMES = frozenset(["form", "header"]), frozenset(["sidebar", "side", "rail"])
 
-PLAIN, ARTICLE, FURNITURE, UNSEEN = range(4)
+PLAIN, ARTICLE, FURNITURE, FRAME, UNSEEN = range(5)
 
 # Every alternative runs to its end or to the end of the page, so broken markup is still read in linear time.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -44,8 +46,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Names such as "has-sidebar" or "tag-social" describe what surrounds or concerns an element, not what it is.
-_QUALIFIED_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Names such as "has-sidebar" or "comments-open" describe what surrounds or concerns an element, not what it is.
+_QUALIFIED_NAME = re.compile(
+    r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|(?:comments|ads?)[-_](?:open|closed|enabled|disabled|free)\b)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
@@ -115,7 +119,7 @@ class _Page:
         while not is_inline and (self._current.tag == "p" or self._current.tag in ENDED_BY.get(tag, ())):
             self._close_current()
         kind = UNSEEN if self._current.kind == UNSEEN else _kind(tag, attributes)
-        if is_inline and kind != UNSEEN and (self._open["pre"] or (kind != FURNITURE and not self._open[tag])):
+        if is_inline and kind != UNSEEN and (self._open["pre"] or (kind < FURNITURE and not self._open[tag])):
             # Plain inline elements do not shape the page, and in a code listing names such as "comment" are colours.
             return
         if kind != UNSEEN:
@@ -162,6 +166,7 @@ def _kind(tag: str, attributes: str) -> int:
             names = {word.lower() for word in _NAME_WORD.findall(_QUALIFIED_NAME.sub("", named))}
     if tag in UNSEEN_TAGS:
         return UNSEEN
-    if tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names):
-        return FURNITURE
+    if (furniture_names := FURNITURE_NAMES.intersection(names)) or tag in FURNITURE_TAGS:
+        may_frame = furniture_names <= FRAME_NAMES and (tag in FRAME_TAGS or tag not in FURNITURE_TAGS)
+        return FRAME if may_frame else FURNITURE
     return ARTICLE if tag in ARTICLE_TAGS or not ARTICLE_NAMES.isdisjoint(names) else PLAIN
