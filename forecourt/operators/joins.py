@@ -28,7 +28,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key. The result equals a plain join.
+    """Join ``rows`` to a ``table`` that has one row per key, or few. The result equals a plain join.
 
     A table that Spark takes for small is measured, and broadcast if it really is. Otherwise the hot keys
     of ``rows`` are found in a sample and salted, which reads ``rows`` twice: materialize it if it is costly.
@@ -36,11 +36,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return lookup_all(rows, [(table, keys)], how)
 
 
-def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
-    """Apply :func:`lookup` for several tables. Every sample is drawn from ``rows`` before any join."""
-    threshold, joined = max_broadcast_bytes(rows.sparkSession), rows
-    hopeful = {place: table for place, (table, _) in enumerate(tables) if estimated_bytes(table) <= threshold}
-    verdicts = dict(zip(hopeful, _measure_small(list(hopeful.values()))))
+def lookup_all(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left", sizes: Sequence[int] = ()
+) -> DataFrame:
+    """Apply :func:`lookup` for several tables. Every sample is drawn from ``rows`` before any join.
+
+    Give the ``sizes`` of the tables, as sums of :func:`row_bytes`, if an earlier pass has measured them.
+    """
+    spark, joined = rows.sparkSession, rows
+    if sizes:
+        limit = max_measured_broadcast_bytes(spark)
+        verdicts = {place: size <= limit for place, size in enumerate(sizes)}
+    else:
+        threshold = max_broadcast_bytes(spark)
+        hopeful = {place: table for place, (table, _) in enumerate(tables) if estimated_bytes(table) <= threshold}
+        verdicts = dict(zip(hopeful, _measure_small(list(hopeful.values()))))
     for place, (table, keys) in enumerate(tables):
         small = verdicts.get(place, False)
         if small or (hot := find_hot_keys(rows, keys)) is None:
@@ -63,7 +73,7 @@ def _measure_small(tables: Sequence[DataFrame]) -> list[bool]:
     if not tables or (limit := max_measured_broadcast_bytes(tables[0].sparkSession)) < 0:
         return [False] * len(tables)
     sizes = union_all(
-        table.selectExpr(f"{number} AS number", f"{_row_bytes(table.schema)} AS bytes")
+        table.selectExpr(f"{number} AS number", f"{row_bytes(table.schema)} AS bytes")
         for number, table in enumerate(tables)
     )
     measured, numbers = Observation(), range(len(tables))
@@ -72,14 +82,14 @@ def _measure_small(tables: Sequence[DataFrame]) -> list[bool]:
     return [(measured.get.get(str(number)) or 0) <= limit for number in numbers]
 
 
-def _row_bytes(fields: StructType, prefix: str = "") -> str:
+def row_bytes(fields: StructType, prefix: str = "") -> str:
     """SQL for about what Spark's row format needs: one word for each value, and whatever does not fit in it."""
     return " + ".join(["8L", *(_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in fields)])
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        return _row_bytes(kind, f"{value}.")
+        return row_bytes(kind, f"{value}.")
     if isinstance(kind, MapType):
         parts = {"map_keys": kind.keyType, "map_values": kind.valueType}
         return " + ".join(_value_bytes(f"{part}({value})", ArrayType(items)) for part, items in parts.items())

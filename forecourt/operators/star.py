@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.parsing import magnitude_or_null, plain_year, positive_count
 from forecourt.functions.text import business_key, key_text
 from forecourt.functions.time import timestamp
-from forecourt.operators.joins import lookup_all, union_all
+from forecourt.operators.joins import lookup_all, row_bytes, union_all
 from forecourt.operators.numbering import number_rows
 from forecourt.schemas import DIMENSIONS, FACT, SELLER_MAX_CHARS, Dimension
 
@@ -72,13 +72,21 @@ def dimension_rows(members: DataFrame, dimension: Dimension, key: Column, run_ti
 
 
 class DimensionChange(NamedTuple):
-    """The rows that a merge adds or really changes, None if there are none, and the dimension's size after it."""
+    """The ``rows`` that a merge adds or really changes, None if there are none.
+
+    After it the dimension has ``size`` members, whose business and surrogate ``keys`` take ``key_bytes`` in memory.
+    """
 
     rows: DataFrame | None
     size: int
+    keys: DataFrame
+    key_bytes: int
+
 
+Changes = Mapping[Dimension, DimensionChange]
 
-def dimension_changes(stored: Dimensions, members: DataFrame, run_time: datetime) -> dict[Dimension, DimensionChange]:
+
+def dimension_changes(stored: Dimensions, members: DataFrame, run_time: datetime) -> Changes:
     """What :func:`staged_members` do to each dimension.
 
     Surrogate keys never change. New members are numbered on from the highest, in the order of ``first_id``.
@@ -89,17 +97,24 @@ def dimension_changes(stored: Dimensions, members: DataFrame, run_time: datetime
     )
     changed = members.join(known, ["business_key", "dimension"], "left").where("NOT attributes <=> stored")
     changed = number_rows(changed.drop("stored"), ["dimension", F.asc_nulls_first("sk"), "first_id"], "slot")
+    # Every member counts once: a stored one by its row in ``known``, and a new one by that in ``changed``.
+    member_bytes = f"if(sk IS NULL OR slot IS NULL, {row_bytes(known.select('business_key', 'sk').schema)}, NULL)"
+    figures = "min(slot)", "greatest(max(sk), 0)", "any(sk IS NULL)", f"count({member_bytes})", f"sum({member_bytes})"
     totals = (
-        changed.select("dimension", "sk", "slot")
-        .union(known.selectExpr("dimension", "sk", "NULL"))
+        changed.select("dimension", "business_key", "sk", "slot")
+        .union(known.selectExpr("dimension", "business_key", "sk", "NULL"))
         .groupBy("dimension")
-        .agg(F.min("slot"), F.expr("greatest(max(sk), 0)"), F.expr("count_if(sk IS NULL OR slot IS NULL)"))
+        .agg(*map(F.expr, figures))
     )
-    by_name, changes = {name: figures for name, *figures in totals.collect()}, {}
-    for dimension in stored:
-        first_slot, highest_key, size = by_name.get(dimension.name, (None, 0, 0))
+    by_name, changes = {name: values for name, *values in totals.collect()}, {}
+    for dimension, before in stored.items():
+        first_slot, highest_key, grows, size, key_bytes = by_name.get(dimension.name, (None, 0, False, 0, 0))
         key = F.coalesce("sk", F.col("slot") - first_slot + 1 + highest_key)
-        changes[dimension] = DimensionChange(first_slot and dimension_rows(changed, dimension, key, run_time), size)
+        rows = first_slot and dimension_rows(changed, dimension, key, run_time)
+        keys = before.select("business_key", dimension.sk)
+        if grows:
+            keys = keys.union(rows.where(F.col(dimension.sk) > highest_key).select(keys.columns))
+        changes[dimension] = DimensionChange(rows, size, keys, key_bytes)
     return changes
 
 
@@ -107,17 +122,17 @@ def _listed(dimension: Dimension) -> str:
     return f"array({', '.join(f'CAST({name} AS string)' for name in dimension.attributes)})"
 
 
-def resolve_keys(clean: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add the surrogate key that goes with each business key."""
-    return lookup_all(
-        clean, [(rows.selectExpr(f"business_key AS {d.key}", d.sk), [d.key]) for d, rows in dimensions.items()]
-    )
+def resolve_keys(clean: DataFrame, dimensions: Dimensions, key_bytes: Sequence[int] = ()) -> DataFrame:
+    """Add the surrogate key that goes with each business key. Known ``key_bytes`` spare measuring the dimensions."""
+    tables = [(rows.selectExpr(f"business_key AS {d.key}", d.sk), [d.key]) for d, rows in dimensions.items()]
+    return lookup_all(clean, tables, sizes=key_bytes)
 
 
-def snapshot(clean: DataFrame, dimensions: Dimensions, run_id: int, run_time: datetime, after_id: int) -> DataFrame:
-    """One fact row per cleansed staging row, with ids above ``after_id``."""
+def snapshot(clean: DataFrame, changes: Changes, run_id: int, run_time: datetime, after_id: int) -> DataFrame:
+    """A fact row per cleansed staging row, with ids above ``after_id``. The ``changes`` need not be written yet."""
+    keys, key_bytes = {d: change.keys for d, change in changes.items()}, [c.key_bytes for c in changes.values()]
     stamps = {"fact_id": F.col("slot") + after_id, "run_id": F.lit(run_id), "loaded_at": timestamp(run_time)}
-    return FACT.conform(resolve_keys(clean, dimensions).withColumns(stamps))
+    return FACT.conform(resolve_keys(clean, keys, key_bytes).withColumns(stamps))
 
 
 def latest_snapshot(fact: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def stored_runs(store: TableStore) -> dict[int, StoredRun]:
     return {run_id: StoredRun(rows, highest_id) for run_id, rows, highest_id in runs}
 
 
+def highest_noted_run(store: TableStore) -> int | None:
+    """The highest stored run if the store has a note of any. Nothing is scanned or written."""
+    return max((run_id for run_id, *_ in store.note(_RUNS_NOTE) or []), default=None)
+
+
 def next_run_id(store: TableStore) -> int:
     """One above the highest stored run, or 1."""
     return max(stored_runs(store), default=0) + 1

@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.star import Dimensions
+from forecourt.operators.star import Dimensions, latest_snapshot
 from forecourt.plans.raw_layer import raw_history
-from forecourt.schemas import DIMENSIONS, RAW_LISTINGS, RUN_EVENTS, Dimension, Table
+from forecourt.plans.runs import highest_noted_run
+from forecourt.schemas import DIMENSIONS, FACT, RAW_LISTINGS, RUN_EVENTS, Dimension, Table
 from forecourt.sources.control_log import ControlLog
 from forecourt.sources.files import Folder
 from forecourt.sources.scratch import scratch_path
@@ -34,6 +35,15 @@ def read_input(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return store.read(table)
 
 
+def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows of the highest run. A store has a note of which that is, so no earlier run is opened."""
+    if is_store(spark, folder):
+        store = TableStore(spark, folder)
+        if (run_id := highest_noted_run(store)) is not None:
+            return store.read(FACT).where(f"run_id = {run_id}")
+    return latest_snapshot(read_input(spark, folder, FACT))
+
+
 def read_examples(spark: SparkSession, folder: str, table: Table) -> DataFrame | None:
     """A table of hand-made labels, or None if ``folder`` has none."""
     return read_table(spark, folder, table) if Folder(spark, folder).exists(f"{table.name}.parquet") else None

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import entities, titles
 from forecourt.analytics.fraud import suspect_ads
-from forecourt.operators.star import latest_snapshot
-from forecourt.queries.common import read_examples, read_input
-from forecourt.schemas import AD_REVIEWS, FACT, MODEL, RAW_LISTINGS, SELLER, STAGING, TITLE_LABELS
+from forecourt.queries.common import read_examples, read_input, read_latest_snapshot
+from forecourt.schemas import AD_REVIEWS, MODEL, RAW_LISTINGS, SELLER, STAGING, TITLE_LABELS
 
 SELLER_NETWORKS_SQL = """
 WITH RECURSIVE stretches AS (
@@ -64,7 +63,7 @@ def canonical_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_by_canonical_model(spark: SparkSession, folder: str) -> DataFrame:
     """Current listings and prices per make, model, trim and year, however the titles were written."""
-    current = latest_snapshot(read_input(spark, folder, FACT))
+    current = read_latest_snapshot(spark, folder)
     return titles.price_by_canonical_model(current, canonical_models(spark, folder))
 
 

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import market, pricing
 from forecourt.analytics.location_effects import location_effects
-from forecourt.operators.star import latest_snapshot
-from forecourt.queries.common import LATEST_SNAPSHOT_SQL, dimensions_in, folded_sql, mean_sql, quantile_sql, read_input
+from forecourt.queries.common import (
+    LATEST_SNAPSHOT_SQL,
+    dimensions_in,
+    folded_sql,
+    mean_sql,
+    quantile_sql,
+    read_input,
+    read_latest_snapshot,
+)
 from forecourt.queries.warehouse import CLEANSED_STAGING_SQL
-from forecourt.schemas import BODY_STYLE, CONDITION, FACT, LOCATION, MODEL, ORIGIN, SELLER, STAGING
-
-
-def _current_ads(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_snapshot(read_input(spark, folder, FACT))
-
+from forecourt.schemas import BODY_STYLE, CONDITION, LOCATION, MODEL, ORIGIN, SELLER, STAGING
 
 PRICE_GUIDE_SQL = f"""
 SELECT min(title) AS model_name, model_year, count(*) AS listings, {quantile_sql("price_vnd", 25)} AS q1_price,
@@ -27,7 +29,7 @@ GROUP BY {folded_sql("title")}, model_year
 
 def current_price_guide(spark: SparkSession, folder: str) -> DataFrame:
     """Exact price quartiles per model and year, from the latest snapshot so that each ad counts once."""
-    return market.price_guide(_current_ads(spark, folder), read_input(spark, folder, MODEL.table))
+    return market.price_guide(read_latest_snapshot(spark, folder), read_input(spark, folder, MODEL.table))
 
 
 _CUBE = (LOCATION, BODY_STYLE, ORIGIN, CONDITION)
@@ -42,7 +44,7 @@ GROUP BY CUBE (location, body_style, origin, condition) HAVING count(*) > 0
 
 def market_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Current stock and prices by location, body style, origin and condition, with every subtotal."""
-    return market.market_cube(_current_ads(spark, folder), dimensions_in(spark, folder, _CUBE))
+    return market.market_cube(read_latest_snapshot(spark, folder), dimensions_in(spark, folder, _CUBE))
 
 
 SELLER_SCORECARD_SQL = f"""
@@ -57,7 +59,7 @@ WHERE seller_sk IS NOT NULL GROUP BY seller_sk, seller
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers ranked by current stock, with its value, reach and variety."""
-    return market.seller_scorecard(_current_ads(spark, folder), read_input(spark, folder, SELLER.table))
+    return market.seller_scorecard(read_latest_snapshot(spark, folder), read_input(spark, folder, SELLER.table))
 
 
 TOP_BY_LOCATION_SQL = f"""
@@ -73,7 +75,7 @@ QUALIFY rank_no <= 10
 def top_listings_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most viewed current ads in each location."""
     locations, models = read_input(spark, folder, LOCATION.table), read_input(spark, folder, MODEL.table)
-    return market.top_by_location(_current_ads(spark, folder), locations, models)
+    return market.top_by_location(read_latest_snapshot(spark, folder), locations, models)
 
 
 DEPRECIATION_SQL = f"""
@@ -126,4 +128,4 @@ def comparable_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_price_effects(spark: SparkSession, folder: str) -> DataFrame:
     """How much dearer each location is for the same car, which its mean price cannot show."""
-    return location_effects(_current_ads(spark, folder), read_input(spark, folder, LOCATION.table))
+    return location_effects(read_latest_snapshot(spark, folder), read_input(spark, folder, LOCATION.table))

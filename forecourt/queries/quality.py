@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.quality import distortions, feed, integrity
-from forecourt.queries.common import LATEST_SNAPSHOT_SQL, dimensions_in, folded_sql, read_input
+from forecourt.queries.common import LATEST_SNAPSHOT_SQL, dimensions_in, folded_sql, read_input, read_latest_snapshot
 from forecourt.queries.staging import ACCEPTED_SQL, VALIDATED_SQL
 from forecourt.queries.warehouse import CLEAN_ROWS_SQL, CLEANSED_STAGING_SQL
 from forecourt.schemas import DIMENSIONS, FACT, RAW_COLUMNS, RAW_LISTINGS, SPEC_COLUMNS, STAGING
@@ -95,7 +95,7 @@ WHERE state != 'changed' OR changed_columns != ''
 
 def reconcile_staging_fact(spark: SparkSession, folder: str) -> DataFrame:
     """How far the latest snapshot lags behind staging, link by link."""
-    return integrity.reconcile(read_input(spark, folder, STAGING), read_input(spark, folder, FACT))
+    return integrity.reconcile(read_input(spark, folder, STAGING), read_latest_snapshot(spark, folder))
 
 
 FIELD_PROFILE_SQL = " UNION ALL ".join(

@@ -19,7 +19,7 @@ from forecourt.operators.numbering import with_slots
 from forecourt.operators.star import cleanse, snapshot, staged_members
 from forecourt.plans.runs import StoredRun, highest_fact_id, record_run, rows_of_run
 from forecourt.plans.staging import load_sightings
-from forecourt.plans.warehouse import read_dimensions, write_members
+from forecourt.plans.warehouse import member_changes, write_dimensions
 from forecourt.schemas import FACT, PAGE_ORDER, RAW_COLUMNS, Table, text_columns
 from forecourt.session import side_by_side
 from forecourt.sources.markup import SiteLayout
@@ -113,11 +113,15 @@ def load_warehouse(
         outranked = "new.dimension = old.dimension AND new.business_key = old.business_key AND last_id < source_id"
         winners = members.alias("new").join(earlier, F.expr(outranked), "anti")
         sources = members.selectExpr("*", "last_id AS source_id", f"{run_id} AS run_id")
-        side_by_side(
+        changes = member_changes(store, winners, stamp)
+        added, *_ = side_by_side(
             store.spark,
-            [lambda: write_members(store, winners, stamp), lambda: store.append(MEMBER_SOURCES, sources)],
+            [
+                lambda: store.append(FACT, snapshot(clean, changes, run_id, stamp, after_id)),
+                lambda: write_dimensions(store, changes),
+                lambda: store.append(MEMBER_SOURCES, sources),
+            ],
         )
-        added = store.append(FACT, snapshot(clean, read_dimensions(store), run_id, stamp, after_id))
         record_run(store, run_id, StoredRun(rows_of_run(store, run_id) + added, after_id + slots))
 
     return start_job(store, f"load_warehouse_run_{run_id}", staged, apply, interval)

@@ -7,12 +7,20 @@ import pytest
 from forecourt.analytics.history import price_history
 from forecourt.analytics.sketches import heavy_hitters
 from forecourt.operators.joins import lookup
-from forecourt.operators.star import latest_snapshot, with_attributes
+from forecourt.operators.star import (
+    cleanse,
+    dimension_changes,
+    latest_snapshot,
+    snapshot,
+    staged_members,
+    with_attributes,
+)
 from forecourt.operators.validation import accepted_sightings
+from forecourt.plans.runs import stored_runs
 from forecourt.queries import intake, marts, staging, warehouse
-from forecourt.queries.common import dimensions_in
-from forecourt.schemas import DIMENSIONS, FACT, RAW_LISTINGS, SELLER
-from forecourt.session import estimated_bytes, max_broadcast_bytes
+from forecourt.queries.common import RUN_TIME, dimensions_in, read_latest_snapshot
+from forecourt.schemas import DIMENSIONS, FACT, LOCATION, RAW_LISTINGS, SELLER, STAGING
+from forecourt.session import MAX_MEASURED_BROADCAST, estimated_bytes, max_broadcast_bytes
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_table
 
@@ -62,6 +70,27 @@ def test_the_latest_snapshot_skips_the_folders_of_other_runs(spark, odd, store,
     assert re.search(r"PartitionFilters: .*run_id#\d+L = 8", plan_of(latest_snapshot(store.read(FACT)), "formatted"))
 
 
+def test_a_store_names_its_latest_snapshot_without_a_spark_job(spark, odd, store):
+    store.replace(FACT, read_table(spark, odd, FACT))
+    runs, jobs = stored_runs(store), spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    latest = read_latest_snapshot(spark, store.root)
+    assert max(jobs()) == last_job
+    assert dict(latest.groupBy("run_id").count().collect()) == {8: runs[8].rows}
+
+
+def test_a_load_broadcasts_only_the_keys_that_its_merge_measured_as_small(spark, sample, plan_of, request):
+    request.addfinalizer(lambda: spark.conf.unset(MAX_MEASURED_BROADCAST))
+    clean = cleanse(read_table(spark, sample, STAGING)).selectExpr("*", "id AS slot")
+    changes = dimension_changes(dimensions_in(spark, sample), staged_members(clean), RUN_TIME)
+    # A row of keys takes three words and 32 hex digits.
+    assert all(56 * change.keys.count() == 56 * change.size == change.key_bytes for change in changes.values())
+    for spare_bytes, joins in {0: (4, 2), -1: (3, 3)}.items():
+        spark.conf.set(MAX_MEASURED_BROADCAST, changes[LOCATION].key_bytes + spare_bytes)
+        plan = plan_of(snapshot(clean, changes, 9, RUN_TIME, 0))
+        assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == joins
+
+
 def test_small_dimensions_are_broadcast(spark, sample, plan_of):
     plan = plan_of(with_attributes(read_table(spark, sample, FACT), dimensions_in(spark, sample)))
     assert plan.count("BroadcastHashJoin") == len(DIMENSIONS) and "hashpartitioning" not in plan
