@@ -5,6 +5,10 @@ both become ``<name> ran <number> <unit>``. Windows of both sides' templates are
 align a question with one place of a document must then fill its slots consistently: what is one value in the
 question is one value in the document, and different names stay different.
 
+A window of almost only slots would match every list of numbers or names, so it is compared only where a wordier
+window, an anchor, has aligned its question. Questions with such windows, and very short ones, are also looked for in
+two stricter views: with their names as plain words, and word for word. In the last, every window is an anchor.
+
 All that a document shares with the benchmark is its excerpt. Documents with the same excerpt are judged once, so a
 passage that many documents and many questions have in common does not pair each of the one with each of the other.
 """
@@ -13,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import broadcast_if_small, lookup
@@ -41,6 +45,7 @@ PRONOUNS = ("he", "she", "him", "her", "his", "hers", "himself", "herself")
 
 # The 64-bit words of the prefilter. With ten million windows in it, under 1% of all others pass.
 _FILTER_WORDS = 2**21
+_VIEWS = ["slotted", "named", "literal"]
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _TOKEN = "|".join(
     [
@@ -57,10 +62,11 @@ _TOKEN = "|".join(
 class TemplateMatching:
     """When a document counts as holding a question.
 
-    Windows have ``window`` tokens, of which ``min_words`` must be plain words. A shorter question is one
-    window, and one under ``min_question`` tokens is too common a phrase to look for. Consistent windows must
-    cover ``min_tokens`` tokens of the question, or ``min_share`` of it. An alignment is consistent if
-    ``min_consistency`` of its repeated slot values agree, or if that share of its slots is simply unchanged.
+    Windows have ``window`` tokens, and a shorter question is one window. It takes ``min_words`` plain words, in a
+    question of ``min_question`` tokens, for a window to be found by itself with other values. Any other is found word
+    for word, or in line with one that has them. Consistent windows must cover ``min_tokens`` tokens of the question,
+    or ``min_share`` of it. An alignment is consistent if ``min_consistency`` of its repeated slot values agree, or if
+    that share of its slots is simply unchanged.
     """
 
     window: int = 8
@@ -101,7 +107,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching
 
     ``matched_tokens`` and ``coverage`` say how much of the question was found, and ``reparameterised``
     whether some slot has another value. Of questions that differ only in their values, the lowest id is
-    named. Null and empty texts match nothing. Rows that share an id, null included, are one document.
+    named, and a short or slot-heavy one also where its own words stand. No question is too short to be found.
+    Texts without words or numbers, null included, match nothing. Rows that share an id, null too, are one document.
     """
 
     def search() -> DataFrame:
@@ -149,34 +156,69 @@ def _leaking_documents(docs: DataFrame, benchmark: DataFrame, matching: Template
 def _search(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching) -> tuple[DataFrame, DataFrame]:
     """The ``excerpt`` of each ``doc_id`` that has one, and the questions that each excerpt holds."""
     questions = materialize(_question_windows(benchmark, matching))
-    shared = _shared_windows(docs, questions, matching)
+    anchors, dense = questions.where("anchor"), questions.where("NOT anchor")
+    dense = None if dense.isEmpty() else dense
+    shared = _shared_windows(docs, anchors, dense, matching)
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "window", "found_at", "found")) for half in range(2)))
     holders = materialize(shared.groupBy("doc").agg(digest.alias("excerpt")))
     judged = lookup(shared, holders.groupBy("excerpt").agg(F.min("doc").alias("doc")), ["doc"], "inner")
-    hits = lookup(judged, questions, ["window"], "inner")
-    return holders.select("doc.doc_id", "excerpt"), _covered_questions(_consistent_alignments(hits, matching), matching)
+    hits = lookup(judged, anchors, ["window"], "inner")
+    alignments = _consistent_alignments(hits, matching)
+    if dense is not None:
+        # Judged apart, so that a list filled in another pattern does not undo the match of the words around it.
+        extended = hits.unionByName(_hits_in_line(hits, judged, dense))
+        alignments = alignments.unionByName(_consistent_alignments(extended, matching))
+    return holders.select("doc.doc_id", "excerpt"), _covered_questions(alignments, matching)
+
+
+def _shared_windows(
+    docs: DataFrame, anchors: DataFrame, dense: DataFrame | None, matching: TemplateMatching
+) -> DataFrame:
+    """Each ``window`` of a ``doc`` that some question has, with the tokens ``found`` and its distance from the first.
+
+    The ``dense`` windows count only in line with an anchor, so only documents that have one are searched for them.
+    """
+    texts = spread_for_parsing(docs).select("doc_id", "text")
+    shared = _occurrences(texts, anchors, matching)
+    if dense is not None:
+        anchored = materialize(shared.where("view != 'literal'").select("doc").distinct())
+        texts = texts.join(broadcast_if_small(anchored), F.expr("doc_id <=> doc.doc_id"), "left_semi")
+        shared = shared.unionByName(_occurrences(texts, dense, matching))
+    placed = lookup(shared, shared.groupBy("doc", "view").agg(F.min("start").alias("first")), ["doc", "view"])
+    return materialize(placed.selectExpr("doc", "window", "start - first AS found_at", "found"))
 
 
-def _shared_windows(docs: DataFrame, questions: DataFrame, matching: TemplateMatching) -> DataFrame:
-    """Each ``window`` of a ``doc`` that some question has, with the tokens ``found`` and its distance from the first.
+def _occurrences(texts: DataFrame, questions: DataFrame, matching: TemplateMatching) -> DataFrame:
+    """Each ``start`` in a ``view`` of a ``doc`` at which a ``window`` of the questions is ``found``.
 
     The id is wrapped in a struct, where null joins like any other value.
     """
-    widths = [width for (width,) in questions.select("width").distinct().collect()] or [matching.window]
-    templates = with_template(spread_for_parsing(docs).select("doc_id", "text"))
-    windows = _windows(templates.withColumn("width", F.explode(F.lit(widths)))).selectExpr(
-        "struct(doc_id) AS doc", "window", "start", "slice(tokens, start, width) AS found"
+    shapes = questions.select("view", "width").distinct().collect() or [(_VIEWS[0], matching.window)]
+    listed = ", ".join(f"struct('{view}' AS view, {width} AS width)" for view, width in shapes)
+    windows = _windows(_in_view(with_template(texts).selectExpr("*", f"inline(array({listed}))"))).selectExpr(
+        "struct(doc_id) AS doc", "view", "window", "start", "slice(tokens, start, width) AS found"
     )
     passed = materialize(_prefiltered(windows, questions).distinct())
-    shared = lookup(passed, questions.select("window").distinct(), ["window"], "left_semi")
-    placed = lookup(shared, shared.groupBy("doc").agg(F.min("start").alias("first")), ["doc"])
-    return materialize(placed.selectExpr("doc", "window", "start - first AS found_at", "found"))
+    return lookup(passed, questions.select("window").distinct(), ["window"], "left_semi")
+
+
+def _in_view(templates: DataFrame) -> DataFrame:
+    """Write out slots word by word: none if a row's ``view`` is slotted, the names if named, and all if literal."""
+    words = "split(array_join(tokens, ' '), ' ')"
+    named = "zip_with(template, tokens, (kind, token) -> if(kind = '<name>', token, kind))"
+    template = f"""CASE view
+        WHEN 'slotted' THEN template
+        WHEN 'named' THEN split(array_join({named}, ' '), ' ')
+        ELSE {words} END"""
+    tokens = f"if(view = 'slotted', tokens, {words})"
+    return templates.withColumns({"tokens": F.expr(tokens), "template": F.expr(template)})
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """A row for each ``start`` of ``width`` tokens, counted from 1, with the hash of that ``window``."""
+    """A row for each ``start`` of ``width`` tokens, counted from 1, with the hash of that ``window`` and its view."""
     starts = F.expr("explode(if(size(template) < width, array(), sequence(1, size(template) - width + 1)))")
-    return templates.withColumn("start", starts).withColumn("window", F.expr("xxhash64(slice(template, start, width))"))
+    window = F.expr("xxhash64(view, slice(template, start, width))")
+    return templates.withColumn("start", starts).withColumn("window", window)
 
 
 def _prefiltered(windows: DataFrame, questions: DataFrame) -> DataFrame:
@@ -190,40 +232,67 @@ def _prefiltered(windows: DataFrame, questions: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(words), F.expr(f"({word}) = word AND (({bits}) & ~bits) = 0")).drop("word", "bits")
 
 
-def _forms(benchmark: DataFrame) -> DataFrame:
-    """One question for each ``form``: a template, with the pattern of which of its places hold equal values."""
+def _has_enough_words(kinds: str, length: str, matching: TemplateMatching) -> str:
+    """SQL for whether the ``kinds`` of a window, in a question of some ``length``, tell it from everyday text."""
+    words = f"size(filter({kinds}, kind -> NOT startswith(kind, '<')))"
+    return f"({length} >= {matching.min_question} AND {words} >= {matching.min_words})"
+
+
+def _views(matching: TemplateMatching) -> Column:
+    """The views in which to look for a question: only the slotted one if all its windows are anchors there."""
+    starts = f"sequence(1, greatest(size(template) - {matching.window} + 1, 1))"
+    anchor = _has_enough_words(f"slice(template, start, {matching.window})", "size(template)", matching)
+    return F.when(F.expr(f"forall({starts}, start -> {anchor})"), F.lit(_VIEWS[:1])).otherwise(F.lit(_VIEWS))
+
+
+def _forms(benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
+    """One question for each ``form``: a view's template, with the pattern of which of its places hold equal values."""
     # Names cannot be recognised in a copy in one case, and run together in one without punctuation.
     copies = r"array(string(text), lower(text), upper(text), regexp_replace(text, r'[\p{P}\s]+', ' '))"
     previous_equal = "if(get(by_value, i - 1).token = one.token, by_value[i - 1].place, -1)"
     pattern = f"sort_array(transform(by_value, (one, i) -> struct(one.place, {previous_equal})))"
+    templates = with_template(benchmark.selectExpr("item_id", f"explode({copies}) AS text")).where("size(tokens) > 0")
     return (
-        with_template(benchmark.selectExpr("item_id", f"explode({copies}) AS text"))
+        _in_view(templates.withColumn("view", F.explode(_views(matching))))
         .withColumn("by_value", F.expr("sort_array(transform(tokens, (token, place) -> struct(token, place)))"))
-        .groupBy(F.expr(f"xxhash64(template, {pattern}) AS form"))
+        .groupBy("view", F.expr(f"xxhash64(view, template, {pattern}) AS form"))
         .agg(F.expr("min(struct(item_id, tokens, template)) AS question"))
-        .selectExpr("form", "question.*", "size(question.tokens) AS length")
+        .selectExpr("form", "view", "question.*", "size(question.tokens) AS length")
     )
 
 
 def _question_windows(benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
-    """The windows to look for, each with its slots.
+    """The windows to look for, each with its slots and whether it is an ``anchor``.
 
     A window that recurs in a question is looked for at its first place, and adds to the question's ``length`` once.
-    A document's window thus meets each question once at most, however repetitive both are.
+    A document's window thus meets each question once at most, however repetitive both are. A form without any
+    anchor is left to its question's stricter views.
     """
-    forms = materialize(_forms(benchmark).where(F.col("length") >= matching.min_question))
+    forms = materialize(_forms(benchmark, matching))
     parts = "struct(start, slice(template, start, width) AS kinds, slice(tokens, start, width) AS values) AS parts"
     windows = _windows(forms.withColumn("width", F.least("length", F.lit(matching.window))))
-    keys = ["form", "window", "item_id", "width"]
+    keys = ["form", "view", "window", "item_id", "width"]
     # Written out, or Spark would carry the whole question through the aggregation with each of its windows.
-    windows = materialize(windows.selectExpr(*keys, parts)).groupBy(*keys).agg(F.min("parts").alias("first"))
+    windows = materialize(windows.selectExpr(*keys, "length", parts))
+    anchor = F.expr(f"view = 'literal' OR {_has_enough_words('first.kinds', 'length', matching)}")
+    windows = windows.groupBy(*keys, "length").agg(F.min("parts").alias("first")).withColumn("anchor", anchor)
     slots = "transform(first.kinds, (kind, i) -> struct(first.start + i AS place, kind, first.values[i] AS value))"
-    return windows.selectExpr(
+    windows = windows.selectExpr(
         *keys,
+        "anchor",
         "first.start",
         "count(*) OVER (PARTITION BY form) + width - 1 AS length",
+        "bool_or(anchor) OVER (PARTITION BY form) AS anchored",
         f"filter({slots}, slot -> startswith(slot.kind, '<')) AS slots",
-    ).where(F.col("width") - F.size("slots") >= matching.min_words)
+    )
+    return windows.where("anchored").drop("anchored")
+
+
+def _hits_in_line(hits: DataFrame, excerpts: DataFrame, dense: DataFrame) -> DataFrame:
+    """The ``dense`` windows that stand in an excerpt just where the ``hits`` of their question's anchors put them."""
+    shifts = materialize(hits.selectExpr("excerpt", "form", "found_at - start AS shift").distinct())
+    expected = lookup(shifts, dense, ["form"], "inner").withColumn("found_at", F.expr("start + shift")).drop("shift")
+    return expected.join(excerpts.hint("merge"), ["excerpt", "window", "found_at"])
 
 
 def _consistent_alignments(hits: DataFrame, matching: TemplateMatching) -> DataFrame:

@@ -27,6 +27,7 @@ LEAKS = [
     (prose(9, 20), 3, False),
     (re.sub(r"((?:\w+ ){10})", r"\1inserted ", LONG_QUESTION), 3, False),
     (f"{ODD_TEXTS[-1]} {LONG_QUESTION}", 3, False),
+    ("yes or no", 8, False),
 ]
 CLEAN = [
     WALK.format("Ana", 4, "miles", "Bo", 9, "miles", "Carl", "Dee"),
@@ -34,10 +35,22 @@ CLEAN = [
     WALK.format("Ana", 4, "miles", "Bo", 9, "hours", "Ana", "Bo"),
     "On the way to school Tom walks 3 km and sings.",
     prose(9, 12),
-    "yes or no",
+    "yes or maybe no",
     "1 2 3 4 5 6 7 8 9 10 11 12 13 14",
     *ODD_TEXTS,
 ]
+WEIGHTS = "{} has {} kg, {} {} kg, {} {} kg and {} {} kg. Find the total."
+TERSE_QUESTIONS = [
+    WEIGHTS.format("Tom", 5, "Mary", 7, "Ana", 9, "Bo", 12),
+    "What is the median of 12, 15, 18, 22, 27, 31, 35, 40, 44, 52, 57?",
+    "What is 15% of $240?",
+    "When did Martin Luther King die?",
+    "Who wrote Hamlet",
+    "17 + 25 = ?",
+    "18 + 26 = ?",
+    "2 3 5 7 11 13 17 19 23 29 31 37",
+    "Photosynthesis",
+]
 
 
 @pytest.fixture
@@ -65,6 +78,39 @@ def test_consistent_copies_are_found_and_nothing_else(request, spark, benchmark,
     assert found == [(key, item, changed) for key, (_, item, changed) in enumerate(LEAKS)]
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_every_question_finds_its_own_verbatim_copy(request, spark, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    questions = [*TERSE_QUESTIONS, QUESTION, SHORT_QUESTION, LONG_QUESTION]
+    benchmark = documents(spark, questions).withColumnRenamed("doc_id", "item_id")
+    copies = [
+        (item, copy)
+        for item, text in enumerate(questions)
+        for copy in (text, text.lower(), text.upper(), f"{prose(1)} Daily Quiz {text} See Below {prose(2)}")
+    ]
+    found = find_leaks(documents(spark, [copy for _, copy in copies]), benchmark)
+    expected = [(key, item, 1, False) for key, (item, _) in enumerate(copies)]
+    assert values(found, "doc_id", "item_id", "coverage", "reparameterised") == expected
+
+
+def test_questions_dense_in_values_are_found_with_other_values_but_not_by_a_fragment(spark):
+    benchmark = documents(spark, TERSE_QUESTIONS).withColumnRenamed("doc_id", "item_id")
+    texts = [
+        WEIGHTS.format("Ida Lee", 6, "Max", 8, "Eve", 10, "Al", 13),
+        "What is the median of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11?",
+        "What is 20% of $500?",
+        WEIGHTS.format("Ida", 6, "Ida", 8, "Ida", 10, "Ida", 13),
+        "we carried 9 kg and Bo 12 kg. Find the total.",
+        "Tax is 20% of $500.",
+        "When did Ida Lee die? Who wrote that?",
+        "1 2 3 4 5 6 7 8 9 10 11 12 13 14",
+    ]
+    found = find_leaks(documents(spark, texts, [None, *range(1, len(texts))]), benchmark)
+    expected = [(None, 0, 1, True), (1, 1, 1, True), (2, 2, 1, True)]
+    assert values(found, "doc_id", "item_id", "coverage", "reparameterised") == expected
+
+
 def test_null_and_repeated_ids_among_clashing_columns(spark, benchmark):
     texts = [QUESTION, f"{QUESTION} {LONG_QUESTION}", QUESTION, QUESTION, None, None]
     docs = with_clashing_columns(documents(spark, texts, [None, 1, 2, 2, 3, 3]))
