@@ -232,6 +232,11 @@ def _prefiltered(windows: DataFrame, questions: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(words), F.expr(f"({word}) = word AND (({bits}) & ~bits) = 0")).drop("word", "bits")
 
 
+def _value(token: str) -> str:
+    """SQL for what a token is compared by. A name is known by its last word, so "If Tom" and "Tom" are one value."""
+    return f"substring_index({token}, ' ', -1)"
+
+
 def _has_enough_words(kinds: str, length: str, matching: TemplateMatching) -> str:
     """SQL for whether the ``kinds`` of a window, in a question of some ``length``, tell it from everyday text."""
     words = f"size(filter({kinds}, kind -> NOT startswith(kind, '<')))"
@@ -249,12 +254,13 @@ def _forms(benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
     """One question for each ``form``: a view's template, with the pattern of which of its places hold equal values."""
     # Names cannot be recognised in a copy in one case, and run together in one without punctuation.
     copies = r"array(string(text), lower(text), upper(text), regexp_replace(text, r'[\p{P}\s]+', ' '))"
-    previous_equal = "if(get(by_value, i - 1).token = one.token, by_value[i - 1].place, -1)"
+    by_value = f"sort_array(transform(tokens, (token, place) -> struct({_value('token')} AS value, place)))"
+    previous_equal = "if(get(by_value, i - 1).value = one.value, by_value[i - 1].place, -1)"
     pattern = f"sort_array(transform(by_value, (one, i) -> struct(one.place, {previous_equal})))"
     templates = with_template(benchmark.selectExpr("item_id", f"explode({copies}) AS text")).where("size(tokens) > 0")
     return (
         _in_view(templates.withColumn("view", F.explode(_views(matching))))
-        .withColumn("by_value", F.expr("sort_array(transform(tokens, (token, place) -> struct(token, place)))"))
+        .withColumn("by_value", F.expr(by_value))
         .groupBy("view", F.expr(f"xxhash64(view, template, {pattern}) AS form"))
         .agg(F.expr("min(struct(item_id, tokens, template)) AS question"))
         .selectExpr("form", "view", "question.*", "size(question.tokens) AS length")
@@ -297,11 +303,10 @@ def _hits_in_line(hits: DataFrame, excerpts: DataFrame, dense: DataFrame) -> Dat
 
 def _consistent_alignments(hits: DataFrame, matching: TemplateMatching) -> DataFrame:
     """Gather the windows that put a question at one place of an excerpt, at most one per token of the question."""
-    # A name is known by its last word, so that "If Tom" and "Tom" are one value.
-    filled = """transform(slots, slot -> struct(
+    filled = f"""transform(slots, slot -> struct(
         slot.place, slot.kind,
-        substring_index(slot.value, ' ', -1) AS asked,
-        substring_index(get(found, slot.place - start), ' ', -1) AS given))"""
+        {_value("slot.value")} AS asked,
+        {_value("get(found, slot.place - start)")} AS given))"""
     alignments = hits.groupBy("excerpt", "form", "item_id", "length", F.expr("found_at - start AS shift")).agg(
         F.expr("array_distinct(flatten(collect_set(sequence(start, start + width - 1)))) AS places"),
         F.expr(f"array_distinct(flatten(collect_set({filled}))) AS slots"),

@@ -111,6 +111,15 @@ def test_questions_dense_in_values_are_found_with_other_values_but_not_by_a_frag
     assert values(found, "doc_id", "item_id", "coverage", "reparameterised") == expected
 
 
+def test_questions_of_one_template_stay_apart_if_only_one_repeats_a_name(spark):
+    gift = "If {} gives {} apples to {}, how many apples does {} have?"
+    questions = [gift.format("Tom", 3, "Mary", "Tom"), gift.format("Ana", 4, "Bo", "Carl")]
+    benchmark = documents(spark, questions).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, [*questions, gift.format("Ida", 5, "Max", "Ida"), gift.format("Ida", 5, "Max", "Eve")])
+    found = values(find_leaks(docs, benchmark), "doc_id", "item_id", "reparameterised")
+    assert found == [(0, 0, False), (1, 1, False), (2, 0, True), (3, 1, True)]
+
+
 def test_null_and_repeated_ids_among_clashing_columns(spark, benchmark):
     texts = [QUESTION, f"{QUESTION} {LONG_QUESTION}", QUESTION, QUESTION, None, None]
     docs = with_clashing_columns(documents(spark, texts, [None, 1, 2, 2, 3, 3]))
