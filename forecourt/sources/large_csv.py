@@ -3,10 +3,17 @@
 A quoted cell may hold line breaks, so a block cannot tell from its own text whether it starts inside quotes.
 But a line does only one of three things to that state: it keeps it, flips it, or sets it. Each block works out its
 lines for both possible starts, and a pass over one summary per block then settles which start is the true one.
+The text is copied once, compressed, and only the records that span several lines are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +58,8 @@ def split_files_on_disk(store: TableStore, path: str) -> DataFrame:
     A broken file has its path as its name, and no content, as it stays where it is.
     """
     files = register_files(store, path)
-    records, unclosed = _records(lookup(_lines(store.spark, path), files.select("path", "file_id"), ["path"], "inner"))
+    lines = lookup(_follow_blocks(_lines(store.spark, path)), files.select("path", "file_id"), ["path"], "inner")
+    records, unclosed = _records(materialize(lines.drop("path"), "zstd"))
     headers = records.where("row_no = 0").selectExpr("file_id", f"{header_sql('record')} AS header")
     layouts = headers.selectExpr("file_id", "size(header) AS width", f"{positions_sql('header')} AS positions")
     layouts = materialize(layouts.join(files.select("file_id", "batch_date"), "file_id"))
@@ -78,18 +86,44 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``record`` with its ``row_no``, 0 for a header, and the files that end inside quotes, which have none."""
-    # Each pair holds a value for a start outside quotes, and one for a start inside. State 1 is inside.
+def _follow_blocks(lines: DataFrame) -> DataFrame:
+    """Add the state ``before`` each line, the one it ``ends`` in, and the records ``begun`` in its block so far.
+
+    Each is a pair: a value for a start outside quotes, and one for a start inside. State 1 is inside.
+    ``lines`` must come straight from the scan, where a task meets the lines of a block in order.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            cuts = {end for name in ("path", "block") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+            for part in (batch[start:end] for start, end in pairwise([0, *sorted(cuts)])):
+                if (block := (part["path"][0].as_py(), part["block"][0].as_py())) != current:
+                    current, state, count = block, np.arange(2), 0
+                outside, inside = part["ends"].flatten().to_numpy().reshape(-1, 2).T
+                flips = np.cumsum(outside > inside)
+                last_set = np.maximum.accumulate(np.where(outside == inside, np.arange(len(part)), -1))[:, None]
+                after = (np.where(last_set < 0, state, (outside + flips)[last_set]) + flips[:, None]) % 2
+                before = np.vstack([state, after[:-1]]).astype(np.int32)
+                begun = count + np.cumsum((before == 0) & ~np.asarray(part["is_blank"])[:, None], axis=0)
+                state, count = after[-1], begun[-1]
+                offsets = np.arange(0, before.size + 1, 2, dtype=np.int32)
+                pairs = (pa.ListArray.from_arrays(offsets, values.ravel()) for values in (before, begun))
+                yield pa.record_batch([*part.columns, *pairs], [*part.schema.names, "before", "begun"])
+
     ends = (f"CAST(NOT {is_record_sql(text)} AS int)" for text in ("line", "'\"' || line"))
-    in_block, in_file = "PARTITION BY file_id, block ORDER BY place", "PARTITION BY file_id ORDER BY block"
-    begun = (f"count_if(before[{start}] = 0 AND NOT is_blank) OVER ({in_block})" for start in (0, 1))
     lines = lines.selectExpr("*", f"array({', '.join(ends)}) AS ends", r"line RLIKE r'\A *+\r?\n' AS is_blank")
-    lines = _with_states(lines.drop("path"), in_block)
-    lines = materialize(lines.selectExpr("*", f"array({', '.join(begun)}) AS begun"))
+    columns = ", ".join(f"{name} {kind}" for name, kind in lines.dtypes)
+    return lines.mapInArrow(follow, f"{columns}, before array<int>, begun array<bigint>")
+
 
-    last_line = "max_by(struct(array(ends[before[0]], ends[before[1]]) AS ends, begun), place) AS last"
-    blocks = lines.groupBy("file_id", "block").agg(F.expr(last_line)).select("file_id", "block", "last.*")
+def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``record`` with its ``row_no``, 0 for a header, and the files that end inside quotes, which have none."""
+    in_file = "PARTITION BY file_id ORDER BY block"
+    blocks = lines.groupBy("file_id", "block").agg(
+        F.expr("array(max_by(ends[before[0]], place), max_by(ends[before[1]], place)) AS ends"),
+        F.expr("array(max(begun[0]), max(begun[1])) AS begun"),
+    )
     blocks = materialize(
         _with_states(blocks, in_file).selectExpr(
             "file_id",
@@ -104,8 +138,8 @@ def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     whole = placed.where("is_whole AND NOT is_blank").selectExpr("file_id", "row_no", "line AS record")
     joined = F.expr("array_join(sort_array(collect_list(struct(block, place, line))).line, '') AS record")
-    records = union_all([whole, placed.where("NOT is_whole").groupBy("file_id", "row_no").agg(joined)])
-    return materialize(records), blocks.where("is_unclosed").select("file_id")
+    spanning = materialize(placed.where("NOT is_whole").groupBy("file_id", "row_no").agg(joined), "zstd")
+    return union_all([whole, spanning]), blocks.where("is_unclosed").select("file_id")
 
 
 def _with_states(rows: DataFrame, window: str) -> DataFrame:

@@ -13,6 +13,7 @@ from forecourt.sources.delivered import file_records, split_files
 from forecourt.sources.raw_csv import read_raw_csv, write_raw_csv
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, values
+from tests.support.disk import disk_use
 from tests.support.rows import day, frame, read_rows, sighting
 
 on_all_tables = pytest.mark.parametrize("folder", ["sample", "odd", "empty"], indirect=True)
@@ -126,6 +127,24 @@ def test_files_that_many_tasks_share_give_the_rows_of_whole_files(store, inbox,
     assert values(store.read(BROKEN_FILES), "file_id") == broken and broken[:2] == [(3,), (4,)]
 
 
+def test_the_text_of_a_file_on_disk_is_copied_once_and_not_shuffled(spark, store, inbox):
+    random, file = Random(4), inbox / "2024-03-01.csv"
+    links = [random.randbytes(250).hex() for _ in range(4000)]
+    file.write_text("\n".join(["Link xe", *links]))
+    with disk_use(spark) as used:
+        assert values(read_delivered(store, str(inbox)), "row_no", "link") == list(enumerate(links, 1))
+    assert used["scratch"] < file.stat().st_size
+    assert used["shuffle"] < 0.05 * file.stat().st_size
+
+
+def test_an_open_quote_is_carried_from_one_batch_of_lines_to_the_next(spark, store, inbox, request):
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    links = ["a" + "\n" * (number % 5) + "b" * (number % 2) for number in range(40)]
+    (inbox / "2024-03-01.csv").write_text("Link xe\n" + "".join(f'"{link}"\n\n' for link in links))
+    assert values(read_delivered(store, str(inbox)), "row_no", "link") == list(enumerate(links, 1))
+
+
 def test_any_text_survives_the_raw_store(spark, tmp_path):
     random, pieces = Random(2), ['"', ",", "\n", "\r\n", "\r", " ", "\t", "\\", "#", "\0", "\ufeff", "🚗", "N/A"]
     texts = ["".join(random.choices(pieces, k=random.randrange(6))) for _ in range(2000)] + ["x" * 2_000_000]
