@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import blank
+from forecourt.functions.text import blank, blank_sql
 from forecourt.functions.time import timestamp
+from forecourt.operators.joins import filter_by_ids
 from forecourt.operators.numbering import number_rows
 from forecourt.operators.ordering import BY_LINK, LINK_KEY, with_link_hash
 from forecourt.operators.validation import IS_ACCEPTED, IS_REJECTED, as_listings
@@ -27,7 +28,7 @@ _IS_WRITTEN = """
 def condense(validated: DataFrame, order: Sequence[str] = FEED_ORDER, per_day: bool = False) -> DataFrame:
     """Keep the last accepted sighting of each link, or link and day, and one copy of each rejected one.
 
-    One pre-aggregated pass serves both the merge and the quarantine. ``first_seen`` is the position
+    All given columns are sorted and shuffled, after a pre-aggregation. ``first_seen`` is the position
     of the first row that a kept row stands for, and ``sightings`` is the number of such rows.
     """
     position = f"struct(batch_date, {', '.join(order)})"
@@ -62,13 +63,20 @@ def seq_sql(order: Sequence[str]) -> str:
 
 
 def latest_listings(condensed: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
-    """The typed candidate for each link, with its position.
+    """The typed candidate for each link, with its position."""
+    return as_listings(condensed.where(IS_ACCEPTED), *_position_columns(order))
 
-    Rows from files or pages have ``wins_day`` set: they replace a stored row of their day whatever its ``seq``.
-    """
+
+def latest_positions(sightings: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """The ``sighting_id`` and position of each link's last accepted sighting. No text but the link is read."""
+    keys = sightings.where(IS_ACCEPTED).select("sighting_id", "link", "batch_date", *order, "reasons")
+    return condense(keys, order).selectExpr("sighting_id", f"{blank_sql('link')} AS link", *_position_columns(order))
+
+
+def _position_columns(order: Sequence[str]) -> list[str]:
+    """Rows from files or pages have ``wins_day`` set: they replace a stored row of their day whatever its ``seq``."""
     position = [f"coalesce({seq_sql(order)}, 0) AS seq", *(name for name in order if name != "seq")]
-    keep = ["batch_date", *position, "first_seen", f"{tuple(order) != FEED_ORDER} AS wins_day"]
-    return as_listings(condensed.where(IS_ACCEPTED), *keep)
+    return ["batch_date", *position, "first_seen", f"{tuple(order) != FEED_ORDER} AS wins_day"]
 
 
 def with_first_seen_slots(listings: DataFrame) -> DataFrame:
@@ -94,14 +102,21 @@ def upsert_actions(stored: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def upserted_rows(stored: DataFrame, actions: DataFrame, run_time: datetime, above: int = 0) -> DataFrame:
-    """The staging rows that :func:`upsert_actions` write. Each replaces a whole stored row, even with blanks.
+def winning_values(sightings: DataFrame, actions: DataFrame) -> DataFrame:
+    """The typed data columns of just the sightings that :func:`upsert_actions` write, by ``sighting_id``."""
+    return as_listings(filter_by_ids(sightings, actions.select("sighting_id")), "sighting_id").drop("link")
+
+
+def upserted_rows(
+    stored: DataFrame, actions: DataFrame, values: DataFrame, run_time: datetime, above: int = 0
+) -> DataFrame:
+    """The staging rows that ``actions`` write with their ``values``. Each replaces a whole row, even with blanks.
 
     Ids never change. New links are numbered on from the highest, or from ``above``, in first-seen order.
     """
     new_id = stored.selectExpr(f"greatest(max(id), {above}, 0)").scalar() + F.col("slot")
-    new_links = with_first_seen_slots(actions.where("id IS NULL").select(*LINK_KEY, "first_seen"))
-    rows = actions.join(new_links.drop("first_seen"), list(LINK_KEY), "left")
+    new_links = with_first_seen_slots(actions.where("id IS NULL").select("sighting_id", "link", "first_seen"))
+    rows = actions.join(new_links.select("sighting_id", "slot"), "sighting_id", "left").join(values, "sighting_id")
     return STAGING.conform(rows.withColumns({"id": F.coalesce("id", new_id), "updated_at": timestamp(run_time)}))
 
 

@@ -1,6 +1,7 @@
 """What the loading steps promise beyond their results: repeats, limits and keys."""
 
 from pathlib import Path
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ from forecourt.sources.raw_csv import read_raw_csv, write_raw_csv
 from forecourt.sources.tables import TableStore, read_table
 from forecourt.sources.upserts import apply_changes
 from tests.support.compare import assert_same_rows, duckdb_over, ranked, records, sql_records, values
-from tests.support.rows import day, frame, night, sighting, write_tables
+from tests.support.disk import disk_use
+from tests.support.rows import day, frame, night, sighting, write_rows, write_tables
 
 
 def contents(store, tables):
@@ -76,6 +78,19 @@ def test_links_get_distinct_ids_even_if_a_feed_reuses_a_position(spark, store):
     assert values(store.read(STAGING), "id", "link") == [(1, "c"), (2, "a"), (3, "b")]
 
 
+def test_the_text_of_sightings_that_lose_is_not_shuffled(spark, store, tmp_path):
+    # The sellers are made up for the test: random text, which no shuffle can compress.
+    random, days, links, length = Random(1), 50, 80, 1000
+    for on in range(1, days + 1):
+        rows = [sighting(on, seq, f"ad {seq}", seller=random.randbytes(length // 2).hex()) for seq in range(links)]
+        write_rows(tmp_path / "raw_listings.parquet" / f"{on}.parquet", RAW_LISTINGS, rows)
+    with disk_use(spark) as used:
+        load = staging.load_sightings(store, read_table(spark, str(tmp_path), RAW_LISTINGS), night(days))
+    latest = sorted((row["link"], row["seller"]) for row in rows)
+    assert values(store.read(STAGING), "link", "seller") == values(load.written, "link", "seller") == latest
+    assert used["shuffle"] < 2 * links * length
+
+
 def test_a_small_delivery_into_a_huge_table_is_merged_like_any_other(spark, odd, store, as_if_huge):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
     store.adopt(odd)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators.components import label_components
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import filter_by_ids, lookup
 from forecourt.operators.numbering import number_rows, with_slots
 from forecourt.operators.ordering import exact_quantiles, fold_earlier
 from forecourt.operators.skew import find_hot_keys
@@ -96,3 +96,13 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, as_if_huge, one_task
     labelled = label_components(spark.range(-500, 1000), "id", spark.createDataFrame(edges), "lowest", "size")
     groups = [chain, star, *([node] for node in loners)]
     assert values(labelled, "id", "lowest", "size") == sorted((n, min(g), len(g)) for g in groups for n in g)
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "1", "-1"], ids=["estimated", "measured", "shuffled"])
+def test_filtering_by_packed_ids_equals_a_plain_join(spark, request, threshold):
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    extremes = spark.sql(f"SELECT explode(array(NULL, {-(2**63)}L, {2**63 - 1}L, 63L, 64L)) AS id")
+    rows, ids = spark.range(-200, 200).union(extremes), spark.range(-150, 300, 3).union(extremes)
+    for how in ("semi", "anti"):
+        assert_same_rows(filter_by_ids(rows, ids, how), rows.join(ids, "id", how))
