Sort less in each task of backfill_warehouse

Symptom: backfill_warehouse spills to disk once a history outgrows the memory of its tasks.
Evidence: Whole text rows went through four sorts, and the fact write sorted links times runs rows in whichever tasks the last join left; on 1.2 million sightings one fact task held 273 MB and one scan task 105 MB.
Fix: Choose and number the daily versions from links and positions alone, so the text is sorted once, and deal the fact rows out by share of links and period of runs, so a longer history gets more tasks instead of larger ones.
Effect: at 1 GB of input CPU 1301 -> 1136 s, shuffle 6.99 -> 4.20 GB, spill 0.04 -> 0.00 GB, read 4.64 -> 3.21 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 1125 -> 387 MB; at 6 GB of input CPU 5130 -> 5005 s, shuffle 45.38 -> 28.68 GB, spill 20.76 -> 0.18 GB, read 28.28 -> 19.41 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 1712 -> 1042 MB; with hot keys, at 1 GB of input CPU 1065 -> 1162 s, shuffle 6.06 -> 3.74 GB, spill 0.02 -> 0.00 GB, read 4.11 -> 3.05 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 1058 -> 353 MB.

@@ -62,9 +62,10 @@ def seq_sql(order: Sequence[str]) -> str:
     return f"if({in_range}, {start} + {source} * {2**bits} + {place}, NULL)"
 
 
-def latest_listings(condensed: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
-    """The typed candidate for each link, with its position."""
-    return as_listings(condensed.where(IS_ACCEPTED), *_position_columns(order))
+def latest_listings(winners: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """The sightings that :func:`condense` chose as typed candidates, each with its own position."""
+    position = (column for column in _position_columns(order) if column != "first_seen")
+    return as_listings(winners.where(IS_ACCEPTED), *position)
 
 
 def latest_positions(sightings: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
@@ -80,7 +81,7 @@ def _position_columns(order: Sequence[str]) -> list[str]:
 
 
 def with_first_seen_slots(listings: DataFrame) -> DataFrame:
-    """Number :func:`latest_listings` from 1 as ``slot``, in the order in which they were first seen."""
+    """Number the rows of :func:`condense` from 1 as ``slot``, in the order in which they were first seen."""
     position = (f"first_seen.{name}" for name in listings.schema["first_seen"].dataType.names)
     return number_rows(listings, [*position, "link"], "slot")
 

@@ -2,7 +2,7 @@
 
 Replaying the days one by one would rewrite staging once per day. Instead each link's daily versions
 are computed once, with the range of runs for which each stays current, and every table follows
-from those.
+from those. The versions are worked out from links and positions alone, so their text is sorted only once.
 """
 
 from __future__ import annotations
@@ -10,17 +10,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import wide_sum
+from forecourt.functions.text import blank
 from forecourt.functions.time import timestamp
-from forecourt.operators.joins import union_all
-from forecourt.operators.ordering import BY_LINK, with_link_hash
+from forecourt.operators.joins import filter_by_ids, union_all
+from forecourt.operators.ordering import BY_LINK, LINK_KEY, with_link_hash
 from forecourt.operators.staging import condense, latest_listings, rejected_rows, with_first_seen_slots
 from forecourt.operators.star import cleanse, dimension_rows, resolve_keys, staged_members
-from forecourt.operators.validation import validate
+from forecourt.operators.validation import IS_ACCEPTED, IS_REJECTED, validate
 from forecourt.plans.raw_layer import read_archive
 from forecourt.plans.runs import forget_runs
 from forecourt.plans.warehouse import read_dimensions
@@ -30,17 +32,20 @@ from forecourt.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
+# A task writes the fact rows of about this many links for this many runs: under 100 MB to sort, and a file per run.
+_LINKS_PER_TASK, _RUNS_PER_TASK = 50_000, 7
+
 
 def backfill(store: TableStore, raw: DataFrame, run_time: datetime, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Replace the store's warehouse with one run per day of ``raw``, numbered from 1.
 
     Returns a row per run with its day, its fact totals and the sizes of three dimensions after it.
     """
-    daily = materialize(condense(validate(raw), order, per_day=True))
-    runs, last_run = _one_run_per_day(daily)
-    listings = with_first_seen_slots(latest_listings(daily, order))
-    block = listings.count()
-    versions = _versions(listings.join(F.broadcast(runs), "batch_date"), last_run)
+    sightings, days = _validated(raw)
+    runs, last_run = _one_run_per_day(store.spark, days)
+    slots = with_first_seen_slots(_daily_winners(sightings, order))
+    listings = latest_listings(filter_by_ids(sightings, slots.select("sighting_id")), order)
+    versions, block = _versions(listings.join(F.broadcast(runs), "batch_date"), slots, last_run)
     # Each run owns a block of keys as wide as the range of staging ids.
     slot = F.expr(f"(run_id - 1) * {block} + id")
     stamped = versions.withColumns({"slot": slot, "updated_at": timestamp(run_time), "loaded_at": timestamp(run_time)})
@@ -50,9 +55,10 @@ def backfill(store: TableStore, raw: DataFrame, run_time: datetime, order: Seque
 
     with store.atomic():
         latest = stamped.where(f"last_run = {last_run}")
-        store.replace_all({REJECTS: rejected_rows(daily), STAGING: latest, **dimensions})
+        rejects = rejected_rows(condense(sightings.where(IS_REJECTED), order))
+        written = store.replace_all({REJECTS: rejects, STAGING: latest, **dimensions})
         keyed = resolve_keys(clean, read_dimensions(store))
-        snapshots = keyed.withColumn("run_id", F.expr("explode(sequence(run_id, last_run))"))
+        snapshots = _snapshots(keyed, written[STAGING.name], last_run)
         fact_rows = store.replace(FACT, snapshots.withColumn("fact_id", slot))
         forget_runs(store)
     log.info("backfill wrote %d runs with %d fact rows", last_run, fact_rows)
@@ -72,18 +78,56 @@ def backfill_from_files(store: TableStore, run_time: datetime) -> DataFrame:
     return report.join(runs.select("batch_date", "run_id", "fact_rows", "price_sum", "views_sum"), "batch_date")
 
 
-def _one_run_per_day(daily: DataFrame) -> tuple[DataFrame, int]:
+def _validated(raw: DataFrame) -> tuple[DataFrame, list[int]]:
+    """A compressed copy of the validated sightings, each with a ``sighting_id``, and their days since 1970."""
+    seen = Observation()
+    # A bare null would be left out of the set, and sightings without a day would go missing unnoticed.
+    validated = validate(raw).observe(seen, F.expr("collect_set(array(unix_date(batch_date))) AS days"))
+    sightings = materialize(validated.withColumn("sighting_id", F.monotonically_increasing_id()), "zstd")
+    return sightings, sorted(day for (day,) in seen.get["days"] or ())
+
+
+def _one_run_per_day(spark: SparkSession, days: list[int]) -> tuple[DataFrame, int]:
     """Each day with its ``run_id``, and their number. The calendar bounds it, so the days can be broadcast."""
-    days = sorted(day for (day,) in daily.select(F.unix_date("batch_date")).distinct().collect())
-    calendar = daily.sparkSession.range(1).select(F.posexplode(F.lit(days).cast("array<int>")))
+    calendar = spark.range(1).select(F.posexplode(F.lit(days).cast("array<int>")))
     return calendar.selectExpr("CAST(pos + 1 AS bigint) AS run_id", "date_from_unix_date(col) AS batch_date"), len(days)
 
 
-def _versions(daily: DataFrame, runs: int) -> DataFrame:
-    """Give each daily version its link's staging ``id``, and the ``last_run`` for which it is current."""
-    by_run = f"OVER ({BY_LINK} ORDER BY run_id)"
-    last_run = f"lead(run_id, 1, {runs + 1}L) {by_run} - 1 AS last_run"
-    return materialize(with_link_hash(daily).selectExpr("*", f"min(slot) {by_run} AS id", last_run))
+def _daily_winners(sightings: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The ``sighting_id`` of each link's last accepted sighting of each day. No text but the link is read."""
+    keys = sightings.where(IS_ACCEPTED).select("sighting_id", "link", "batch_date", *order, "reasons")
+    daily = condense(keys, order, per_day=True)
+    return daily.select("sighting_id", blank("link").alias("link"), "batch_date", "first_seen")
+
+
+def _versions(daily: DataFrame, slots: DataFrame, runs: int) -> tuple[DataFrame, int]:
+    """Give each daily version its link's staging ``id`` and the ``last_run`` for which it is current, and count them.
+
+    The ids are joined after the window, whose shuffle and sort by link then serve both.
+    """
+    last_run = f"lead(run_id, 1, {runs + 1}L) OVER ({BY_LINK} ORDER BY run_id) - 1 AS last_run"
+    ids = with_link_hash(slots).groupBy(*LINK_KEY).agg(F.expr("min(slot) AS id"))
+    versions = with_link_hash(daily).selectExpr("*", last_run).join(ids.hint("merge"), list(LINK_KEY))
+    counted = Observation()
+    return materialize(versions.observe(counted, F.expr("count(*) AS versions"))), counted.get["versions"]
+
+
+def _snapshots(versions: DataFrame, links: int, runs: int) -> DataFrame:
+    """Repeat each version for every ``run_id`` in which it is current.
+
+    A task sorts all that it writes by run. So each is dealt one share of the links for one period of runs, and holds
+    no more as the history grows. That shuffle comes first, and moves a version once per period instead of once per run.
+    """
+    shares, periods = ceil(links / _LINKS_PER_TASK) or 1, ceil(runs / _RUNS_PER_TASK) or 1
+    own_periods = f"sequence((run_id - 1) div {_RUNS_PER_TASK}, (last_run - 1) div {_RUNS_PER_TASK})"
+    task = F.expr(f"CAST(period * {shares} + pmod(xxhash64(id), {shares}) AS int)")
+    first = f"greatest(run_id, period * {_RUNS_PER_TASK} + 1)"
+    last = f"least(last_run, (period + 1) * {_RUNS_PER_TASK})"
+    return (
+        versions.withColumn("period", F.expr(f"explode({own_periods})"))
+        .repartitionById(periods * shares, task)
+        .withColumn("run_id", F.expr(f"explode(sequence({first}, {last}))"))
+    )
 
 
 def _run_report(store: TableStore, runs: DataFrame, block: int) -> DataFrame:

@@ -185,6 +185,38 @@ def test_a_backfill_equals_loading_each_day_on_time(spark, odd, store, tmp_path)
     assert runs.next_run_id(store) == len(days) + 1
 
 
+def test_a_backfill_task_writes_a_bounded_share_of_the_links_and_runs(spark, store, monkeypatch):
+    monkeypatch.setattr("forecourt.plans.backfill._LINKS_PER_TASK", 100, raising=False)
+    rows = [sighting(1, seq, f"ad {seq}") for seq in range(299)] + [sighting(on, 299, "pinned") for on in range(1, 17)]
+    backfill(store, frame(spark, RAW_LISTINGS, rows), night(1))
+
+    fact = store.read(FACT).withColumn("task", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1))
+    links = sorted({row["link"] for row in rows})
+    assert values(fact, "run_id", "link") == [(run_id, link) for run_id in range(1, 17) for link in links]
+    tasks = fact.groupBy("task").agg(F.expr("count(DISTINCT run_id) AS runs"), F.expr("count(DISTINCT link) AS links"))
+    assert all(run_count <= 7 and link_count < 130 for run_count, link_count in values(tasks, "runs", "links"))
+
+
+def test_a_backfill_shuffles_the_text_of_each_days_winners_once(spark, store):
+    texts = [Random(seq).randbytes(120).hex() for seq in range(6000)]
+    rows = [sighting(1, seq, str(seq % 3000), type_year=text) for seq, text in enumerate(texts)]
+    with disk_use(spark) as used:
+        backfill(store, frame(spark, RAW_LISTINGS, rows), night(1))
+    assert values(store.read(STAGING), "id", "type_year") == list(enumerate(texts[3000:], 1))
+    assert used["shuffle"] < sum(map(len, texts))
+
+
+def test_a_backfill_of_missing_links_copies_and_a_day_of_rejects(spark, store):
+    nameless = [sighting(2, 1, None, views_raw="1"), sighting(2, 3, "N/A", views_raw="2", seller=None)]
+    rows = [sighting(1, 1, "a", posted_raw="31/2/2024"), *nameless, sighting(2, 2, "a"), sighting(3, 1, "a")]
+    report = backfill(store, frame(spark, RAW_LISTINGS, rows * 2), night(1))
+
+    assert values(report, "run_id", "fact_rows", "views_sum", "sellers") == [(1, 0, 0, 0), (2, 2, 2, 1), (3, 2, 2, 1)]
+    assert values(store.read(STAGING), "id", "link", "batch_date", "seq") == [(1, "", day(2), 3), (2, "a", day(3), 1)]
+    assert values(store.read(FACT), "fact_id", "link") == [(4, ""), (5, "a"), (7, ""), (8, "a")]
+    assert values(store.read(REJECTS), "batch_date", "link", "reasons") == [(day(1), "a", "bad_date")]
+
+
 def test_updating_the_marts_equals_a_rebuild_and_reads_no_earlier_run(odd, store):
     store.adopt(odd)
     store.replace(FACT, store.read(FACT))
