@@ -26,10 +26,14 @@ _LINE_END = r"\r?\n"
 _END_MARK = "."
 
 
-def is_record_sql(text: str, width: str | None = None) -> str:
-    """SQL for whether a text is exactly one record with its line end, of at most ``width`` cells if that is given."""
-    more = "''" if width is None else f"({width} - 1)"
-    return rf"(({text}) RLIKE r'\A{_CELL}(?:,{_CELL}){{0,' || {more} || r'}}+{_LINE_END}\z')"
+def is_record_sql(text: str) -> str:
+    """SQL for whether a text is exactly one record with its line end."""
+    return rf"(({text}) RLIKE r'\A{_CELL}(?:,{_CELL})*+{_LINE_END}\z')"
+
+
+def cell_count_sql(record: str) -> str:
+    """SQL for the number of cells in a record: with a comma put before the first, the commas outside quotes."""
+    return f"(size(split(regexp_replace(',' || {record}, r',{_QUOTED}', ','), ',')) - 1)"
 
 
 def header_sql(record: str) -> str:

@@ -3,7 +3,7 @@
 A quoted cell may hold line breaks, so a block cannot tell from its own text whether it starts inside quotes.
 But a line does only one of three things to that state: it keeps it, flips it, or sets it. Each block works out its
 lines for both possible starts, and a pass over one summary per block then settles which start is the true one.
-The text is copied once, compressed, and only the records that span several lines are shuffled.
+The text is copied once, compressed, and only headers and the records that span several lines are shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import lookup, union_all
 from forecourt.operators.numbering import number_rows
 from forecourt.schemas import Table
-from forecourt.sources.delivered import header_sql, is_record_sql, positions_sql
+from forecourt.sources.delivered import cell_count_sql, header_sql, is_record_sql, positions_sql
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import TableStore
 
@@ -59,15 +59,20 @@ def split_files_on_disk(store: TableStore, path: str) -> DataFrame:
     """
     files = register_files(store, path)
     lines = lookup(_follow_blocks(_lines(store.spark, path)), files.select("path", "file_id"), ["path"], "inner")
-    records, unclosed = _records(materialize(lines.drop("path"), "zstd"))
-    headers = records.where("row_no = 0").selectExpr("file_id", f"{header_sql('record')} AS header")
-    layouts = headers.selectExpr("file_id", "size(header) AS width", f"{positions_sql('header')} AS positions")
-    layouts = materialize(layouts.join(files.select("file_id", "batch_date"), "file_id"))
-    too_wide = lookup(records, layouts, ["file_id"], "inner").where(f"NOT {is_record_sql('record', 'width')}")
-    broken = materialize(too_wide.select("file_id").union(unclosed).distinct())
-
-    sound = lookup(records.where("row_no > 0"), layouts.join(broken, "file_id", "anti"), ["file_id"], "inner")
-    refused = files.join(broken, "file_id").selectExpr(
+    lines = lines.drop("path").selectExpr("*", f"if(ends[0] = 0, {cell_count_sql('line')}, NULL) AS cells")
+    records, shapes = _records(materialize(lines, "zstd"))
+    layouts = materialize(
+        files.join(shapes, "file_id").selectExpr(
+            "file_id",
+            "batch_date",
+            "path",
+            f"{positions_sql('header')} AS positions",
+            "is_unclosed OR cells > array_size(header) AS is_broken",
+        )
+    )
+
+    sound = lookup(records, layouts.where("NOT is_broken").drop("path", "is_broken"), ["file_id"], "inner")
+    refused = layouts.where("is_broken").selectExpr(
         "file_id", "batch_date", "path AS file_name", "CAST(NULL AS string) AS content", "'broken' AS status"
     )
     accepted = sound.selectExpr(
@@ -118,11 +123,16 @@ def _follow_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``record`` with its ``row_no``, 0 for a header, and the files that end inside quotes, which have none."""
+    """Each ``record`` below a header with its ``row_no``, and the shape of each file.
+
+    A shape is the ``header``, the most ``cells`` in a record, and ``is_unclosed`` for a file that ends inside quotes,
+    which has no records. It comes from the passes that place the records, and needs none of its own.
+    """
     in_file = "PARTITION BY file_id ORDER BY block"
     blocks = lines.groupBy("file_id", "block").agg(
         F.expr("array(max_by(ends[before[0]], place), max_by(ends[before[1]], place)) AS ends"),
         F.expr("array(max(begun[0]), max(begun[1])) AS begun"),
+        F.expr("array(max(if(before[0] = 0, cells, NULL)), max(if(before[1] = 0, cells, NULL))) AS cells"),
     )
     blocks = materialize(
         _with_states(blocks, in_file).selectExpr(
@@ -131,15 +141,26 @@ def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             "before[0] AS start",
             f"sum(begun[before[0]]) OVER ({in_file}) - begun[before[0]] AS earlier",
             f"first(ends[before[0]]) OVER ({in_file} DESC) = 1 AS is_unclosed",
+            "cells[before[0]] AS cells",
         )
     )
-    placed = lookup(lines, blocks.where("NOT is_unclosed"), ["file_id", "block"], "inner").selectExpr(
+    placed = lookup(lines, blocks.where("NOT is_unclosed").drop("cells"), ["file_id", "block"], "inner").selectExpr(
         "*", "earlier + begun[start] - 1 AS row_no", "before[start] = 0 AND ends[0] = 0 AS is_whole"
     )
-    whole = placed.where("is_whole AND NOT is_blank").selectExpr("file_id", "row_no", "line AS record")
+    filled, is_plain = placed.where("NOT (is_whole AND is_blank)"), F.expr("is_whole AND row_no > 0")
+    plain = filled.where(is_plain).selectExpr("file_id", "row_no", "line AS record")
+    # The headers are set apart in the same pass as the records that span lines.
     joined = F.expr("array_join(sort_array(collect_list(struct(block, place, line))).line, '') AS record")
-    spanning = materialize(placed.where("NOT is_whole").groupBy("file_id", "row_no").agg(joined), "zstd")
-    return union_all([whole, spanning]), blocks.where("is_unclosed").select("file_id")
+    apart = filled.where(~is_plain).groupBy("file_id", "row_no").agg(joined)
+    apart = materialize(apart.selectExpr("*", f"{cell_count_sql('record')} AS cells"), "zstd")
+
+    shapes = (
+        apart.selectExpr("file_id", "cells", f"if(row_no = 0, {header_sql('record')}, NULL) AS header")
+        .unionByName(blocks.select("file_id", "cells", "is_unclosed"), allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(*(F.max(name).alias(name) for name in ("header", "cells", "is_unclosed")))
+    )
+    return union_all([plain, apart.where("row_no > 0").drop("cells")]), shapes
 
 
 def _with_states(rows: DataFrame, window: str) -> DataFrame:

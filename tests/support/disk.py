@@ -1,4 +1,4 @@
-"""Measures what a piece of work leaves on the disk of a local session."""
+"""Measures what a piece of work reads from the disk of a local session, and what it leaves there."""
 
 from __future__ import annotations
 
@@ -27,6 +27,17 @@ def disk_use(spark: SparkSession) -> Iterator[dict[str, int]]:
     used.update({kind: sum(map(_size, found - earlier[kind])) for kind, found in files().items()})
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, holds the number of rows that each of its stages read from files."""
+    context, scanned = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield scanned
+    context.listenerBus().waitUntilEmpty()
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    scanned.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _size(file: Path) -> int:
     """Spark may clean up a shuffle file at any moment."""
     try:

@@ -6,15 +6,15 @@ from random import Random
 import pytest
 
 from forecourt.plans.raw_layer import archive
-from forecourt.plans.staging import read_delivered
+from forecourt.plans.staging import load_files, read_delivered, with_source_rows
 from forecourt.queries import intake
 from forecourt.schemas import BROKEN_FILES, FEED_ORDER, HEADERS, RAW_FILES, RAW_LISTINGS
 from forecourt.sources.delivered import file_records, split_files
 from forecourt.sources.raw_csv import read_raw_csv, write_raw_csv
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, values
-from tests.support.disk import disk_use
-from tests.support.rows import day, frame, read_rows, sighting
+from tests.support.disk import disk_use, rows_scanned
+from tests.support.rows import day, frame, night, read_rows, sighting
 
 on_all_tables = pytest.mark.parametrize("folder", ["sample", "odd", "empty"], indirect=True)
 
@@ -137,6 +137,28 @@ def test_the_text_of_a_file_on_disk_is_copied_once_and_not_shuffled(spark, store
     assert used["shuffle"] < 0.05 * file.stat().st_size
 
 
+def test_headers_widths_and_source_rows_need_no_pass_of_their_own(spark, store, inbox):
+    (inbox / "2024-03-01.csv").write_text("Link xe\n" + "a\nb\n" * 1000)
+    with rows_scanned(spark) as loading:
+        load = load_files(store, str(inbox), night(1))
+    with rows_scanned(spark) as tracing:
+        assert values(with_source_rows(store, load), "link", "row_no") == [("a", 1999), ("b", 2000)]
+    assert 2000 < sum(loading) < 7 * 2000
+    assert 0 < sum(tracing) < 2000
+
+
+def test_a_file_on_disk_is_broken_by_a_wide_record_of_any_kind(store, inbox, tiny_blocks):
+    header, commas = "Link xe,Tên xe\n", '"' + ",,,\n" * 1500 + '"'
+    sound = [f"{header}{commas},x\n", f'{header}"a,b","c"",d"\n\na\na\n,\n', '"x\ny",Link xe\n1,b', header, " \n\n", ""]
+    broken = [f"{header}{commas},x,\n", f"{header}{commas}\n1,2,3", f'{header}a"b,c",d\n', f'{header}"a"b",c",d', '"a']
+    files = files_with(["", *sound, *broken])[1:]
+    for file in files:
+        (inbox / f"2024-03-01_{file['file_id']:02d}.csv").write_bytes(file["content"].encode("utf-8-sig"))
+
+    assert_same_rows(read_delivered(store, str(inbox)), sightings_in(files[: len(sound)]))
+    assert values(store.read(BROKEN_FILES), "file_id") == [(file["file_id"],) for file in files[len(sound) :]]
+
+
 def test_an_open_quote_is_carried_from_one_batch_of_lines_to_the_next(spark, store, inbox, request):
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
