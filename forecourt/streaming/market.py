@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,33 +79,34 @@ def track_price_changes(store: TableStore, raw: DataFrame, interval: str | None
 
     A link's steps are derived again from its earliest new sighting on, and its earlier steps supply the
     price that held until then. So a delivery reads no older sightings, and touches no other links' buckets.
+    If a link has only ever had one price, no later sighting can be a step, and none is put in order.
     """
     position, buckets = "struct(batch_date, seq)", bucket_count(store)
     is_open = f"{position} >= since"
 
     def apply(delivery: DataFrame) -> None:
-        arrived = store.append_and_read(PRICED_SIGHTINGS, delivery.hint("rebalance", "bucket"))
-        first_days = dict(arrived.groupBy("bucket").agg(F.min(F.unix_date("batch_date"))).collect())
+        arrived, first_days = _append_priced(store, delivery)
         if not first_days:
             return
         own_parts = [part for part in map(int, store.partitions(PRICE_STEPS)) if part % buckets in first_days]
         open_parts = [part for part in own_parts if part // buckets >= first_days[part % buckets] // _PERIOD_DAYS]
         steps = store.read(PRICE_STEPS).where(F.col("part").isin(own_parts))
-        recent = store.read(PRICED_SIGHTINGS).where(F.col("bucket").isin(*first_days)).drop("bucket")
-        recent = recent.where(f"batch_date >= date_from_unix_date({min(first_days.values())})")
+        open_steps = steps.where(F.col("part").isin(open_parts))
+        is_recent = F.expr(f"batch_date >= date_from_unix_date({min(first_days.values())})")
+        recent = store.read(PRICED_SIGHTINGS).where(F.col("bucket").isin(*first_days) & is_recent).drop("bucket")
+        older = steps.where(~is_recent).selectExpr("link", "batch_date", "seq", "new_price AS price_vnd")
 
-        touched = with_link_hash(arrived).groupBy(*LINK_KEY).agg(F.expr(f"min({position}) AS since"))
-        touched = materialize(touched.drop("link_hash"))
-        known = recent.unionByName(steps.selectExpr("link", "batch_date", "seq", "new_price AS price_vnd"))
+        touched = materialize(_touched_links(arrived, open_steps, all_steps=open_parts == own_parts))
+        known = lookup(recent.unionByName(older), touched, ["link"], "inner")
         prices = (
-            with_link_hash(lookup(known, touched, ["link"], "inner"))
+            with_link_hash(known.where(f"NOT is_steady OR {position} <= since"))
             .groupBy(*LINK_KEY, F.expr(f"if({is_open}, {position}, NULL) AS open_at"))
             .agg(F.expr("max(struct(batch_date, seq, price_vnd)) AS last"))
             .selectExpr("link", "last.*", "open_at IS NOT NULL AS is_open")
         )
         part = f"floor(unix_date(batch_date) / {_PERIOD_DAYS}) * {buckets} + bucket AS part"
         derived = with_bucket(store, price_steps(prices).where("is_open")).selectExpr("*", part)
-        settled = lookup(steps.where(F.col("part").isin(open_parts)), touched, ["link"])
+        settled = lookup(open_steps, touched, ["link"])
         rows = union_all(map(PRICE_STEPS.conform, (derived, settled.where(f"({is_open}) IS NOT TRUE"))))
         store.replace_partitions(PRICE_STEPS, rows.hint("rebalance", "part"), also=open_parts)
 
@@ -113,6 +114,31 @@ def track_price_changes(store: TableStore, raw: DataFrame, interval: str | None
     return start_job(store, "price_changes", priced, apply, interval)
 
 
+def _append_priced(store: TableStore, delivery: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Store a delivery. Returns its rows, and the first day of each bucket, which is noted while they are written."""
+    seen, days = Observation(), F.expr("collect_set(array(bucket, unix_date(batch_date))) AS days")
+    arrived = store.append_and_read(PRICED_SIGHTINGS, delivery.hint("rebalance", "bucket").observe(seen, days))
+    latest_first = sorted(seen.get["days"] or (), reverse=True)
+    return arrived, dict(latest_first)
+
+
+def _touched_links(arrived: DataFrame, steps: DataFrame, all_steps: bool) -> DataFrame:
+    """Each delivered link, ``since`` when it has new sightings, and whether it ``is_steady`` at a single price.
+
+    ``steps`` are those from some day on. Unless they are ``all_steps``, they vouch only for links that begin in them.
+    """
+    new = arrived.selectExpr("link", "struct(batch_date, seq) AS arrival", "price_vnd AS new_price")
+    prices = new.unionByName(steps.select("link", "old_price", "new_price"), allowMissingColumns=True)
+    is_steady = f"min(new_price) = max(new_price) AND count(old_price) = 0 AND ({all_steps} OR any(arrival IS NULL))"
+    return (
+        with_link_hash(prices)
+        .groupBy(*LINK_KEY)
+        .agg(F.expr("min(arrival) AS since"), F.expr(f"{is_steady} AS is_steady"))
+        .where("since IS NOT NULL")
+        .drop("link_hash")
+    )
+
+
 def price_changes(store: TableStore) -> DataFrame:
     """The cuts and rises published so far: every step but a link's first."""
     changes = store.read(PRICE_STEPS).where("old_price IS NOT NULL").drop("part")

@@ -27,6 +27,7 @@ from forecourt.streaming.link_state import LinkState
 from forecourt.streaming.runner import start_job
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, duckdb_over, sql_records, values
+from tests.support.disk import rows_scanned
 from tests.support.rows import day, frame, night, read_rows, sighting, write_rows, write_tables
 
 POSITION = itemgetter("batch_date", "seq")
@@ -160,6 +161,32 @@ def test_a_late_sighting_withdraws_the_change_that_it_disproves(deliver):
     assert changes_after((3, "450 Tr"), (1, "400 Tr")) == [(day(2), "rise"), (day(3), "cut")]
 
 
+def test_sightings_at_a_steady_price_are_read_three_times(spark, deliver):
+    steady = [sighting(2, seq, "a", price_raw="500 Tr") for seq in range(2000)]
+    cut = [sighting(1, 1, "b", price_raw="500 Tr"), sighting(3, 1, "b", price_raw="450 Tr")]
+    with rows_scanned(spark) as scanned:
+        store = deliver(market.track_price_changes, RAW_LISTINGS, steady + cut)
+    assert values(market.price_changes(store), "link", "direction") == [("b", "cut")]
+    assert 2000 < sum(scanned) < 4 * 2000
+
+
+def test_a_delivery_at_one_price_still_meets_the_prices_of_any_earlier_period(deliver):
+    def changes_after(price, *seen):
+        rows = [sighting(on, seq, link, price_raw=price) for seq, (link, on) in enumerate(seen)]
+        store = deliver(market.track_price_changes, RAW_LISTINGS, rows * 2)
+        return values(market.price_changes(store), "link", "batch_date", "direction")
+
+    assert changes_after(None, ("old", 2)) == []
+    assert changes_after("500 Tr", ("old", 1), ("old", 91), ("new", 91), ("new", 93), (None, 3), ("", 4)) == []
+    assert changes_after("450 Tr", ("old", 90), ("old", 92), ("new", 92), (None, 94), ("", 95)) == [
+        ("new", day(92), "cut"),
+        ("new", day(93), "rise"),
+        ("old", day(90), "cut"),
+        ("old", day(91), "rise"),
+        ("old", day(92), "cut"),
+    ]
+
+
 def test_weekly_activity_is_right_after_every_delivery(odd, deliver):
     arrived = {}
     for rows in shuffled_thirds(read_rows(odd, RAW_LISTINGS)) + [[sighting(-30, 1, "https://cars.example/xe-0")]]:
