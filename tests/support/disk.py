@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -27,15 +27,24 @@ def disk_use(spark: SparkSession) -> Iterator[dict[str, int]]:
     used.update({kind: sum(map(_size, found - earlier[kind])) for kind, found in files().items()})
 
 
-@contextmanager
-def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+def rows_scanned(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """After the block, holds the number of rows that each of its stages read from files."""
-    context, scanned = spark.sparkContext._jsc.sc(), []
+    return _stage_counters(spark, "inputRecords")
+
+
+def bytes_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """After the block, holds the bytes that each of its stages shuffled, even if their files are gone by then."""
+    return _stage_counters(spark, "shuffleWriteBytes")
+
+
+@contextmanager
+def _stage_counters(spark: SparkSession, name: str) -> Iterator[list[int]]:
+    context, counts = spark.sparkContext._jsc.sc(), []
     first = context.dagScheduler().nextStageId()
-    yield scanned
+    yield counts
     context.listenerBus().waitUntilEmpty()
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
-    scanned.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    counts.extend(getattr(context.statusStore().lastStageAttempt(stage), name)() for stage in stages)
 
 
 def _size(file: Path) -> int:

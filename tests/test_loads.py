@@ -29,7 +29,7 @@ from forecourt.sources.raw_csv import read_raw_csv, write_raw_csv
 from forecourt.sources.tables import TableStore, read_table
 from forecourt.sources.upserts import apply_changes
 from tests.support.compare import assert_same_rows, duckdb_over, ranked, records, sql_records, values
-from tests.support.disk import disk_use
+from tests.support.disk import bytes_shuffled, disk_use
 from tests.support.rows import day, frame, night, sighting, write_rows, write_tables
 
 
@@ -200,10 +200,10 @@ def test_a_backfill_task_writes_a_bounded_share_of_the_links_and_runs(spark, sto
 def test_a_backfill_shuffles_the_text_of_each_days_winners_once(spark, store):
     texts = [Random(seq).randbytes(120).hex() for seq in range(6000)]
     rows = [sighting(1, seq, str(seq % 3000), type_year=text) for seq, text in enumerate(texts)]
-    with disk_use(spark) as used:
+    with bytes_shuffled(spark) as shuffled:
         backfill(store, frame(spark, RAW_LISTINGS, rows), night(1))
     assert values(store.read(STAGING), "id", "type_year") == list(enumerate(texts[3000:], 1))
-    assert used["shuffle"] < sum(map(len, texts))
+    assert 0 < sum(shuffled) < sum(map(len, texts))
 
 
 def test_a_backfill_of_missing_links_copies_and_a_day_of_rejects(spark, store):
